@@ -33,13 +33,19 @@ def summary(silver: DataFrame) -> DataFrame:
         F.min(TIME).alias("first_timestamp"),
         F.max(TIME).alias("last_timestamp"),
     )
-    channel_rank = F.when(F.isnotnull("channel"), F.struct(-F.col("txn_count"), "channel"))
-    accounts = groups.groupBy("account_id").agg(
+    period = [F.min("first_timestamp").alias("first_timestamp"), F.max("last_timestamp").alias("last_timestamp")]
+    # Choosing the channel takes a sort, so the groups are first summed down to a few rows per account.
+    reduced = groups.groupBy("account_id", "channel").agg(
+        F.sum("txn_count").alias("channel_rows"),
         *(F.sum(F.when(F.col("by_day"), F.col(name))).alias(name) for name in MEASURES),
-        F.min("first_timestamp").alias("first_timestamp"),
-        F.max("last_timestamp").alias("last_timestamp"),
+        *period,
         F.count("day").alias("active_days"),
         F.count("counterparty").alias("counterparties"),
+    )
+    channel_rank = F.when(F.isnotnull("channel"), F.struct(-F.col("channel_rows"), "channel"))
+    accounts = reduced.groupBy("account_id").agg(
+        *(F.sum(name).alias(name) for name in (*MEASURES, "active_days", "counterparties")),
+        *period,
         F.min(channel_rank)["channel"].alias("main_channel"),
     )
     return with_average(accounts).select(
@@ -60,7 +66,7 @@ def running_balances(silver: DataFrame) -> DataFrame:
     usable = present("account_id") & F.col("txn_type").isin(DEBIT, CREDIT) & (F.abs("amount") < MAX_STATEMENT_AMOUNT)
     signed = F.when(F.col("txn_type") == DEBIT, -F.col("amount")).otherwise(F.col("amount")).cast("decimal(19,4)")
     entries = silver.where(usable & F.isnotnull(TIME)).select(KEY, "account_id", TIME, signed.alias("signed_amount"))
-    statements = OrderedGroups(entries, ["account_id"], [TIME, KEY]).add(
+    statements = OrderedGroups(silver, ["account_id"], [TIME, KEY]).add(
         entries, entry_no=row_number(), balance=through(F.sum, "signed_amount")
     )
     money = (F.col(name).cast("decimal(38,4)") for name in ("signed_amount", "balance"))

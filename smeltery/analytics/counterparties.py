@@ -25,7 +25,7 @@ def concentration(silver: DataFrame) -> DataFrame:
         )
         .withColumn("descending", -F.col("txn_count"))
     )
-    ranked = OrderedGroups(totals, [], ["descending", "counterparty_id"]).add(
+    ranked = OrderedGroups(totals.frame, [], ["descending", "counterparty_id"], totals.rows).add(
         totals.frame,
         place=row_number(),
         txns_so_far=through(F.sum, "txn_count"),
@@ -54,7 +54,7 @@ def monthly_leaders(silver: DataFrame, places: int = TOP_BY_AMOUNT) -> DataFrame
         # Four decimals keep the noise of floating-point summation from deciding a tie.
         .withColumn("descending", -F.round("total_volume", 4))
     )
-    league = OrderedGroups(totals, ["month_start", "channel"], ["descending", "counterparty_id"])
+    league = OrderedGroups(totals.frame, ["month_start", "channel"], ["descending", "counterparty_id"], totals.rows)
     ranked = materialize(league.add(totals.frame, place=row_number()).drop("descending")).frame
 
     leaders = ranked.where(F.col("place") <= places).select(*entry, "place", "txn_count", "total_volume")

@@ -15,18 +15,40 @@ _LONGEST_MONTH = 31
 
 
 def cube(silver: DataFrame) -> DataFrame:
-    """The figures for every combination of month, channel and type; `by_*` say which ones a row is grouped by."""
-    dimensions = {"by_month": "month_start", "by_channel": "channel", "by_type": "txn_type"}
-    # Summing per account first leaves far fewer rows to be copied into the eight groupings.
-    per_account = sum_facts(facts(silver), utc_month(TIME).alias("month_start"), "channel", "txn_type", "account_id")
-    cells = per_account.cube(*dimensions.values()).agg(
-        *((F.grouping(name) == 0).alias(flag) for flag, name in dimensions.items()),
-        *(F.sum(name).alias(name) for name in MEASURES),
-        F.count_distinct("account_id").alias("unique_accounts"),
-    )
-    return with_average(cells).select(
-        *dimensions, *dimensions.values(), "txn_count", "unique_accounts", "total_amount", "avg_amount"
+    """The figures for every combination of month, channel and type; `by_*` say which ones a row is grouped by.
+
+    Counting distinct accounts in a plain cube would shuffle eight copies of every account's rows. Instead an
+    account's first row in each group is marked, so that the marks can be summed like the other measures.
+    """
+    flags = {"by_month": "month_start", "by_channel": "channel", "by_type": "txn_type"}
+    dimensions = list(flags.values())
+    # From here on an account has at most one row per cell of the cube.
+    rows = sum_facts(facts(silver).withColumn("month_start", utc_month(TIME)), *dimensions, "account_id")
+
+    marks: dict[int, Column] = {}
+    for shift in range(len(dimensions)):
+        # Each of the eight groupings is a prefix of one of the three rotations of the dimensions.
+        order = dimensions[shift:] + dimensions[:shift]
+        account = Window.partitionBy(F.col("_hash"), "account_id").orderBy(*order)
+        for length in range(len(order) + 1):
+            group = F.struct("account_id", *order[:length])
+            grouping_id = sum(2**bit for bit, name in enumerate(reversed(dimensions)) if name not in order[:length])
+            marks.setdefault(grouping_id, F.isnotnull("account_id") & ~group.eqNullSafe(F.lag(group).over(account)))
+
+    sums = [F.sum(name).alias(name) for name in MEASURES]
+    cells = (
+        rows.withColumn("_hash", F.xxhash64("account_id"))
+        .withColumns({f"first_{no}": mark for no, mark in marks.items()})
+        .groupBy(*dimensions)
+        .agg(*sums, *(F.count_if(f"first_{no}").alias(f"first_{no}") for no in marks))
+        .cube(*dimensions)
+        .agg(
+            *((F.grouping(name) == 0).alias(flag) for flag, name in flags.items()),
+            *sums,
+            F.array(*(F.sum(f"first_{no}") for no in sorted(marks)))[F.grouping_id()].alias("unique_accounts"),
+        )
     )
+    return with_average(cells).select(*flags, *dimensions, "txn_count", "unique_accounts", "total_amount", "avg_amount")
 
 
 def rolling_kpis(silver: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from smeltery.functions.dates import during, utc_day
 from smeltery.layers import reports, silver
 from smeltery.layers.reports import CATEGORIES, COUNTERPARTY, DAILY, GOLD, Report
 from smeltery.operators.joins import attach, join_null_safe
-from smeltery.schema import TIME
+from smeltery.schema import KEY, TIME
 from smeltery.session import concurrently
 from smeltery.storage.scratch import materialize
 from smeltery.warehouse import REMOVED, Change, Snapshot, Warehouse
@@ -68,8 +68,9 @@ def merge_and_refresh(change: Change, incoming: DataFrame, any_order: bool = Fal
     An ordinary batch adjusts the subtotals by its own rows and recomputes only the days it touches. Gold is
     rebuilt whenever silver is rewritten, which also clears the floating-point drift of those adjustments.
     """
-    if not is_current(change) or change.due_for_rewrite(silver.SILVER, size := incoming.count()):
-        counts = silver.merge(change, incoming, any_order=any_order)
+    size = incoming.count()
+    if not is_current(change) or change.due_for_rewrite(silver.SILVER, size):
+        counts = silver.merge(change, incoming, size, any_order=any_order)
         rebuild(change)
         return counts
     counts, images = silver.merge_with_images(change, incoming, size, any_order)
@@ -83,7 +84,7 @@ def merge_and_refresh(change: Change, incoming: DataFrame, any_order: bool = Fal
 
 
 def _adjust_subtotals(change: Change, grain: tuple[str, ...], images: DataFrame) -> None:
-    added = reports.facts(images.select("new.*"))
+    added = reports.facts(images.drop(KEY, "old"))
     retracted = reports.facts(images.where("old IS NOT NULL").select("old.*"), weight=-1)
     moves = materialize(reports.sum_facts(added.unionByName(retracted), *grain))
     held = attach(change.read(SUBTOTALS[grain]), moves, grain, "left_semi")
@@ -95,12 +96,12 @@ def _adjust_subtotals(change: Change, grain: tuple[str, ...], images: DataFrame)
 
 
 def refresh_days(change: Change, images: DataFrame) -> DataFrame:
-    """Recompute the days of the written daily table on which a merge's `old` or `new` rows fall.
+    """Recompute the days of the written daily table on which a merge's written or replaced rows fall.
 
     Distinct accounts and extreme amounts cannot be adjusted, so these days are read from silver again.
     Returns them all; a day that was emptied has counts of 0 and leaves the table.
     """
-    new_day = utc_day(f"new.{TIME}")
+    new_day = utc_day(TIME)
     both_days = F.array(new_day, F.when(F.isnull("old"), new_day).otherwise(utc_day(f"old.{TIME}")))
     days = materialize(images.select(F.explode(both_days).alias("day")).distinct())
 

@@ -102,48 +102,56 @@ def merged(held: DataFrame, incoming: DataFrame) -> DataFrame:
     return _outcome(compare_versions(held, incoming, "full")).select(*COLUMNS)
 
 
-def _count_metrics() -> list[Column]:
-    return [
-        F.count("new").alias("loaded"),
-        F.count_if(F.isnull("old")).alias("inserted"),
-        F.count_if(F.col("accepted") & F.isnotnull("old")).alias("updated"),
-    ]
-
-
-def merge(change: Change, incoming: DataFrame, arrival: Column | str = "file_id", any_order: bool = False) -> MergeCounts:
-    """Merge delivered rows into silver, creating it if it is missing.
+def merge(
+    change: Change,
+    incoming: DataFrame,
+    size: int | None = None,
+    arrival: Column | str = "file_id",
+    any_order: bool = False,
+) -> MergeCounts:
+    """Merge delivered rows, of which there are `size` if that is known, into silver; create it if it is missing.
 
     A batch that is large next to silver rewrites it in one pass. Any other writes only the rows it changes.
     """
     if not change.has(SILVER):
         created = replace(change, latest_versions(incoming, arrival))
-        counts = MergeCounts(loaded=created, inserted=created, updated=0)
-    elif change.due_for_rewrite(SILVER, size := incoming.count()):
-        observation = Observation()
+        return _logged(MergeCounts(loaded=created, inserted=created, updated=0))
+    size = incoming.count() if size is None else size
+    observation = Observation()
+    if change.due_for_rewrite(SILVER, size):
         pairs = compare_versions(change.read(SILVER), incoming, "full", arrival, any_order)
-        replace(change, _outcome(pairs.observe(observation, *_count_metrics())))
-        counts = MergeCounts(**observation.get)
+        replace(change, _outcome(_counted(pairs, observation)))
     else:
-        observation = Observation()
         # Only the time and origin of held rows decide, so the scan of silver can leave out the other columns.
         held = change.lookup(SILVER, incoming, size).select(KEY, TIME, *ORIGIN)
-        pairs = compare_versions(held, incoming, "left", arrival, any_order).observe(observation, *_count_metrics())
+        pairs = _counted(compare_versions(held, incoming, "left", arrival, any_order), observation)
         change.upsert(SILVER, pairs.where("accepted").select(KEY, "new.*"), [KEY])
-        counts = MergeCounts(**observation.get)
-    log.info("silver: %d rows loaded, %d inserted, %d updated", counts.loaded, counts.inserted, counts.updated)
-    return counts
+    return _logged(MergeCounts(**observation.get))
 
 
 def merge_with_images(
     change: Change, incoming: DataFrame, size: int, any_order: bool = False
 ) -> tuple[MergeCounts, DataFrame]:
-    """Merge `size` delivered rows, and also return the `old` and `new` image of each row that this wrote."""
+    """Merge `size` delivered rows. Also returns the rows written, each with the one it replaced as the struct `old`."""
     create_if_missing(change)
     observation = Observation()
     pairs = compare_versions(change.lookup(SILVER, incoming, size), incoming, "left", any_order=any_order)
-    images = materialize(pairs.observe(observation, *_count_metrics()).where("accepted").drop("accepted")).frame
-    change.upsert(SILVER, images.select(KEY, "new.*"), [KEY])
-    return MergeCounts(**observation.get), images
+    images = change.upsert(SILVER, _counted(pairs, observation).where("accepted").select(KEY, "new.*", "old"), [KEY])
+    return _logged(MergeCounts(**observation.get)), images
+
+
+def _counted(pairs: DataFrame, observation: Observation) -> DataFrame:
+    return pairs.observe(
+        observation,
+        F.count("new").alias("loaded"),
+        F.count_if(F.isnull("old")).alias("inserted"),
+        F.count_if(F.col("accepted") & F.isnotnull("old")).alias("updated"),
+    )
+
+
+def _logged(counts: MergeCounts) -> MergeCounts:
+    log.info("silver: %d rows loaded, %d inserted, %d updated", counts.loaded, counts.inserted, counts.updated)
+    return counts
 
 
 def change_feed(held: DataFrame, incoming: DataFrame) -> DataFrame:

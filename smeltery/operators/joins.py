@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import SLICES_PER_TASK, find_hot_keys, key_hash, slice_count
+from smeltery.operators.skew import find_hot_keys, key_hash, slice_count
 from smeltery.session import parallelism
 from smeltery.storage.scratch import materialize
 from smeltery.storage.sizes import FIELD_BYTES, ROW_BYTES, Sized, measure
@@ -33,35 +33,36 @@ def attach(rows: DataFrame, lookup: DataFrame | Sized, on: Sequence[str], how: s
     if lookup.fits_broadcast():
         return join_null_safe(rows, F.broadcast(lookup.frame), on, how)
     salt = _Salt(rows, on)
-    return join_null_safe(salt.spread(rows), salt.copy(lookup.frame), [*on, _SALT], how).drop(_SALT)
+    return join_null_safe(salt.spread(rows), salt.copy(lookup.frame), salt.keys, how).drop(_SALT)
 
 
 class _Salt:
     """Spreads the rows of each hot key over many tasks, and copies its lookup row to all of them."""
 
     def __init__(self, rows: DataFrame, on: Sequence[str], row_count: int | None = None) -> None:
-        hot = find_hot_keys(rows, on, row_count)
-        self._ways = F.when(hot.matches(), slice_count(rows) // SLICES_PER_TASK).otherwise(1)
+        self._hot = find_hot_keys(rows, on, row_count)
+        self._ways = F.when(self._hot.matches(), slice_count(rows)).otherwise(1)
+        self.keys = [*on, _SALT] if self._hot else list(on)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         # The input partition separates even identical rows and, unlike a random number, is the same on a retry.
-        return rows.withColumn(_SALT, F.spark_partition_id() % self._ways)
+        return rows.withColumn(_SALT, F.spark_partition_id() % self._ways) if self._hot else rows
 
     def copy(self, lookup: DataFrame) -> DataFrame:
-        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways - 1)))
+        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways - 1))) if self._hot else lookup
 
 
 class PartitionedRows:
-    """Rows kept partitioned by a salted, non-null key, so that each further join shuffles only the lookup table."""
+    """Rows without nulls, kept partitioned by a salted key, so that each join shuffles only the lookup table."""
 
     def __init__(self, rows: Sized, on: Sequence[str]) -> None:
-        self._on = [*on, _SALT]
         self._salt = _Salt(rows.frame, on, rows.rows)
-        partitions = parallelism(rows.frame.sparkSession)
-        self.frame = self._salt.spread(rows.frame).repartition(partitions, *self._on)
+        # With nulls ruled out up front, Spark adds no null filters that would make shared plan branches differ.
+        complete = rows.frame.where(" AND ".join(f"{name} IS NOT NULL" for name in rows.frame.columns))
+        self.frame = self._salt.spread(complete).repartition(parallelism(complete.sparkSession), *self._salt.keys)
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        return self.frame.join(self._salt.copy(lookup).hint("shuffle_hash"), self._on, how).drop(_SALT)
+    def join(self, lookup: DataFrame) -> DataFrame:
+        return self.frame.join(self._salt.copy(lookup).hint("shuffle_hash"), self._salt.keys).drop(_SALT)
 
 
 @contextmanager

@@ -31,7 +31,8 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, percents: Ma
     candidates = materialize(
         attach(banded, bands, [*by, "band"]).groupBy(*by, "band", "rows_below", "group_rows", value).count()
     )
-    ranked = OrderedGroups(candidates, [*by, "band"], [value]).add(candidates.frame, in_band=through(F.sum, "count"))
+    by_value = OrderedGroups(candidates.frame, [*by, "band"], [value], candidates.rows)
+    ranked = by_value.add(candidates.frame, in_band=through(F.sum, "count"))
     reached = F.col("rows_below") + F.col("in_band")
     return ranked.groupBy(*by).agg(
         *(F.min(F.when(reached >= position, F.col(value))).alias(name) for name, position in positions.items())

@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from smeltery.functions.values import or_zero
 from smeltery.operators.joins import join_null_safe
 from smeltery.operators.skew import HotKeys, draw_sample, key_hash
-from smeltery.storage.sizes import Sized
 
 Aggregate = Callable[[Column | str], Column]
 
+# Cutting finer than a slice evens out the chance with which pieces are hashed to the same task.
+_CUTS_PER_SLICE = 4
+
 _SLICE = "_slice"
 _SLICE_HASH = "_slice_hash"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -75,33 +76,47 @@ class OrderedGroups:
 
     `like` is sampled to place the cuts. It should be cheap to read and spread roughly like the rows to be
     processed, such as their source before an aggregation. A poor likeness costs balance, never correctness.
+    Giving its `row_count` saves counting it.
     """
 
-    def __init__(self, like: DataFrame | Sized, by: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int | None = None) -> None:
         self._by, self._order = list(by), list(order)
-        frame, row_count = (like.frame, like.rows) if isinstance(like, Sized) else (like, None)
-        sample = draw_sample(frame.select(*by, *order), row_count)
-        step = sample.per_slice
-
-        points = F.col("points")
-        point = F.struct(F.struct(*by, *order).alias("place"), key_hash(by).alias("group"))
-        # Every step-th sampled row is a cut, provided that its group has filled the whole step.
-        cuts = F.filter(points, lambda at, no: (no % step == 0) & (at["group"] == F.get(points, no - step)["group"]))
-        found = (
-            sample.rows.agg(F.sort_array(F.collect_list(point)).alias("points"))
-            .select(cuts.alias("cuts"))
-            .select(F.to_json("cuts.place", _EXACT_TIMES).alias("places"), F.col("cuts.group").alias("groups"))
+        sample = draw_sample(like.select(*by, *order), row_count)
+        self._cut_type = ArrayType(sample.rows.schema)
+        points, reach, step = F.col("points"), sample.per_slice, max(sample.per_slice // _CUTS_PER_SLICE, 1)
+
+        def is_cut(point: Column, no: Column) -> Column:
+            """Every step-th sampled row is a cut, if its group reaches a whole slice further in either direction."""
+            far_groups = (F.get(points, no + offset)["group"] for offset in (-reach, reach))
+            return (no % step == 0) & point["group"].isin(*far_groups)
+
+        sampled = F.struct(F.struct(*by, *order).alias("place"), key_hash(by).alias("group"))
+        self._cuts, groups = (
+            sample.rows.agg(F.sort_array(F.collect_list(sampled)).alias("points"))
+            .select(F.filter(points, is_cut).alias("cuts"))
+            .select(F.transform("cuts.place", lambda place: F.to_json(place, _EXACT_TIMES)), "cuts.group")
             .first()
         )
-        self._cut_count = len(found["groups"])
-        self._cuts = F.sort_array(F.from_json(F.lit(found["places"]), ArrayType(sample.rows.schema), _EXACT_TIMES))
-        self._large = HotKeys(self._by, sorted(set(found["groups"])))
+        self._large = HotKeys(self._by, sorted(set(groups)))
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Mark each row with its slice. Several `add` calls on rows marked beforehand share one shuffle."""
+        if not self._large:
+            return rows.withColumns({_SLICE: F.lit(0), _SLICE_HASH: key_hash(self._by)})
+        place = F.when(self._large.matches(), F.struct(*self._by, *self._order))
+        marked = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
+        # A binary search among the cuts, with one projection per level so that it runs in generated code.
+        for level in reversed(range(len(self._cuts).bit_length())):
+            pivots = ",".join(self._cuts[2**level - 1 :: 2 ** (level + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), self._cut_type, _EXACT_TIMES), _SLICE)
+            marked = marked.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(F.col("_place") >= pivot, 1).otherwise(0))
+        return marked.withColumn(_SLICE_HASH, key_hash([*self._by, _SLICE])).drop("_place")
 
     def add(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """The rows with one more column per named total."""
-        sliced = rows.withColumn(_SLICE, self._slice()) if self._large else rows
-        group = [*self._by, _SLICE] if self._large else self._by
-        local = sliced.withColumn(_SLICE_HASH, key_hash(group)).withColumns(
+        sliced = rows if _SLICE in rows.columns else self.slice(rows)
+        group = [*self._by, _SLICE]
+        local = sliced.withColumns(
             {
                 name: total.aggregate(total.value).over(_frame([_SLICE_HASH, *group], self._order, total.scope))
                 for name, total in totals.items()
@@ -115,16 +130,6 @@ class OrderedGroups:
             )
         return local.select(*rows.columns, *totals)
 
-    def _slice(self) -> Column:
-        """The number of cuts at or before a row of a large group, by binary search."""
-        place = F.struct(*self._by, *self._order)
-        strides = F.lit([2**power for power in reversed(range(self._cut_count.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-        return or_zero(F.when(self._large.matches(), F.aggregate(strides, F.lit(0), advance)))
-
     def _carried(self, sliced: DataFrame, totals: dict[str, Total]) -> DataFrame:
         per_slice = (
             sliced.where(self._large.matches())

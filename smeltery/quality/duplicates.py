@@ -51,7 +51,8 @@ def double_postings(silver: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Payments that follow one with the same account, counterparty, amount and type within a short time."""
     alike = ["account_id", "counterparty_id", "amount", "txn_type"]
     payments = silver.where(present("account_id") & present("counterparty_id")).dropna(subset=[TIME, "amount"])
-    linked = OrderedGroups(payments, alike, [TIME, KEY]).add(payments, previous=before(F.max, F.struct(TIME, KEY)))
+    in_time_order = OrderedGroups(payments, alike, [TIME, KEY], silver.count())
+    linked = in_time_order.add(payments, previous=before(F.max, F.struct(TIME, KEY)))
     return linked.select(
         KEY,
         F.col(f"previous.{KEY}").alias("previous_transaction_id"),

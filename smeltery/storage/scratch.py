@@ -15,10 +15,14 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import DoubleType, TimestampType
 
+from smeltery.schema import KEY
 from smeltery.storage.files import OwnFolder, escape_glob
 from smeltery.storage.sizes import Sized, size_metrics
 
+_VARIED_TYPES = (DoubleType(), TimestampType())
+
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -72,8 +76,11 @@ def scratch_scope() -> Iterator[None]:
 
 def write_observed(frame: DataFrame, folder: OwnFolder, *metrics: Column) -> dict[str, Any]:
     """Write Parquet and return aggregates of the written rows. Retried tasks count once."""
+    # Trying dictionaries on columns that hardly repeat takes a third of the time of a write.
+    varied = [field.name for field in frame.schema if field.name in (KEY, "row_no") or field.dataType in _VARIED_TYPES]
+    options = {f"parquet.enable.dictionary#{name}": False for name in varied}
     observation = Observation()
-    frame.observe(observation, *metrics).write.parquet(folder.path)
+    frame.observe(observation, *metrics).write.options(**options).parquet(folder.path)
     return observation.get
 
 

@@ -155,20 +155,20 @@ def _merge_announced(change: Change, announcements: DataFrame, landing: Landing)
     )
     rows = keyed(landing.rows_of(turns))
     offers = rows.groupBy(KEY, "first", "file_id").agg(F.max(TIME).alias(TIME))
-    held = change.lookup(silver.SILVER, rows, rows.count())
+    size = rows.count()
+    in_turn = OrderedGroups(rows, [KEY], ["first", "file_id"], size)
     dated_by = overall(F.min, F.when(F.isnotnull(TIME), F.col("first")))
-    judged = history.judge_offers(offers, held, like=rows, turn=["first", "file_id"], dated_by=dated_by)
+    judged = history.judge_offers(offers, change.lookup(silver.SILVER, rows, size), in_turn, dated_by=dated_by)
 
     written = F.col("inserted") | F.col("updated")
     open_until = F.when(written & F.isnull(TIME), F.coalesce("dated_by", F.lit(_NEVER)))
-    tallies = materialize(
-        judged.groupBy("file_id", "first", open_until.alias("open_until")).agg(
-            F.count("*").alias("offered"), F.count_if(written).alias("written")
-        )
+    tallied = judged.groupBy("file_id", "first", open_until.alias("open_until")).agg(
+        F.count("*").alias("offered"), F.count_if(written).alias("written")
     )
-    silver.merge(change, rows, arrival=F.when(F.isnull(TIME), F.col("last")).otherwise(F.col("first")))
+    arrival = F.when(F.isnull(TIME), F.col("last")).otherwise(F.col("first"))
+    tallies, _ = concurrently(change.spark, [lambda: materialize(tallied), lambda: silver.merge(change, rows, size, arrival)])
 
-    per_file = tallies.frame.groupBy("file_id", "first").agg(F.sum("offered").alias("offered"), F.sum("written").alias("written"))
+    per_file = tallies.frame.groupBy("file_id", "first").agg(*(F.sum(name).alias(name) for name in ("offered", "written")))
     counted = attach(_with_open_keys(announcements, tallies.frame), tallies.bounding(per_file), ["file_id"], "left")
     upserted = F.when(F.col("message_id") == F.col("first"), F.col("written")).otherwise(F.col("open_keys"))
     return counted.select(

@@ -159,13 +159,22 @@ class Change(Snapshot):
         part = Part(files.qualify(self.spark, path), rows, adopted=True)
         self.tables[name] = Table(schema.jsonValue(), list(key), list(sorted_by), [part])
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows to a table without a key, creating it if need be, and return their number."""
-        return self._add(name, rows) if self.has(name) else self.replace(name, rows)
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table without a key, creating it if need be."""
+        if self.has(name):
+            self._add(name, rows)
+        else:
+            self.replace(name, rows)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Insert, replace or (see `REMOVED`) delete one row per key, creating the table if need be.
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
-        """Insert, replace or (see `REMOVED`) delete one row per key, creating the table if need be."""
-        return self._add(name, rows) if self.has(name) else self.replace(name, _surviving(rows), key)
+        Returns the rows as written, including any columns beyond those of an existing table.
+        """
+        if self.has(name):
+            return self._add(name, rows)
+        self.replace(name, _surviving(rows), key)
+        return self.read(name)
 
     def drop(self, name: str) -> None:
         """Leave a table out of the new version. Its files stay for readers of earlier versions."""
@@ -181,13 +190,13 @@ class Change(Snapshot):
         base, *later = self._table(name).parts
         return sum(part.rows for part in later) + more_rows > REWRITE_SHARE * base.rows
 
-    def _add(self, name: str, rows: DataFrame) -> int:
+    def _add(self, name: str, rows: DataFrame) -> DataFrame:
         part = self._write(name, self.tables[name], rows)
         if part.rows:
             self._make_room(name)
             table = self.tables[name]
             self.tables[name] = replace(table, parts=[*table.parts, part])
-        return part.rows
+        return self.spark.read.schema(rows.schema).parquet(files.escape_glob(self._location(part)))
 
     def _make_room(self, name: str) -> None:
         table = self.tables[name]
