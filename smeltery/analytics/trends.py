@@ -29,7 +29,7 @@ def cube(silver: DataFrame) -> DataFrame:
     for shift in range(len(dimensions)):
         # Each of the eight groupings is a prefix of one of the three rotations of the dimensions.
         order = dimensions[shift:] + dimensions[:shift]
-        account = Window.partitionBy(F.col("_hash"), "account_id").orderBy(*order)
+        account = Window.partitionBy("account_id").orderBy(*order)
         for length in range(len(order) + 1):
             group = F.struct("account_id", *order[:length])
             grouping_id = sum(2**bit for bit, name in enumerate(reversed(dimensions)) if name not in order[:length])
@@ -37,8 +37,7 @@ def cube(silver: DataFrame) -> DataFrame:
 
     sums = [F.sum(name).alias(name) for name in MEASURES]
     cells = (
-        rows.withColumn("_hash", F.xxhash64("account_id"))
-        .withColumns({f"first_{no}": mark for no, mark in marks.items()})
+        rows.withColumns({f"first_{no}": mark for no, mark in marks.items()})
         .groupBy(*dimensions)
         .agg(*sums, *(F.count_if(f"first_{no}").alias(f"first_{no}") for no in marks))
         .cube(*dimensions)
@@ -62,7 +61,7 @@ def rolling_kpis(silver: DataFrame) -> DataFrame:
         .groupBy("account_id", utc_day(TIME).alias("day"))
         .agg(F.count("*").alias("txns"), F.sum(nan_to_null("amount")).alias("amount"))
     )
-    next_day = F.lead("day").over(Window.partitionBy(F.xxhash64("account_id"), "account_id").orderBy("day"))
+    next_day = F.lead("day").over(Window.partitionBy("account_id").orderBy("day"))
     per_day = (
         account_days.withColumn("idle_days", F.least(F.datediff(next_day, "day"), F.lit(_LONGEST_MONTH)))
         .groupBy("day", "idle_days")

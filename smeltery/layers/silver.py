@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.values import with_clean_amount
-from smeltery.operators.latest import KEY_HASH, latest_versions, precedence, replaces, with_key_hash
+from smeltery.operators.latest import latest_versions, precedence, replaces
 from smeltery.schema import COLUMNS, DELIVERED, KEY, ORIGIN, TIME
 from smeltery.session import literal_table
 from smeltery.sources.tables import Tables
@@ -42,8 +42,8 @@ def read(tables: Warehouse | Snapshot) -> DataFrame:
 
 
 def replace(change: Change, winners: DataFrame) -> int:
-    """Replace silver by rows with distinct keys. Files are sorted by time, so that reading a few days skips the rest."""
-    return change.replace(SILVER, _null_filled(winners).select(*DELIVERED.names), [KEY], sorted_by=[TIME])
+    """Replace silver by deduplicated rows. It is bucketed by key, so that no later merge has to shuffle it."""
+    return change.replace(SILVER, _null_filled(winners).select(*DELIVERED.names), [KEY], bucketed=True)
 
 
 def create_if_missing(change: Change) -> None:
@@ -54,7 +54,7 @@ def create_if_missing(change: Change) -> None:
 def adopt(warehouse: Warehouse, path: str) -> None:
     """Let silver start as an existing Parquet table with distinct keys, which is neither copied nor changed."""
     with warehouse.change() as change:
-        change.adopt(SILVER, path, DELIVERED, [KEY], sorted_by=[TIME])
+        change.adopt(SILVER, path, DELIVERED, [KEY], bucketed=True)
 
 
 def working_copy(tables: Tables) -> Warehouse:
@@ -79,7 +79,7 @@ def compare_versions(
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return _null_filled(rows).select(KEY_HASH, KEY, F.struct(*_VALUES, *ORIGIN).alias(name))
+        return _null_filled(rows).select(KEY, F.struct(*_VALUES, *ORIGIN).alias(name))
 
     def rank(name: str) -> Column:
         return F.struct(*precedence(f"{name}.{TIME}", f"{name}.file_id", f"{name}.row_no"))
@@ -87,8 +87,7 @@ def compare_versions(
     wins = replaces(f"new.{TIME}", f"old.{TIME}")
     if any_order:
         wins = F.when(F.isnull("old.file_id"), wins).otherwise(rank("new") < rank("old"))
-    winners = packed(latest_versions(with_key_hash(incoming), arrival), "new")
-    pairs = winners.join(packed(with_key_hash(with_clean_amount(held)), "old"), [KEY_HASH, KEY], how)
+    pairs = packed(latest_versions(incoming, arrival), "new").join(packed(with_clean_amount(held), "old"), KEY, how)
     return pairs.select(KEY, "old", "new", (F.isnotnull("new") & wins).alias("accepted"))
 
 

@@ -1,13 +1,11 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Edges have the non-null columns `source` and `target`. Every few steps end in a table written to shared
-scratch space, so plans stay short and a lost executor costs no more than those steps.
+Edges have the non-null columns `source` and `target`. Every iteration ends in a table written to shared
+scratch space, so plans stay short and a lost executor costs no more than that iteration.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from smeltery.storage.sizes import Sized
 # absorb all the others at once; drawing a new one now and then keeps long chains shrinking geometrically.
 _CONTRACTIONS_PER_RANKING = 4
 
-_STEPS_PER_JOB = 4
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`vertex` and `component`, some vertex of its component, for every bigint vertex linked to another.
@@ -69,32 +65,23 @@ def _rename(rows: DataFrame, column: str, renaming: Sized) -> DataFrame:
 def page_rank(vertices: Sized, edges: Sized, iterations: int, damping: float) -> DataFrame:
     """The vertices with their `score`; an edge's `share` is the part of its source's score that it passes on.
 
-    Each iteration hands all vertices the same amount, namely whatever the edges did not deliver, and that
-    amount then travels along the edges. So the final scores are a weighted sum of *waves*: where one unit
-    per vertex has got to after 0, 1, 2 ... steps. Unlike scores, waves need no global sum between steps,
-    so several run in one job; the weights follow from the waves' totals afterwards.
+    A score is what the vertex `received` along edges, plus an even part of all that no edge delivered:
+    the undamped remainder, and the scores of vertices without edges of their own.
     """
-    wave = vertices.frame.select("vertex", F.lit(1.0).alias("mass"))
-    waves, totals = [wave.withColumn("step", F.lit(0))], [float(max(vertices.rows, 1))]
+    vertex_count = max(vertices.rows, 1)
+    received = materialize(vertices.frame.select("vertex", F.lit(0.0).alias("received")))
+    score = F.lit(1 / vertex_count)
     with partitioned_for_joins(edges, ["source"]) as by_source:
-        for first in range(1, iterations + 1, _STEPS_PER_JOB):
-            steps, pending = range(first, min(first + _STEPS_PER_JOB, iterations + 1)), []
-            for step in steps:
-                sent = by_source.join(wave.toDF("source", "mass")).groupBy(F.col("target").alias("vertex"))
-                wave = sent.agg(F.sum(damping * F.col("mass") * F.col("share")).alias("mass"))
-                pending.append(wave.withColumn("step", F.lit(step)))
-            sums = (or_zero(F.sum(F.when(F.col("step") == step, F.col("mass")))).alias(str(step)) for step in steps)
-            written = materialize(reduce(DataFrame.union, pending), *sums)
-            waves.append(written.frame)
-            totals += [written.metrics[str(step)] for step in steps]
-            wave = written.frame.where(F.col("step") == steps[-1]).drop("step")
-
-    # weights[k] is what every vertex was handed k iterations ago. Scores add up to 1 after each iteration.
-    weights: list[float] = []
-    for _ in totals:
-        weights.insert(0, (1 - sum(weight * total for weight, total in zip(weights, totals[1:]))) / totals[0])
-    score = F.sum(F.col("mass") * F.get(F.lit(weights), "step")).alias("score")
-    return vertices.frame.join(reduce(DataFrame.union, waves).groupBy("vertex").agg(score), "vertex")
+        for _ in range(iterations):
+            delivered = (
+                by_source.join(received.frame.withColumnRenamed("vertex", "source"), "left")
+                .groupBy(F.col("target").alias("vertex"))
+                .agg(F.sum(damping * score * F.col("share")).alias("received"))
+            )
+            earlier, received = received, materialize(delivered, or_zero(F.sum("received")).alias("total"))
+            earlier.discard()
+            score = or_zero("received") + (1 - received.metrics["total"]) / vertex_count
+    return vertices.frame.join(received.frame, "vertex", "left").withColumn("score", score).drop("received")
 
 
 def earliest_arrivals(starts: DataFrame, edges: Sized) -> DataFrame:

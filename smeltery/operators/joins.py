@@ -53,16 +53,14 @@ class _Salt:
 
 
 class PartitionedRows:
-    """Rows without nulls, kept partitioned by a salted key, so that each join shuffles only the lookup table."""
+    """Rows kept partitioned by a salted, non-null key, so that each join shuffles only the lookup table."""
 
     def __init__(self, rows: Sized, on: Sequence[str]) -> None:
         self._salt = _Salt(rows.frame, on, rows.rows)
-        # With nulls ruled out up front, Spark adds no null filters that would make shared plan branches differ.
-        complete = rows.frame.where(" AND ".join(f"{name} IS NOT NULL" for name in rows.frame.columns))
-        self.frame = self._salt.spread(complete).repartition(parallelism(complete.sparkSession), *self._salt.keys)
+        self.frame = self._salt.spread(rows.frame).repartition(parallelism(rows.frame.sparkSession), *self._salt.keys)
 
-    def join(self, lookup: DataFrame) -> DataFrame:
-        return self.frame.join(self._salt.copy(lookup).hint("shuffle_hash"), self._salt.keys).drop(_SALT)
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        return self.frame.join(self._salt.copy(lookup).hint("shuffle_hash"), self._salt.keys, how).drop(_SALT)
 
 
 @contextmanager
@@ -97,7 +95,7 @@ def with_group_totals(rows: DataFrame, key: str, totals: Mapping[tuple[str, ...]
     hot = find_hot_keys(rows, [key])
     ordinary = rows.where(~hot.matches()).repartition(key)
     for within, aggregates in totals.items():
-        group = Window.partitionBy(key_hash([key, *within]), key, *within)
+        group = Window.partitionBy(key, *within)
         ordinary = ordinary.withColumns({name: total.over(group) for name, total in aggregates.items()})
     if not hot:
         return ordinary

@@ -16,11 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.values import as_column, present, with_clean_amount
-from smeltery.operators.skew import key_hash
 from smeltery.schema import KEY, SOURCE_NO, TIME
 
-KEY_HASH = "_key_hash"
-
 _LAST = 2**63 - 1
 
 
@@ -29,7 +26,9 @@ def keyed(rows: DataFrame) -> DataFrame:
     return with_clean_amount(rows.where(present(KEY)))
 
 
-def precedence(time: Column | str = TIME, arrival: Column | str = "file_id", row: Column | str = "row_no") -> list[Column]:
+def precedence(
+    time: Column | str = TIME, arrival: Column | str = "file_id", row: Column | str = "row_no"
+) -> list[Column]:
     """Three numbers whose ascending order puts the winning version first."""
     time = as_column(time)
     return [
@@ -39,23 +38,12 @@ def precedence(time: Column | str = TIME, arrival: Column | str = "file_id", row
     ]
 
 
-def with_key_hash(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """Add a hash to sort and join on ahead of the key.
-
-    Spark's sort compares the first eight bytes of rows before it looks at them whole, and ids tend to
-    share those. A frame that keeps the column can be joined on it after `first_per_key` without a shuffle.
-    """
-    return rows.withColumn(KEY_HASH, key_hash(keys))
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order.
 
     Spark applies the limit of one both before and after the shuffle, so a hot key sends one row per input task.
     """
-    if KEY_HASH not in rows.columns:
-        return first_per_key(with_key_hash(rows, keys), keys, order).drop(KEY_HASH)
-    place = F.row_number().over(Window.partitionBy(KEY_HASH, *keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

@@ -26,7 +26,6 @@ Aggregate = Callable[[Column | str], Column]
 _CUTS_PER_SLICE = 4
 
 _SLICE = "_slice"
-_SLICE_HASH = "_slice_hash"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # How two partial results of each supported aggregate combine; null stands for "no rows".
@@ -102,7 +101,7 @@ class OrderedGroups:
     def slice(self, rows: DataFrame) -> DataFrame:
         """Mark each row with its slice. Several `add` calls on rows marked beforehand share one shuffle."""
         if not self._large:
-            return rows.withColumns({_SLICE: F.lit(0), _SLICE_HASH: key_hash(self._by)})
+            return rows.withColumn(_SLICE, F.lit(0))
         place = F.when(self._large.matches(), F.struct(*self._by, *self._order))
         marked = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
         # A binary search among the cuts, with one projection per level so that it runs in generated code.
@@ -110,7 +109,7 @@ class OrderedGroups:
             pivots = ",".join(self._cuts[2**level - 1 :: 2 ** (level + 1)])
             pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), self._cut_type, _EXACT_TIMES), _SLICE)
             marked = marked.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(F.col("_place") >= pivot, 1).otherwise(0))
-        return marked.withColumn(_SLICE_HASH, key_hash([*self._by, _SLICE])).drop("_place")
+        return marked.drop("_place")
 
     def add(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """The rows with one more column per named total."""
@@ -118,7 +117,7 @@ class OrderedGroups:
         group = [*self._by, _SLICE]
         local = sliced.withColumns(
             {
-                name: total.aggregate(total.value).over(_frame([_SLICE_HASH, *group], self._order, total.scope))
+                name: total.aggregate(total.value).over(_frame(group, self._order, total.scope))
                 for name, total in totals.items()
             }
         )

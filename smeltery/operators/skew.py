@@ -71,7 +71,7 @@ def per_repeated_key(rows: DataFrame, key: str, summarize: Callable[[DataFrame],
     Hot keys skip that shuffle, so each step reduces their rows before it moves them.
     """
     hot = find_hot_keys(rows, [key])
-    group_rows = F.count("*").over(Window.partitionBy(key_hash([key]), key))
+    group_rows = F.count("*").over(Window.partitionBy(key))
     counted = rows.where(~hot.matches()).repartition(key).withColumn("_group_rows", group_rows)
     ordinary = summarize(counted.where("_group_rows > 1").drop("_group_rows"))
     return ordinary.unionByName(summarize(rows.where(hot.matches()))) if hot else ordinary

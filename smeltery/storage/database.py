@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smeltery.storage.files import make_folder, qualify
-from smeltery.storage.scratch import runs_in_one_process, scratch_folder
+from smeltery.storage.scratch import scratch_folder
 
 URL_SETTING = "spark.smeltery.serving.url"
 
@@ -68,7 +68,7 @@ class Database:
         """The database that the session names. A local session without one gets a new embedded one to try out."""
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not runs_in_one_process(spark):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         return cls.embedded(spark, scratch_folder(spark, "database").path)
 

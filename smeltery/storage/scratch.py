@@ -6,7 +6,6 @@ its size is known by the time the next step is planned.
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,15 +13,12 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql.types import DoubleType, TimestampType
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from smeltery.schema import KEY
-from smeltery.storage.files import OwnFolder, escape_glob
+from smeltery.storage import parquet
+from smeltery.storage.files import OwnFolder
 from smeltery.storage.sizes import Sized, size_metrics
 
-_VARIED_TYPES = (DoubleType(), TimestampType())
-
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -37,16 +33,12 @@ class Materialized(Sized):
         self.folder.remove()
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder. Only a session on a single machine may fall back to a temporary one."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not runs_in_one_process(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
     return spark.sparkContext.getCheckpointDir()
@@ -74,20 +66,10 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_observed(frame: DataFrame, folder: OwnFolder, *metrics: Column) -> dict[str, Any]:
-    """Write Parquet and return aggregates of the written rows. Retried tasks count once."""
-    # Trying dictionaries on columns that hardly repeat takes a third of the time of a write.
-    varied = [field.name for field in frame.schema if field.name in (KEY, "row_no") or field.dataType in _VARIED_TYPES]
-    options = {f"parquet.enable.dictionary#{name}": False for name in varied}
-    observation = Observation()
-    frame.observe(observation, *metrics).write.options(**options).parquet(folder.path)
-    return observation.get
-
-
 def materialize(frame: DataFrame, *metrics: Column) -> Materialized:
     """Compute a frame once into shared scratch space and return it as a plain table scan."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "step")
-    observed = write_observed(frame, folder, *size_metrics(frame), *metrics)
-    written = spark.read.schema(frame.schema).parquet(escape_glob(folder.path))
+    observed = parquet.write(frame, folder.path, [*size_metrics(frame), *metrics])
+    written = parquet.read(spark, folder.path, frame.schema)
     return Materialized(written, observed["rows"], observed["bytes"], folder, observed)

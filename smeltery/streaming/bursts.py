@@ -78,7 +78,7 @@ def _combine(pieces: DataFrame) -> DataFrame:
 
 def _stitch(pieces: DataFrame) -> DataFrame:
     """Join an account's pieces that overlap or lie within the longest pause of one another."""
-    account = Window.partitionBy(F.xxhash64("account_id"), "account_id").orderBy("burst_start")
+    account = Window.partitionBy("account_id").orderBy("burst_start")
     covered_until = F.max("burst_end").over(account.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.unix_micros("burst_start") - F.unix_micros(covered_until) > _MAX_PAUSE
     numbered = pieces.repartition("account_id").withColumn("opens", opens)

@@ -8,7 +8,8 @@ each table. Until that file exists, readers see the earlier tables, whatever hap
     <root>/_versions/<n>.json     the folders of each table, and notes such as a stream's progress
 
 A table with a key also takes upserts. They are written as a folder of changed rows that overrides the
-older folders on reading, so a small batch costs a small write, however large the table is.
+older folders on reading, so a small batch costs a small write, however large the table is. If the table
+is bucketed, its first folder, which holds most rows, is joined by key without being shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import json
 import threading
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -28,8 +29,9 @@ from pyspark.sql.types import BooleanType, StructType
 
 from smeltery.operators.joins import join_null_safe, possibly_matching
 from smeltery.operators.latest import first_per_key
-from smeltery.storage import files
-from smeltery.storage.scratch import scratch_folder, write_observed
+from smeltery.session import shuffle_partitions
+from smeltery.storage import files, parquet
+from smeltery.storage.scratch import scratch_folder
 from smeltery.storage.sizes import Sized, size_metrics
 
 # Optional boolean column of an upsert: true deletes the row's key.
@@ -55,14 +57,17 @@ class Part:
     path: str
     rows: int
     key_bytes: int = 0
+    buckets: int = 0
     adopted: bool = False
 
 
 @dataclass(frozen=True)
 class Table:
+    """`parts` come oldest first. The key of a `bucketed` table is never null; in any other, null is a key value."""
+
     schema: dict[str, Any]
     key: list[str]
-    sorted_by: list[str]
+    bucketed: bool
     parts: list[Part]
 
 
@@ -80,34 +85,17 @@ class Snapshot:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        table = self._table(name)
-        if not table.key or len(table.parts) == 1:
-            return self._scan(table, table.parts).drop(REMOVED)
-        base, *later = table.parts
-        changed_keys = Sized(
-            self._scan(table, later).select(*table.key),
-            sum(part.rows for part in later),
-            sum(part.key_bytes for part in later),
-        )
-        unchanged = join_null_safe(self._scan(table, [base]), changed_keys.join_side(), table.key, "left_anti")
-        return unchanged.drop(REMOVED).unionByName(_surviving(_newest(self._numbered(table, later), table.key)))
+        return self._current_rows(self._table(name), lambda rows: rows)
 
     def lookup(self, name: str, wanted: DataFrame, at_most: int) -> DataFrame:
-        """The rows of a keyed table that `wanted`, a frame of `at_most` rows, names; others may come along.
-
-        For a batch of moderate size the table is filtered as it is scanned, and so is never shuffled.
-        """
+        """The rows of a keyed table that `wanted`, a frame of `at_most` rows, names; others may come along."""
         table = self._table(name)
-        found = possibly_matching(self._numbered(table, table.parts), wanted, table.key, at_most)
-        return _surviving(found.drop(_PART_NO) if len(table.parts) == 1 else _newest(found, table.key))
-
-    def written_rows(self, name: str) -> int:
-        """Rows in the table's folders, without a scan; more than the table has if upserts overrode some."""
-        return sum(part.rows for part in self._table(name).parts)
+        return self._current_rows(table, lambda rows: possibly_matching(rows, wanted, table.key, at_most))
 
     def row_count(self, name: str) -> int:
+        """Known without a scan, unless upserts may have overridden rows."""
         table = self._table(name)
-        return self.read(name).count() if table.key and len(table.parts) > 1 else self.written_rows(name)
+        return self.read(name).count() if table.key and len(table.parts) > 1 else _rows(table.parts)
 
     def folders(self, name: str) -> list[str]:
         """The table's Parquet folders, oldest first. If there is just one, any Parquet reader can use it."""
@@ -121,17 +109,36 @@ class Snapshot:
     def _location(self, part: Part) -> str:
         return part.path if part.adopted else f"{self.root}/{part.path}"
 
-    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+    def _scan(self, table: Table, part: Part) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(REMOVED, BooleanType())
-        return self.spark.read.schema(schema).parquet(*(files.escape_glob(self._location(part)) for part in parts))
+        if part.buckets:
+            return parquet.read_bucketed(self.spark, self._location(part), schema, part.buckets, table.key)
+        return parquet.read(self.spark, self._location(part), schema)
+
+    def _current_rows(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        first, *later = (narrow(self._scan(table, part)) for part in table.parts)
+        if not (table.key and later):
+            return reduce(DataFrame.unionByName, later, first).drop(REMOVED)
+        changed = Sized(
+            reduce(DataFrame.unionByName, later).select(*table.key),
+            _rows(table.parts[1:]),
+            sum(part.key_bytes for part in table.parts[1:]),
+        )
+        join = DataFrame.join if table.bucketed else join_null_safe
+        unchanged = join(first, changed.join_side(), table.key, "left_anti")
+        return unchanged.select(*first.columns).drop(REMOVED).unionByName(_surviving(_folded(later, table.key)))
 
-    def _numbered(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        scans = (self._scan(table, [part]).withColumn(_PART_NO, F.lit(no)) for no, part in enumerate(parts))
-        return reduce(DataFrame.unionByName, scans)
+
+def _rows(parts: Sequence[Part]) -> int:
+    return sum(part.rows for part in parts)
 
 
-def _newest(numbered: DataFrame, key: Sequence[str]) -> DataFrame:
-    return first_per_key(numbered, key, [F.desc(_PART_NO)]).drop(_PART_NO)
+def _folded(scans: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Several folders as one, in which each key has its row from the last folder that names it."""
+    if not key or len(scans) == 1:
+        return reduce(DataFrame.unionByName, scans)
+    numbered = (scan.withColumn(_PART_NO, F.lit(no)) for no, scan in enumerate(scans))
+    return first_per_key(reduce(DataFrame.unionByName, numbered), key, [F.desc(_PART_NO)]).drop(_PART_NO)
 
 
 def _surviving(rows: DataFrame) -> DataFrame:
@@ -146,18 +153,24 @@ class Change(Snapshot):
         self.base = base
         self.written: list[files.OwnFolder] = []
 
-    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = (), sorted_by: Sequence[str] = ()) -> int:
-        """Create or replace a table and return its row count. `sorted_by` orders the rows inside each file."""
-        table = Table(rows.schema.jsonValue(), list(key), list(sorted_by), [])
-        part = self._write(name, table, rows)
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = (), bucketed: bool = False) -> int:
+        """Create or replace a table and return its row count.
+
+        A bucketed table gets one bucket per shuffle partition. Its rows should come from a shuffle by key, as
+        those of a deduplication or merge do: then each task holds whole buckets, and writes one file for each.
+        """
+        table = Table(rows.schema.jsonValue(), list(key), bucketed, [])
+        buckets = shuffle_partitions(self.spark) if bucketed else 0
+        if buckets and self.has(name) and self.tables[name].parts[0].buckets not in (0, buckets):
+            rows = rows.repartition(buckets, *key)
+        part = self._write(name, table, rows, buckets)
         self.tables[name] = replace(table, parts=[part])
         return part.rows
 
-    def adopt(self, name: str, path: str, schema: StructType, key: Sequence[str], sorted_by: Sequence[str]) -> None:
-        """Start a table from existing Parquet data without copying it. That data is only ever read."""
-        rows = self.spark.read.schema(schema).parquet(files.escape_glob(path)).count()
-        part = Part(files.qualify(self.spark, path), rows, adopted=True)
-        self.tables[name] = Table(schema.jsonValue(), list(key), list(sorted_by), [part])
+    def adopt(self, name: str, path: str, schema: StructType, key: Sequence[str], bucketed: bool = False) -> None:
+        """Start a table from existing Parquet data, which is only ever read. Buckets come with the first rewrite."""
+        part = Part(files.qualify(self.spark, path), parquet.read(self.spark, path, schema).count(), adopted=True)
+        self.tables[name] = Table(schema.jsonValue(), list(key), bucketed, [part])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without a key, creating it if need be."""
@@ -184,11 +197,14 @@ class Change(Snapshot):
         """Rewrite a table as a single folder."""
         table = self._table(name)
         if len(table.parts) > 1:
-            self.replace(name, self.read(name), table.key, table.sorted_by)
+            rows = self.read(name)
+            if table.bucketed and not table.parts[0].buckets:
+                rows = rows.repartition(*table.key)
+            self.replace(name, rows, table.key, table.bucketed)
 
     def due_for_rewrite(self, name: str, more_rows: int = 0) -> bool:
-        base, *later = self._table(name).parts
-        return sum(part.rows for part in later) + more_rows > REWRITE_SHARE * base.rows
+        first, *later = self._table(name).parts
+        return _rows(later) + more_rows > REWRITE_SHARE * first.rows
 
     def _add(self, name: str, rows: DataFrame) -> DataFrame:
         part = self._write(name, self.tables[name], rows)
@@ -196,7 +212,7 @@ class Change(Snapshot):
             self._make_room(name)
             table = self.tables[name]
             self.tables[name] = replace(table, parts=[*table.parts, part])
-        return self.spark.read.schema(rows.schema).parquet(files.escape_glob(self._location(part)))
+        return parquet.read(self.spark, self._location(part), rows.schema)
 
     def _make_room(self, name: str) -> None:
         table = self.tables[name]
@@ -204,16 +220,15 @@ class Change(Snapshot):
         if (table.key or crowded) and self.due_for_rewrite(name):
             self.compact(name)
         elif crowded:
-            base, *later = table.parts
-            folded = _newest(self._numbered(table, later), table.key) if table.key else self._scan(table, later)
-            self.tables[name] = replace(table, parts=[base, self._write(name, table, folded)])
+            first, *later = table.parts
+            folded = _folded([self._scan(table, part) for part in later], table.key)
+            self.tables[name] = replace(table, parts=[first, self._write(name, table, folded)])
 
-    def _write(self, name: str, table: Table, rows: DataFrame) -> Part:
+    def _write(self, name: str, table: Table, rows: DataFrame, buckets: int = 0) -> Part:
         folder = files.OwnFolder(self.spark, f"{self.root}/{name}", f"v{self.version}")
         self.written.append(folder)
-        ordered = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
-        size = write_observed(ordered, folder, *size_metrics(rows, table.key))
-        return Part(folder.path.removeprefix(f"{self.root}/"), size["rows"], size["bytes"])
+        size = parquet.write(rows, folder.path, size_metrics(rows, table.key), buckets, table.key)
+        return Part(folder.path.removeprefix(f"{self.root}/"), size["rows"], size["bytes"], buckets)
 
 
 class Warehouse:
@@ -239,6 +254,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
     def current(self) -> Snapshot:
+        """The latest published version. Tables read from one snapshot always belong together."""
         with _publishing:
             while files.exists(self.spark, following := self._version_file(self._known.version + 1)):
                 self._load(following)
@@ -247,6 +263,13 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
 
+    def sql(self, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """Run Spark SQL, with `:name` markers for `parameters`, on the current tables as temporary views."""
+        tables = self.current()
+        for name in tables.tables:
+            tables.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(query, dict(parameters or {}))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a single table, and return it as written."""
         with self.change() as change:
