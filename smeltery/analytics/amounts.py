@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.values import finite
 from smeltery.operators.joins import attach
 from smeltery.operators.quantiles import exact_quantiles
+from smeltery.operators.sketches import for_sketching
 from smeltery.schema import KEY
 from smeltery.storage.scratch import materialize
 
@@ -23,7 +24,7 @@ def approximate_quantiles(silver: DataFrame, accuracy: int = 4000) -> DataFrame:
     """Median, p90 and p99 per channel and type. Each is off by at most 1 / accuracy of the group in rank."""
     quantiles = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
     sketched = (
-        silver.where(finite("amount"))
+        for_sketching(silver.where(finite("amount")))
         .groupBy("channel", "txn_type")
         .agg(
             F.count("*").alias("amount_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import utc_day, utc_month
 from smeltery.functions.values import nan_to_null, or_zero
 from smeltery.layers.reports import MEASURES, facts, sum_facts, with_average
-from smeltery.quality.profiles import distinct_sketch
+from smeltery.operators.sketches import distinct_sketch, for_sketching
 from smeltery.schema import TIME
 
 _LONGEST_MONTH = 31
@@ -107,7 +107,7 @@ def channel_share_trend(silver: DataFrame) -> DataFrame:
 
 def daily_account_sketches(silver: DataFrame) -> DataFrame:
     """One summary of at most 16 KiB per day: its transaction count and a mergeable sketch of its accounts."""
-    dated = silver.where(F.isnotnull(TIME)).groupBy(utc_day(TIME).alias("day"))
+    dated = for_sketching(silver.where(F.isnotnull(TIME))).groupBy(utc_day(TIME).alias("day"))
     return dated.agg(F.count("*").alias("txn_count"), distinct_sketch("account_id").alias("accounts"))
 
 

@@ -62,13 +62,15 @@ def is_current(tables: Snapshot) -> bool:
     return tables.has(silver.SILVER) and tables.notes.get(_BUILT_FROM) == tables.folders(silver.SILVER)
 
 
-def merge_and_refresh(change: Change, incoming: DataFrame, any_order: bool = False) -> silver.MergeCounts:
+def merge_and_refresh(
+    change: Change, incoming: DataFrame, size: int | None = None, any_order: bool = False
+) -> silver.MergeCounts:
     """Merge delivered rows into silver and bring all six gold tables up to date.
 
     An ordinary batch adjusts the subtotals by its own rows and recomputes only the days it touches. Gold is
     rebuilt whenever silver is rewritten, which also clears the floating-point drift of those adjustments.
     """
-    size = incoming.count()
+    size = incoming.count() if size is None else size
     if not is_current(change) or change.due_for_rewrite(silver.SILVER, size):
         counts = silver.merge(change, incoming, size, any_order=any_order)
         rebuild(change)
@@ -123,6 +125,10 @@ def _on_days(days: Sequence[int | None]) -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
+def read_all(tables: Snapshot) -> dict[str, DataFrame]:
+    return {report.name: tables.read(report.name) for report in GOLD}
+
+
 def overview(read: Callable[[str], DataFrame], wanted: Sequence[Report] = GOLD) -> DataFrame:
     """All rows of the written reports in one shape: `table_name`, `group_key`, `txn_count`, `total_amount`."""
     rows = (

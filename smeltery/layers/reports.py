@@ -47,7 +47,7 @@ def with_average(sums: DataFrame) -> DataFrame:
 
 
 def _with_grand_total(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add the struct `grand` of overall sums. The subquery reuses the shuffle of `sums`, so nothing is scanned twice."""
+    """Add the struct `grand` of overall sums. The subquery reuses the shuffle of `sums`, which saves a scan."""
     grand = sums.agg(F.struct(*(F.sum(name).alias(name) for name in measures)))
     return sums.withColumn("grand", grand.scalar())
 
@@ -178,6 +178,9 @@ COMPACT_CHANNEL_SHARE = Report(
 GOLD = (DAILY, BY_CHANNEL, BY_TYPE, TOP_COUNTERPARTIES, BY_MCC, CHANNEL_SHARE)
 COMPACT = (COMPACT_DAILY, BY_CHANNEL, BY_TYPE, COMPACT_TOP_COUNTERPARTIES, COMPACT_BY_MCC, COMPACT_CHANNEL_SHARE)
 
+# The gold tables in which every transaction counts.
+COMPLETE = (DAILY, BY_CHANNEL, BY_TYPE, CHANNEL_SHARE)
+
 _BY_NAME = {report.name: report for report in (*GOLD, *COMPACT)}
 
 

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.values import with_clean_amount
 from smeltery.operators.latest import latest_versions, precedence, replaces
 from smeltery.schema import COLUMNS, DELIVERED, KEY, ORIGIN, TIME
-from smeltery.session import literal_table
 from smeltery.sources.tables import Tables
-from smeltery.storage.scratch import materialize
 from smeltery.warehouse import Change, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,8 +45,7 @@ def replace(change: Change, winners: DataFrame) -> int:
 
 
 def create_if_missing(change: Change) -> None:
-    if not change.has(SILVER):
-        replace(change, literal_table(change.spark, [], DELIVERED))
+    change.create_if_missing(SILVER, DELIVERED, [KEY], bucketed=True)
 
 
 def adopt(warehouse: Warehouse, path: str) -> None:
@@ -79,7 +76,7 @@ def compare_versions(
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return _null_filled(rows).select(KEY, F.struct(*_VALUES, *ORIGIN).alias(name))
+        return with_clean_amount(_null_filled(rows)).select(KEY, F.struct(*_VALUES, *ORIGIN).alias(name))
 
     def rank(name: str) -> Column:
         return F.struct(*precedence(f"{name}.{TIME}", f"{name}.file_id", f"{name}.row_no"))
@@ -87,7 +84,7 @@ def compare_versions(
     wins = replaces(f"new.{TIME}", f"old.{TIME}")
     if any_order:
         wins = F.when(F.isnull("old.file_id"), wins).otherwise(rank("new") < rank("old"))
-    pairs = packed(latest_versions(incoming, arrival), "new").join(packed(with_clean_amount(held), "old"), KEY, how)
+    pairs = packed(latest_versions(incoming, arrival), "new").join(packed(held, "old"), KEY, how)
     return pairs.select(KEY, "old", "new", (F.isnotnull("new") & wins).alias("accepted"))
 
 
@@ -131,7 +128,7 @@ def merge(
 def merge_with_images(
     change: Change, incoming: DataFrame, size: int, any_order: bool = False
 ) -> tuple[MergeCounts, DataFrame]:
-    """Merge `size` delivered rows. Also returns the rows written, each with the one it replaced as the struct `old`."""
+    """Merge `size` delivered rows. Also returns the rows written, each with the one it replaced as `old`."""
     create_if_missing(change)
     observation = Observation()
     pairs = compare_versions(change.lookup(SILVER, incoming, size), incoming, "left", any_order=any_order)
@@ -166,5 +163,6 @@ def change_feed(held: DataFrame, incoming: DataFrame) -> DataFrame:
     images = F.when(is_new, F.array(image("insert", "new"))).otherwise(
         F.array(image("update_before", "old"), image("update_after", "new"))
     )
-    changed = compare_versions(held, incoming, "left").where("accepted").where(is_new | (values("old") != values("new")))
+    accepted = compare_versions(held, incoming, "left").where("accepted")
+    changed = accepted.where(is_new | (values("old") != values("new")))
     return changed.select(KEY, F.inline(images)).select("change_type", KEY, "image.*")

@@ -48,7 +48,7 @@ def train(labelled: DataFrame) -> ChannelModel:
     leaders = attach(counts, by_category, _CATEGORY).groupBy(*_MERCHANT).agg(_leader(), usual_rows.alias("usual"))
     # A sign test keeps the chance majorities of rarely seen counterparties out of the model.
     lead = F.expr("(leader.rows - usual) / sqrt(leader.rows + usual)")
-    exceptions = leaders.where(lead >= _REQUIRED_LEAD).select(*_MERCHANT, F.col("leader.channel").alias("merchant_channel"))
+    exceptions = leaders.where(lead >= _REQUIRED_LEAD).selectExpr(*_MERCHANT, "leader.channel AS merchant_channel")
     return ChannelModel(materialize(exceptions), by_category, overall)
 
 

@@ -100,7 +100,8 @@ def earliest_arrivals(starts: DataFrame, edges: Sized) -> DataFrame:
                 reached.frame.unionByName(offers, allowMissingColumns=True)
                 .groupBy("vertex")
                 .agg(F.min("reached_at").alias("known"), F.min("at").alias("offered"))
-                .selectExpr("vertex", "least(known, offered) AS reached_at", "known IS NULL OR offered < known AS improved")
+                .withColumn("improved", F.expr("known IS NULL OR offered < known"))
+                .select("vertex", F.least("known", "offered").alias("reached_at"), "improved")
             )
             earlier, reached = reached, materialize(best, improvements)
             earlier.discard()

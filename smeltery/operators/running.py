@@ -13,12 +13,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from smeltery.operators.joins import join_null_safe
-from smeltery.operators.skew import HotKeys, draw_sample, key_hash
+from smeltery.operators.skew import HotKeys, Sample, draw_sample, key_hash
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -80,22 +80,10 @@ class OrderedGroups:
 
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int | None = None) -> None:
         self._by, self._order = list(by), list(order)
-        sample = draw_sample(like.select(*by, *order), row_count)
-        self._cut_type = ArrayType(sample.rows.schema)
-        points, reach, step = F.col("points"), sample.per_slice, max(sample.per_slice // _CUTS_PER_SLICE, 1)
-
-        def is_cut(point: Column, no: Column) -> Column:
-            """Every step-th sampled row is a cut, if its group reaches a whole slice further in either direction."""
-            far_groups = (F.get(points, no + offset)["group"] for offset in (-reach, reach))
-            return (no % step == 0) & point["group"].isin(*far_groups)
-
-        sampled = F.struct(F.struct(*by, *order).alias("place"), key_hash(by).alias("group"))
-        self._cuts, groups = (
-            sample.rows.agg(F.sort_array(F.collect_list(sampled)).alias("points"))
-            .select(F.filter(points, is_cut).alias("cuts"))
-            .select(F.transform("cuts.place", lambda place: F.to_json(place, _EXACT_TIMES)), "cuts.group")
-            .first()
-        )
+        places = like.select(*by, *order)
+        sample = draw_sample(places, row_count)
+        self._cut_type = ArrayType(places.schema)
+        self._cuts, groups = _choose_cuts(sample, by) if sample else ([], [])
         self._large = HotKeys(self._by, sorted(set(groups)))
 
     def slice(self, rows: DataFrame) -> DataFrame:
@@ -144,7 +132,26 @@ class OrderedGroups:
         return per_slice.select(*self._by, _SLICE, *from_others)
 
 
-def _frame(group: Sequence[str], order: Sequence[str], scope: str):
+def _choose_cuts(sample: Sample, by: Sequence[str]) -> tuple[list[str], list[int]]:
+    """The sampled rows at which large groups are cut, in order and as JSON, and the hashes of their groups."""
+    points, reach, step = F.col("points"), sample.per_slice, max(sample.per_slice // _CUTS_PER_SLICE, 1)
+
+    def is_cut(point: Column, no: Column) -> Column:
+        """Every step-th sampled row is a cut, if its group reaches a whole slice further in either direction."""
+        far_groups = (F.get(points, no + offset)["group"] for offset in (-reach, reach))
+        return (no % step == 0) & point["group"].isin(*far_groups)
+
+    sampled = F.struct(F.struct(*sample.rows.columns).alias("place"), key_hash(by).alias("group"))
+    cuts, groups = (
+        sample.rows.agg(F.sort_array(F.collect_list(sampled)).alias("points"))
+        .select(F.filter(points, is_cut).alias("cuts"))
+        .select(F.transform("cuts.place", lambda place: F.to_json(place, _EXACT_TIMES)), "cuts.group")
+        .first()
+    )
+    return cuts, groups
+
+
+def _frame(group: Sequence[str], order: Sequence[str], scope: str) -> WindowSpec:
     last_row = {"before": -1, "after": -1, "through": Window.currentRow, "overall": Window.unboundedFollowing}[scope]
     direction = F.desc if scope == "after" else F.asc
     return Window.partitionBy(*group).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, last_row)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.session import parallelism
+from smeltery.settings import MIN_SLICE_ROWS
 
 # A slice is the amount of work that is left to a single group: a quarter of an average task.
 SLICES_PER_TASK = 4
@@ -31,12 +32,15 @@ def slice_count(rows: DataFrame) -> int:
     return min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
 
 
-def draw_sample(rows: DataFrame, row_count: int | None = None) -> Sample:
+def draw_sample(rows: DataFrame, row_count: int | None = None) -> Sample | None:
+    """None if there are too few rows for any group to need splitting."""
     row_count = rows.count() if row_count is None else row_count
-    slices = slice_count(rows)
-    size = min(slices * SAMPLES_PER_SLICE, row_count)
-    drawn = rows.sample(size / max(row_count, 1), seed=1).limit(2 * slices * SAMPLES_PER_SLICE)
-    return Sample(drawn, max(size // slices, 2))
+    slices, min_slice_rows = slice_count(rows), MIN_SLICE_ROWS.of(rows.sparkSession)
+    if row_count <= min_slice_rows:
+        return None
+    fraction = min(slices * SAMPLES_PER_SLICE / row_count, 1.0)
+    drawn = rows.sample(fraction, seed=1).limit(2 * slices * SAMPLES_PER_SLICE)
+    return Sample(drawn, max(round(fraction * max(row_count / slices, min_slice_rows)), 2))
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -60,6 +64,8 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
     sample = draw_sample(rows.select(*keys), row_count)
+    if sample is None:
+        return HotKeys(keys, [])
     counts = sample.rows.groupBy(key_hash(keys).alias("hash")).count()
     return HotKeys(keys, sorted(row["hash"] for row in counts.where(F.col("count") > sample.per_slice).collect()))
 

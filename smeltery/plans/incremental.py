@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.values import or_zero
-from smeltery.layers import silver
+from smeltery.layers import gold, ledger, silver
 from smeltery.operators.joins import attach, possibly_matching
 from smeltery.operators.latest import latest_versions
 from smeltery.schema import DELIVERED, KEY, TIME
@@ -20,40 +18,20 @@ from smeltery.warehouse import REMOVED, Warehouse
 
 log = logging.getLogger(__name__)
 
-LOADED_FILES = "loaded_files"
 
-# A file that is replaced under the same path is a new delivery.
-_DELIVERY = ["file_path", "modified_at"]
-
-
-@dataclass(frozen=True)
-class LoadCounts:
-    files_loaded: int
-    rows_read: int
-
-
-def not_yet_loaded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    tables = warehouse.current()
-    return files.join(tables.read(LOADED_FILES), _DELIVERY, "left_anti") if tables.has(LOADED_FILES) else files
-
-
-def load_new_files(warehouse: Warehouse, landing: Landing) -> LoadCounts:
+def load_new_files(warehouse: Warehouse, landing: Landing, refresh_gold: bool = False) -> ledger.LoadCounts:
     """Merge the readable source files with rows that no earlier run has loaded.
 
     Silver and the record of loaded files are published together, so a run that stops halfway can simply
     be repeated. Unreadable files are not recorded, and get another chance in the next run.
     """
     with warehouse.change() as change:
-        pending = materialize(not_yet_loaded(warehouse, landing.loadable_files()).select("file_id", *_DELIVERY))
+        pending = materialize(ledger.not_yet_loaded(change, landing.loadable_files()))
         rows = landing.rows_of(pending.bounding(pending.frame.select("file_id")))
-        loading = materialize(
-            pending.frame.join(rows.groupBy("file_id").agg(F.count("*").alias("rows_read")), "file_id"),
-            or_zero(F.sum("rows_read")).alias("rows_read"),
-        )
-        if loading.rows:
-            silver.merge(change, rows)
-            change.append(LOADED_FILES, loading.frame.withColumn("loaded_at", F.current_timestamp()))
-    counts = LoadCounts(loading.rows, loading.metrics["rows_read"])
+        counts = ledger.record(change, pending.frame, rows)
+        if counts.files_loaded:
+            merge = gold.merge_and_refresh if refresh_gold else silver.merge
+            merge(change, rows, counts.rows_read)
     log.info("%d new files with %d rows loaded", counts.files_loaded, counts.rows_read)
     return counts
 

@@ -28,6 +28,13 @@ def medallion_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.overview(warehouse.read)
 
 
+def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The row count of every table that a full run over the landed files leaves behind."""
+    warehouse = Warehouse.temporary(spark)
+    batch.run_medallion(warehouse, Tables(spark, tables_dir).landing())
+    return literal_table(spark, warehouse.row_counts().items(), "table_name string, row_count bigint")
+
+
 def silver_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rebuilt from all readable landed files, whatever their layout."""
     warehouse = Warehouse.temporary(spark)
@@ -51,6 +58,13 @@ def gold_build_and_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.check_layers(warehouse)
 
 
+def gold_control_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each gold table that covers every transaction adds up to the stored silver it was built from."""
+    warehouse = silver.working_copy(Tables(spark, tables_dir))
+    batch.rebuild_gold(warehouse)
+    return batch.check_control_totals(warehouse)
+
+
 def silver_table_statistics(spark: SparkSession, tables_dir: str, full_profile: bool = False) -> DataFrame:
     """Silver's stored statistics: rows, null shares and distinct values per column."""
     return batch.analyze_silver(silver.working_copy(Tables(spark, tables_dir)), full_profile)
@@ -98,5 +112,5 @@ def serving_database_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     serving.publish(database, tables.stored(), reports={})
     with silver.working_copy(tables).change() as change:
         gold.merge_and_refresh(change, tables.raw())
-    serving.publish(database, latest_versions(tables.raw()), {r.name: change.read(r.name) for r in reports.GOLD})
+    serving.publish(database, latest_versions(tables.raw()), gold.read_all(change))
     return gold.overview(database.read)

@@ -14,6 +14,30 @@ QUALIFY row_number() OVER (
 
 GOLD_FROM_LANDED_FILES = f"WITH stored_transactions AS ({REBUILT_SILVER}) {layers.GOLD_OVERVIEW}"
 
+WRITTEN_ROW_COUNTS = f"""
+WITH delivered AS ({ALIGNED_ROWS}), stored_transactions AS ({REBUILT_SILVER}),
+sources AS (FROM landing_files WHERE ends_with(file_path, '.parquet'))
+SELECT 'bronze' AS table_name, 0::BIGINT AS row_count
+UNION ALL SELECT 'silver', count(*) FROM stored_transactions
+UNION ALL SELECT 'loaded_files', count(*) FILTER (tail_magic = 'PAR1' AND file_id IN (SELECT file_id FROM delivered))
+          FROM sources HAVING count(*) > 0
+UNION ALL SELECT 'skipped_files', count(*) FILTER (tail_magic IS DISTINCT FROM 'PAR1') FROM sources HAVING count(*) > 0
+UNION ALL SELECT 'subtotals_by_category', count(DISTINCT row(channel, txn_type, mcc_code)) FROM stored_transactions
+UNION ALL SELECT 'subtotals_by_counterparty', count(DISTINCT row(counterparty_id)) FROM stored_transactions
+UNION ALL SELECT 'gold_daily', count(*) FROM ({layers.DAILY})
+UNION ALL SELECT 'gold_by_channel', count(*) FROM ({layers.BY_CHANNEL})
+UNION ALL SELECT 'gold_by_type', count(*) FROM ({layers.BY_TYPE})
+UNION ALL SELECT 'gold_top_counterparties', count(*) FROM ({layers.TOP_COUNTERPARTIES})
+UNION ALL SELECT 'gold_by_mcc', count(*) FROM ({layers.TOP_CATEGORIES})
+UNION ALL SELECT 'gold_channel_share', count(*) FROM ({layers.CHANNEL_SHARES})
+"""
+
+CONTROL_RESULTS = f"""
+SELECT unnest(['gold_daily', 'gold_by_channel', 'gold_by_type', 'gold_channel_share']) AS table_name,
+       txn_count, total_amount, txn_count AS silver_count, total_amount AS silver_amount, true AS passed
+FROM ({layers.CONTROL_TOTALS})
+"""
+
 GOLD_FROM_CSV = f"""
 WITH records AS (
     SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS place FROM ({layers.CSV_RECORDS})
@@ -91,7 +115,8 @@ STRAY_FILE_REPAIRS = f"""
 WITH trusted AS (SELECT file_id FROM landing_files WHERE {IS_DATASET_FILE}),
 restored AS (SELECT * FROM {CLEAN_RAW} SEMI JOIN trusted USING (file_id) QUALIFY {layers.IS_WINNER}),
 affected AS (
-    SELECT transaction_id, file_id AS withdrawn_file_id FROM ({layers.LATEST_VERSIONS}) ANTI JOIN trusted USING (file_id)
+    SELECT transaction_id, file_id AS withdrawn_file_id
+    FROM ({layers.LATEST_VERSIONS}) ANTI JOIN trusted USING (file_id)
 )
 SELECT transaction_id, withdrawn_file_id, CASE WHEN file_id IS NULL THEN 'delete' ELSE 'restore' END AS action,
        file_id AS restored_file_id, row_no AS restored_row_no, transaction_timestamp AS restored_timestamp,

@@ -42,14 +42,14 @@ class Landing:
         """The rows of some files, with the other columns of `files` attached."""
         return attach(self.rows, files, ["file_id"])
 
-    def count_source_files(self) -> tuple[int, int]:
-        """The numbers of all and of unreadable source files. The unreadable ones are logged."""
+    def count_source_files(self) -> int:
+        """The number of source files, readable or not. The unreadable ones are logged."""
         found, unreadable = self.source_files().agg(F.count("*"), F.count_if(~F.col("readable"))).first()
         if unreadable:
             paths = self.source_files().where("NOT readable").select("file_path").sort("file_path")
             named = ", ".join(path for (path,) in paths.take(_PATHS_PER_LOG_LINE))
             log.warning("skipping %d unreadable of %d source files, starting with: %s", unreadable, found, named)
-        return found, unreadable
+        return found
 
 
 def file_name() -> Column:
@@ -64,9 +64,9 @@ def is_dataset_file() -> Column:
     return file_name().rlike(DATASET_FILE_NAME)
 
 
-def with_load_order(files: DataFrame, within: str) -> DataFrame:
+def with_load_order(files: DataFrame, within: str, file_count: int | None = None) -> DataFrame:
     """Number the files from 1 by path, separately for each value of the column `within`."""
-    return OrderedGroups(files, [within], ["file_path", "file_id"]).add(files, load_order=row_number())
+    return OrderedGroups(files, [within], ["file_path", "file_id"], file_count).add(files, load_order=row_number())
 
 
 def classify_files(landing: Landing) -> DataFrame:

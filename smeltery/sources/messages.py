@@ -31,7 +31,10 @@ def announce(files: DataFrame, message_id: Column) -> DataFrame:
 def read_announcements(messages: DataFrame) -> DataFrame:
     """The fields of messages that `announce` wrote."""
     return messages.select(F.from_json("payload", ANNOUNCEMENT).alias("body")).selectExpr(
-        "body.path AS file_path", "body.type AS message_type", "body.size AS size_bytes", "body.timestamp AS announced_at"
+        "body.path AS file_path",
+        "body.type AS message_type",
+        "body.size AS size_bytes",
+        "body.timestamp AS announced_at",
     )
 
 
@@ -45,10 +48,13 @@ def parse(messages: DataFrame) -> DataFrame:
     body, last = F.get("_values", 0), F.get("_values", 1)
 
     one_object = (F.array_size("_values") == 2) & body.isNotNull() & (last["type"] == marker)
+    # Read as text, the path is always the last one given but has lost its type; as a variant it keeps its type.
+    path = F.from_json("payload", "path string")["path"]
+    is_text = (F.schema_of_variant(body["path"]) == "STRING") & (body["path"].cast("string") == path)
     fault = (
         F.when(~one_object.eqNullSafe(True), "bad_json")
         .when(~body["type"].eqNullSafe(FILE_TYPE), "unknown_type")
-        .when(~F.schema_of_variant(body["path"]).eqNullSafe("STRING"), "no_path")
+        .when(~is_text.eqNullSafe(True), "no_path")
     )
     return (
         messages.withColumn("_values", values)

@@ -15,6 +15,7 @@ _FORMAT = {
     "nullValue": "\\N",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": False,
@@ -24,7 +25,8 @@ _FORMAT = {
 
 def write_tsv(transactions: DataFrame, folder: str) -> None:
     """Write the eight columns to a new folder, one file per task. NaN amounts are written as null."""
-    with_clean_amount(transactions.select(*COLUMNS)).write.options(**_FORMAT).csv(folder)
+    # Readers drop a byte order mark at the start of a file. As the comment character, it is quoted there.
+    with_clean_amount(transactions.select(*COLUMNS)).write.options(**_FORMAT, comment="\ufeff").csv(folder)
 
 
 def read_tsv(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -13,7 +14,8 @@ from pyspark.sql.types import StructType
 from smeltery.storage.files import make_folder, qualify
 from smeltery.storage.scratch import scratch_folder
 
-URL_SETTING = "spark.smeltery.serving.url"
+_SETTINGS = "spark.smeltery.serving"
+URL_SETTING = f"{_SETTINGS}.url"
 
 # Column types by Spark type: PostgreSQL's, and where Derby differs from them.
 _SQL_TYPES = {
@@ -26,6 +28,9 @@ _SQL_TYPES = {
 }
 _DERBY_TYPES = {**_SQL_TYPES, "string": "VARCHAR(32672)", "timestamp": "TIMESTAMP"}
 
+# Derby has no infinite numbers, so the largest finite ones stand in for them.
+_DERBY_NUMBERS = {float("inf"): sys.float_info.max, float("-inf"): -sys.float_info.max}
+
 _ROWS_PER_INSERT = 10_000
 
 
@@ -63,14 +68,21 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def named_by(cls, spark: SparkSession) -> Database:
+        """The database whose JDBC address the session's settings give."""
+        url = spark.conf.get(URL_SETTING, None)
+        if not url:
+            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        settings = {name: spark.conf.get(f"{_SETTINGS}.{name}", None) for name in ("user", "password")}
+        return cls(spark, url, {name: value for name, value in settings.items() if value})
+
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
         """The database that the session names. A local session without one gets a new embedded one to try out."""
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls.embedded(spark, scratch_folder(spark, "database").path)
+        if not spark.conf.get(URL_SETTING, None) and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            return cls.embedded(spark, scratch_folder(spark, "database").path)
+        return cls.named_by(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Database:
@@ -109,8 +121,17 @@ class Database:
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Append rows to an existing table from the executors, in parallel batches."""
+        if self._is_derby:
+            rows = rows.replace({**_DERBY_NUMBERS, float("nan"): None}, subset=_double_columns(rows))
         writer = rows.write.options(batchsize=_ROWS_PER_INSERT, numPartitions=self.connections)
         writer.jdbc(self.url, f'"{table}"', "append", dict(self.properties))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, f'"{table}"', properties=dict(self.properties))
+        """Read a small table, such as a report, over a single connection."""
+        rows = self.spark.read.jdbc(self.url, f'"{table}"', properties=dict(self.properties))
+        meant = {stand_in: number for number, stand_in in _DERBY_NUMBERS.items()}
+        return rows.replace(meant, subset=_double_columns(rows)) if self._is_derby else rows
+
+
+def _double_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "double"]

@@ -17,6 +17,9 @@ from smeltery.storage.files import escape_glob
 _VARIED_NAMES = (KEY, "row_no")
 _VARIED_TYPES = (DoubleType(), TimestampType())
 
+# A catalog table's location cannot be escaped, so Spark is told not to take it as a glob.
+_GLOB_PATHS = "__globPaths__"
+
 
 def write(
     rows: DataFrame, folder: str, metrics: Sequence[Column], buckets: int = 0, bucket_by: Sequence[str] = ()
@@ -28,7 +31,7 @@ def write(
     writer = writer.options(path=folder, **{f"parquet.enable.dictionary#{name}": False for name in varied})
     if buckets:
         with _catalog_name(rows.sparkSession) as table:
-            writer.bucketBy(buckets, *bucket_by).saveAsTable(table)
+            writer.option(_GLOB_PATHS, False).bucketBy(buckets, *bucket_by).saveAsTable(table)
     else:
         writer.save()
     return observation.get
@@ -43,10 +46,10 @@ def read_bucketed(
     spark: SparkSession, folder: str, schema: StructType, buckets: int, bucket_by: Sequence[str]
 ) -> DataFrame:
     """Read a folder that was written in buckets, so that a join on `bucket_by` does not shuffle it."""
-    location = escape_glob(folder).replace("\\", "\\\\").replace("'", "\\'")
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_name(spark) as table:
         spark.sql(
-            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet OPTIONS ('{_GLOB_PATHS}' false) "
             f"CLUSTERED BY ({', '.join(bucket_by)}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(table)

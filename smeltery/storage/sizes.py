@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from smeltery.functions.values import or_zero
-
-BROADCAST_SETTING = "spark.smeltery.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+from smeltery.settings import BROADCAST_BYTES
 
 ROW_BYTES = 16
 FIELD_BYTES = 8
@@ -27,8 +25,7 @@ class Sized:
     bytes: int
 
     def fits_broadcast(self) -> bool:
-        limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.bytes <= int(limit)
+        return self.bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
     def join_side(self) -> DataFrame:
         """The frame, marked for broadcast if it is small enough."""

@@ -24,6 +24,7 @@ MAX_PAUSE_SECONDS = 30 * 60
 MIN_BURST_ROWS = 3
 
 _MAX_PAUSE = MAX_PAUSE_SECONDS * MICROS_PER_SECOND
+_SESSION = "account_id string, burst_start timestamp, burst_end timestamp, txn_count bigint, total_amount double"
 _SESSION_KEY = ["account_id", "burst_start"]
 
 
@@ -31,6 +32,8 @@ def track_sessions(warehouse: Warehouse, transactions: DataFrame, polling: Polli
     """Maintain every account's sessions, short ones too, since a late row can join two into a burst."""
     usable = transactions.where(F.isnotnull(TIME) & present("account_id")).select("account_id", TIME, "amount")
     run_into(warehouse, SESSIONS, usable, _absorb, polling)
+    with warehouse.change() as change:
+        change.create_if_missing(SESSIONS, _SESSION, _SESSION_KEY)
 
 
 def read_bursts(warehouse: Warehouse, min_rows: int = MIN_BURST_ROWS) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import utc_hour
 from smeltery.functions.values import nan_to_null, present
+from smeltery.operators.joins import attach
 from smeltery.operators.latest import keyed, precedence
 from smeltery.schema import COLUMNS, KEY, TIME
+from smeltery.storage.scratch import materialize
 from smeltery.streaming.runner import Polling, run_into
 from smeltery.warehouse import Change, Warehouse
 
@@ -20,35 +22,54 @@ LIVE_TRANSACTIONS = "live_transactions"
 HOURLY_TOTALS = "hourly_channel_totals"
 FILE_QUALITY = "file_quality"
 
+_HOURLY_TOTAL = "hour_start timestamp, channel string, record_count bigint, total_amount double"
+_HOUR_AND_CHANNEL = ["hour_start", "channel"]
 
-def _keep_current(warehouse: Warehouse, table: str, updates: DataFrame, key: Sequence[str], polling: Polling | None) -> None:
+
+def _keep_current(
+    warehouse: Warehouse, table: str, updates: DataFrame, key: Sequence[str], polling: Polling | None
+) -> None:
     """Write the rows that each batch changed, and only those, as an upsert of the table."""
 
     def write(change: Change, batch: DataFrame, _: int) -> None:
         change.upsert(table, batch, key)
 
     run_into(warehouse, table, updates, write, polling, output_mode="update")
+    with warehouse.change() as change:
+        change.create_if_missing(table, updates.schema, key)
 
 
 def keep_latest_versions(warehouse: Warehouse, rows: DataFrame, polling: Polling | None = None) -> None:
     """Maintain each transaction's winning version and the number of its rows seen so far."""
     version = F.struct(*precedence(), *(name for name in COLUMNS if name != KEY))
-    # This aggregation sorts by its keys, which goes faster with a hash in front.
-    state = keyed(rows).groupBy(F.xxhash64(KEY), KEY).agg(F.min(version).alias("winner"), F.count("*").alias("rows_seen"))
+    state = keyed(rows).groupBy(KEY).agg(F.min(version).alias("winner"), F.count("*").alias("rows_seen"))
     updates = state.select(KEY, "winner.*", "rows_seen").select(*COLUMNS, "rows_seen")
     _keep_current(warehouse, LIVE_TRANSACTIONS, updates, [KEY], polling)
 
 
 def keep_hourly_totals(warehouse: Warehouse, rows: DataFrame, polling: Polling | None = None) -> None:
     """Maintain provisional totals per hour and channel, in which a row that is sent again counts once."""
-    # The state compares bytes, so zero is added to make -0.0 and 0.0 the same amount.
-    records = keyed(rows).where(F.isnotnull(TIME)).select(*COLUMNS).withColumn("amount", F.col("amount") + 0.0)
+    records = keyed(rows).where(F.isnotnull(TIME)).withColumn("batch_time", F.current_timestamp())
+    # Unlike `dropDuplicates`, an aggregation collapses a flood of copies before the shuffle. A record is new as
+    # long as it was seen at a single batch time, and Spark repeats that time when it repeats a batch.
+    seen = records.groupBy(*COLUMNS).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    run_into(warehouse, HOURLY_TOTALS, seen, _add_to_hourly_totals, polling, output_mode="update")
+    with warehouse.change() as change:
+        change.create_if_missing(HOURLY_TOTALS, _HOURLY_TOTAL, _HOUR_AND_CHANNEL)
+
+
+def _add_to_hourly_totals(change: Change, records: DataFrame, _: int) -> None:
     totals = (
-        records.dropDuplicates()
+        records.where("is_new")
         .groupBy(utc_hour(TIME).alias("hour_start"), "channel")
         .agg(F.count("*").alias("record_count"), F.sum("amount").alias("total_amount"))
     )
-    _keep_current(warehouse, HOURLY_TOTALS, totals, ["hour_start", "channel"], polling)
+    if change.has(HOURLY_TOTALS):
+        added = materialize(totals)
+        held = attach(change.read(HOURLY_TOTALS), added, _HOUR_AND_CHANNEL, "left_semi")
+        sums = (F.sum(name).alias(name) for name in ("record_count", "total_amount"))
+        totals = held.unionByName(added.frame).groupBy(*_HOUR_AND_CHANNEL).agg(*sums)
+    change.upsert(HOURLY_TOTALS, totals, _HOUR_AND_CHANNEL)
 
 
 def monitor_quality(

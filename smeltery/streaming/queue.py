@@ -7,6 +7,7 @@ Unlike the direct watch, the worker reads every file in its own layout and recor
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from smeltery.operators.running import OrderedGroups, after, overall
 from smeltery.schema import KEY, TIME
 from smeltery.session import concurrently
 from smeltery.sources import messages
-from smeltery.sources.folder import IDS_PER_MILLISECOND, open_files
+from smeltery.sources.folder import arrival_number, open_files
 from smeltery.sources.landing import Landing, is_source_file
 from smeltery.storage.files import escape_glob, make_folder
 from smeltery.storage.scratch import materialize
@@ -35,6 +36,11 @@ ACCEPTED_MESSAGES = "accepted_messages"
 REJECTED_MESSAGES = "rejected_messages"
 MESSAGE_RESULTS = "message_results"
 
+_ACCEPTED = "message_id bigint, outcome string, file_path string, file_id bigint"
+_REJECTED = "message_id bigint, outcome string, file_path string, payload string"
+_RESULT = """message_id bigint, file_path string, file_id bigint, error_kind string, rows_loaded bigint,
+    rows_upserted bigint, status string, batch_seconds double, finished_at timestamp"""
+
 _NEVER = 2**63 - 1
 
 
@@ -69,8 +75,7 @@ class Queue:
 
 def announce_folder(queue: Queue, folder: WatchedFolder, polling: Polling | None) -> None:
     """Announce the files that land in a folder, in the order of their landing times."""
-    message_id = F.unix_millis("modified_at") * IDS_PER_MILLISECOND + F.pmod(F.xxhash64("file_path"), IDS_PER_MILLISECOND)
-    queue.send(folder.files(queue.spark, queue.checkpoint), message_id, polling)
+    queue.send(folder.files(queue.spark, queue.checkpoint), arrival_number(), polling)
 
 
 def announce_listing(queue: Queue, listing: DataFrame, polling: Polling | None = None) -> None:
@@ -92,6 +97,9 @@ def validate(warehouse: Warehouse, stream: DataFrame, files: DataFrame, polling:
         )
 
     run_into(warehouse, "validate", stream, route, polling)
+    with warehouse.change() as change:
+        change.create_if_missing(ACCEPTED_MESSAGES, _ACCEPTED)
+        change.create_if_missing(REJECTED_MESSAGES, _REJECTED)
 
 
 @dataclass(frozen=True)
@@ -117,6 +125,7 @@ def work(
     """
 
     def process(change: Change, batch: DataFrame, _: int) -> None:
+        started = time.monotonic()
         parsed = messages.parse(batch)
         landing = find_files(messages.announced_paths(parsed))
         outcome = F.col("outcome")
@@ -129,15 +138,21 @@ def work(
         )
         merged = _merge_announced(change, checked.frame.where("error_kind IS NULL"), landing)
         results = merged.unionByName(checked.frame.where("error_kind IS NOT NULL"), allowMissingColumns=True)
-        status = F.when(F.isnull("error_kind"), "success").otherwise("error")
-        change.append(MESSAGE_RESULTS, results.withColumns({"status": status, "finished_at": F.current_timestamp()}))
+        closing = {
+            "status": F.when(F.isnull("error_kind"), "success").otherwise("error"),
+            "batch_seconds": F.lit(time.monotonic() - started),
+            "finished_at": F.current_timestamp(),
+        }
+        change.append(MESSAGE_RESULTS, results.withColumns(closing))
         errors = checked.metrics["errors"]
         change.notes["worker.errors"] = change.notes.get("worker.errors", 0) + errors
         change.notes["worker.processed"] = change.notes.get("worker.processed", 0) + checked.rows - errors
 
     run_into(warehouse, "worker", stream, process, polling)
-    notes = warehouse.current().notes
-    totals = WorkerTotals(notes.get("worker.processed", 0), notes.get("worker.errors", 0))
+    with warehouse.change() as change:
+        silver.create_if_missing(change)
+        change.create_if_missing(MESSAGE_RESULTS, _RESULT)
+    totals = WorkerTotals(change.notes.get("worker.processed", 0), change.notes.get("worker.errors", 0))
     log.info("worker stopped: %d messages processed, %d errors", totals.processed, totals.errors)
     return totals
 
@@ -166,9 +181,12 @@ def _merge_announced(change: Change, announcements: DataFrame, landing: Landing)
         F.count("*").alias("offered"), F.count_if(written).alias("written")
     )
     arrival = F.when(F.isnull(TIME), F.col("last")).otherwise(F.col("first"))
-    tallies, _ = concurrently(change.spark, [lambda: materialize(tallied), lambda: silver.merge(change, rows, size, arrival)])
+    tallies, _ = concurrently(
+        change.spark, [lambda: materialize(tallied), lambda: silver.merge(change, rows, size, arrival)]
+    )
 
-    per_file = tallies.frame.groupBy("file_id", "first").agg(*(F.sum(name).alias(name) for name in ("offered", "written")))
+    sums = (F.sum(name).alias(name) for name in ("offered", "written"))
+    per_file = tallies.frame.groupBy("file_id", "first").agg(*sums)
     counted = attach(_with_open_keys(announcements, tallies.frame), tallies.bounding(per_file), ["file_id"], "left")
     upserted = F.when(F.col("message_id") == F.col("first"), F.col("written")).otherwise(F.col("open_keys"))
     return counted.select(
@@ -178,7 +196,8 @@ def _merge_announced(change: Change, announcements: DataFrame, landing: Landing)
 
 def _with_open_keys(announcements: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add how many of the file's undated keys silver still holds undated at the time of each announcement."""
-    closings = tallies.where("open_until IS NOT NULL").selectExpr("file_id", "open_until AS message_id", "offered AS closed")
+    undated = tallies.where("open_until IS NOT NULL")
+    closings = undated.selectExpr("file_id", "open_until AS message_id", "offered AS closed")
     events = announcements.unionByName(closings, allowMissingColumns=True)
     counted = OrderedGroups(events, ["file_id"], ["message_id"]).add(events, open_keys=after(F.sum, "closed"))
     return counted.where("closed IS NULL").drop("closed")

@@ -7,7 +7,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,12 +39,18 @@ _CHECK_SECONDS = 0.1
 class Polling:
     """Keep looking for input until `time_limit` seconds have passed (0: no limit) or `stop` is set.
 
-    A job that is given no `Polling` processes what is there and ends.
+    A job that is given None instead processes what is there and ends.
     """
 
     time_limit: float = DEFAULT_TIME_LIMIT
     interval_seconds: float = 1.0
-    stop: threading.Event = field(default_factory=threading.Event)
+    stop: threading.Event | None = None
+
+    def stop_requested(self) -> bool:
+        return self.stop is not None and self.stop.is_set()
+
+
+DEFAULT_POLLING = Polling()
 
 
 def run_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, polling: Polling | None) -> None:
@@ -63,7 +69,7 @@ def run_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, po
 
 def _wait_for_stop(query: StreamingQuery, polling: Polling) -> None:
     deadline = time.monotonic() + (polling.time_limit or float("inf"))
-    while not polling.stop.is_set() and time.monotonic() < deadline:
+    while not polling.stop_requested() and time.monotonic() < deadline:
         if query.awaitTermination(_CHECK_SECONDS):
             return
     log.info("stopping once the batch under way is done")

@@ -55,8 +55,8 @@ FROM {CLEAN_RAW} GROUP BY file_id
 
 ACCOUNT_BURSTS = f"""
 WITH paused AS (
-    SELECT *, epoch_us(transaction_timestamp)
-              - lag(epoch_us(transaction_timestamp)) OVER (PARTITION BY account_id ORDER BY transaction_timestamp) AS pause
+    SELECT *, epoch_us(transaction_timestamp) AS micros,
+           micros - lag(micros) OVER (PARTITION BY account_id ORDER BY transaction_timestamp) AS pause
     FROM {CLEAN_STORED} WHERE account_id <> '' AND transaction_timestamp IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY account_id ORDER BY transaction_timestamp) AS burst

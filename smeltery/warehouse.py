@@ -29,7 +29,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from smeltery.operators.joins import join_null_safe, possibly_matching
 from smeltery.operators.latest import first_per_key
-from smeltery.session import shuffle_partitions
+from smeltery.session import literal_table, shuffle_partitions
 from smeltery.storage import files, parquet
 from smeltery.storage.scratch import scratch_folder
 from smeltery.storage.sizes import Sized, size_metrics
@@ -46,6 +46,10 @@ _PART_NO = "_part_no"
 _publishing = threading.RLock()
 
 
+class MissingTable(LookupError):
+    """The warehouse has no table of that name."""
+
+
 class ConcurrentChange(RuntimeError):
     """Another job published one of the same tables first. Nothing was changed, so the job can be repeated."""
 
@@ -103,7 +107,7 @@ class Snapshot:
 
     def _table(self, name: str) -> Table:
         if name not in self.tables:
-            raise LookupError(f"no table {name!r} in {self.root}")
+            raise MissingTable(f"no table {name!r} in {self.root}")
         return self.tables[name]
 
     def _location(self, part: Part) -> str:
@@ -172,12 +176,15 @@ class Change(Snapshot):
         part = Part(files.qualify(self.spark, path), parquet.read(self.spark, path, schema).count(), adopted=True)
         self.tables[name] = Table(schema.jsonValue(), list(key), bucketed, [part])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without a key, creating it if need be."""
-        if self.has(name):
-            self._add(name, rows)
-        else:
-            self.replace(name, rows)
+    def create_if_missing(
+        self, name: str, schema: StructType | str, key: Sequence[str] = (), bucketed: bool = False
+    ) -> None:
+        if not self.has(name):
+            self.replace(name, literal_table(self.spark, [], schema), key, bucketed)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without a key, creating it if need be. Returns the rows as written."""
+        return self.upsert(name, rows, key=())
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert, replace or (see `REMOVED`) delete one row per key, creating the table if need be.
@@ -263,6 +270,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
 
+    def row_counts(self) -> dict[str, int]:
+        tables = self.current()
+        return {name: tables.row_count(name) for name in sorted(tables.tables)}
+
     def sql(self, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL, with `:name` markers for `parameters`, on the current tables as temporary views."""
         tables = self.current()

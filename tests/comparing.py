@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tests.making import Txn
+
 INPUT_TABLES = (
     "raw_transactions",
     "stored_transactions",
@@ -69,3 +74,17 @@ def assert_matches_sql(result: DataFrame, tables_dir: str, sql: str, ordered: bo
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "instant" if getattr(field.type, "tz", None) else str(field.type)) for field in table.schema]
+
+
+def read_input(tables_dir: str, name: str = "stored_transactions") -> list[Txn]:
+    return [Txn(**row) for row in pq.read_table(Path(tables_dir, f"{name}.parquet")).to_pylist()]
+
+
+def is_finite(amount: float | None) -> bool:
+    return amount is not None and math.isfinite(amount)
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
