@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,37 +19,28 @@ _LONGEST_MONTH = 31
 def cube(silver: DataFrame) -> DataFrame:
     """The figures for every combination of month, channel and type; `by_*` say which ones a row is grouped by.
 
-    Counting distinct accounts in a plain cube would shuffle eight copies of every account's rows. Instead an
-    account's first row in each group is marked, so that the marks can be summed like the other measures.
+    Counting distinct accounts in Spark's own cube would shuffle eight copies of every account's rows. Here
+    they are shuffled first, and then copied and summed per account where they are.
     """
     flags = {"by_month": "month_start", "by_channel": "channel", "by_type": "txn_type"}
-    dimensions = list(flags.values())
-    # From here on an account has at most one row per cell of the cube.
-    rows = sum_facts(facts(silver).withColumn("month_start", utc_month(TIME)), *dimensions, "account_id")
-
-    marks: dict[int, Column] = {}
-    for shift in range(len(dimensions)):
-        # Each of the eight groupings is a prefix of one of the three rotations of the dimensions.
-        order = dimensions[shift:] + dimensions[:shift]
-        account = Window.partitionBy("account_id").orderBy(*order)
-        for length in range(len(order) + 1):
-            group = F.struct("account_id", *order[:length])
-            grouping_id = sum(2**bit for bit, name in enumerate(reversed(dimensions)) if name not in order[:length])
-            marks.setdefault(grouping_id, F.isnotnull("account_id") & ~group.eqNullSafe(F.lag(group).over(account)))
-
-    sums = [F.sum(name).alias(name) for name in MEASURES]
+    cell = [*flags, *flags.values()]
+    groupings = [
+        F.struct(*(F.lit(used).alias(flag) for flag, used in zip(flags, choice)))
+        for choice in product([False, True], repeat=len(flags))
+    ]
+    # Summing first leaves even the busiest account one row per month, channel and type.
+    finest = sum_facts(facts(silver).withColumn("month_start", utc_month(TIME)), *flags.values(), "account_id")
+    copies = (
+        finest.repartition("account_id")
+        .select("*", F.inline(F.array(*groupings)))
+        .withColumns({name: F.when(F.col(flag), F.col(name)) for flag, name in flags.items()})
+    )
     cells = (
-        rows.withColumns({f"first_{no}": mark for no, mark in marks.items()})
-        .groupBy(*dimensions)
-        .agg(*sums, *(F.count_if(f"first_{no}").alias(f"first_{no}") for no in marks))
-        .cube(*dimensions)
-        .agg(
-            *((F.grouping(name) == 0).alias(flag) for flag, name in flags.items()),
-            *sums,
-            F.array(*(F.sum(f"first_{no}") for no in sorted(marks)))[F.grouping_id()].alias("unique_accounts"),
-        )
+        sum_facts(copies, *cell, "account_id")
+        .groupBy(*cell)
+        .agg(*(F.sum(name).alias(name) for name in MEASURES), F.count("account_id").alias("unique_accounts"))
     )
-    return with_average(cells).select(*flags, *dimensions, "txn_count", "unique_accounts", "total_amount", "avg_amount")
+    return with_average(cells).select(*cell, "txn_count", "unique_accounts", "total_amount", "avg_amount")
 
 
 def rolling_kpis(silver: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from smeltery.sources import csv_extracts, folder, tsv
 from smeltery.sources.landing import is_dataset_file
 from smeltery.storage.database import Database
 from smeltery.storage.scratch import scratch_scope
-from smeltery.streaming import ingest, queue
+from smeltery.streaming import ingest, queue, worker
 from smeltery.streaming.runner import DEFAULT_POLLING, Polling
 from smeltery.streaming.watching import WatchedFolder
 from smeltery.warehouse import ConcurrentChange, MissingTable, Warehouse
@@ -147,7 +147,8 @@ def _csv(spark: SparkSession, args: Namespace) -> None:
 @_command("load", *_LANDING, "--gold")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Merge the landed files that have not been loaded yet into silver."""
-    _print_counts(asdict(_on_landing(spark, args, incremental.load_new_files, refresh_gold=args.gold)))
+    warehouse = Warehouse(spark, args.warehouse)
+    _print_counts(asdict(incremental.load_listed_files(warehouse, _listing(spark, args), args.gold)))
 
 
 @_command("withdraw-strays", "source", "warehouse")
@@ -198,7 +199,7 @@ def _work(spark: SparkSession, args: Namespace) -> None:
     """Merge the announced files into silver, in the order of the queue."""
     messages = queue.Queue(spark, args.queue).stream()
     with _polling(args) as polling:
-        _print_counts(asdict(queue.work(Warehouse(spark, args.warehouse), messages, polling=polling)))
+        _print_counts(asdict(worker.work(Warehouse(spark, args.warehouse), messages, polling=polling)))
 
 
 @_command("publish", "warehouse", "--since")
@@ -243,10 +244,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(catalog.QUERIES[args.name](spark, args.tables), args)
 
 
+def _listing(spark: SparkSession, args: Namespace) -> DataFrame:
+    listing = folder.list_folder(spark, args.source, args.pattern)
+    return listing.where(is_dataset_file()) if args.dataset_only else listing
+
+
 def _on_landing(spark: SparkSession, args: Namespace, job: Callable[..., T], **options: object) -> T:
-    paths = folder.list_folder(spark, args.source, args.pattern)
-    wanted = paths.where(is_dataset_file()) if args.dataset_only else paths
-    return folder.run_on_files(wanted, partial(job, Warehouse(spark, args.warehouse), **options))
+    return folder.run_on_files(_listing(spark, args), partial(job, Warehouse(spark, args.warehouse), **options))
 
 
 def _watched(args: Namespace) -> WatchedFolder:

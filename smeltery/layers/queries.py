@@ -85,7 +85,7 @@ def gold_daily_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse, incoming = silver.working_copy(tables), tables.raw()
     warehouse.save(reports.DAILY.name, reports.daily(silver.read(warehouse)))
     with warehouse.change() as change:
-        _, images = silver.merge_with_images(change, incoming, incoming.count())
+        _, images = silver.merge_with_images(change, incoming, incoming.count(), imaged=())
         return gold.refresh_days(change, images)
 
 

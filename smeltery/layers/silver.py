@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.values import with_clean_amount
 from smeltery.operators.latest import latest_versions, precedence, replaces
-from smeltery.schema import COLUMNS, DELIVERED, KEY, ORIGIN, TIME
+from smeltery.schema import COLUMNS, DELIVERED, KEY, ORIGIN, PAYLOAD, TIME
 from smeltery.sources.tables import Tables
 from smeltery.warehouse import Change, Snapshot, Warehouse
 
@@ -126,12 +127,16 @@ def merge(
 
 
 def merge_with_images(
-    change: Change, incoming: DataFrame, size: int, any_order: bool = False
+    change: Change, incoming: DataFrame, size: int, any_order: bool = False, imaged: Sequence[str] = PAYLOAD
 ) -> tuple[MergeCounts, DataFrame]:
-    """Merge `size` delivered rows. Also returns the rows written, each with the one it replaced as `old`."""
+    """Merge `size` delivered rows. Also returns the rows written, each with the one it replaced as `old`.
+
+    Besides its timestamp and origin, `old` has values only in the `imaged` columns.
+    """
     create_if_missing(change)
     observation = Observation()
-    pairs = compare_versions(change.lookup(SILVER, incoming, size), incoming, "left", any_order=any_order)
+    held = change.lookup(SILVER, incoming, size).select(KEY, TIME, *ORIGIN, *imaged)
+    pairs = compare_versions(held, incoming, "left", any_order=any_order)
     images = change.upsert(SILVER, _counted(pairs, observation).where("accepted").select(KEY, "new.*", "old"), [KEY])
     return _logged(MergeCounts(**observation.get)), images
 

@@ -56,5 +56,6 @@ def forecast_daily_counts(silver: DataFrame, train_from: date, forecast_from: da
     within = F.try_divide(F.sum(F.expr("pow(seen - weekday_mean, 2)")).over(channel), F.count("seen").over(channel) - 7)
     trust = F.greatest(1 - F.try_divide(within, between), F.lit(0.0))
     factor = 1 + trust * or_zero(F.expr("weekday_mean / mean - 1"))
-    forecasts = means.select("channel", "day", "actual_count", (F.col("level") * factor).alias("forecast_count"))
-    return forecasts.where(~training)
+    # Six decimals keep the order of summation from showing.
+    forecast = F.round(F.col("level") * factor, 6)
+    return means.select("channel", "day", "actual_count", forecast.alias("forecast_count")).where(~training)

@@ -26,13 +26,18 @@ def keyed(rows: DataFrame) -> DataFrame:
     return with_clean_amount(rows.where(present(KEY)))
 
 
+def staleness(time: Column | str) -> Column:
+    """A number whose ascending order puts the latest timestamp first and a missing one last."""
+    return F.coalesce(F.bitwise_not(F.unix_micros(time)), F.lit(_LAST))
+
+
 def precedence(
     time: Column | str = TIME, arrival: Column | str = "file_id", row: Column | str = "row_no"
 ) -> list[Column]:
     """Three numbers whose ascending order puts the winning version first."""
     time = as_column(time)
     return [
-        F.coalesce(F.bitwise_not(F.unix_micros(time)), F.lit(_LAST)).alias("staleness"),
+        staleness(time).alias("staleness"),
         F.when(time.isNull(), F.bitwise_not(arrival)).otherwise(as_column(arrival)).alias("turn"),
         as_column(row).alias("position"),
     ]

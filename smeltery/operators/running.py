@@ -38,11 +38,15 @@ _COMBINE: dict[Aggregate, Callable[[Column, Column], Column]] = {
 
 @dataclass(frozen=True)
 class Total:
-    """`F.sum`, `F.min` or `F.max` of a value over some rows of the group; null if there are none."""
+    """`F.sum`, `F.min` or `F.max` of a value over some rows of the group; null if there are none.
+
+    If the adjacent row is known to decide it, `neighbour` is the cheaper window function that fetches that one.
+    """
 
     aggregate: Aggregate
     value: Column | str
     scope: Literal["before", "through", "after", "overall"]
+    neighbour: Aggregate | None = None
 
 
 def before(aggregate: Aggregate, value: Column | str) -> Total:
@@ -65,6 +69,16 @@ def overall(aggregate: Aggregate, value: Column | str) -> Total:
     return Total(aggregate, value, "overall")
 
 
+def preceding(value: Column | str) -> Total:
+    """The previous row's value. Values must ascend with the order of the rows."""
+    return Total(F.max, value, "before", F.lag)
+
+
+def following(value: Column | str) -> Total:
+    """The next row's value. Values must ascend with the order of the rows."""
+    return Total(F.min, value, "after", F.lead)
+
+
 def row_number() -> Total:
     """The row's place in its group, from 1, as a bigint."""
     return through(F.sum, F.lit(1))
@@ -86,6 +100,15 @@ class OrderedGroups:
         self._cuts, groups = _choose_cuts(sample, by) if sample else ([], [])
         self._large = HotKeys(self._by, sorted(set(groups)))
 
+    def shrink_large(self, rows: DataFrame, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Pass the rows of the large groups, and only those, through an aggregation that keeps the columns.
+
+        Rows that tie in the order always share a slice. This collapses floods of them, without costing all
+        other rows a second shuffle.
+        """
+        is_large = self._large.matches()
+        return rows.where(~is_large).unionByName(shrink(rows.where(is_large))) if self._large else rows
+
     def slice(self, rows: DataFrame) -> DataFrame:
         """Mark each row with its slice. Several `add` calls on rows marked beforehand share one shuffle."""
         if not self._large:
@@ -103,12 +126,7 @@ class OrderedGroups:
         """The rows with one more column per named total."""
         sliced = rows if _SLICE in rows.columns else self.slice(rows)
         group = [*self._by, _SLICE]
-        local = sliced.withColumns(
-            {
-                name: total.aggregate(total.value).over(_frame(group, self._order, total.scope))
-                for name, total in totals.items()
-            }
-        )
+        local = sliced.withColumns({name: _in_slice(total, group, self._order) for name, total in totals.items()})
         if self._large:
             # At most one row per cut and one more per large group, both limited by the size of the sample.
             carried = F.broadcast(self._carried(sliced, totals))
@@ -151,6 +169,12 @@ def _choose_cuts(sample: Sample, by: Sequence[str]) -> tuple[list[str], list[int
     return cuts, groups
 
 
+def _in_slice(total: Total, group: Sequence[str], order: Sequence[str]) -> Column:
+    if total.neighbour:
+        return total.neighbour(total.value).over(Window.partitionBy(*group).orderBy(*order))
+    return total.aggregate(total.value).over(_frame(group, order, total.scope))
+
+
 def _frame(group: Sequence[str], order: Sequence[str], scope: str) -> WindowSpec:
     last_row = {"before": -1, "after": -1, "through": Window.currentRow, "overall": Window.unboundedFollowing}[scope]
     direction = F.desc if scope == "after" else F.asc

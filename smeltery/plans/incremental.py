@@ -11,6 +11,7 @@ from smeltery.layers import gold, ledger, silver
 from smeltery.operators.joins import attach, possibly_matching
 from smeltery.operators.latest import latest_versions
 from smeltery.schema import DELIVERED, KEY, TIME
+from smeltery.sources.folder import run_on_files
 from smeltery.sources.landing import Landing, is_dataset_file
 from smeltery.storage.scratch import materialize
 from smeltery.storage.sizes import measure
@@ -27,15 +28,20 @@ def load_new_files(warehouse: Warehouse, landing: Landing, refresh_gold: bool =
     """
     with warehouse.change() as change:
         pending = materialize(ledger.not_yet_loaded(change, landing.loadable_files()))
-        rows = landing.rows_of(pending.bounding(pending.frame.select("file_id")))
-        counts = ledger.record(change, pending.frame, rows)
+        counts = ledger.record(change, landing, pending.frame)
         if counts.files_loaded:
             merge = gold.merge_and_refresh if refresh_gold else silver.merge
-            merge(change, rows, counts.rows_read)
+            merge(change, landing.rows_of(pending.bounding(pending.frame.select("file_id"))), counts.rows_read)
     log.info("%d new files with %d rows loaded", counts.files_loaded, counts.rows_read)
     return counts
 
 
+def load_listed_files(warehouse: Warehouse, listing: DataFrame, refresh_gold: bool = False) -> ledger.LoadCounts:
+    """The same for a folder's listing. Files that were loaded before are not even opened."""
+    unseen = ledger.not_yet_loaded(warehouse.current(), listing)
+    return run_on_files(unseen, lambda landing: load_new_files(warehouse, landing, refresh_gold))
+
+
 def withdraw_stray_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Repair silver as if only the landing's dataset files had been loaded, and return what was done.
 

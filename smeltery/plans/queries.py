@@ -72,7 +72,7 @@ def silver_table_statistics(spark: SparkSession, tables_dir: str, full_profile:
 
 def standalone_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts of a one-shot run from all delivered rows to the compact reports."""
-    counts = batch.run_standalone(Warehouse.temporary(spark), Tables(spark, tables_dir).landing().rows)
+    counts = batch.run_standalone(Warehouse.temporary(spark), Tables(spark, tables_dir).landing())
     return literal_table(spark, counts.items(), "item string, item_count bigint")
 
 
@@ -109,8 +109,7 @@ def stray_file_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serving_database_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold rows in the serving database after publishing the stored silver and then the delivered rows."""
     tables, database = Tables(spark, tables_dir), Database.of_session(spark)
-    serving.publish(database, tables.stored(), reports={})
     with silver.working_copy(tables).change() as change:
         gold.merge_and_refresh(change, tables.raw())
-    serving.publish(database, latest_versions(tables.raw()), gold.read_all(change))
+    serving.publish(database, [tables.stored(), latest_versions(tables.raw())], gold.read_all(change))
     return gold.overview(database.read)

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import MICROS_PER_SECOND
 from smeltery.functions.values import present, with_clean_amount
 from smeltery.operators.latest import first_per_key, keyed
-from smeltery.operators.running import OrderedGroups, before
+from smeltery.operators.running import OrderedGroups, preceding
 from smeltery.operators.skew import per_repeated_key
-from smeltery.schema import COLUMNS, KEY, TIME
-
-_PAYLOAD = [name for name in COLUMNS if name not in (KEY, TIME)]
+from smeltery.schema import COLUMNS, KEY, PAYLOAD, TIME
 
 
 def duplicate_keys(rows: DataFrame) -> DataFrame:
@@ -22,7 +20,7 @@ def duplicate_keys(rows: DataFrame) -> DataFrame:
         return part.groupBy(KEY).agg(
             F.count("*").alias("row_count"),
             F.count_distinct("file_id").alias("file_count"),
-            F.count_distinct(F.struct(TIME, *_PAYLOAD)).alias("version_count"),
+            F.count_distinct(F.struct(TIME, *PAYLOAD)).alias("version_count"),
             F.min(TIME).alias("first_timestamp"),
             F.max(TIME).alias("last_timestamp"),
         )
@@ -40,7 +38,7 @@ def ambiguous_winners(rows: DataFrame) -> DataFrame:
         per_timestamp = part.distinct().groupBy(KEY, F.col(TIME).alias("latest_timestamp"))
         contests = per_timestamp.agg(
             F.count("*").alias("version_count"),
-            F.concat_ws(",", *(F.when(differs(name), name) for name in _PAYLOAD)).alias("differing_columns"),
+            F.concat_ws(",", *(F.when(differs(name), name) for name in PAYLOAD)).alias("differing_columns"),
         )
         return first_per_key(contests, [KEY], [F.desc_nulls_last("latest_timestamp")])
 
@@ -52,7 +50,7 @@ def double_postings(silver: DataFrame, within_seconds: int = 60) -> DataFrame:
     alike = ["account_id", "counterparty_id", "amount", "txn_type"]
     payments = silver.where(present("account_id") & present("counterparty_id")).dropna(subset=[TIME, "amount"])
     in_time_order = OrderedGroups(payments, alike, [TIME, KEY], silver.count())
-    linked = in_time_order.add(payments, previous=before(F.max, F.struct(TIME, KEY)))
+    linked = in_time_order.add(payments, previous=preceding(F.struct(TIME, KEY)))
     return linked.select(
         KEY,
         F.col(f"previous.{KEY}").alias("previous_transaction_id"),

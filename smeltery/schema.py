@@ -20,6 +20,9 @@ TRANSACTION = StructType(
 )
 COLUMNS = tuple(TRANSACTION.fieldNames())
 
+# The columns in which two versions of a transaction with the same timestamp can differ.
+PAYLOAD = tuple(name for name in COLUMNS if name not in (KEY, TIME))
+
 # Where a row came from: the arrival number of its file (higher is later) and its position in that file.
 ORIGIN = ("file_id", "row_no")
 DELIVERED = StructType([*TRANSACTION.fields, *(StructField(name, LongType()) for name in ORIGIN)])

@@ -19,6 +19,9 @@ class Setting:
 # The largest measured, uncompressed size of a table that may be broadcast.
 BROADCAST_BYTES = Setting("spark.smeltery.broadcastBytes", 64 * 2**20)
 
+# A stream works off a backlog in batches of about this many bytes of files, so that a stop loses little work.
+BATCH_BYTES = Setting("spark.smeltery.batchBytes", 512 * 2**30)
+
 # From this size on, a landed file is split over tasks by Spark's own Parquet reader.
 LARGE_FILE_BYTES = Setting("spark.smeltery.largeFileBytes", 16 * 2**20)
 

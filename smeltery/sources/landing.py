@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,7 @@ SOURCE_ENDING = ".parquet"
 _PATHS_PER_LOG_LINE = 20
 
 
-@dataclass(frozen=True)
-class Landing:
+class Landing(ABC):
     """`files` has `file_id`, `file_path`, `size_bytes`, `modified_at` and `readable`, one row per file.
 
     `rows` has the eight aligned transaction columns, `file_id` and `row_no`.
@@ -32,16 +32,20 @@ class Landing:
     files: DataFrame
     rows: DataFrame
 
+    @abstractmethod
+    def rows_of(self, files: DataFrame | Sized) -> DataFrame:
+        """The rows of some files, with the other columns of `files` attached."""
+
+    @abstractmethod
+    def row_counts(self) -> DataFrame:
+        """`file_id` and `row_count` of each file that has rows."""
+
     def source_files(self) -> DataFrame:
         return self.files.where(is_source_file())
 
     def loadable_files(self) -> DataFrame:
         return self.source_files().where("readable")
 
-    def rows_of(self, files: DataFrame | Sized) -> DataFrame:
-        """The rows of some files, with the other columns of `files` attached."""
-        return attach(self.rows, files, ["file_id"])
-
     def count_source_files(self) -> int:
         """The number of source files, readable or not. The unreadable ones are logged."""
         found, unreadable = self.source_files().agg(F.count("*"), F.count_if(~F.col("readable"))).first()
@@ -52,6 +56,20 @@ class Landing:
         return found
 
 
+@dataclass(frozen=True)
+class TableLanding(Landing):
+    """A listing of files whose rows have been gathered in one table."""
+
+    files: DataFrame
+    rows: DataFrame
+
+    def rows_of(self, files: DataFrame | Sized) -> DataFrame:
+        return attach(self.rows, files, ["file_id"])
+
+    def row_counts(self) -> DataFrame:
+        return self.rows.groupBy("file_id").agg(F.count("*").alias("row_count"))
+
+
 def file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
@@ -73,10 +91,10 @@ def classify_files(landing: Landing) -> DataFrame:
     """Tell 'dataset' files from 'stray' Parquet files and 'ignored' others. Nothing is moved or deleted."""
     selection = F.when(is_dataset_file(), "dataset").when(is_source_file(), "stray").otherwise("ignored")
     numbered = with_load_order(landing.files.select("file_id", "file_path", selection.alias("selection")), "selection")
-    return numbered.join(landing.rows.groupBy("file_id").count(), "file_id", "left").select(
+    return numbered.join(landing.row_counts(), "file_id", "left").select(
         "file_id",
         file_name().alias("file_name"),
         "selection",
         F.when(F.col("selection") == "dataset", F.col("load_order")).alias("load_order"),
-        or_zero("count").alias("row_count"),
+        or_zero("row_count").alias("row_count"),
     )

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.schema import DELIVERED, TRANSACTION
+from smeltery.settings import BATCH_BYTES
 from smeltery.sources.alignment import union_aligned
-from smeltery.sources.landing import Landing
+from smeltery.sources.landing import TableLanding
 from smeltery.sources.messages import MESSAGE
 from smeltery.storage.files import escape_glob
 
@@ -50,7 +51,8 @@ class Tables:
     def stream(self, name: str) -> DataFrame:
         """The table as a file stream. The braces make its path a glob, which may also match a single file."""
         pattern = f"{escape_glob(str(self.folder))}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(DECLARED_SCHEMAS[name]).parquet(pattern)
+        reader = self.spark.readStream.schema(DECLARED_SCHEMAS[name])
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(self.spark)).parquet(pattern)
 
     def raw(self) -> DataFrame:
         return self.read("raw_transactions")
@@ -69,10 +71,10 @@ class Tables:
         listed = self.read("landing_files")
         return listed.withColumn("readable", F.col("tail_magic").eqNullSafe(PARQUET_MAGIC)).drop("tail_magic")
 
-    def landing(self) -> Landing:
+    def landing(self) -> TableLanding:
         """The landed files with their rows in every layout."""
-        return Landing(self.listing(), union_aligned(self.deliveries()).drop("source_table"))
+        return TableLanding(self.listing(), union_aligned(self.deliveries()).drop("source_table"))
 
-    def current_landing(self) -> Landing:
+    def current_landing(self) -> TableLanding:
         """The landed files with their rows in the current layout only."""
-        return Landing(self.listing(), self.raw())
+        return TableLanding(self.listing(), self.raw())

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -28,13 +29,14 @@ _SQL_TYPES = {
 }
 _DERBY_TYPES = {**_SQL_TYPES, "string": "VARCHAR(32672)", "timestamp": "TIMESTAMP"}
 
-# Derby has no infinite numbers, so the largest finite ones stand in for them.
-_DERBY_NUMBERS = {float("inf"): sys.float_info.max, float("-inf"): -sys.float_info.max}
+# Derby stores neither infinities nor NaN, so the most extreme finite numbers stand in for them.
+_LARGEST = sys.float_info.max
+_DERBY_NUMBERS = {math.inf: _LARGEST, -math.inf: -_LARGEST, math.nan: math.nextafter(_LARGEST, 0)}
 
 _ROWS_PER_INSERT = 10_000
 
 
-def quoted(names: Sequence[str]) -> str:
+def quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
 
 
@@ -49,19 +51,21 @@ class Transaction:
         with closing(self._connection.createStatement()) as statement:
             return statement.executeLargeUpdate(sql)
 
-    def create_if_missing(self, table: str, column_types: Mapping[str, str], primary_key: Sequence[str] = ()) -> None:
+    def create_if_missing(self, table: str, column_types: Mapping[str, str], primary_key: Sequence[str] = ()) -> bool:
+        """Returns whether the table is new."""
         catalog = self._connection.getMetaData()
         with closing(catalog.getTables(None, self._connection.getSchema(), table, None)) as found:
             if found.next():
-                return
+                return False
         columns = [f'"{name}" {sql_type}' for name, sql_type in column_types.items()]
         constraints = [f"PRIMARY KEY ({quoted(primary_key)})"] if primary_key else []
         self.execute(f'CREATE TABLE "{table}" ({", ".join([*columns, *constraints])})')
+        return True
 
 
 @dataclass(frozen=True)
 class Database:
-    """`properties` are JDBC connection properties such as `user`; `connections` limits parallel loading."""
+    """`properties` are JDBC connection properties such as `user`; `connections` limits those per load."""
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -90,7 +94,7 @@ class Database:
         make_folder(spark, folder)
         path = re.sub("^file:", "", qualify(spark, folder))
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
-        return cls(spark, f"jdbc:derby:{path}/serving;create=true")
+        return cls(spark, f"jdbc:derby:{path}/serving;create=true", connections=2)
 
     @property
     def _is_derby(self) -> bool:
@@ -122,7 +126,7 @@ class Database:
     def load(self, table: str, rows: DataFrame) -> None:
         """Append rows to an existing table from the executors, in parallel batches."""
         if self._is_derby:
-            rows = rows.replace({**_DERBY_NUMBERS, float("nan"): None}, subset=_double_columns(rows))
+            rows = rows.replace(_DERBY_NUMBERS, subset=_double_columns(rows))
         writer = rows.write.options(batchsize=_ROWS_PER_INSERT, numPartitions=self.connections)
         writer.jdbc(self.url, f'"{table}"', "append", dict(self.properties))
 

@@ -29,6 +29,8 @@ def write(
     observation = Observation()
     writer = rows.observe(observation, *metrics).write.format("parquet")
     writer = writer.options(path=folder, **{f"parquet.enable.dictionary#{name}": False for name in varied})
+    # Nothing learns of the folder before the write has returned, so it needs no marker of success.
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     if buckets:
         with _catalog_name(rows.sparkSession) as table:
             writer.option(_GLOB_PATHS, False).bucketBy(buckets, *bucket_by).saveAsTable(table)

@@ -13,7 +13,7 @@ from smeltery.layers import gold, silver
 from smeltery.sources import messages
 from smeltery.sources.tables import Tables
 from smeltery.storage.scratch import scratch_folder
-from smeltery.streaming import bursts, ingest, live, queue
+from smeltery.streaming import bursts, ingest, live, queue, worker
 from smeltery.warehouse import Warehouse
 
 
@@ -62,8 +62,8 @@ def queue_worker_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The worker's result for each queue message, as it merges the announced files into the stored silver."""
     tables = Tables(spark, tables_dir)
     warehouse, landing = silver.working_copy(tables), tables.landing()
-    queue.work(warehouse, tables.stream("queue_messages"), find_files=lambda paths: landing)
-    results = warehouse.read(queue.MESSAGE_RESULTS)
+    worker.work(warehouse, tables.stream("queue_messages"), find_files=lambda paths: landing)
+    results = warehouse.read(worker.MESSAGE_RESULTS)
     return results.select("message_id", "status", "error_kind", "rows_loaded", "rows_upserted")
 
 

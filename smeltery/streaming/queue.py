@@ -1,47 +1,30 @@
-"""Loading through a queue: a watcher announces files, and a worker merges the announced ones in order.
+"""The queue that separates finding files from loading them: announcing files, and validating the messages.
 
-The queue is an append-only folder of messages, and a consumer's position in it is its stream checkpoint.
-Unlike the direct watch, the worker reads every file in its own layout and records a result for each message.
+It is an append-only folder of messages, and a consumer's position in it is its stream checkpoint.
 """
 
 from __future__ import annotations
 
-import logging
-import time
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.values import or_zero
-from smeltery.layers import history, silver
-from smeltery.operators.joins import attach
-from smeltery.operators.latest import keyed
-from smeltery.operators.running import OrderedGroups, after, overall
-from smeltery.schema import KEY, TIME
 from smeltery.session import concurrently
 from smeltery.sources import messages
-from smeltery.sources.folder import arrival_number, open_files
-from smeltery.sources.landing import Landing, is_source_file
+from smeltery.sources.folder import arrival_number
+from smeltery.sources.landing import is_source_file
 from smeltery.storage.files import escape_glob, make_folder
 from smeltery.storage.scratch import materialize
 from smeltery.streaming.runner import Polling, run_into, run_query
 from smeltery.streaming.watching import WatchedFolder
 from smeltery.warehouse import Change, Warehouse
 
-log = logging.getLogger(__name__)
-
 ACCEPTED_MESSAGES = "accepted_messages"
 REJECTED_MESSAGES = "rejected_messages"
-MESSAGE_RESULTS = "message_results"
 
 _ACCEPTED = "message_id bigint, outcome string, file_path string, file_id bigint"
 _REJECTED = "message_id bigint, outcome string, file_path string, payload string"
-_RESULT = """message_id bigint, file_path string, file_id bigint, error_kind string, rows_loaded bigint,
-    rows_upserted bigint, status string, batch_seconds double, finished_at timestamp"""
-
-_NEVER = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -100,104 +83,3 @@ def validate(warehouse: Warehouse, stream: DataFrame, files: DataFrame, polling:
     with warehouse.change() as change:
         change.create_if_missing(ACCEPTED_MESSAGES, _ACCEPTED)
         change.create_if_missing(REJECTED_MESSAGES, _REJECTED)
-
-
-@dataclass(frozen=True)
-class WorkerTotals:
-    processed: int
-    errors: int
-
-
-def _open_thoroughly(paths: DataFrame) -> Landing:
-    return open_files(paths, thorough=True)
-
-
-def work(
-    warehouse: Warehouse,
-    stream: DataFrame,
-    find_files: Callable[[DataFrame], Landing] = _open_thoroughly,
-    polling: Polling | None = None,
-) -> WorkerTotals:
-    """Merge each announced file into silver in message order, and write one result per message.
-
-    `find_files` turns a frame of announced paths into files and rows; by default it opens them. A bad
-    message or file gives an error result and stops nothing. Returns the totals over all runs so far.
-    """
-
-    def process(change: Change, batch: DataFrame, _: int) -> None:
-        started = time.monotonic()
-        parsed = messages.parse(batch)
-        landing = find_files(messages.announced_paths(parsed))
-        outcome = F.col("outcome")
-        error_kind = F.when(outcome != messages.ACCEPTED, outcome).when(~F.col("readable"), "unreadable")
-        checked = materialize(
-            messages.check(parsed, landing.files)
-            .withColumn("error_kind", error_kind)
-            .select("message_id", "file_path", "file_id", "error_kind"),
-            F.count("error_kind").alias("errors"),
-        )
-        merged = _merge_announced(change, checked.frame.where("error_kind IS NULL"), landing)
-        results = merged.unionByName(checked.frame.where("error_kind IS NOT NULL"), allowMissingColumns=True)
-        closing = {
-            "status": F.when(F.isnull("error_kind"), "success").otherwise("error"),
-            "batch_seconds": F.lit(time.monotonic() - started),
-            "finished_at": F.current_timestamp(),
-        }
-        change.append(MESSAGE_RESULTS, results.withColumns(closing))
-        errors = checked.metrics["errors"]
-        change.notes["worker.errors"] = change.notes.get("worker.errors", 0) + errors
-        change.notes["worker.processed"] = change.notes.get("worker.processed", 0) + checked.rows - errors
-
-    run_into(warehouse, "worker", stream, process, polling)
-    with warehouse.change() as change:
-        silver.create_if_missing(change)
-        change.create_if_missing(MESSAGE_RESULTS, _RESULT)
-    totals = WorkerTotals(change.notes.get("worker.processed", 0), change.notes.get("worker.errors", 0))
-    log.info("worker stopped: %d messages processed, %d errors", totals.processed, totals.errors)
-    return totals
-
-
-def _merge_announced(change: Change, announcements: DataFrame, landing: Landing) -> DataFrame:
-    """Merge the announced files, and return the announcements with `rows_loaded` and `rows_upserted`.
-
-    Each file is read once, however often it is announced. Merged again, it can only rewrite the keys that
-    it has without a timestamp, and only until some file dates them. So its first announcement counts for
-    its dated rows and its last one for the others.
-    """
-    silver.create_if_missing(change)
-    turns = materialize(
-        announcements.groupBy("file_id").agg(F.min("message_id").alias("first"), F.max("message_id").alias("last"))
-    )
-    rows = keyed(landing.rows_of(turns))
-    offers = rows.groupBy(KEY, "first", "file_id").agg(F.max(TIME).alias(TIME))
-    size = rows.count()
-    in_turn = OrderedGroups(rows, [KEY], ["first", "file_id"], size)
-    dated_by = overall(F.min, F.when(F.isnotnull(TIME), F.col("first")))
-    judged = history.judge_offers(offers, change.lookup(silver.SILVER, rows, size), in_turn, dated_by=dated_by)
-
-    written = F.col("inserted") | F.col("updated")
-    open_until = F.when(written & F.isnull(TIME), F.coalesce("dated_by", F.lit(_NEVER)))
-    tallied = judged.groupBy("file_id", "first", open_until.alias("open_until")).agg(
-        F.count("*").alias("offered"), F.count_if(written).alias("written")
-    )
-    arrival = F.when(F.isnull(TIME), F.col("last")).otherwise(F.col("first"))
-    tallies, _ = concurrently(
-        change.spark, [lambda: materialize(tallied), lambda: silver.merge(change, rows, size, arrival)]
-    )
-
-    sums = (F.sum(name).alias(name) for name in ("offered", "written"))
-    per_file = tallies.frame.groupBy("file_id", "first").agg(*sums)
-    counted = attach(_with_open_keys(announcements, tallies.frame), tallies.bounding(per_file), ["file_id"], "left")
-    upserted = F.when(F.col("message_id") == F.col("first"), F.col("written")).otherwise(F.col("open_keys"))
-    return counted.select(
-        *announcements.columns, or_zero("offered").alias("rows_loaded"), or_zero(upserted).alias("rows_upserted")
-    )
-
-
-def _with_open_keys(announcements: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Add how many of the file's undated keys silver still holds undated at the time of each announcement."""
-    undated = tallies.where("open_until IS NOT NULL")
-    closings = undated.selectExpr("file_id", "open_until AS message_id", "offered AS closed")
-    events = announcements.unionByName(closings, allowMissingColumns=True)
-    counted = OrderedGroups(events, ["file_id"], ["message_id"]).add(events, open_keys=after(F.sum, "closed"))
-    return counted.where("closed IS NULL").drop("closed")

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from smeltery.schema import COLUMNS, DELIVERED, TRANSACTION
-from smeltery.sources.landing import Landing
+from smeltery.sources.landing import TableLanding
 
 TRANSACTION_FILE = to_arrow_schema(TRANSACTION)
 DELIVERED_FILE = to_arrow_schema(DELIVERED)
@@ -62,12 +62,12 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | st
     return spark.createDataFrame(arrow_table(rows, to_arrow_schema(schema)), schema)
 
 
-def landed(spark: SparkSession, files: Mapping[str, Iterable[Txn] | None]) -> Landing:
+def landed(spark: SparkSession, files: Mapping[str, Iterable[Txn] | None]) -> TableLanding:
     """Files by path, in order of arrival, without writing them. None stands for an unreadable one."""
     listing = [(no, path, 1, utc("2024-07-01"), files[path] is not None) for no, path in enumerate(files)]
     rows = [row for no, path in enumerate(files) for row in in_file(no, files[path] or [])]
     schema = "file_id long, file_path string, size_bytes long, modified_at timestamp, readable boolean"
-    return Landing(frame(spark, listing, schema), frame(spark, rows))
+    return TableLanding(frame(spark, listing, schema), frame(spark, rows))
 
 
 def parquet_bytes(content: pa.Table | Iterable[Sequence], schema: pa.Schema = TRANSACTION_FILE) -> bytes:

@@ -73,6 +73,17 @@ def test_running_totals(spark, rows, by, either_size):
     assert_same_rows(result, expected)
 
 
+def test_neighbours_are_found_across_slices(spark, rows, as_if_large):
+    table = frame(spark, rows, SCHEMA)
+    in_order = running.OrderedGroups(table, ["key"], ["place"])
+    result = in_order.add(table, previous=running.preceding("place"), next=running.following("place"))
+    expected = []
+    for group in grouped(rows).values():
+        places = [None, *(place for _, place, _ in group), None]
+        expected += [(*row, earlier, later) for row, earlier, later in zip(group, places, places[2:])]
+    assert_same_rows(result, expected)
+
+
 def test_running_totals_do_not_depend_on_the_sampled_rows(spark, rows, as_if_large):
     unlike = frame(spark, [("k1", place, 0) for place in range(500)], SCHEMA)
     result = running.OrderedGroups(unlike, ["key"], ["place"]).add(frame(spark, rows, SCHEMA), no=running.row_number())

@@ -12,7 +12,7 @@ from smeltery.plans import sql as plans_sql
 from smeltery.sources import messages
 from smeltery.sources import sql as sources_sql
 from smeltery.sources.tables import DECLARED_SCHEMAS, Tables
-from smeltery.streaming import bursts, ingest, live, queue
+from smeltery.streaming import bursts, ingest, live, queue, worker
 from smeltery.streaming import sql as streaming_sql
 from smeltery.streaming.runner import Polling, run_into
 from smeltery.warehouse import Warehouse
@@ -125,14 +125,14 @@ def test_message_validation(tables, warehouse, in_three_batches):
 def test_worker(tables, in_three_batches):
     warehouse, landing = silver.working_copy(tables), tables.landing()
     totals = in_three_batches(
-        "queue_messages", warehouse.root, lambda *given: queue.work(*given, lambda _: landing), order="message_id"
+        "queue_messages", warehouse.root, lambda *given: worker.work(*given, lambda _: landing), order="message_id"
     )
-    results = warehouse.read(queue.MESSAGE_RESULTS)
+    results = warehouse.read(worker.MESSAGE_RESULTS)
     counts = results.select("message_id", "status", "error_kind", "rows_loaded", "rows_upserted")
     assert_matches_sql(counts, tables.folder, streaming_sql.MESSAGE_RESULTS)
 
     merged = [row.file_id for row in results.where("status = 'success'").orderBy("message_id").collect()]
-    assert totals == queue.WorkerTotals(processed=len(merged), errors=results.count() - len(merged))
+    assert totals == worker.WorkerTotals(processed=len(merged), errors=results.count() - len(merged))
     rows = [Txn(*row[:-1]) for row in rows_of(landing.rows.orderBy("row_no", "source_no"))]
     plain = PlainSilver(read_input(tables.folder), *([row for row in rows if row.file_id == file] for file in merged))
     assert_same_rows(silver.read(warehouse).where("transaction_id != ''"), plain.rows())
