@@ -38,7 +38,7 @@ def _numbered(parties: DataFrame) -> Sized:
 def _look_up(rows: DataFrame, parties: Sized, party: str, **columns: str) -> DataFrame:
     """Keep the rows whose `party` column names a party, adding that party's columns under new names."""
     wanted = (F.col(old).alias(new) for new, old in {party: "party", **columns}.items())
-    return attach(rows, parties.bounding(parties.frame.select(*wanted)), [party])
+    return attach(rows, parties.bounding(parties.frame.select(*wanted)), [party], null_keys=False)
 
 
 def _accounts(silver: DataFrame) -> Sized:
@@ -79,7 +79,7 @@ def trace_funds(silver: DataFrame, since: date, account_id: str | None = None) -
     accounts = _accounts(silver)
     transfers = payments(silver).where(F.col("at") >= midnight(since))
     to_accounts = _look_up(transfers, accounts, "receiver", target="vertex")
-    edges = materialize(_look_up(to_accounts, accounts, "sender", source="vertex").select("source", "target", "at"))
+    edges = _look_up(to_accounts, accounts, "sender", source="vertex")
 
     candidates = accounts.frame if account_id is None else accounts.frame.where(F.col("party") == account_id)
     start = candidates.orderBy(F.desc("count"), "party").limit(1).withColumn("reached_at", midnight(since))

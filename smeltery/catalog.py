@@ -1,4 +1,4 @@
-"""All named queries. Each takes a session and a folder of input tables, and returns a DataFrame."""
+"""Everything that can be asked for by name: queries on a folder of input tables, and analyses of silver."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.analytics import accounts, amounts, counterparties, flows, trends
 from smeltery.analytics import queries as analytics
 from smeltery.layers import queries as layers
+from smeltery.models import anomalies, segments
 from smeltery.models import queries as models
 from smeltery.plans import queries as plans
+from smeltery.quality import duplicates, profiles
 from smeltery.quality import queries as quality
 from smeltery.sources import queries as sources
 from smeltery.streaming import queries as streaming
@@ -24,6 +27,26 @@ QUERIES: dict[str, Query] = {
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Those analyses that need nothing but silver, and so can be run on any warehouse.
+ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "account_running_balance": accounts.running_balances,
+    "account_segments": segments.segment_accounts,
+    "account_summary": accounts.summary,
+    "amount_outliers_by_mcc": amounts.outliers_by_category,
+    "approx_amount_quantiles": amounts.approximate_quantiles,
+    "audit_sample": profiles.audit_sample,
+    "channel_share_trend": trends.channel_share_trend,
+    "counterparty_concentration": counterparties.concentration,
+    "daily_rolling_kpis": trends.rolling_kpis,
+    "dq_double_postings": duplicates.double_postings,
+    "dq_label_variants": profiles.label_variants,
+    "gold_cube": trends.cube,
+    "linked_account_groups": flows.linked_groups,
+    "money_flow_rank": flows.money_flow_rank,
+    "monthly_top_counterparties": counterparties.monthly_leaders,
+    "transaction_anomaly_scores": anomalies.anomaly_scores,
+}
+
 
 def purpose(name: str) -> str:
     """What the query returns, in one line."""

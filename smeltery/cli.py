@@ -59,6 +59,7 @@ _ARGUMENTS = {
     "table": {"help": "name of a table in the warehouse"},
     "statement": {"help": "Spark SQL on the warehouse's tables"},
     "name": {"choices": catalog.QUERIES, "metavar": "name", "help": "one of the names that `list` prints"},
+    "analysis": {"choices": catalog.ANALYSES, "metavar": "analysis", "help": "one of: %(choices)s"},
     "--pattern": {"default": folder.DEFAULT_PATTERN, "help": "file names to take (default: %(default)s)"},
     "--dataset-only": {**_SWITCH, "help": "pass over files that are not named like part_0001.parquet"},
     "--gold": {**_SWITCH, "help": "keep the gold tables up to date as well"},
@@ -180,6 +181,14 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
     batch.analyze_silver(Warehouse(spark, args.warehouse), args.full_profile).show(truncate=False)
 
 
+@_command("derive", "warehouse", "analysis")
+def _derive(spark: SparkSession, args: Namespace) -> None:
+    """Run an analysis on silver and store it as a table of the same name."""
+    with Warehouse(spark, args.warehouse).change() as change:
+        written = change.replace(args.analysis, catalog.ANALYSES[args.analysis](silver.read(change)))
+    _print_counts({args.analysis: written})
+
+
 @_command("watch", "source", "warehouse", *_WATCHING, *_POLLING, "--gold")
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Merge files into silver as they land."""

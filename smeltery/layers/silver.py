@@ -108,14 +108,16 @@ def merge(
 ) -> MergeCounts:
     """Merge delivered rows, of which there are `size` if that is known, into silver; create it if it is missing.
 
-    A batch that is large next to silver rewrites it in one pass. Any other writes only the rows it changes.
+    A batch that is large next to silver rewrites it. Any other writes only the rows it changes.
     """
     if not change.has(SILVER):
         created = replace(change, latest_versions(incoming, arrival))
         return _logged(MergeCounts(loaded=created, inserted=created, updated=0))
     size = incoming.count() if size is None else size
     observation = Observation()
-    if change.due_for_rewrite(SILVER, size):
+    rewrite = change.due_for_rewrite(SILVER, size)
+    # With upserts laid over it, silver reads as a union, which a join in one pass would shuffle whole.
+    if rewrite and len(change.folders(SILVER)) == 1:
         pairs = compare_versions(change.read(SILVER), incoming, "full", arrival, any_order)
         replace(change, _outcome(_counted(pairs, observation)))
     else:
@@ -123,6 +125,8 @@ def merge(
         held = change.lookup(SILVER, incoming, size).select(KEY, TIME, *ORIGIN)
         pairs = _counted(compare_versions(held, incoming, "left", arrival, any_order), observation)
         change.upsert(SILVER, pairs.where("accepted").select(KEY, "new.*"), [KEY])
+        if rewrite:
+            change.compact(SILVER)
     return _logged(MergeCounts(**observation.get))
 
 

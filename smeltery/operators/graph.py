@@ -6,11 +6,12 @@ scratch space, so plans stay short and a lost executor costs no more than that i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.values import or_zero
-from smeltery.operators.joins import attach, partitioned_for_joins
+from smeltery.operators.joins import PartitionedRows, attach, partitioned_for_joins
+from smeltery.operators.running import OrderedGroups, before
 from smeltery.storage.scratch import Materialized, materialize
 from smeltery.storage.sizes import Sized
 
@@ -18,6 +19,9 @@ from smeltery.storage.sizes import Sized
 # absorb all the others at once; drawing a new one now and then keeps long chains shrinking geometrically.
 _CONTRACTIONS_PER_RANKING = 4
 
+# Most searches end within this many iterations, and then never pay for shortcuts.
+_ITERATIONS_PER_DOUBLING = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`vertex` and `component`, some vertex of its component, for every bigint vertex linked to another.
@@ -58,7 +62,8 @@ def _best_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _rename(rows: DataFrame, column: str, renaming: Sized) -> DataFrame:
-    joined = attach(rows, renaming.bounding(renaming.frame.toDF(column, "_renamed")), [column], "left")
+    new_names = renaming.bounding(renaming.frame.toDF(column, "_renamed"))
+    joined = attach(rows, new_names, [column], "left", null_keys=False)
     return joined.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
 
 
@@ -84,25 +89,49 @@ def page_rank(vertices: Sized, edges: Sized, iterations: int, damping: float) ->
     return vertices.frame.join(received.frame, "vertex", "left").withColumn("score", score).drop("received")
 
 
-def earliest_arrivals(starts: DataFrame, edges: Sized) -> DataFrame:
+def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """`vertex` and `reached_at` for all that can be reached from `starts`, which has the same two columns.
 
     An edge can be taken at its time `at` if its source was reached by then. Only vertices whose arrival
-    has just improved send in the next iteration, and the search ends when there are none.
+    has just improved send in the next iteration, and the search ends when there are none. Whenever it drags
+    on, shortcuts of twice the length so far are added, so a long chain takes logarithmically many iterations.
     """
-    improvements = F.count_if("improved").alias("improved")
-    reached = materialize(starts.select("vertex", "reached_at", F.lit(True).alias("improved")), improvements)
-    with partitioned_for_joins(edges, ["source"]) as by_source:
-        while reached.metrics["improved"]:
-            frontier = reached.frame.where("improved").select(F.col("vertex").alias("source"), "reached_at")
-            offers = by_source.join(frontier).where("at >= reached_at").select(F.col("target").alias("vertex"), "at")
-            best = (
-                reached.frame.unionByName(offers, allowMissingColumns=True)
-                .groupBy("vertex")
-                .agg(F.min("reached_at").alias("known"), F.min("at").alias("offered"))
-                .withColumn("improved", F.expr("known IS NULL OR offered < known"))
-                .select("vertex", F.least("known", "offered").alias("reached_at"), "improved")
-            )
-            earlier, reached = reached, materialize(best, improvements)
-            earlier.discard()
-    return reached.frame.drop("improved")
+    reached = materialize(starts.select("vertex", "reached_at", F.lit(True).alias("improved")), _improvements())
+    longest = materialize(edges.selectExpr("source", "target", "at AS departs", "at AS arrives"))
+    paths: Sized = longest
+    while True:
+        with partitioned_for_joins(paths, ["source"]) as by_source:
+            for _ in range(_ITERATIONS_PER_DOUBLING):
+                earlier, reached = reached, materialize(_advance(reached.frame, by_source), _improvements())
+                earlier.discard()
+                if not reached.metrics["improved"]:
+                    return reached.frame.drop("improved")
+        longest = materialize(_doubled(longest))
+        paths = Sized(paths.frame.unionByName(longest.frame), paths.rows + longest.rows, paths.bytes + longest.bytes)
+
+
+def _improvements() -> Column:
+    return F.count_if("improved").alias("improved")
+
+
+def _advance(reached: DataFrame, paths: PartitionedRows) -> DataFrame:
+    frontier = reached.where("improved").select(F.col("vertex").alias("source"), "reached_at")
+    offers = paths.join(frontier).where("departs >= reached_at").select(F.col("target").alias("vertex"), "arrives")
+    return (
+        reached.unionByName(offers, allowMissingColumns=True)
+        .groupBy("vertex")
+        .agg(F.min("reached_at").alias("known"), F.min("arrives").alias("offered"))
+        .withColumn("improved", F.expr("known IS NULL OR offered < known"))
+        .select("vertex", F.least("known", "offered").alias("reached_at"), "improved")
+    )
+
+
+def _doubled(paths: Sized) -> DataFrame:
+    """Extend each path backwards by the last one to arrive at its source in time, so their number cannot grow."""
+    arrivals = paths.frame.selectExpr("target AS stop", "arrives AS time", "struct(arrives, departs, source) AS feeder")
+    departures = paths.frame.selectExpr("source AS stop", "departs AS time", "target", "arrives")
+    # Arrivals have no target, which puts them ahead of the departures of the same instant.
+    events = arrivals.unionByName(departures, allowMissingColumns=True)
+    timetable = OrderedGroups(events, ["stop"], ["time", "target", "feeder"], 2 * paths.rows)
+    linked = timetable.add(timetable.shrink_large(events, DataFrame.distinct), last=before(F.max, "feeder"))
+    return linked.where("last.source != target").select("last.source", "target", "last.departs", "arrives")

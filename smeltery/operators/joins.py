@@ -1,7 +1,4 @@
-"""Joins of a large, possibly skewed table with a lookup table that has one row per key.
-
-In all of them null equals null, as it does in the grouping that made the lookup table.
-"""
+"""Joins of a large, possibly skewed table with a lookup table that has one row per key."""
 
 from __future__ import annotations
 
@@ -9,31 +6,43 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.skew import find_hot_keys, key_hash, slice_count
-from smeltery.session import parallelism
+from smeltery.session import tasks_for
+from smeltery.settings import BROADCAST_BYTES
 from smeltery.storage.scratch import materialize
 from smeltery.storage.sizes import FIELD_BYTES, ROW_BYTES, Sized, measure
 
 _SALT = "_salt"
+_CACHED_BYTES_PER_TASK = 256 * 2**20
 
 
 def join_null_safe(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join that keeps the key columns once."""
+    """An inner, left, semi or anti join in which null equals null. It keeps the key columns once."""
     theirs = {name: f"_lookup_{name}" for name in on}
     equal = [F.col(mine).eqNullSafe(F.col(other)) for mine, other in theirs.items()]
     return rows.join(lookup.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
-def attach(rows: DataFrame, lookup: DataFrame | Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join by broadcast if the lookup table's measured size allows it, else by a salted shuffle."""
-    lookup = measure(lookup)
+def attach(
+    rows: DataFrame, lookup: DataFrame | Sized, on: Sequence[str], how: str = "inner", null_keys: bool = True
+) -> DataFrame:
+    """Join by broadcast if the lookup table's measured size allows it, else by a salted shuffle.
+
+    Null equals null, as in the grouping that made the lookup table. If that has no `null_keys`, saying so is faster.
+    """
+    lookup, join = measure(lookup), join_null_safe if null_keys else _join_plainly
     if lookup.fits_broadcast():
-        return join_null_safe(rows, F.broadcast(lookup.frame), on, how)
+        return join(rows, F.broadcast(lookup.frame), on, how)
     salt = _Salt(rows, on)
-    return join_null_safe(salt.spread(rows), salt.copy(lookup.frame), salt.keys, how).drop(_SALT)
+    return join(salt.spread(rows), salt.copy(lookup.frame), salt.keys, how).drop(_SALT)
+
+
+def _join_plainly(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    joined = rows.join(lookup, list(on), how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 class _Salt:
@@ -57,7 +66,8 @@ class PartitionedRows:
 
     def __init__(self, rows: Sized, on: Sequence[str]) -> None:
         self._salt = _Salt(rows.frame, on, rows.rows)
-        self.frame = self._salt.spread(rows.frame).repartition(parallelism(rows.frame.sparkSession), *self._salt.keys)
+        partitions = tasks_for(rows.frame.sparkSession, rows.bytes / _CACHED_BYTES_PER_TASK)
+        self.frame = self._salt.spread(rows.frame).repartition(partitions, *self._salt.keys)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         return self.frame.join(self._salt.copy(lookup).hint("shuffle_hash"), self._salt.keys, how).drop(_SALT)
@@ -74,15 +84,20 @@ def partitioned_for_joins(rows: Sized, on: Sequence[str]) -> Iterator[Partitione
         partitioned.frame.unpersist()
 
 
+def can_thin_out(spark: SparkSession, wanted_rows: int) -> bool:
+    """Whether the hashes of that many keys are few enough to broadcast."""
+    return wanted_rows * (ROW_BYTES + FIELD_BYTES) <= BROADCAST_BYTES.of(spark)
+
+
 def possibly_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str], at_most: int) -> DataFrame:
     """Thin out `rows` ahead of a join with `wanted`, a frame of `at_most` rows, without shuffling them.
 
     Only fixed-width hashes of the wanted keys are broadcast. If even those are too many, all rows pass.
     """
-    hashes = Sized(wanted.select(key_hash(on).alias("_wanted")), at_most, at_most * (ROW_BYTES + FIELD_BYTES))
-    if not hashes.fits_broadcast():
+    if not can_thin_out(rows.sparkSession, at_most):
         return rows
-    return rows.join(F.broadcast(hashes.frame), key_hash(on) == F.col("_wanted"), "left_semi")
+    hashes = wanted.select(key_hash(on).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), key_hash(on) == F.col("_wanted"), "left_semi")
 
 
 def with_group_totals(rows: DataFrame, key: str, totals: Mapping[tuple[str, ...], Mapping[str, Column]]) -> DataFrame:

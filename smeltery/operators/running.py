@@ -141,9 +141,11 @@ class OrderedGroups:
             .groupBy(*self._by, _SLICE)
             .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         )
+        # Without any partition column, Spark would warn of a costly window, though there is only a row per slice.
+        group = self._by or [F.least(_SLICE, F.lit(0))]
         from_others = [
             total.aggregate(name)
-            .over(_frame(self._by, [_SLICE], "before" if total.scope == "through" else total.scope))
+            .over(_frame(group, [_SLICE], "before" if total.scope == "through" else total.scope))
             .alias(f"_carried_{name}")
             for name, total in totals.items()
         ]
@@ -175,7 +177,7 @@ def _in_slice(total: Total, group: Sequence[str], order: Sequence[str]) -> Colum
     return total.aggregate(total.value).over(_frame(group, order, total.scope))
 
 
-def _frame(group: Sequence[str], order: Sequence[str], scope: str) -> WindowSpec:
+def _frame(group: Sequence[Column | str], order: Sequence[str], scope: str) -> WindowSpec:
     last_row = {"before": -1, "after": -1, "through": Window.currentRow, "overall": Window.unboundedFollowing}[scope]
     direction = F.desc if scope == "after" else F.asc
     return Window.partitionBy(*group).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, last_row)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextvars
 import json
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -50,6 +51,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, tasks_worth: float) -> int:
+    """The number of tasks for a known amount of work: as many as it is worth, but at least one per core."""
+    return max(math.ceil(tasks_worth), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of `settings` that the session's owner has not chosen."""

@@ -64,7 +64,7 @@ class TableLanding(Landing):
     rows: DataFrame
 
     def rows_of(self, files: DataFrame | Sized) -> DataFrame:
-        return attach(self.rows, files, ["file_id"])
+        return attach(self.rows, files, ["file_id"], null_keys=False)
 
     def row_counts(self) -> DataFrame:
         return self.rows.groupBy("file_id").agg(F.count("*").alias("row_count"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from smeltery.operators.joins import join_null_safe, possibly_matching
+from smeltery.operators.joins import can_thin_out, join_null_safe, possibly_matching
 from smeltery.operators.latest import first_per_key
 from smeltery.session import literal_table, shuffle_partitions
 from smeltery.storage import files, parquet
@@ -92,9 +92,19 @@ class Snapshot:
         return self._current_rows(self._table(name), lambda rows: rows)
 
     def lookup(self, name: str, wanted: DataFrame, at_most: int) -> DataFrame:
-        """The rows of a keyed table that `wanted`, a frame of `at_most` rows, names; others may come along."""
+        """The rows of a keyed table that `wanted`, a frame of `at_most` rows, names; others may come along.
+
+        They are picked out where they lie, by a broadcast or bucket by bucket, so a join shuffles only them.
+        """
         table = self._table(name)
-        return self._current_rows(table, lambda rows: possibly_matching(rows, wanted, table.key, at_most))
+        if can_thin_out(self.spark, at_most):
+            # So few rows remain that they are not worth a task, and later a file, for every bucket.
+            unbucketed = replace(table, parts=[replace(part, buckets=0) for part in table.parts])
+            return self._current_rows(unbucketed, lambda rows: possibly_matching(rows, wanted, table.key, at_most))
+        if table.parts[0].buckets:
+            keys = wanted.select(*table.key).distinct()
+            return self._current_rows(table, lambda rows: rows.join(keys, table.key, "left_semi").select(rows.columns))
+        return self.read(name)
 
     def row_count(self, name: str) -> int:
         """Known without a scan, unless upserts may have overridden rows."""
@@ -130,7 +140,8 @@ class Snapshot:
         )
         join = DataFrame.join if table.bucketed else join_null_safe
         unchanged = join(first, changed.join_side(), table.key, "left_anti")
-        return unchanged.select(*first.columns).drop(REMOVED).unionByName(_surviving(_folded(later, table.key)))
+        changes = _surviving(_folded(later, table.key))
+        return unchanged.select(*changes.columns).unionByName(changes)
 
 
 def _rows(parts: Sequence[Part]) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
@@ -88,3 +89,14 @@ def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+def steps_after(plan: str, step: str) -> list[str]:
+    """The operators through which the rows of a step pass on their way to the result."""
+    path: list[tuple[int, str]] = []
+    for indent, text in re.findall(r"^([ :+*-]+)(\w.*)$", plan.split("\n\n")[0], re.MULTILINE):
+        path = [(depth, name) for depth, name in path if depth < len(indent)]
+        if text.startswith(step):
+            return [name for _, name in reversed(path)]
+        path.append((len(indent), text))
+    raise AssertionError(f"no {step!r} in {plan}")

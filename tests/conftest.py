@@ -73,6 +73,12 @@ def as_if_large(configure: Callable[[Mapping[str, object]], None]) -> None:
     )
 
 
+@pytest.fixture
+def uncoalesced(configure: Callable[[Mapping[str, object]], None]) -> None:
+    """Keep Spark from joining a test's tiny shuffle partitions, which would hide how rows were spread."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
 @pytest.fixture(params=["small", "as_if_large"])
 def either_size(request: pytest.FixtureRequest) -> None:
     """Run a test with the plans for small inputs, and again with those for large ones."""

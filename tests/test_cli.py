@@ -50,6 +50,7 @@ def test_from_landed_files_to_checked_and_published_reports(spark, run, landing,
     assert "not_null" in run("check", warehouse.root)
     run("check", warehouse.root, "--strict", status=1)
     assert "distinct_estimate" in run("analyze", warehouse.root, "--full-profile")
+    assert counts(run("derive", warehouse.root, "account_summary")) == {"account_summary": 1}
 
     run("export", warehouse.root, tmp_path / "export")
     assert_same_rows(tsv.read_tsv(spark, str(tmp_path / "export")), [row.values for row in rows])

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date
 from random import Random
+from unittest.mock import Mock
 
 from smeltery.analytics import flows, queries
 from smeltery.operators import graph
@@ -19,6 +20,16 @@ def payments(rows):
                 yield sender, receiver, row.amount, row.transaction_timestamp
 
 
+def arrivals(starts, edges):
+    reached, earlier = dict(starts), None
+    while reached != earlier:
+        earlier = dict(reached)
+        for source, target, at in edges:
+            if source in reached and reached[source] <= at:
+                reached[target] = min(at, reached.get(target, at))
+    return reached
+
+
 def test_linked_groups(spark, tables_dir):
     rows = read_input(tables_dir)
     groups = {row.account_id: {row.account_id} for row in rows if row.account_id}
@@ -60,13 +71,21 @@ def test_fund_tracing(spark, tables_dir):
     accounts = Counter(row.account_id for row in rows if row.account_id)
     reached = dict.fromkeys(sorted(accounts, key=lambda account: (-accounts[account], account))[:1], utc("2024-01-01"))
     transfers = [move for move in payments(rows) if move[3] and move[0] in accounts and move[1] in accounts]
-    earlier = None
-    while reached != earlier:
-        earlier = dict(reached)
-        for sender, receiver, _, at in transfers:
-            if sender in reached and reached[sender] <= at:
-                reached[receiver] = min(at, reached.get(receiver, at))
-    assert_same_rows(queries.fund_tracing(spark, tables_dir), reached.items())
+    expected = arrivals(reached, [(sender, receiver, at) for sender, receiver, _, at in transfers])
+    assert_same_rows(queries.fund_tracing(spark, tables_dir), expected.items())
+
+
+def test_a_long_chain_with_detours_is_traced_in_far_fewer_steps_than_hops(spark, as_if_large, monkeypatch):
+    random, hops = Random(4), 150
+    chain = [(hop, hop + 1, 10 * (hop // 2)) for hop in range(hops)]
+    detours = [(hop, hop + random.randint(-2, 3), 5 * hop + random.randint(-30, 30)) for hop in range(2, hops, 9)]
+    edges = [*chain, *detours, *[(hops, -1, 0)] * 80]
+    written = Mock(wraps=graph.materialize)
+    monkeypatch.setattr(graph, "materialize", written)
+    start = frame(spark, [(0, 0)], "vertex long, reached_at long")
+    reached = graph.earliest_arrivals(start, frame(spark, edges, "source long, target long, at long"))
+    assert_same_rows(reached, arrivals({0: 0}, edges).items())
+    assert written.call_count < hops / 3
 
 
 def test_money_follows_transfers_of_the_same_instant_but_never_earlier_ones(spark):

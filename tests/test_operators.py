@@ -26,11 +26,6 @@ def rows():
     return [(random.choice(keys), place, random.choice([None, *range(-20, 20)])) for place in range(3000)]
 
 
-@pytest.fixture
-def uncoalesced(configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-
-
 def grouped(rows):
     groups = defaultdict(list)
     for row in rows:
@@ -109,6 +104,12 @@ def test_attach_matches_null_keys_too(spark, rows, how, either_size):
     assert_same_rows(result, expected[how])
 
 
+def test_attach_to_a_lookup_table_without_null_keys(spark, rows, either_size):
+    table, lookup = frame(spark, rows, SCHEMA), frame(spark, [(1, "one")], "value long, label string")
+    result = attach(table, lookup, ["value"], "left", null_keys=False)
+    assert_same_rows(result, [(*row, "one" if row[2] == 1 else None) for row in rows])
+
+
 def test_attach_broadcasts_only_up_to_the_measured_limit(spark, rows, configure):
     table, lookup = frame(spark, rows, SCHEMA), frame(spark, [("hot", "x" * 5000)], "key string, label string")
     size = measure(lookup).bytes

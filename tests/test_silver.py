@@ -1,14 +1,15 @@
 """Merging into silver, against merging one file after another in plain Python."""
 
-import re
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.layers import history, silver
 from smeltery.layers.silver import SILVER, MergeCounts
-from tests.comparing import assert_same_rows, physical_plan
+from smeltery.storage import parquet
+from tests.comparing import assert_same_rows, physical_plan, steps_after
 from tests.making import frame, in_file, txn
 from tests.odd_tables import random_files
 from tests.one_by_one import PlainSilver
@@ -84,10 +85,20 @@ def test_a_batch_without_usable_rows_changes_nothing(warehouse, rows):
     assert silver.read(warehouse).count() == len(BACKGROUND)
 
 
-def test_a_merge_shuffles_the_batch_but_not_silver(spark, warehouse, as_if_large):
-    merge(warehouse, BACKGROUND)
-    plan = physical_plan(silver.merged(warehouse.read(SILVER), frame(spark, [txn("a"), txn("b")])))
-    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+@pytest.mark.parametrize("upserts", [0, 2])
+@pytest.mark.parametrize("batch_rows", [2, 200])
+def test_a_merge_does_not_shuffle_the_bulk_of_silver(warehouse, as_if_large, monkeypatch, upserts, batch_rows):
+    for rows in [BACKGROUND, *([txn(f"new{number}")] for number in range(upserts))]:
+        merge(warehouse, rows)
+    write = Mock(wraps=parquet.write)
+    monkeypatch.setattr(parquet, "write", write)
+    merge(warehouse, [txn(f"t{number}") for number in range(batch_rows)])
+    assert write.called
+    for call in write.call_args_list:
+        onwards = " ".join(steps_after(physical_plan(call.args[0]), "Scan parquet spark_catalog"))
+        while_whole, _, _ = onwards.partition("LeftSemi")
+        assert "SortMergeJoin" in while_whole
+        assert "Exchange" not in while_whole
 
 
 def test_silver_can_be_merged_into_with_another_number_of_partitions(warehouse, configure):
