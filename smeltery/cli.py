@@ -22,7 +22,7 @@ from smeltery.plans import batch, incremental, serving
 from smeltery.session import build_session
 from smeltery.sources import csv_extracts, folder, tsv
 from smeltery.sources.landing import is_dataset_file
-from smeltery.storage.database import Database
+from smeltery.storage.embedded import named_database
 from smeltery.storage.scratch import scratch_scope
 from smeltery.streaming import ingest, queue, worker
 from smeltery.streaming.runner import DEFAULT_POLLING, Polling
@@ -214,7 +214,7 @@ def _work(spark: SparkSession, args: Namespace) -> None:
 @_command("publish", "warehouse", "--since")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Upsert silver and replace gold in the database that spark.smeltery.serving.url names."""
-    _print_counts(serving.publish_warehouse(Database.named_by(spark), Warehouse(spark, args.warehouse), args.since))
+    _print_counts(serving.publish_warehouse(named_database(spark), Warehouse(spark, args.warehouse), args.since))
 
 
 @_command("export", "warehouse", "target")

@@ -59,6 +59,7 @@ def _largest_amounts(rows: DataFrame, by: str) -> DataFrame:
 
 
 def daily(rows: DataFrame) -> DataFrame:
+    """Per UTC day, the undated included. Distinct accounts and extremes need single transactions, not subtotals."""
     return (
         with_clean_amount(rows)
         .groupBy(utc_day(TIME).alias("day"))
@@ -82,15 +83,18 @@ def by_type(rows: DataFrame) -> DataFrame:
 
 
 def top_counterparties(rows: DataFrame) -> DataFrame:
+    """The counterparties with the largest signed volume. Cash, which has none, is left out."""
     named = rows.where(present("counterparty_id"))
     return _largest_amounts(named, "counterparty_id").withColumnRenamed("total_amount", "total_volume")
 
 
 def top_categories(rows: DataFrame) -> DataFrame:
+    """The merchant categories with the largest signed total. The missing code competes like any other."""
     return _largest_amounts(rows, "mcc_code")
 
 
 def channel_shares(rows: DataFrame) -> DataFrame:
+    """Each channel's fraction of all transactions and of the total amount, null if that total is zero."""
     return _with_grand_total(sum_facts(rows, "channel"), ["txn_count", "total_amount"]).select(
         "channel",
         "txn_count",
@@ -101,10 +105,12 @@ def channel_shares(rows: DataFrame) -> DataFrame:
 
 
 def dated_days(rows: DataFrame) -> DataFrame:
+    """Count, total and average per UTC day, without the undated transactions."""
     return with_average(sum_facts(rows.where(F.isnotnull(TIME)), utc_day(TIME).alias("txn_date")))
 
 
 def busiest_counterparties(rows: DataFrame) -> DataFrame:
+    """The counterparties with the most transactions. Here empty text counts as one."""
     sums = sum_facts(rows.where(F.isnotnull("counterparty_id")), "counterparty_id")
     return sums.orderBy(F.desc("txn_count"), "counterparty_id").limit(TOP_BY_COUNT).drop("amount_count")
 
@@ -114,6 +120,7 @@ def all_categories(rows: DataFrame) -> DataFrame:
 
 
 def channel_percentages(rows: DataFrame) -> DataFrame:
+    """Each channel's percentage of the total amount, to four decimals."""
     percent = F.round(F.try_divide(100 * F.col("total_amount"), "grand.total_amount"), 4)
     return _with_grand_total(sum_facts(rows, "channel"), ["total_amount"]).select(
         "channel", F.col("total_amount").alias("channel_total"), percent.alias("pct_of_total")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.values import with_clean_amount
-from smeltery.operators.latest import latest_versions, precedence, replaces
+from smeltery.operators.latest import first_per_key, keyed, latest_versions, precedence, replaces
 from smeltery.schema import COLUMNS, DELIVERED, KEY, ORIGIN, PAYLOAD, TIME
 from smeltery.sources.tables import Tables
 from smeltery.warehouse import Change, Snapshot, Warehouse
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 SILVER = "silver"
 
 _VALUES = [name for name in COLUMNS if name != KEY]
+_BEFORE_ALL_FILES = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,14 @@ def _outcome(pairs: DataFrame) -> DataFrame:
 
 
 def merged(held: DataFrame, incoming: DataFrame) -> DataFrame:
-    """What silver would hold after a merge, without writing anything."""
-    return _outcome(compare_versions(held, incoming, "full")).select(*COLUMNS)
+    """What silver would hold after a merge, without writing anything.
+
+    Held rows compete as a file that arrived before all others. In this form Spark shuffles only the
+    columns that the caller goes on to use.
+    """
+    first_file = with_clean_amount(held).withColumn("file_id", F.lit(_BEFORE_ALL_FILES))
+    versions = first_file.unionByName(keyed(incoming), allowMissingColumns=True)
+    return first_per_key(versions, [KEY], precedence()).select(*COLUMNS)
 
 
 def merge(

@@ -15,6 +15,7 @@ _NO_VARIATION = 1e-12
 
 
 def account_behaviour(silver: DataFrame) -> DataFrame:
+    """Per account: how often, how much and with how many it deals, and how often it is the payer."""
     return (
         silver.where(present("account_id"))
         .groupBy("account_id")

@@ -74,19 +74,25 @@ def page_rank(vertices: Sized, edges: Sized, iterations: int, damping: float) ->
     the undamped remainder, and the scores of vertices without edges of their own.
     """
     vertex_count = max(vertices.rows, 1)
-    received = materialize(vertices.frame.select("vertex", F.lit(0.0).alias("received")))
-    score = F.lit(1 / vertex_count)
+    received, even = vertices.frame.select("vertex", F.lit(0.0).alias("received")), 1 / vertex_count
+    totals = [or_zero(F.sum(name)).alias(name) for name in ("relayed", "shares")]
+    sums = None
     with partitioned_for_joins(edges, ["source"]) as by_source:
         for _ in range(iterations):
-            delivered = (
-                by_source.join(received.frame.withColumnRenamed("vertex", "source"), "left")
+            # The even part stays out of the pass over the edges, so that every pass runs the same compiled code.
+            incoming = (
+                by_source.join(received.withColumnRenamed("vertex", "source"), "left")
                 .groupBy(F.col("target").alias("vertex"))
-                .agg(F.sum(damping * score * F.col("share")).alias("received"))
+                .agg(F.sum(or_zero("received") * F.col("share")).alias("relayed"), F.sum("share").alias("shares"))
             )
-            earlier, received = received, materialize(delivered, or_zero(F.sum("received")).alias("total"))
-            earlier.discard()
-            score = or_zero("received") + (1 - received.metrics["total"]) / vertex_count
-    return vertices.frame.join(received.frame, "vertex", "left").withColumn("score", score).drop("received")
+            earlier, sums = sums, materialize(incoming, *totals)
+            if earlier:
+                earlier.discard()
+            delivered = damping * (F.col("relayed") + even * F.col("shares"))
+            received = sums.frame.select("vertex", delivered.alias("received"))
+            even = (1 - damping * (sums.metrics["relayed"] + even * sums.metrics["shares"])) / vertex_count
+    scored = vertices.frame.join(received, "vertex", "left")
+    return scored.withColumn("score", or_zero("received") + even).drop("received")
 
 
 def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:

@@ -63,6 +63,7 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
+    """There are at most twice as many as slices. Giving the `row_count` saves counting the rows."""
     sample = draw_sample(rows.select(*keys), row_count)
     if sample is None:
         return HotKeys(keys, [])

@@ -17,7 +17,8 @@ from smeltery.operators.latest import latest_versions
 from smeltery.plans import batch, incremental, serving
 from smeltery.session import literal_table
 from smeltery.sources.tables import Tables
-from smeltery.storage.database import Database
+from smeltery.storage.embedded import named_or_embedded
+from smeltery.storage.scratch import materialize
 from smeltery.warehouse import Warehouse
 
 
@@ -108,8 +109,9 @@ def stray_file_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serving_database_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold rows in the serving database after publishing the stored silver and then the delivered rows."""
-    tables, database = Tables(spark, tables_dir), Database.of_session(spark)
-    with silver.working_copy(tables).change() as change:
-        gold.merge_and_refresh(change, tables.raw())
-    serving.publish(database, [tables.stored(), latest_versions(tables.raw())], gold.read_all(change))
-    return gold.overview(database.read)
+    tables = Tables(spark, tables_dir)
+    with named_or_embedded(spark) as database:
+        with silver.working_copy(tables).change() as change:
+            gold.merge_and_refresh(change, tables.raw())
+        serving.publish(database, [tables.stored(), latest_versions(tables.raw())], gold.read_all(change))
+        return materialize(gold.overview(database.read)).frame

@@ -29,8 +29,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job of many steps, and every batch of a stream, reuses more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # With a class loader per session, executors ask over the network for each name that generated code mentions.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -48,11 +48,13 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(DECLARED_SCHEMAS[name]).parquet(escape_glob(self.path(name)))
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a file stream. The braces make its path a glob, which may also match a single file."""
-        pattern = f"{escape_glob(str(self.folder))}/{{{name}.parquet}}"
+    def stream(self, name: str, one_batch: bool = False) -> DataFrame:
+        """The table as a file stream. A consumer that needs its rows in order can take them as `one_batch`."""
         reader = self.spark.readStream.schema(DECLARED_SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(self.spark)).parquet(pattern)
+        if not one_batch:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(self.spark))
+        # The braces make the path a glob, which unlike a plain path may also name a single file.
+        return reader.parquet(f"{escape_glob(str(self.folder))}/{{{name}.parquet}}")
 
     def raw(self) -> DataFrame:
         return self.read("raw_transactions")

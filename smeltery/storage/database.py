@@ -1,38 +1,19 @@
-"""A relational database, reached over JDBC: PostgreSQL, or the Apache Derby that ships with Spark."""
+"""A relational database, reached over JDBC."""
 
 from __future__ import annotations
 
-import math
-import re
-import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import ClassVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from smeltery.storage.files import make_folder, qualify
-from smeltery.storage.scratch import scratch_folder
-
 _SETTINGS = "spark.smeltery.serving"
 URL_SETTING = f"{_SETTINGS}.url"
 
-# Column types by Spark type: PostgreSQL's, and where Derby differs from them.
-_SQL_TYPES = {
-    "string": "TEXT",
-    "int": "INTEGER",
-    "bigint": "BIGINT",
-    "double": "DOUBLE PRECISION",
-    "date": "DATE",
-    "timestamp": "TIMESTAMP WITH TIME ZONE",
-}
-_DERBY_TYPES = {**_SQL_TYPES, "string": "VARCHAR(32672)", "timestamp": "TIMESTAMP"}
-
-# Derby stores neither infinities nor NaN, so the most extreme finite numbers stand in for them.
-_LARGEST = sys.float_info.max
-_DERBY_NUMBERS = {math.inf: _LARGEST, -math.inf: -_LARGEST, math.nan: math.nextafter(_LARGEST, 0)}
-
 _ROWS_PER_INSERT = 10_000
 
 
@@ -43,7 +24,7 @@ def quoted(names: Iterable[str]) -> str:
 class Transaction:
     """Statements that take effect together."""
 
-    def __init__(self, connection) -> None:
+    def __init__(self, connection: JavaObject) -> None:
         self._connection = connection
 
     def execute(self, sql: str) -> int:
@@ -51,6 +32,10 @@ class Transaction:
         with closing(self._connection.createStatement()) as statement:
             return statement.executeLargeUpdate(sql)
 
+    def lock(self, table: str) -> None:
+        """Keep other writers out until the end of the transaction, which also saves locking row by row."""
+        self.execute(f'LOCK TABLE "{table}" IN EXCLUSIVE MODE')
+
     def create_if_missing(self, table: str, column_types: Mapping[str, str], primary_key: Sequence[str] = ()) -> bool:
         """Returns whether the table is new."""
         catalog = self._connection.getMetaData()
@@ -67,6 +52,16 @@ class Transaction:
 class Database:
     """`properties` are JDBC connection properties such as `user`; `connections` limits those per load."""
 
+    # PostgreSQL's column type for each Spark type.
+    SQL_TYPES: ClassVar[Mapping[str, str]] = {
+        "string": "TEXT",
+        "int": "INTEGER",
+        "bigint": "BIGINT",
+        "double": "DOUBLE PRECISION",
+        "date": "DATE",
+        "timestamp": "TIMESTAMP WITH TIME ZONE",
+    }
+
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -81,40 +76,22 @@ class Database:
         settings = {name: spark.conf.get(f"{_SETTINGS}.{name}", None) for name in ("user", "password")}
         return cls(spark, url, {name: value for name, value in settings.items() if value})
 
-    @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
-        """The database that the session names. A local session without one gets a new embedded one to try out."""
-        if not spark.conf.get(URL_SETTING, None) and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            return cls.embedded(spark, scratch_folder(spark, "database").path)
-        return cls.named_by(spark)
-
-    @classmethod
-    def embedded(cls, spark: SparkSession, folder: str) -> Database:
-        """Derby as a library inside Spark's JVM. It is no server and opens no port, so only this process sees it."""
-        make_folder(spark, folder)
-        path = re.sub("^file:", "", qualify(spark, folder))
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
-        return cls(spark, f"jdbc:derby:{path}/serving;create=true", connections=2)
-
-    @property
-    def _is_derby(self) -> bool:
-        return self.url.startswith("jdbc:derby:")
-
     def column_types(self, schema: StructType) -> dict[str, str]:
-        types = _DERBY_TYPES if self._is_derby else _SQL_TYPES
-        return {column.name: types[column.dataType.simpleString()] for column in schema}
+        return {column.name: self.SQL_TYPES[column.dataType.simpleString()] for column in schema}
 
     def loadable_types(self, schema: StructType, never_null: Sequence[str] = ()) -> dict[str, str]:
-        """Column types of a table that `load` can fill. Spark sends null text to Derby only as a CLOB."""
-        text = [column.name for column in schema if column.dataType.simpleString() == "string"]
-        return self.column_types(schema) | {name: "CLOB" for name in text if self._is_derby and name not in never_null}
+        """Column types of a table that `load` can fill."""
+        return self.column_types(schema)
 
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def connect(self) -> JavaObject:
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        return self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        with closing(self.connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 yield Transaction(connection)
@@ -125,17 +102,9 @@ class Database:
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Append rows to an existing table from the executors, in parallel batches."""
-        if self._is_derby:
-            rows = rows.replace(_DERBY_NUMBERS, subset=_double_columns(rows))
         writer = rows.write.options(batchsize=_ROWS_PER_INSERT, numPartitions=self.connections)
         writer.jdbc(self.url, f'"{table}"', "append", dict(self.properties))
 
     def read(self, table: str) -> DataFrame:
         """Read a small table, such as a report, over a single connection."""
-        rows = self.spark.read.jdbc(self.url, f'"{table}"', properties=dict(self.properties))
-        meant = {stand_in: number for number, stand_in in _DERBY_NUMBERS.items()}
-        return rows.replace(meant, subset=_double_columns(rows)) if self._is_derby else rows
-
-
-def _double_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind == "double"]
+        return self.spark.read.jdbc(self.url, f'"{table}"', properties=dict(self.properties))

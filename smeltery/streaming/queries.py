@@ -62,7 +62,7 @@ def queue_worker_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The worker's result for each queue message, as it merges the announced files into the stored silver."""
     tables = Tables(spark, tables_dir)
     warehouse, landing = silver.working_copy(tables), tables.landing()
-    worker.work(warehouse, tables.stream("queue_messages"), find_files=lambda paths: landing)
+    worker.work(warehouse, tables.stream("queue_messages", one_batch=True), find_files=lambda paths: landing)
     results = warehouse.read(worker.MESSAGE_RESULTS)
     return results.select("message_id", "status", "error_kind", "rows_loaded", "rows_upserted")
 

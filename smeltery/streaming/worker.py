@@ -108,7 +108,7 @@ def _merge_announced(change: Change, announcements: DataFrame, landing: Landing)
     size = ledger.record(change, landing, landing.files.join(turns.frame, "file_id", "left_semi")).rows_read
     rows = landing.rows_of(turns)
     dated_by = overall(F.min, F.when(F.isnotnull(TIME), F.col("first")))
-    offers = history.Offers(rows, ["first", "file_id"], size)
+    offers = history.Offers(rows.drop("row_no"), ["first", "file_id"], size)
     judged = offers.judge(change.lookup(silver.SILVER, rows, size), dated_by=dated_by)
 
     written = F.col("inserted") | F.col("updated")

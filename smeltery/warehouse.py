@@ -175,7 +175,7 @@ class Change(Snapshot):
         those of a deduplication or merge do: then each task holds whole buckets, and writes one file for each.
         """
         table = Table(rows.schema.jsonValue(), list(key), bucketed, [])
-        buckets = shuffle_partitions(self.spark) if bucketed else 0
+        buckets = shuffle_partitions(rows.sparkSession) if bucketed else 0
         if buckets and self.has(name) and self.tables[name].parts[0].buckets not in (0, buckets):
             rows = rows.repartition(buckets, *key)
         part = self._write(name, table, rows, buckets)

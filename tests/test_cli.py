@@ -11,7 +11,8 @@ from smeltery.layers import silver
 from smeltery.schema import COLUMNS
 from smeltery.sources import tsv
 from smeltery.sources.landing import file_name
-from smeltery.storage.database import URL_SETTING, Database
+from smeltery.storage.database import URL_SETTING
+from smeltery.storage.embedded import embedded_database
 from tests.comparing import assert_same_rows
 from tests.making import damaged_inside, land, txn
 
@@ -54,8 +55,9 @@ def test_from_landed_files_to_checked_and_published_reports(spark, run, landing,
 
     run("export", warehouse.root, tmp_path / "export")
     assert_same_rows(tsv.read_tsv(spark, str(tmp_path / "export")), [row.values for row in rows])
-    configure({URL_SETTING: Database.embedded(spark, str(tmp_path)).url})
-    assert counts(run("publish", warehouse.root, "--since", "2024-01-01"))["silver"] == 2
+    with embedded_database(spark, str(tmp_path)) as database:
+        configure({URL_SETTING: database.url})
+        assert counts(run("publish", warehouse.root, "--since", "2024-01-01"))["silver"] == 2
 
 
 def test_each_layer_runs_alone(run, landing, warehouse):

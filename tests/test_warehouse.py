@@ -2,10 +2,11 @@
 
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
-from smeltery.storage.scratch import materialize, scratch_scope
+from smeltery.storage.scratch import materialize, scratch_scope, shared_root
 from smeltery.warehouse import MAX_PARTS, REMOVED, ConcurrentChange, MissingTable, Warehouse
 from tests.comparing import assert_same_rows
 from tests.making import frame, land
@@ -106,3 +107,12 @@ def test_scratch_tables_go_to_the_checkpoint_folder_and_leave_the_rest_of_it_alo
         assert local(table.folder.path).parent == neighbour.parent
         assert table.rows == table.frame.count() == 3
     assert list(neighbour.parent.iterdir()) == [neighbour]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
