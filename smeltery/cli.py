@@ -20,6 +20,7 @@ from smeltery import catalog
 from smeltery.layers import bronze, gold, reports, silver
 from smeltery.plans import batch, incremental, serving
 from smeltery.session import build_session
+from smeltery.settings import MissingSetting
 from smeltery.sources import csv_extracts, folder, tsv
 from smeltery.sources.landing import is_dataset_file
 from smeltery.storage.embedded import named_database
@@ -311,8 +312,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name in catalog.QUERIES:
-            print(f"{name:<32}{catalog.purpose(name)}")
+        print("\n".join(f"{name:<32}{catalog.purpose(name)}" for name in catalog.QUERIES))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("smeltery").setLevel(args.log_level)
@@ -321,6 +321,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             return 1 if run(spark, args) is False else 0
-    except (FileNotFoundError, MissingTable, ConcurrentChange) as error:
+    except (FileNotFoundError, MissingSetting, MissingTable, ConcurrentChange) as error:
         log.error("%s", error)
         return 1

@@ -7,6 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 
+class MissingSetting(RuntimeError):
+    """A job needs a Spark setting for which there is no safe default."""
+
+
 @dataclass(frozen=True)
 class Setting:
     name: str

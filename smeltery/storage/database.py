@@ -11,6 +11,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from smeltery.settings import MissingSetting
+
 _SETTINGS = "spark.smeltery.serving"
 URL_SETTING = f"{_SETTINGS}.url"
 
@@ -72,7 +74,7 @@ class Database:
         """The database whose JDBC address the session's settings give."""
         url = spark.conf.get(URL_SETTING, None)
         if not url:
-            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+            raise MissingSetting(f"set {URL_SETTING} to a database that all executors can reach")
         settings = {name: spark.conf.get(f"{_SETTINGS}.{name}", None) for name in ("user", "password")}
         return cls(spark, url, {name: value for name, value in settings.items() if value})
 

@@ -15,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from smeltery.settings import MissingSetting
 from smeltery.storage import parquet
 from smeltery.storage.files import OwnFolder
 from smeltery.storage.sizes import Sized, size_metrics
@@ -39,7 +40,7 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root
     if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        raise MissingSetting("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
     return spark.sparkContext.getCheckpointDir()
 

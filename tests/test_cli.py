@@ -55,6 +55,7 @@ def test_from_landed_files_to_checked_and_published_reports(spark, run, landing,
 
     run("export", warehouse.root, tmp_path / "export")
     assert_same_rows(tsv.read_tsv(spark, str(tmp_path / "export")), [row.values for row in rows])
+    run("publish", warehouse.root, status=1)
     with embedded_database(spark, str(tmp_path)) as database:
         configure({URL_SETTING: database.url})
         assert counts(run("publish", warehouse.root, "--since", "2024-01-01"))["silver"] == 2
