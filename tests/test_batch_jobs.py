@@ -29,7 +29,7 @@ def test_a_full_run_discards_earlier_content_and_names_unreadable_files(spark, w
     assert counts == {"rows_loaded": 3, "silver": 1, **{report.name: 1 for report in reports.GOLD}}
     assert_same_rows(silver.read(warehouse), [txn("t", amount=2.0).values])
     assert_same_rows(warehouse.read(ledger.LOADED_FILES).select("file_path"), [("a.parquet",), ("b.parquet",)])
-    assert_same_rows(warehouse.read(batch.SKIPPED_FILES).select("file_path"), [("bad.parquet",)])
+    assert_same_rows(warehouse.read(ledger.SKIPPED_FILES).select("file_path"), [("bad.parquet",)])
     assert "bad.parquet" in caplog.text
 
 
