@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from smeltery.functions.values import or_zero
 from smeltery.settings import BROADCAST_BYTES
@@ -47,6 +47,8 @@ def size_metrics(frame: DataFrame, columns: Sequence[str] | None = None) -> list
             fields += [(value[field.name], field.dataType) for field in kind]
         elif isinstance(kind, (StringType, BinaryType)):
             variable.append(or_zero(F.octet_length(value)))
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            variable.append(or_zero(F.array_size(value)).cast("long") * FIELD_BYTES)
         elif isinstance(kind, (ArrayType, MapType)):
             raise TypeError(f"cannot bound the size of a column of type {kind.simpleString()}")
     return [F.count("*").alias("rows"), or_zero(F.sum(sum(variable, F.lit(fixed)))).alias("bytes")]
