@@ -16,15 +16,6 @@ from pyspark.sql import DataFrame
 
 from tests.making import Txn
 
-INPUT_TABLES = (
-    "raw_transactions",
-    "stored_transactions",
-    "legacy_transactions",
-    "csv_lines",
-    "landing_files",
-    "queue_messages",
-)
-
 
 def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Plain tuples, with timestamps as aware datetimes."""
@@ -38,9 +29,8 @@ def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 def run_sql(tables_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
-        for name in INPUT_TABLES:
-            path = Path(tables_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(tables_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 
