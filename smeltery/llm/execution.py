@@ -80,16 +80,17 @@ def map_batches(
     """`mapInArrow` for a function that yields NumPy or Arrow arrays by column name."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    fields = to_arrow_schema(schema, prefers_large_types=large)
+    fields, names = to_arrow_schema(schema, prefers_large_types=large), rows.columns
 
     def typed(values: Any, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for made in work(batch for batch in batches if batch.num_rows):
+        for made in work(batch.rename_columns(names) for batch in batches if batch.num_rows):
             yield pa.record_batch([typed(made[field.name], field.type) for field in fields], schema=fields)
 
-    return rows.mapInArrow(run, schema)
+    # Spark cannot hand a task columns with dots or backticks in their names.
+    return rows.toDF(*(f"_{no}" for no in range(len(names)))).mapInArrow(run, schema)
 
 
 def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:

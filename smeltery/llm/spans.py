@@ -47,7 +47,7 @@ def cut_out(docs: DataFrame, spans: DataFrame, raw: bool = False) -> DataFrame:
 
     Adds the text's original `n_bytes`, its `n_removed` bytes, and their maximal runs as `removed_spans` and
     `n_spans`. With `raw`, `text` becomes exactly the remaining bytes; otherwise a character that lost some of its
-    bytes goes whole. A null text stays null.
+    bytes goes whole, and a null text stays null.
     """
     made = StructType.fromDDL(f"text {'binary' if raw else 'string'}, {_FIGURES}")
     by_row = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
@@ -68,11 +68,14 @@ def _cut(column: pa.Array, spans: pa.Array, raw: bool) -> Columns:
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     removed = np.bincount(owners, ends - starts, len(texts)).astype(np.int64)
     kept = Ragged(texts.values[stays], offsets_of(texts.lengths - removed))
-    left = kept.to_binary() if raw else pa.array([data.tobytes().decode(errors="ignore") for data in kept])
+    if raw:
+        left = kept.to_binary()
+    else:
+        left = pc.if_else(column.is_valid(), pa.array([data.tobytes().decode(errors="ignore") for data in kept]), None)
     counts = np.bincount(owners, minlength=len(texts))
     runs = pa.StructArray.from_arrays([starts - texts.offsets[owners], ends - texts.offsets[owners]], ["start", "end"])
     return {
-        "text": pc.if_else(column.is_valid(), left, None),
+        "text": left,
         "n_bytes": texts.lengths,
         "n_removed": removed,
         "n_spans": counts,
