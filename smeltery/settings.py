@@ -1,4 +1,7 @@
-"""The library's tuning knobs, set like any other Spark setting. They choose between plans, never between results."""
+"""The library's tuning knobs, set like any other Spark setting.
+
+They choose how work is divided. No row depends on them, though sums of doubles may differ in their last digits.
+"""
 
 from __future__ import annotations
 
@@ -26,8 +29,11 @@ BROADCAST_BYTES = Setting("spark.smeltery.broadcastBytes", 64 * 2**20)
 # A stream works off a backlog in batches of about this many bytes of files, so that a stop loses little work.
 BATCH_BYTES = Setting("spark.smeltery.batchBytes", 512 * 2**30)
 
-# From this size on, a landed file is split over tasks by Spark's own Parquet reader.
-LARGE_FILE_BYTES = Setting("spark.smeltery.largeFileBytes", 16 * 2**20)
+# A stream also takes no more than this many files or messages per batch, however small they are.
+BATCH_FILES = Setting("spark.smeltery.batchFiles", 100_000)
+
+# The number of connections over which executors load a table into the serving database.
+SERVING_CONNECTIONS = Setting("spark.smeltery.serving.connections", 8)
 
 # A group with no more rows than this is never worth splitting, whatever its share of the table.
 MIN_SLICE_ROWS = Setting("spark.smeltery.minSliceRows", 1000)

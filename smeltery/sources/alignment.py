@@ -7,21 +7,28 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, BooleanType, DateType, StringType, StructType, TimestampNTZType
 
 from smeltery.functions.dates import parse_timestamp
 from smeltery.functions.values import nan_to_null, present
 from smeltery.schema import COLUMNS, ORIGIN, SOURCE_NO, TIME, TRANSACTION
 
+# Values of these types are converted by way of their text.
+_READ_AS_TEXT = (StringType, BinaryType, BooleanType, DateType, TimestampNTZType)
+
 
 def aligned_column(layout: StructType, name: str) -> Column:
     """A transaction column from a source with this layout: null where it is missing or cannot be converted."""
     target = TRANSACTION[name].dataType
     if name not in layout.fieldNames():
         return F.lit(None).cast(target)
-    if name == TIME and isinstance(layout[name].dataType, (StringType, DateType, TimestampNTZType)):
-        return parse_timestamp(F.col(name).cast("string"))
-    value = F.col(name) if layout[name].dataType == target else F.col(name).try_cast(target)
+    value = F.col(name)
+    if isinstance(layout[name].dataType, _READ_AS_TEXT):
+        value = value.cast("string")
+        if name == TIME:
+            return parse_timestamp(value)
+    if layout[name].dataType != target:
+        value = value.try_cast(target)
     return nan_to_null(value) if name == "amount" else value
 
 

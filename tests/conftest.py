@@ -66,7 +66,6 @@ def as_if_large(configure: Callable[[Mapping[str, object]], None]) -> None:
     configure(
         {
             settings.BROADCAST_BYTES.name: 0,
-            settings.LARGE_FILE_BYTES.name: 0,
             settings.MIN_SLICE_ROWS.name: 1,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
@@ -98,14 +97,20 @@ def landing(tmp_path: Path) -> Path:
     return folder
 
 
+def _sample_tables(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
