@@ -40,4 +40,4 @@ def segment_accounts(silver: DataFrame, segments: int = 5) -> DataFrame:
     for no, feature in enumerate(features):
         mean, spread = accounts.metrics[f"mean_{no}"], accounts.metrics[f"spread_{no}"] or 0.0
         point.append((feature - mean) / spread if spread > _NO_VARIATION else F.lit(0.0))
-    return assign_clusters(accounts, "account_id", point, segments).withColumnRenamed("cluster", "segment")
+    return assign_clusters(accounts, point, segments).withColumnRenamed("cluster", "segment")

@@ -1,14 +1,15 @@
 """Repeatable k-means.
 
 MLlib's starting centres depend on how rows are partitioned, and it takes a single start. Here many starts
-compete on a small sample that is chosen by hash. Lloyd's iterations then run from the best one over all
-rows, one aggregation each, until the centres stop moving.
+compete on a summary of all rows: their number and mean in each cell of a fixed grid. Lloyd's iterations then
+run from the best one over the rows themselves, one aggregation each, until the centres stop moving.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 
 from smeltery.storage.sizes import Sized
 
-_SAMPLE_SIZE = 2048
+# The grid has at most this many cells and spans this far from the origin; its outer cells take all beyond.
+_GRID_CELLS = 2**16
+_GRID_REACH = 3.0
+
 _RANDOM_STARTS = 8
-_MAX_ITERATIONS = 100
 
 # Centres have settled when none moves by more than this share of the distance between the closest two.
 _SETTLED = 0.005
@@ -27,24 +30,34 @@ _SETTLED = 0.005
 _DECIMALS = 9
 
 
-def assign_clusters(rows: Sized, key: str, point: Sequence[Column], clusters: int) -> DataFrame:
-    """Add `cluster`, from 0. `point` gives coordinates of about unit scale; `key` names each row uniquely."""
+class NotSettled(RuntimeError):
+    """The centres were still moving when the iterations ran out."""
+
+
+def assign_clusters(rows: Sized, point: Sequence[Column], clusters: int, max_iterations: int = 2000) -> DataFrame:
+    """Add `cluster`, from 0. `point` gives coordinates of about unit scale around the origin."""
     axes = [f"_axis_{no}" for no in range(len(point))]
     scale = 10.0**_DECIMALS
     placed = rows.frame.withColumns({axis: F.rint(value * scale) / scale for axis, value in zip(axes, point)})
     if not rows.rows:
         return rows.frame.withColumn("cluster", F.lit(0))
 
-    draw = F.xxhash64(key) / 2.0**64 + 0.5
-    sample = placed.where(draw <= _SAMPLE_SIZE / rows.rows).orderBy(key).select(*axes).take(2 * _SAMPLE_SIZE)
-    centres = _best_start(np.array(sample, dtype=float), clusters)
-    for _ in range(_MAX_ITERATIONS):
+    centres = _best_start(*_grid_summary(placed, axes), clusters)
+    for _ in range(max_iterations):
         moved = _refill(placed, axes, _means(placed, axes, centres), clusters)
-        settled = moved.shape == centres.shape and _has_settled(centres, moved)
-        if settled:
-            break
+        if moved.shape == centres.shape and _has_settled(centres, moved):
+            return _with_nearest(placed, axes, centres).select(*rows.frame.columns, "cluster")
         centres = moved
-    return _with_nearest(placed, axes, centres).select(*rows.frame.columns, "cluster")
+    raise NotSettled(f"k-means has not settled after {max_iterations} iterations")
+
+
+def _grid_summary(placed: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the number of the points in each cell that has any."""
+    steps = int(_GRID_CELLS ** (1 / len(axes)))
+    cells = (F.width_bucket(axis, F.lit(-_GRID_REACH), F.lit(_GRID_REACH), steps) for axis in axes)
+    grouped = placed.groupBy(*(F.least(F.greatest(cell, F.lit(1)), F.lit(steps)) for cell in cells))
+    summary = np.array(sorted(grouped.agg(*map(F.avg, axes), F.count("*")).collect()), dtype=float)
+    return summary[:, len(axes) : -1].round(_DECIMALS), summary[:, -1]
 
 
 def _with_nearest(placed: DataFrame, axes: Sequence[str], centres: np.ndarray) -> DataFrame:
@@ -86,29 +99,33 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
 
-def _best_start(sample: np.ndarray, clusters: int) -> np.ndarray:
-    fitted = [_fit(sample, start) for start in _starts(sample, clusters)]
-    return min(fitted, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
+def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
+    _, centres = min((_fit(points, weights, start) for start in _starts(points, weights, clusters)), key=itemgetter(0))
+    return centres[np.lexsort(centres.T[::-1])].round(_DECIMALS)
 
 
-def _starts(sample: np.ndarray, clusters: int) -> Iterator[np.ndarray]:
+def _starts(points: np.ndarray, weights: np.ndarray, clusters: int) -> Iterator[np.ndarray]:
     """Equal bands along each axis, which a clustering has to beat to be of use, and k-means++ draws."""
-    for values in sample.T:
-        bands = np.array_split(sample[np.argsort(values, kind="stable")], min(clusters, len(sample)))
-        yield np.array([band.mean(axis=0) for band in bands])
+    for values in points.T:
+        order = np.argsort(values, kind="stable")
+        bands = (np.cumsum(weights[order]) - weights[order] / 2) * clusters // weights.sum()
+        yield _centres_of(points[order], weights[order], bands)
     random = np.random.default_rng(0)
     for _ in range(_RANDOM_STARTS):
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < clusters and (weights := _squared_distances(sample, centres).min(axis=1)).any():
-            centres = np.vstack([centres, sample[random.choice(len(sample), p=weights / weights.sum())]])
+        centres, chances = points[:0], weights
+        while len(centres) < clusters and chances.any():
+            centres = np.vstack([centres, points[random.choice(len(points), p=chances / chances.sum())]])
+            chances = weights * _squared_distances(points, centres).min(axis=1)
         yield centres
 
 
-def _fit(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_ITERATIONS):
-        nearest = _squared_distances(sample, centres).argmin(axis=1)
-        moved = np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres[np.lexsort(centres.T[::-1])].round(_DECIMALS)
+def _centres_of(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.array([np.average(points[labels == label], 0, weights[labels == label]) for label in np.unique(labels)])
+
+
+def _fit(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """Lloyd's iterations for as long as they lower the summed squared distance, which is returned too."""
+    best = np.inf
+    while (cost := weights @ (distances := _squared_distances(points, centres)).min(axis=1)) < best:
+        best, centres = cost, _centres_of(points, weights, distances.argmin(axis=1))
+    return best, centres

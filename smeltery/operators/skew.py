@@ -1,6 +1,7 @@
 """Finding the keys that would overload a task.
 
-A sample of bounded size only steers how work is split; it never decides which rows reach a result.
+A sample, whose size follows the cluster and not the data, only steers how work is split. It never decides
+which rows reach a result.
 """
 
 from __future__ import annotations
@@ -14,22 +15,24 @@ from pyspark.sql import functions as F
 from smeltery.session import parallelism
 from smeltery.settings import MIN_SLICE_ROWS
 
-# A slice is the amount of work that is left to a single group: a quarter of an average task.
+# A slice is the amount of work that is left to a single group: a quarter of an average task. Beyond `FINE_SLICES`,
+# slices grow up to a whole task, which keeps the samples of a very large cluster in proportion.
 SLICES_PER_TASK = 4
-MAX_SLICES = 4096
+FINE_SLICES = 4096
 SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
 class Sample:
-    """At most 2 * MAX_SLICES * SAMPLES_PER_SLICE rows, of which `per_slice` stand for one slice of the input."""
+    """At most 2 * SAMPLES_PER_SLICE rows for each slice, of which `per_slice` stand for one slice of the input."""
 
     rows: DataFrame
     per_slice: int
 
 
 def slice_count(rows: DataFrame) -> int:
-    return min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
+    tasks = parallelism(rows.sparkSession)
+    return max(min(SLICES_PER_TASK * tasks, FINE_SLICES), tasks)
 
 
 def draw_sample(rows: DataFrame, row_count: int | None = None) -> Sample | None:
