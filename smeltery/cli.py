@@ -10,22 +10,22 @@ from argparse import Namespace
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
-from datetime import UTC, datetime
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import catalog
-from smeltery.layers import bronze, gold, reports, silver
+from smeltery.layers import bronze, gold, history, reports, silver
 from smeltery.plans import batch, incremental, serving
 from smeltery.session import build_session
 from smeltery.settings import MissingSetting
 from smeltery.sources import csv_extracts, folder, tsv
 from smeltery.sources.landing import is_dataset_file
+from smeltery.storage.database import UnfitValues
 from smeltery.storage.embedded import named_database
 from smeltery.storage.scratch import scratch_scope
-from smeltery.streaming import ingest, queue, worker
+from smeltery.streaming import combined, ingest, queue, worker
 from smeltery.streaming.runner import DEFAULT_POLLING, Polling
 from smeltery.streaming.watching import WatchedFolder
 from smeltery.warehouse import ConcurrentChange, MissingTable, Warehouse
@@ -43,11 +43,6 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
-
-
 _ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _SWITCH = {"action": "store_true"}
 
@@ -58,6 +53,7 @@ _ARGUMENTS = {
     "target": {"help": "folder to create"},
     "tables": {"help": "folder of input tables"},
     "table": {"help": "name of a table in the warehouse"},
+    "file_id": {"type": int, "help": "arrival number of a file, as in the table loaded_files"},
     "statement": {"help": "Spark SQL on the warehouse's tables"},
     "name": {"choices": catalog.QUERIES, "metavar": "name", "help": "one of the names that `list` prints"},
     "analysis": {"choices": catalog.ANALYSES, "metavar": "analysis", "help": "one of: %(choices)s"},
@@ -80,14 +76,16 @@ _ARGUMENTS = {
         "help": "seconds between looks for new input (default: %(default)s)",
     },
     "--once": {**_SWITCH, "help": "process the input that is there, then stop"},
-    "--since": {"type": _instant, "help": "send only the rows of files loaded since this ISO time, UTC by default"},
+    "--full": {**_SWITCH, "help": "replace the served silver instead of sending its changes"},
+    "--to": {"help": "serve from this folder instead of the database"},
+    "--retention-hours": {"type": float, "default": 24.0, "help": "time left to readers (default: %(default)s)"},
     "--rows": {"type": int, "default": 20, "help": "rows to show (default: %(default)s)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--set": {**_ASSIGNMENTS, "help": "value of a :NAME marker"},
 }
 
 _LANDING = ("source", "warehouse", "--pattern", "--dataset-only")
-_WATCHING = ("--pattern", "--backlog", "--files-per-batch")
+_WATCHING = ("--pattern", "--backlog")
 _POLLING = ("--time-limit", "--poll-interval", "--once")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -190,7 +188,7 @@ def _derive(spark: SparkSession, args: Namespace) -> None:
     _print_counts({args.analysis: written})
 
 
-@_command("watch", "source", "warehouse", *_WATCHING, *_POLLING, "--gold")
+@_command("watch", "source", "warehouse", *_WATCHING, *_POLLING, "--files-per-batch", "--gold")
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Merge files into silver as they land."""
     with _polling(args) as polling:
@@ -204,18 +202,27 @@ def _announce(spark: SparkSession, args: Namespace) -> None:
         queue.announce_folder(queue.Queue(spark, args.queue), _watched(args), polling)
 
 
-@_command("work", "queue", "warehouse", *_POLLING)
+@_command("work", "queue", "warehouse", *_POLLING, "--files-per-batch", "--gold")
 def _work(spark: SparkSession, args: Namespace) -> None:
     """Merge the announced files into silver, in the order of the queue."""
-    messages = queue.Queue(spark, args.queue).stream()
+    warehouse, messages = Warehouse(spark, args.warehouse), queue.Queue(spark, args.queue).stream()
+    with _polling(args) as polling:
+        options = {"polling": polling, "refresh_gold": args.gold, "messages_per_batch": args.files_per_batch}
+        _print_counts(asdict(worker.work(warehouse, messages, **options)))
+
+
+@_command("stream", "source", "warehouse", *_WATCHING, *_POLLING, "--files-per-batch")
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Announce and work in one job, which carries each file that lands through silver to gold."""
     with _polling(args) as polling:
-        _print_counts(asdict(worker.work(Warehouse(spark, args.warehouse), messages, polling=polling)))
+        _print_counts(asdict(combined.run_on_folder(Warehouse(spark, args.warehouse), _watched(args), polling)))
 
 
-@_command("publish", "warehouse", "--since")
+@_command("publish", "warehouse", "--full", "--to")
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Upsert silver and replace gold in the database that spark.smeltery.serving.url names."""
-    _print_counts(serving.publish_warehouse(named_database(spark), Warehouse(spark, args.warehouse), args.since))
+    """Bring silver and gold up to date in the database that spark.smeltery.serving.url names, or in a folder."""
+    target = Warehouse(spark, args.to) if args.to else named_database(spark)
+    _print_counts(serving.publish(target, Warehouse(spark, args.warehouse), args.full))
 
 
 @_command("export", "warehouse", "target")
@@ -233,6 +240,25 @@ def _tables(spark: SparkSession, args: Namespace) -> None:
         print(f"unused: {path}")
 
 
+@_command("replaced", "warehouse", "--retention-hours")
+def _replaced(spark: SparkSession, args: Namespace) -> None:
+    """Print bytes and path of the folders that were replaced long enough ago to be removed, also while jobs run."""
+    for path, size in Warehouse(spark, args.warehouse).replaced_folders(args.retention_hours * 3600).items():
+        print(f"{size}\t{path}")
+
+
+@_command("history", *_LANDING)
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Store every version that silver holds as the landed files arrive."""
+    _print_counts({history.HISTORY: _on_landing(spark, args, batch.write_history)})
+
+
+@_command("as-of", "warehouse", "file_id", "--rows", "--output")
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Look up in the stored history how silver stood after a file."""
+    _deliver(history.as_of(Warehouse(spark, args.warehouse).read(history.HISTORY), args.file_id), args)
+
+
 @_command("show", "warehouse", "table", "--rows")
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Show the first rows of a table."""
@@ -264,7 +290,7 @@ def _on_landing(spark: SparkSession, args: Namespace, job: Callable[..., T], **o
 
 
 def _watched(args: Namespace) -> WatchedFolder:
-    return WatchedFolder(args.source, args.pattern, args.backlog, args.files_per_batch)
+    return WatchedFolder(args.source, args.pattern, args.backlog, vars(args).get("files_per_batch"))
 
 
 @contextmanager
@@ -321,6 +347,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             return 1 if run(spark, args) is False else 0
-    except (FileNotFoundError, MissingSetting, MissingTable, ConcurrentChange) as error:
+    except (FileNotFoundError, MissingSetting, MissingTable, ConcurrentChange, serving.StaleGold, UnfitValues) as error:
         log.error("%s", error)
         return 1

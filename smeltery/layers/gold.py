@@ -1,4 +1,8 @@
-"""Gold: writing the reports from silver, in full or by following the changes of a merge."""
+"""Gold: writing the reports from silver, in full or by following the changes of a merge.
+
+Nothing is ever taken back out of a sum, which would leave floating-point residue in it. After a merge, the days
+that it touched are summed again from silver, and the groups that it touched from their sums per day.
+"""
 
 from __future__ import annotations
 
@@ -14,9 +18,10 @@ from smeltery.functions.dates import during, utc_day
 from smeltery.layers import reports, silver
 from smeltery.layers.reports import CATEGORIES, COUNTERPARTY, DAILY, GOLD, Report
 from smeltery.operators.joins import attach, join_null_safe
-from smeltery.schema import KEY, TIME
+from smeltery.schema import TIME
 from smeltery.session import concurrently
 from smeltery.storage.scratch import materialize
+from smeltery.storage.sizes import Sized
 from smeltery.warehouse import REMOVED, Change, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,8 +29,11 @@ log = logging.getLogger(__name__)
 # The written subtotals from which the reports of each grain are derived.
 SUBTOTALS = {CATEGORIES: "subtotals_by_category", COUNTERPARTY: "subtotals_by_counterparty"}
 
-# Taking a larger amount back out of a floating-point sum could leave an error above a millionth in it.
-MAX_RETRACTED_AMOUNT = 1e9
+# The same per day. They are written when a merge first needs them, so a rebuild does not pay for them.
+DAILY_SUBTOTALS = {grain: f"daily_{name}" for grain, name in SUBTOTALS.items()}
+
+# What has to be known of a replaced row, besides its time, to find the groups that it leaves.
+GROUPING_COLUMNS = (*CATEGORIES, *COUNTERPARTY)
 
 # Up to this many touched days are handed to the Parquet scan as ranges to skip by.
 _MAX_PUSHED_DAYS = 64
@@ -36,6 +44,8 @@ _BUILT_FROM = "gold.built_from"
 def rebuild(change: Change, wanted: Sequence[Report] = GOLD) -> dict[str, int]:
     """Replace the reports from silver alone, with one narrow scan per grain, and return their row counts."""
     facts = reports.facts(silver.read(change))
+    for name in DAILY_SUBTOTALS.values():
+        change.drop(name)
 
     def build(grain: tuple[str, ...] | None) -> None:
         if grain:
@@ -63,61 +73,95 @@ def is_current(tables: Snapshot) -> bool:
 
 
 def merge_and_refresh(
-    change: Change, incoming: DataFrame, size: int | None = None, any_order: bool = False
+    change: Change,
+    incoming: DataFrame,
+    size: int | None = None,
+    arrival: Column | str = "file_id",
+    any_order: bool = False,
+    held: DataFrame | None = None,
 ) -> silver.MergeCounts:
-    """Merge delivered rows into silver and bring all six gold tables up to date.
+    """Merge delivered rows as `silver.merge` does, and bring all six gold tables up to date.
 
-    An ordinary batch adjusts the subtotals by its own rows and recomputes only the days it touches. Gold is
-    rebuilt whenever silver is rewritten, which also clears the floating-point drift of those adjustments.
+    Whatever the size of the batch, only what it touches is computed again. Gold that is missing or has fallen
+    behind is rebuilt. `held` versions, if given, must have the `GROUPING_COLUMNS`.
     """
     size = incoming.count() if size is None else size
-    if not is_current(change) or change.due_for_rewrite(silver.SILVER, size):
-        counts = silver.merge(change, incoming, size, any_order=any_order)
+    if not is_current(change):
+        counts = silver.merge(change, incoming, size, arrival, any_order, held)
         rebuild(change)
         return counts
-    counts, images = silver.merge_with_images(change, incoming, size, any_order)
-    if not images.where(F.abs("old.amount") > MAX_RETRACTED_AMOUNT).isEmpty():
-        rebuild(change)
-    elif counts.upserted:
-        steps: list[Callable[[], object]] = [partial(_adjust_subtotals, change, grain, images) for grain in SUBTOTALS]
-        concurrently(change.spark, [*steps, partial(refresh_days, change, images)])
+    held = silver.held_versions(change, incoming, size, GROUPING_COLUMNS) if held is None else held
+    counts, images = silver.merge_with_images(change, incoming, size, held, arrival, any_order)
+    if counts.upserted:
+        touched = _touched(images, GROUPING_COLUMNS)
+        rows = _rows_of_days(change, touched)
+        steps = [partial(_refresh_subtotals, change, grain, touched, rows) for grain in SUBTOTALS]
+        concurrently(change.spark, [*steps, partial(_refresh_daily, change, touched, rows)])
         change.notes[_BUILT_FROM] = change.folders(silver.SILVER)
     return counts
 
 
-def _adjust_subtotals(change: Change, grain: tuple[str, ...], images: DataFrame) -> None:
-    added = reports.facts(images.drop(KEY, "old"))
-    retracted = reports.facts(images.where("old IS NOT NULL").select("old.*"), weight=-1)
-    moves = materialize(reports.sum_facts(added.unionByName(retracted), *grain))
-    held = attach(change.read(SUBTOTALS[grain]), moves, grain, "left_semi")
-    sums = reports.sum_facts(held.unionByName(moves.frame), *grain).withColumns(
-        {"total_amount": F.when(F.col("amount_count") > 0, F.col("total_amount")), REMOVED: F.col("txn_count") == 0}
-    )
-    change.upsert(SUBTOTALS[grain], sums, grain)
-    _write_reports(change, GOLD, grain, change.read(SUBTOTALS[grain]))
+def catch_up(change: Change) -> None:
+    """Rebuild gold unless it reflects silver already."""
+    if not is_current(change):
+        rebuild(change)
 
 
 def refresh_days(change: Change, images: DataFrame) -> DataFrame:
     """Recompute the days of the written daily table on which a merge's written or replaced rows fall.
 
-    Distinct accounts and extreme amounts cannot be adjusted, so these days are read from silver again.
     Returns them all; a day that was emptied has counts of 0 and leaves the table.
     """
-    new_day = utc_day(TIME)
-    both_days = F.array(new_day, F.when(F.isnull("old"), new_day).otherwise(utc_day(f"old.{TIME}")))
-    days = materialize(images.select(F.explode(both_days).alias("day")).distinct())
+    days = _touched(images, ())
+    _refresh_daily(change, days, _rows_of_days(change, days))
+    refreshed = join_null_safe(days.frame, change.read(DAILY.name), ["day"], "left")
+    return refreshed.fillna(0, ["txn_count", "unique_accounts"])
 
-    rows = silver.read(change)
-    if days.rows <= _MAX_PUSHED_DAYS:
-        rows = rows.where(_on_days([number for (number,) in days.frame.select(F.unix_date("day")).collect()]))
-    else:
-        rows = attach(rows.withColumn("day", utc_day(TIME)), days, ["day"], "left_semi")
-    recomputed = join_null_safe(days.frame, reports.daily(rows), ["day"], "left")
-    refreshed = materialize(recomputed.fillna(0, ["txn_count", "unique_accounts"])).frame
 
+def _touched(images: DataFrame, columns: Sequence[str]) -> Sized:
+    """The distinct combinations of `day` and the columns that rows have entered or left."""
+    new, old = (
+        F.struct(utc_day(f"{side}{TIME}").alias("day"), *(F.col(f"{side}{name}") for name in columns))
+        for side in ("", "old.")
+    )
+    return materialize(images.select(F.inline(F.array(new, F.when(F.isnull("old"), new).otherwise(old)))).distinct())
+
+
+def _rows_of_days(tables: Snapshot, touched: Sized) -> DataFrame:
+    """Silver's rows of the touched days, with their `day`. As silver is in order of time, the scan skips the rest."""
+    rows, days = silver.read(tables).withColumn("day", utc_day(TIME)), touched.frame.select("day").distinct()
+    numbers = [number for (number,) in days.select(F.unix_date("day")).orderBy("day").take(_MAX_PUSHED_DAYS + 1)]
+    if len(numbers) <= _MAX_PUSHED_DAYS:
+        return rows.where(_on_days(numbers))
+    return attach(rows, touched.bounding(days), ["day"], "left_semi")
+
+
+def _refresh_daily(change: Change, touched: Sized, rows: DataFrame) -> None:
+    days = touched.bounding(touched.frame.select("day").distinct())
     untouched = attach(change.read(DAILY.name), days, ["day"], "left_anti")
-    change.replace(DAILY.name, untouched.unionByName(refreshed.where("txn_count > 0")).hint("rebalance"))
-    return refreshed
+    change.replace(DAILY.name, untouched.unionByName(reports.daily(rows)).hint("rebalance"))
+
+
+def _refresh_subtotals(change: Change, grain: tuple[str, ...], touched: Sized, rows: DataFrame) -> None:
+    # The most selective column comes first, since lookups skip row groups by it.
+    groups = list(reversed(grain))
+    per_day, cells = DAILY_SUBTOTALS[grain], [*groups, "day"]
+    if change.has(per_day):
+        change.upsert(per_day, _summed_again(touched, reports.facts(rows), cells), cells, touched.rows)
+    else:
+        sums = reports.sum_facts(reports.facts(silver.read(change)), *groups, utc_day(TIME).alias("day"))
+        change.replace(per_day, sums, cells, order=groups, size=change.row_bound(silver.SILVER))
+    day_sums = change.lookup(per_day, touched.frame, touched.rows, on=groups)
+    change.upsert(SUBTOTALS[grain], _summed_again(touched, day_sums, grain), grain)
+    _write_reports(change, GOLD, grain, change.read(SUBTOTALS[grain]))
+
+
+def _summed_again(touched: Sized, facts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The sums of the touched groups, as an upsert that removes those without any fact."""
+    groups = touched.bounding(touched.frame.select(*by))
+    members = attach(facts, groups, by, "left_semi").select(*by, *reports.MEASURES)
+    sums = reports.sum_facts(members.unionByName(groups.frame, allowMissingColumns=True), *by)
+    return sums.withColumn(REMOVED, F.isnull("txn_count"))
 
 
 def _on_days(days: Sequence[int | None]) -> Column:

@@ -8,11 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.dates import utc_day
 from smeltery.layers import bronze, gold, history, reports, silver
+from smeltery.operators.joins import attach
 from smeltery.operators.latest import latest_versions
-from smeltery.schema import COLUMNS
+from smeltery.operators.running import OrderedGroups, row_number
+from smeltery.schema import COLUMNS, KEY
 from smeltery.sources.csv_extracts import LOADED
 from smeltery.sources.tables import Tables
+from smeltery.storage.scratch import materialize
 from smeltery.warehouse import Warehouse
 
 
@@ -52,6 +56,20 @@ def silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.read(change)
 
 
+def silver_small_batch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after the everyday load of only the last day's files, with what that did to each row."""
+    tables = Tables(spark, tables_dir)
+    warehouse, landing = silver.working_copy(tables), tables.current_landing()
+    landed_on = F.unix_date(utc_day("modified_at"))
+    files = materialize(landing.files.join(landing.row_counts(), "file_id"), F.max(landed_on).alias("last_day"))
+    last_files = files.bounding(files.frame.where(landed_on == F.lit(files.metrics["last_day"])).select("file_id"))
+    with warehouse.change() as change:
+        silver.merge(change, attach(landing.rows, last_files, ["file_id"], "left_anti", null_keys=False))
+    with warehouse.change() as change:
+        actions = silver.merge_and_account(change, materialize(landing.rows_of(last_files)))
+    return attach(silver.read(warehouse), actions, [KEY], "left", null_keys=False).fillna("untouched", ["batch_action"])
+
+
 def upsert_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transactions that each file inserts, updates or leaves alone."""
     tables = Tables(spark, tables_dir)
@@ -66,7 +84,15 @@ def upsert_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version that silver held of each delivered transaction."""
-    return Warehouse.temporary(spark).save("silver_history", history.version_history(Tables(spark, tables_dir).raw()))
+    return Warehouse.temporary(spark).save(history.HISTORY, history.version_history(Tables(spark, tables_dir).raw()))
+
+
+def silver_as_of_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver as it stood after the middle and after the last delivered file, looked up from the written history."""
+    files = materialize(Tables(spark, tables_dir).raw().select("file_id").distinct())
+    placed = OrderedGroups(files.frame, [], ["file_id"], files.rows).add(files.frame, place=row_number())
+    wanted = placed.where(F.col("place").isin((files.rows + 1) // 2, files.rows)).select("file_id").collect()
+    return history.as_of_files(transaction_version_history(spark, tables_dir), [file_id for (file_id,) in wanted])
 
 
 def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +111,8 @@ def gold_daily_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse, incoming = silver.working_copy(tables), tables.raw()
     warehouse.save(reports.DAILY.name, reports.daily(silver.read(warehouse)))
     with warehouse.change() as change:
-        _, images = silver.merge_with_images(change, incoming, incoming.count(), imaged=())
+        size = incoming.count()
+        _, images = silver.merge_with_images(change, incoming, size, silver.held_versions(change, incoming, size))
         return gold.refresh_days(change, images)
 
 

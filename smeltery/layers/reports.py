@@ -26,16 +26,11 @@ CATEGORIES = ("channel", "txn_type", "mcc_code")
 COUNTERPARTY = ("counterparty_id",)
 
 
-def facts(silver: DataFrame, weight: int = 1) -> DataFrame:
-    """Silver rows as facts. A weight of -1 takes them back out of a sum."""
+def facts(silver: DataFrame) -> DataFrame:
+    """Silver rows as facts."""
     amount = nan_to_null("amount")
-    return silver.withColumns(
-        {
-            "txn_count": F.lit(weight).cast("long"),
-            "amount_count": amount.isNotNull().cast("long") * weight,
-            "total_amount": amount * weight,
-        }
-    )
+    counts = {"txn_count": F.lit(1).cast("long"), "amount_count": amount.isNotNull().cast("long")}
+    return silver.withColumns({**counts, "total_amount": amount})
 
 
 def sum_facts(rows: DataFrame, *by: Column | str) -> DataFrame:

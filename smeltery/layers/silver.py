@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,14 +12,21 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.values import with_clean_amount
 from smeltery.operators.latest import first_per_key, keyed, latest_versions, precedence, replaces
-from smeltery.schema import COLUMNS, DELIVERED, KEY, ORIGIN, PAYLOAD, TIME
+from smeltery.schema import COLUMNS, DELIVERED, KEY, ORIGIN, TIME
 from smeltery.sources.tables import Tables
+from smeltery.storage.sizes import Sized
 from smeltery.warehouse import Change, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
 SILVER = "silver"
 
+# Silver as it started, if that was not from landed files. A rollback has no other way to get those rows back.
+BASELINE = "silver_baseline"
+
+# Bucketed by key, so that no merge shuffles silver; in order of time, so that a day can be read on its own.
+_LAYOUT = {"key": [KEY], "bucketed": True, "order": [TIME]}
+
 _VALUES = [name for name in COLUMNS if name != KEY]
 _BEFORE_ALL_FILES = -(2**63)
 
@@ -41,19 +49,28 @@ def read(tables: Warehouse | Snapshot) -> DataFrame:
     return with_clean_amount(tables.read(SILVER).select(*COLUMNS))
 
 
-def replace(change: Change, winners: DataFrame) -> int:
-    """Replace silver by deduplicated rows. It is bucketed by key, so that no later merge has to shuffle it."""
-    return change.replace(SILVER, _null_filled(winners).select(*DELIVERED.names), [KEY], bucketed=True)
+def replace(change: Change, winners: DataFrame, size: int | None = None) -> int:
+    """Start silver afresh from deduplicated rows, of which there are roughly `size` if that is known."""
+    written = _rewrite(change, winners, size)
+    change.drop(BASELINE)
+    if "file_id" not in winners.columns:
+        change.keep_as(SILVER, BASELINE)
+    return written
+
+
+def _rewrite(change: Change, winners: DataFrame, size: int | None) -> int:
+    return change.replace(SILVER, _null_filled(winners).select(*DELIVERED.names), size=size, **_LAYOUT)
 
 
 def create_if_missing(change: Change) -> None:
-    change.create_if_missing(SILVER, DELIVERED, [KEY], bucketed=True)
+    change.create_if_missing(SILVER, DELIVERED, **_LAYOUT)
 
 
 def adopt(warehouse: Warehouse, path: str) -> None:
     """Let silver start as an existing Parquet table with distinct keys, which is neither copied nor changed."""
     with warehouse.change() as change:
-        change.adopt(SILVER, path, DELIVERED, [KEY], bucketed=True)
+        change.adopt(SILVER, path, DELIVERED, **_LAYOUT)
+        change.keep_as(SILVER, BASELINE)
 
 
 def working_copy(tables: Tables) -> Warehouse:
@@ -95,15 +112,21 @@ def _outcome(pairs: DataFrame) -> DataFrame:
     return pairs.select(KEY, standing.alias("standing")).select(KEY, "standing.*")
 
 
-def merged(held: DataFrame, incoming: DataFrame) -> DataFrame:
-    """What silver would hold after a merge, without writing anything.
+def merged(held: DataFrame, incoming: DataFrame, with_origin: bool = False) -> DataFrame:
+    """What silver would hold after a merge, without writing anything. Held rows have no origin in the result.
 
     Held rows compete as a file that arrived before all others. In this form Spark shuffles only the
     columns that the caller goes on to use.
     """
     first_file = with_clean_amount(held).withColumn("file_id", F.lit(_BEFORE_ALL_FILES))
     versions = first_file.unionByName(keyed(incoming), allowMissingColumns=True)
-    return first_per_key(versions, [KEY], precedence()).select(*COLUMNS)
+    origin = [F.nullif("file_id", F.lit(_BEFORE_ALL_FILES)).alias("file_id"), "row_no"] if with_origin else []
+    return first_per_key(versions, [KEY], precedence()).select(*COLUMNS, *origin)
+
+
+def held_versions(tables: Snapshot, incoming: DataFrame, size: int, imaged: Sequence[str] = ()) -> DataFrame:
+    """Key, time, origin and the `imaged` columns of the rows that `size` incoming ones may replace."""
+    return tables.lookup(SILVER, incoming, size).select(KEY, TIME, *ORIGIN, *imaged)
 
 
 def merge(
@@ -112,46 +135,62 @@ def merge(
     size: int | None = None,
     arrival: Column | str = "file_id",
     any_order: bool = False,
+    held: DataFrame | None = None,
 ) -> MergeCounts:
     """Merge delivered rows, of which there are `size` if that is known, into silver; create it if it is missing.
 
-    A batch that is large next to silver rewrites it. Any other writes only the rows it changes.
+    A batch that is large next to silver rewrites it. Any other writes only the rows it changes. A caller that has
+    looked up the `held_versions` already can pass them on.
     """
+    size = incoming.count() if size is None else size
     if not change.has(SILVER):
-        created = replace(change, latest_versions(incoming, arrival))
+        created = replace(change, latest_versions(incoming, arrival), size)
         return _logged(MergeCounts(loaded=created, inserted=created, updated=0))
-    size = incoming.count() if size is None else size
     observation = Observation()
     rewrite = change.due_for_rewrite(SILVER, size)
     # With upserts laid over it, silver reads as a union, which a join in one pass would shuffle whole.
     if rewrite and len(change.folders(SILVER)) == 1:
         pairs = compare_versions(change.read(SILVER), incoming, "full", arrival, any_order)
-        replace(change, _outcome(_counted(pairs, observation)))
+        _rewrite(change, _outcome(_counted(pairs, observation)), change.row_bound(SILVER) + size)
     else:
-        # Only the time and origin of held rows decide, so the scan of silver can leave out the other columns.
-        held = change.lookup(SILVER, incoming, size).select(KEY, TIME, *ORIGIN)
+        held = held_versions(change, incoming, size) if held is None else held
         pairs = _counted(compare_versions(held, incoming, "left", arrival, any_order), observation)
-        change.upsert(SILVER, pairs.where("accepted").select(KEY, "new.*"), [KEY])
+        change.upsert(SILVER, pairs.where("accepted").select(KEY, "new.*"), [KEY], size)
         if rewrite:
             change.compact(SILVER)
     return _logged(MergeCounts(**observation.get))
 
 
 def merge_with_images(
-    change: Change, incoming: DataFrame, size: int, any_order: bool = False, imaged: Sequence[str] = PAYLOAD
+    change: Change,
+    incoming: DataFrame,
+    size: int,
+    held: DataFrame,
+    arrival: Column | str = "file_id",
+    any_order: bool = False,
 ) -> tuple[MergeCounts, DataFrame]:
-    """Merge `size` delivered rows. Also returns the rows written, each with the one it replaced as `old`.
+    """Merge `size` delivered rows, given their `held_versions`.
 
-    Besides its timestamp and origin, `old` has values only in the `imaged` columns.
+    Also returns the rows written, each with the one it replaced as `old`, as far as `held` has its columns.
     """
-    create_if_missing(change)
     observation = Observation()
-    held = change.lookup(SILVER, incoming, size).select(KEY, TIME, *ORIGIN, *imaged)
-    pairs = compare_versions(held, incoming, "left", any_order=any_order)
-    images = change.upsert(SILVER, _counted(pairs, observation).where("accepted").select(KEY, "new.*", "old"), [KEY])
+    pairs = _counted(compare_versions(held, incoming, "left", arrival, any_order), observation)
+    images = change.upsert(SILVER, pairs.where("accepted").select(KEY, "new.*", "old"), [KEY], size)
     return _logged(MergeCounts(**observation.get)), images
 
 
+def merge_and_account(change: Change, batch: Sized) -> Sized:
+    """Merge a batch without rewriting silver. Returns each of its keys as 'inserted', 'updated' or 'ignored'."""
+    started = time.monotonic()
+    held = held_versions(change, batch.frame, batch.rows)
+    counts, images = merge_with_images(change, batch.frame, batch.rows, held)
+    seconds = time.monotonic() - started
+    log.info("batch merged in %.2f s: %d rows loaded, %d upserted", seconds, counts.loaded, counts.upserted)
+    written = images.select(KEY, F.when(F.isnull("old"), "inserted").otherwise("updated").alias("batch_action"))
+    offered = keyed(batch.frame).select(KEY).distinct()
+    return batch.bounding(offered.join(written, KEY, "left").fillna("ignored", ["batch_action"]))
+
+
 def _counted(pairs: DataFrame, observation: Observation) -> DataFrame:
     return pairs.observe(
         observation,

@@ -98,6 +98,35 @@ SELECT {COLUMNS}, row_number() OVER versions AS version_no, file_id AS from_file
 FROM accepted WINDOW versions AS (PARTITION BY transaction_id ORDER BY file_id)
 """
 
+SILVER_AS_OF_FILES = f"""
+WITH asked AS (
+    SELECT file_id AS as_of_file_id FROM raw_transactions GROUP BY file_id
+    QUALIFY row_number() OVER (ORDER BY file_id) IN (ceil(count(*) OVER () / 2), count(*) OVER ())
+), standing AS (
+    SELECT as_of_file_id, {COLUMNS}, file_id AS from_file_id
+    FROM {CLEAN_RAW} JOIN asked ON file_id <= as_of_file_id WHERE transaction_id <> ''
+    QUALIFY row_number() OVER (PARTITION BY as_of_file_id, transaction_id ORDER BY {WINNER_FIRST}) = 1
+)
+SELECT standing.*, to_file_id FROM standing JOIN ({VERSION_HISTORY}) USING (transaction_id, from_file_id)
+"""
+
+SILVER_AFTER_LAST_DAY = f"""
+WITH last_files AS (
+    SELECT file_id FROM landing_files SEMI JOIN raw_transactions USING (file_id)
+    QUALIFY modified_at::DATE = max(modified_at::DATE) OVER ()
+), batch AS (FROM raw_transactions SEMI JOIN last_files USING (file_id)),
+earlier AS (FROM raw_transactions ANTI JOIN last_files USING (file_id)),
+held AS (WITH raw_transactions AS (FROM earlier) FROM ({MERGED_SILVER}))
+FROM (
+    WITH raw_transactions AS (FROM batch), stored_transactions AS (FROM held)
+    SELECT *, CASE WHEN transaction_id NOT IN (SELECT transaction_id FROM held) THEN 'inserted'
+                   WHEN transaction_id IN (SELECT transaction_id FROM ({ACCEPTED_VERSIONS})) THEN 'updated'
+                   WHEN transaction_id IN (SELECT nullif(transaction_id, '') FROM batch) THEN 'ignored'
+                   ELSE 'untouched' END AS batch_action
+    FROM ({MERGED_SILVER})
+)
+"""
+
 RECONCILIATION = f"""
 WITH judged AS (
     SELECT channel, amount,

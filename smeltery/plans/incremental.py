@@ -45,21 +45,27 @@ def load_listed_files(warehouse: Warehouse, listing: DataFrame, refresh_gold: bo
 def withdraw_stray_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Repair silver as if only the landing's dataset files had been loaded, and return what was done.
 
-    Each row that another file set is restored from the remaining files, or deleted if they lack its key.
-    Rows without an origin predate the landing and stay.
+    Each row that another file set is restored from the remaining files or from what silver started with, and
+    deleted only if they all lack its key. Rows without an origin predate the landing and stay.
     """
     trusted = measure(landing.files.where(is_dataset_file()).select("file_id"))
     with warehouse.change() as change:
         traced = change.read(silver.SILVER).select(KEY, "file_id").where("file_id IS NOT NULL")
         affected = materialize(attach(traced, trusted, ["file_id"], "left_anti").toDF(KEY, "withdrawn_file_id"))
         candidates = possibly_matching(landing.rows_of(trusted), affected.frame, [KEY], affected.rows)
-        repairs = materialize(affected.frame.join(latest_versions(candidates), KEY, "left")).frame
-        change.upsert(silver.SILVER, repairs.select(*DELIVERED.names, F.isnull("file_id").alias(REMOVED)), [KEY])
+        if change.has(silver.BASELINE):
+            baseline = change.lookup(silver.BASELINE, affected.frame, affected.rows)
+            rightful = silver.merged(baseline, candidates, with_origin=True)
+        else:
+            rightful = latest_versions(candidates)
+        found = affected.frame.join(rightful.withColumn(REMOVED, F.lit(False)), KEY, "left")
+        repairs = materialize(found.fillna(True, [REMOVED])).frame
+        change.upsert(silver.SILVER, repairs.select(*DELIVERED.names, REMOVED), [KEY], affected.rows)
     log.info("silver: %d rows of stray files withdrawn", affected.rows)
     return repairs.selectExpr(
         KEY,
         "withdrawn_file_id",
-        "if(file_id IS NULL, 'delete', 'restore') AS action",
+        f"if({REMOVED}, 'delete', 'restore') AS action",
         "file_id AS restored_file_id",
         "row_no AS restored_row_no",
         f"{TIME} AS restored_timestamp",

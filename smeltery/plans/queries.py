@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import midnight
 from smeltery.layers import gold, reports, silver
-from smeltery.operators.latest import latest_versions
 from smeltery.plans import batch, incremental, serving
 from smeltery.session import literal_table
 from smeltery.sources.tables import Tables
@@ -108,10 +107,38 @@ def stray_file_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serving_database_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gold rows in the serving database after publishing the stored silver and then the delivered rows."""
+    """The gold rows in the serving database after publishing the stored silver and then what a merge changed."""
     tables = Tables(spark, tables_dir)
+    warehouse = silver.working_copy(tables)
     with named_or_embedded(spark) as database:
-        with silver.working_copy(tables).change() as change:
+        batch.rebuild_gold(warehouse)
+        serving.publish(database, warehouse)
+        with warehouse.change() as change:
             gold.merge_and_refresh(change, tables.raw())
-        serving.publish(database, [tables.stored(), latest_versions(tables.raw())], gold.read_all(change))
+        serving.publish(database, warehouse)
         return materialize(gold.overview(database.read)).frame
+
+
+def serving_reset_after_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What becomes of each served transaction when silver and gold are rebuilt and published in full."""
+    tables = Tables(spark, tables_dir)
+    warehouse, served = silver.working_copy(tables), Warehouse.temporary(spark)
+    with warehouse.change() as change:
+        gold.merge_and_refresh(change, tables.raw())
+    serving.publish(served, warehouse)
+    before = served.read(silver.SILVER)
+    with warehouse.change() as change:
+        # A rebuild that finds no files leaves silver alone, and this one is meant to discard it in any case.
+        change.drop(silver.SILVER)
+    batch.run_medallion(warehouse, tables.landing())
+    serving.publish(served, warehouse, full=True)
+    return serving.changes_between(before, served.read(silver.SILVER))
+
+
+def replaced_data_report(spark: SparkSession, tables_dir: str, first_run_on: date = date(2024, 10, 1)) -> DataFrame:
+    """Per table, the bytes in use and the bytes that an operator can free after an early and a complete rebuild."""
+    root, landing = Warehouse.temporary(spark).root, Tables(spark, tables_dir).landing()
+    early = replace(landing, files=landing.files.where(F.col("modified_at") < midnight(first_run_on)))
+    for visible in (early, landing):
+        batch.run_medallion(Warehouse(spark, root), visible)
+    return batch.storage_report(Warehouse(spark, root))

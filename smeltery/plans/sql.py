@@ -125,3 +125,11 @@ FROM affected LEFT JOIN restored USING (transaction_id)
 """
 
 GOLD_AFTER_MERGE = f"WITH stored_transactions AS ({layers.MERGED_SILVER}) {layers.GOLD_OVERVIEW}"
+
+SERVED_SILVER_CHANGES = f"""
+SELECT coalesce(old.transaction_id, new.transaction_id) AS transaction_id,
+       CASE WHEN new.transaction_id IS NULL THEN 'removed' WHEN old.transaction_id IS NULL THEN 'added'
+            WHEN old IS NOT DISTINCT FROM new THEN 'kept' ELSE 'replaced' END AS change_type,
+       new.* EXCLUDE (transaction_id)
+FROM ({layers.MERGED_SILVER}) old FULL JOIN ({REBUILT_SILVER}) new ON old.transaction_id = new.transaction_id
+"""

@@ -24,7 +24,7 @@ _PATHS_PER_LOG_LINE = 20
 
 
 class Landing(ABC):
-    """`files` has `file_id`, `file_path`, `size_bytes`, `modified_at` and `readable`, one row per file.
+    """`files` has `file_id`, `file_path`, `size_bytes`, `modified_at`, `readable` and else its `problem`.
 
     `rows` has the eight aligned transaction columns, `file_id` and `row_no`.
     """
@@ -74,6 +74,11 @@ def file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
 
+def plain_path() -> Column:
+    """The `file_path` in one spelling: `file:///a`, `file:/a` and `/a` are the same file."""
+    return F.regexp_replace("file_path", r"^[A-Za-z][\w+.-]*:(//)?(?=/[^/])", "")
+
+
 def is_source_file() -> Column:
     return F.col("file_path").endswith(SOURCE_ENDING)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import attach
+from smeltery.operators.latest import first_per_key
 
 # A queue is a table of these; `message_id` gives their order.
 MESSAGE = "message_id bigint, payload string"
@@ -64,6 +65,11 @@ def parse(messages: DataFrame) -> DataFrame:
     )
 
 
+def announced_size() -> Column:
+    """The size that a message claims for its file, if any. It may be stale, so it only serves to cut batches."""
+    return F.get_json_object("payload", "$.size").try_cast("long")
+
+
 def announced_paths(parsed: DataFrame) -> DataFrame:
     # Dropping the null path after the aggregation, by a count, keeps the filter from parsing each message again.
     return parsed.groupBy("file_path").agg(F.count("file_path").alias("times")).where("times > 0").drop("times")
@@ -72,10 +78,8 @@ def announced_paths(parsed: DataFrame) -> DataFrame:
 def check(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """Look up the announced files. `outcome` is the fault, 'missing_file' or 'accepted'.
 
-    Accepted messages get their file's `file_id` and `readable`.
+    Accepted messages get their file's `file_id` and, if it is unreadable, its `problem`.
     """
-    listed = files.groupBy("file_path").agg(
-        F.min("file_id").alias("file_id"), F.min_by("readable", "file_id").alias("readable")
-    )
+    listed = first_per_key(files.select("file_path", "file_id", "problem"), ["file_path"], ["file_id"])
     outcome = F.coalesce("fault", F.when(F.isnull("file_id"), "missing_file").otherwise(ACCEPTED))
     return attach(parsed, listed, ["file_path"], "left").withColumn("outcome", outcome).drop("fault")

@@ -48,10 +48,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(DECLARED_SCHEMAS[name]).parquet(escape_glob(self.path(name)))
 
-    def stream(self, name: str, one_batch: bool = False) -> DataFrame:
-        """The table as a file stream. A consumer that needs its rows in order can take them as `one_batch`."""
+    def stream(self, name: str, uncut: bool = False) -> DataFrame:
+        """The table as a file stream. A consumer that needs its rows in order takes it `uncut` and cuts it itself."""
         reader = self.spark.readStream.schema(DECLARED_SCHEMAS[name])
-        if not one_batch:
+        if not uncut:
             reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(self.spark))
         # The braces make the path a glob, which unlike a plain path may also name a single file.
         return reader.parquet(f"{escape_glob(str(self.folder))}/{{{name}.parquet}}")
@@ -71,7 +71,9 @@ class Tables:
 
     def listing(self) -> DataFrame:
         listed = self.read("landing_files")
-        return listed.withColumn("readable", F.col("tail_magic").eqNullSafe(PARQUET_MAGIC)).drop("tail_magic")
+        readable = F.col("tail_magic").eqNullSafe(PARQUET_MAGIC)
+        problem = F.when(~readable, f"the file does not end in {PARQUET_MAGIC}, so it is cut off or no Parquet file")
+        return listed.withColumns({"problem": problem, "readable": readable}).drop("tail_magic")
 
     def landing(self) -> TableLanding:
         """The landed files with their rows in every layout."""

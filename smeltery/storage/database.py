@@ -8,10 +8,11 @@ from dataclasses import dataclass, field
 from typing import ClassVar
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.settings import MissingSetting
+from smeltery.settings import SERVING_CONNECTIONS, MissingSetting
 
 _SETTINGS = "spark.smeltery.serving"
 URL_SETTING = f"{_SETTINGS}.url"
@@ -19,6 +20,10 @@ URL_SETTING = f"{_SETTINGS}.url"
 _ROWS_PER_INSERT = 10_000
 
 
+class UnfitValues(ValueError):
+    """The database would not give these values back as they are."""
+
+
 def quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
 
@@ -34,6 +39,12 @@ class Transaction:
         with closing(self._connection.createStatement()) as statement:
             return statement.executeLargeUpdate(sql)
 
+    def value(self, sql: str) -> object:
+        """The first value that a query returns, or None."""
+        with closing(self._connection.createStatement()) as statement:
+            found = statement.executeQuery(sql)
+            return found.getObject(1) if found.next() else None
+
     def lock(self, table: str) -> None:
         """Keep other writers out until the end of the transaction, which also saves locking row by row."""
         self.execute(f'LOCK TABLE "{table}" IN EXCLUSIVE MODE')
@@ -67,7 +78,7 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = SERVING_CONNECTIONS.default
 
     @classmethod
     def named_by(cls, spark: SparkSession) -> Database:
@@ -76,7 +87,20 @@ class Database:
         if not url:
             raise MissingSetting(f"set {URL_SETTING} to a database that all executors can reach")
         settings = {name: spark.conf.get(f"{_SETTINGS}.{name}", None) for name in ("user", "password")}
-        return cls(spark, url, {name: value for name, value in settings.items() if value})
+        properties = {name: value for name, value in settings.items() if value}
+        return cls(spark, url, properties, SERVING_CONNECTIONS.of(spark))
+
+    def is_unfit(self, value: Column, kind: str) -> Column:
+        """Whether a value of that Spark type would be refused or altered."""
+        return value.contains("\0") | ~F.is_valid_utf8(value) if kind == "string" else F.lit(False)
+
+    def check(self, table: str, rows: DataFrame) -> int:
+        """Count the rows, and raise `UnfitValues` unless the database can hold every one of their values."""
+        unfit = (F.count_if(self.is_unfit(F.col(name), kind)) for name, kind in rows.dtypes)
+        total, *counts = rows.agg(F.count("*"), *unfit).first()
+        if found := [f"{count} in {table}.{name}" for name, count in zip(rows.columns, counts) if count]:
+            raise UnfitValues(f"the database cannot hold some values unchanged: {', '.join(found)}")
+        return total
 
     def column_types(self, schema: StructType) -> dict[str, str]:
         return {column.name: self.SQL_TYPES[column.dataType.simpleString()] for column in schema}

@@ -29,6 +29,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> float:
+    """Seconds since 1970."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime() / 1000
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)

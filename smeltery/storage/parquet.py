@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,20 +21,52 @@ _VARIED_TYPES = (DoubleType(), TimestampType())
 # A catalog table's location cannot be escaped, so Spark is told not to take it as a glob.
 _GLOB_PATHS = "__globPaths__"
 
+# The chance that a Bloom filter lets a row group be read for a key that it lacks.
+_FALSE_POSITIVES = 0.0002
 
-def write(
-    rows: DataFrame, folder: str, metrics: Sequence[Column], buckets: int = 0, bucket_by: Sequence[str] = ()
-) -> dict[str, Any]:
+# Within a row group, the page index narrows a filter on the order further.
+_LEAST_PAGES_PER_GROUP = 4
+_MOST_PAGE_ROWS = 20_000
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How rows are laid out so that readers can skip most of them.
+
+    Files are `buckets` of the `key`, if there are any. Within a file, rows are sorted by `order` and cut into row
+    groups of `group_rows`. Their statistics then answer filters on the order, and Bloom filters those on the key's
+    first column.
+    """
+
+    key: Sequence[str] = ()
+    buckets: int = 0
+    order: Sequence[str] = ()
+    group_rows: int = 0
+
+    def options(self) -> dict[str, object]:
+        if not self.order:
+            return {}
+        bloom = {"enabled": True, "expected.ndv": self.group_rows, "fpp": _FALSE_POSITIVES}
+        filters = {f"parquet.bloom.filter.{option}#{self.key[0]}": value for option, value in bloom.items()}
+        page_rows = min(self.group_rows // _LEAST_PAGES_PER_GROUP, _MOST_PAGE_ROWS)
+        sizes = {"parquet.block.row.count.limit": self.group_rows, "parquet.page.row.count.limit": page_rows}
+        return sizes if self.key[0] == self.order[0] else sizes | filters
+
+
+def write(rows: DataFrame, folder: str, metrics: Sequence[Column], layout: Layout = Layout()) -> dict[str, Any]:
     """Write a new folder, and return the `metrics`: aggregates of the rows, taken on their way out."""
     varied = [field.name for field in rows.schema if field.name in _VARIED_NAMES or field.dataType in _VARIED_TYPES]
     observation = Observation()
-    writer = rows.observe(observation, *metrics).write.format("parquet")
+    if layout.order and not layout.buckets:
+        rows = rows.sortWithinPartitions(*layout.order)
+    writer = rows.observe(observation, *metrics).write.format("parquet").options(**layout.options())
     writer = writer.options(path=folder, **{f"parquet.enable.dictionary#{name}": False for name in varied})
     # Nothing learns of the folder before the write has returned, so it needs no marker of success.
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    if buckets:
+    if layout.buckets:
+        writer = writer.option(_GLOB_PATHS, False).bucketBy(layout.buckets, *layout.key)
         with _catalog_name(rows.sparkSession) as table:
-            writer.option(_GLOB_PATHS, False).bucketBy(buckets, *bucket_by).saveAsTable(table)
+            (writer.sortBy(*layout.order) if layout.order else writer).saveAsTable(table)
     else:
         writer.save()
     return observation.get

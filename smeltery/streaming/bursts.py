@@ -27,13 +27,16 @@ _MAX_PAUSE = MAX_PAUSE_SECONDS * MICROS_PER_SECOND
 _SESSION = "account_id string, burst_start timestamp, burst_end timestamp, txn_count bigint, total_amount double"
 _SESSION_KEY = ["account_id", "burst_start"]
 
+# Buckets keep the table from being shuffled against its upserts; the order lets a batch skip to its accounts.
+_LAYOUT = {"key": _SESSION_KEY, "bucketed": True, "order": ["account_id"]}
+
 
 def track_sessions(warehouse: Warehouse, transactions: DataFrame, polling: Polling | None = None) -> None:
     """Maintain every account's sessions, short ones too, since a late row can join two into a burst."""
     usable = transactions.where(F.isnotnull(TIME) & present("account_id")).select("account_id", TIME, "amount")
     run_into(warehouse, SESSIONS, usable, _absorb, polling)
     with warehouse.change() as change:
-        change.create_if_missing(SESSIONS, _SESSION, _SESSION_KEY)
+        change.create_if_missing(SESSIONS, _SESSION, **_LAYOUT)
 
 
 def read_bursts(warehouse: Warehouse, min_rows: int = MIN_BURST_ROWS) -> DataFrame:
@@ -52,15 +55,16 @@ def _absorb(change: Change, batch: DataFrame, _: int) -> None:
     # A slot as long as the pause is never split, so even the busiest account reduces to 48 pieces a day.
     pieces = _combine(single_rows)
     if not change.has(SESSIONS):
-        change.replace(SESSIONS, _stitch(pieces), _SESSION_KEY)
+        change.replace(SESSIONS, _stitch(pieces).repartition(*_SESSION_KEY), size=batch.count(), **_LAYOUT)
         return
     pieces = materialize(pieces).frame
     reach = pieces.groupBy("account_id").agg(
         (F.unix_micros(F.min("burst_start")) - _MAX_PAUSE).alias("earliest"),
         (F.unix_micros(F.max("burst_end")) + _MAX_PAUSE).alias("latest"),
     )
+    reach = materialize(reach)
     in_reach = materialize(
-        attach(change.read(SESSIONS), materialize(reach), ["account_id"])
+        attach(change.lookup(SESSIONS, reach.frame, reach.rows, on=["account_id"]), reach, ["account_id"])
         .where("unix_micros(burst_end) >= earliest AND unix_micros(burst_start) <= latest")
         .select(*pieces.columns)
     ).frame

@@ -13,7 +13,7 @@ from smeltery.layers import gold, silver
 from smeltery.sources import messages
 from smeltery.sources.tables import Tables
 from smeltery.storage.scratch import scratch_folder
-from smeltery.streaming import bursts, ingest, live, queue, worker
+from smeltery.streaming import bursts, combined, ingest, live, queue, worker
 from smeltery.warehouse import Warehouse
 
 
@@ -62,11 +62,21 @@ def queue_worker_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The worker's result for each queue message, as it merges the announced files into the stored silver."""
     tables = Tables(spark, tables_dir)
     warehouse, landing = silver.working_copy(tables), tables.landing()
-    worker.work(warehouse, tables.stream("queue_messages", one_batch=True), find_files=lambda paths: landing)
+    worker.work(warehouse, tables.stream("queue_messages", uncut=True), find_files=lambda paths: landing)
     results = warehouse.read(worker.MESSAGE_RESULTS)
     return results.select("message_id", "status", "error_kind", "rows_loaded", "rows_upserted")
 
 
+def orchestrated_stream_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six gold tables after watcher, queue and worker have run as one job, and why each failed file failed."""
+    tables = Tables(spark, tables_dir)
+    warehouse = silver.working_copy(tables)
+    combined.run_on_listing(warehouse, tables.stream("landing_files"), tables.landing())
+    errors = warehouse.read(worker.MESSAGE_RESULTS).where("status = 'error'")
+    failed = errors.selectExpr("'failed_files' AS table_name", "file_path AS group_key", "error_text")
+    return gold.overview(warehouse.read).unionByName(failed, allowMissingColumns=True)
+
+
 def stream_latest_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last emitted state of every transaction in the stream of delivered rows."""
     warehouse = Warehouse.temporary(spark)

@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from smeltery.operators.running import OrderedGroups, before
 from smeltery.session import default_settings
+from smeltery.settings import BATCH_BYTES, BATCH_FILES
 from smeltery.storage import files
-from smeltery.storage.scratch import scratch_scope
+from smeltery.storage.scratch import Materialized, materialize, scratch_scope
+from smeltery.storage.sizes import Sized
 from smeltery.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
@@ -101,11 +104,9 @@ def run_into(
     The batch's number is published along with its tables. If Spark delivers the batch again, because the
     job died before its own checkpoint was written, it is recognised and changes nothing.
     """
-    spark, checkpoint = warehouse.spark, checkpoint_of(warehouse, name)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        # A new checkpoint counts batches from 0 again, so progress is kept per checkpoint id.
-        progress = f"stream.{name}.{json.loads(files.read_text(spark, f'{checkpoint}/metadata'))['id']}"
+        progress = _progress_note(warehouse, name)
         with scratch_scope(), warehouse.change() as change:
             if batch_id > change.notes.get(progress, -1):
                 apply_batch(change, batch, batch_id)
@@ -114,7 +115,57 @@ def run_into(
                 # Stateful operators commit their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
-    run_query(spark, stream.writeStream.outputMode(output_mode).foreachBatch(apply_once), checkpoint, polling)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
+    run_query(warehouse.spark, writer, checkpoint_of(warehouse, name), polling)
+
+
+def run_in_order(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    apply_range: Callable[[Change, Sized, int], object],
+    polling: Polling | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Apply a stream of files or announcements in the order of their `position`, in ranges of bounded `size_bytes`.
+
+    Spark hands over all that is new, because its own cuts know no such order. Each range is then one change of the
+    warehouse, published with the last position that it holds. So a stop loses one range's work at most.
+    """
+    spark = warehouse.spark
+    count = files_per_batch or BATCH_FILES.of(spark)
+    least_weight = max(BATCH_BYTES.of(spark) // count, 1)
+    limit = least_weight * count
+    weight = F.least(F.greatest("size_bytes", F.lit(least_weight)), F.lit(limit)).cast("decimal(20,0)")
+
+    def apply_ranges(batch: DataFrame, batch_id: int) -> None:
+        progress = f"{_progress_note(warehouse, name)}.position"
+        batch_done, done = warehouse.current().notes.get(progress, (None, None))
+        remaining = F.col("position") > done if batch_done == batch_id else F.lit(True)
+        with scratch_scope():
+            pending = materialize(batch.where(remaining), F.sum(weight).alias("weight"), F.max("position").alias("end"))
+            for end in _range_ends(pending, weight, limit):
+                in_range = pending.frame.where(remaining & (F.col("position") <= end))
+                with scratch_scope(), warehouse.change() as change:
+                    apply_range(change, pending.bounding(in_range), batch_id)
+                    change.notes[progress] = [batch_id, end]
+                remaining = F.col("position") > end
+
+    run_query(spark, stream.writeStream.foreachBatch(apply_ranges), checkpoint_of(warehouse, name), polling)
+
+
+def _range_ends(pending: Materialized, weight: Column, limit: int) -> list:
+    if not pending.rows or pending.metrics["weight"] <= limit:
+        return [pending.metrics["end"]] if pending.rows else []
+    line = OrderedGroups(pending.frame, [], ["position"], pending.rows)
+    ranges = line.add(pending.frame, ahead=before(F.sum, weight)).groupBy(F.expr(f"nvl(ahead, 0) div {limit}"))
+    return sorted({end for _, end in ranges.agg(F.max("position")).collect()})
+
+
+def _progress_note(warehouse: Warehouse, name: str) -> str:
+    """A new checkpoint counts batches from 0 again, so progress is kept per checkpoint id."""
+    metadata = json.loads(files.read_text(warehouse.spark, f"{checkpoint_of(warehouse, name)}/metadata"))
+    return f"stream.{name}.{metadata['id']}"
 
 
 def first_start(spark: SparkSession, checkpoint: str, now: datetime | None = None) -> Column:

@@ -1,6 +1,6 @@
 """The final results of the streams restated in DuckDB's SQL, over the input tables as views. Tests compare the two."""
 
-from smeltery.layers.sql import IS_WINNER
+from smeltery.layers.sql import GOLD_OVERVIEW, IS_WINNER, MERGED_SILVER
 from smeltery.sources.sql import ALIGNED_ROWS, CLEAN_RAW, CLEAN_STORED, COLUMNS, IS_LOADABLE_FILE, MESSAGE_OUTCOMES
 
 SILVER_OF_NEW_FILES = f"""
@@ -33,6 +33,17 @@ SELECT message_id, CASE WHEN error_kind IS NULL THEN 'success' ELSE 'error' END
 FROM checked LEFT JOIN judged USING (message_id) GROUP BY message_id, error_kind
 """
 
+GOLD_AND_FAILED_FILES = f"""
+WITH announced AS (
+    SELECT {COLUMNS}, file_id, 2 * row_no::HUGEINT + (source_table = 'legacy_transactions')::INT AS row_no
+    FROM ({ALIGNED_ROWS}) JOIN landing_files USING (file_id) WHERE {IS_LOADABLE_FILE}
+), stored_transactions AS (WITH raw_transactions AS (FROM announced) FROM ({MERGED_SILVER}))
+FROM ({GOLD_OVERVIEW})
+UNION ALL
+SELECT 'failed_files', file_path, NULL, NULL FROM landing_files
+WHERE ends_with(file_path, '.parquet') AND tail_magic IS DISTINCT FROM 'PAR1'
+"""
+
 LIVE_TRANSACTIONS = f"""
 SELECT {COLUMNS}, count(*) OVER (PARTITION BY transaction_id) AS rows_seen
 FROM {CLEAN_RAW} WHERE transaction_id <> '' QUALIFY {IS_WINNER}

@@ -12,29 +12,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.values import or_zero
-from smeltery.layers import history, ledger, silver
+from smeltery.layers import gold, history, ledger, silver
 from smeltery.operators.joins import attach
 from smeltery.operators.running import OrderedGroups, after, overall
 from smeltery.schema import TIME
 from smeltery.session import concurrently
 from smeltery.sources import messages
-from smeltery.sources.folder import open_files
-from smeltery.sources.landing import Landing
+from smeltery.sources.folder import run_on_files
+from smeltery.sources.landing import Landing, TableLanding
 from smeltery.storage.scratch import Materialized, materialize
 from smeltery.storage.sizes import Sized
-from smeltery.streaming.runner import Polling, run_into
+from smeltery.streaming.ingest import complete_tables
+from smeltery.streaming.runner import Polling, run_in_order
 from smeltery.warehouse import Change, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
 MESSAGE_RESULTS = "message_results"
 
-_RESULT = """message_id bigint, file_path string, file_id bigint, error_kind string, rows_loaded bigint,
-    rows_upserted bigint, status string, batch_seconds double, finished_at timestamp"""
+_RESULT = """message_id bigint, file_path string, file_id bigint, error_kind string, error_text string,
+    rows_loaded bigint, rows_upserted bigint, status string, batch_seconds double, finished_at timestamp"""
 _TOTALS = "worker.totals"
 _NEVER = 2**63 - 1
 
-_open_thoroughly = partial(open_files, thorough=True)
+# What each kind of bad message is told; an unreadable file speaks for itself.
+_ERROR_TEXTS = {
+    "bad_json": "the message is not one JSON object",
+    "unknown_type": f"the message's type is not '{messages.FILE_TYPE}'",
+    "no_path": "the message names no path",
+    "missing_file": "there is no file at the announced path",
+}
+
+FileFinder = Callable[[DataFrame], Landing]
 
 
 @dataclass(frozen=True)
@@ -43,25 +52,37 @@ class WorkerTotals:
     errors: int
 
 
+@dataclass(frozen=True)
+class _Staged:
+    """Checked messages, and their files' rows with the `first` and `last` message that announced them."""
+
+    checked: Materialized
+    rows: Sized
+    files: DataFrame
+
+
 def work(
     warehouse: Warehouse,
     stream: DataFrame,
-    find_files: Callable[[DataFrame], Landing] = _open_thoroughly,
+    find_files: FileFinder | None = None,
     polling: Polling | None = None,
+    refresh_gold: bool = False,
+    messages_per_batch: int | None = None,
 ) -> WorkerTotals:
     """Merge each announced file into silver in message order, and write one result per message.
 
-    `find_files` turns a frame of announced paths into files and rows; by default it opens them. A bad
-    message or file gives an error result and stops nothing. Returns the totals over all runs so far.
+    A backlog is committed in bounded ranges of `message_id`. `find_files` turns a frame of announced paths into files
+    and rows; by default they are opened. A bad message or file gives an error result with its cause, and stops
+    nothing. Returns the totals over all runs so far.
     """
 
-    def process(change: Change, batch: DataFrame, _: int) -> None:
+    def process(change: Change, batch: Sized, _: int) -> None:
         started = time.monotonic()
-        parsed = messages.parse(batch)
-        landing = find_files(messages.announced_paths(parsed))
-        checked = _check(parsed, landing)
+        paths, stage = messages.announced_paths(batch.frame), partial(_stage, batch.frame)
+        staged = stage(find_files(paths)) if find_files else run_on_files(paths, stage, hearsay=True)
+        checked = staged.checked
         announcements = checked.bounding(checked.frame.where("error_kind IS NULL"))
-        merged = _count_per_message(announcements, _merge_announced(change, announcements.frame, landing))
+        merged = _count_per_message(announcements, _merge_announced(change, staged, refresh_gold))
         results = merged.unionByName(checked.frame.where("error_kind IS NOT NULL"), allowMissingColumns=True)
         closing = {
             "status": F.when(F.isnull("error_kind"), "success").otherwise("error"),
@@ -72,9 +93,11 @@ def work(
         so_far, errors = _totals(change), checked.metrics["errors"]
         change.notes[_TOTALS] = [so_far.processed + checked.rows - errors, so_far.errors + errors]
 
-    run_into(warehouse, "worker", stream, process, polling)
+    placed = {"position": F.col("message_id"), "size_bytes": messages.announced_size()}
+    parsed = messages.parse(stream).withColumns(placed).drop("payload")
+    run_in_order(warehouse, "worker", parsed, process, polling, messages_per_batch)
+    complete_tables(warehouse, refresh_gold)
     with warehouse.change() as change:
-        silver.create_if_missing(change)
         change.create_if_missing(MESSAGE_RESULTS, _RESULT)
     totals = _totals(change)
     log.info("worker stopped: %d messages processed, %d errors", totals.processed, totals.errors)
@@ -85,31 +108,35 @@ def _totals(tables: Snapshot) -> WorkerTotals:
     return WorkerTotals(*tables.notes.get(_TOTALS, [0, 0]))
 
 
-def _check(parsed: DataFrame, landing: Landing) -> Materialized:
-    """The messages with their file, or their `error_kind`; the metric `errors` counts the latter."""
+def _stage(parsed: DataFrame, landing: Landing) -> _Staged:
+    """Check the messages, and read each announced file once, however often it is announced."""
     outcome = F.col("outcome")
-    error_kind = F.when(outcome != messages.ACCEPTED, outcome).when(~F.col("readable"), "unreadable")
-    checked = messages.check(parsed, landing.files).withColumn("error_kind", error_kind)
-    errors = F.count("error_kind").alias("errors")
-    return materialize(checked.select("message_id", "file_path", "file_id", "error_kind"), errors)
+    explanations = (F.when(outcome == kind, text) for kind, text in _ERROR_TEXTS.items())
+    checked = messages.check(parsed, landing.files).select(
+        "message_id",
+        "file_path",
+        "file_id",
+        F.when(outcome != messages.ACCEPTED, outcome).when(F.isnotnull("problem"), "unreadable").alias("error_kind"),
+        F.coalesce("problem", *explanations).alias("error_text"),
+    )
+    checked = materialize(checked, F.count("error_kind").alias("errors"))
+    turns = F.min("message_id").alias("first"), F.max("message_id").alias("last")
+    announced = checked.bounding(checked.frame.where("error_kind IS NULL").groupBy("file_id").agg(*turns))
+    return _Staged(checked, materialize(landing.rows_of(announced)), landing.files)
 
 
-def _merge_announced(change: Change, announcements: DataFrame, landing: Landing) -> Sized:
+def _merge_announced(change: Change, staged: _Staged, refresh_gold: bool) -> Sized:
     """Merge the announced files, and tally the keys that each `offered` and has `written` at its `first` turn.
 
-    Each file is read once, however often it is announced. Merged again, it can only rewrite the keys that
-    it has without a timestamp, and only until some file dates them; the tallies are split by that message,
-    `open_until`. So a file's first announcement counts for its dated rows and its last one for the others.
+    Merged again, a file can only rewrite the keys that it has without a timestamp, and only until some file dates
+    them; the tallies are split by that message, `open_until`. So a file's first announcement counts for its dated
+    rows and its last one for the others.
     """
     silver.create_if_missing(change)
-    turns = materialize(
-        announcements.groupBy("file_id").agg(F.min("message_id").alias("first"), F.max("message_id").alias("last"))
-    )
-    size = ledger.record(change, landing, landing.files.join(turns.frame, "file_id", "left_semi")).rows_read
-    rows = landing.rows_of(turns)
+    rows, size = staged.rows.frame, staged.rows.rows
+    held = materialize(silver.held_versions(change, rows, size, gold.GROUPING_COLUMNS if refresh_gold else ())).frame
     dated_by = overall(F.min, F.when(F.isnotnull(TIME), F.col("first")))
-    offers = history.Offers(rows.drop("row_no"), ["first", "file_id"], size)
-    judged = offers.judge(change.lookup(silver.SILVER, rows, size), dated_by=dated_by)
+    judged = history.Offers(rows.drop("row_no"), ["first", "file_id"], size).judge(held, dated_by=dated_by)
 
     written = F.col("inserted") | F.col("updated")
     open_until = F.when(written & F.isnull(TIME), F.coalesce("dated_by", F.lit(_NEVER)))
@@ -117,10 +144,12 @@ def _merge_announced(change: Change, announcements: DataFrame, landing: Landing)
         F.count("*").alias("offered"), F.count_if(written).alias("written")
     )
     arrival = F.when(F.isnull(TIME), F.col("last")).otherwise(F.col("first"))
-    tallies, _ = concurrently(
-        change.spark, [lambda: materialize(tallied), lambda: silver.merge(change, rows, size, arrival)]
-    )
-    return tallies
+    steps = [
+        partial(materialize, tallied),
+        partial(gold.merge_and_refresh if refresh_gold else silver.merge, change, rows, size, arrival, held=held),
+        partial(ledger.record, change, TableLanding(staged.files, rows), ledger.not_yet_loaded(change, staged.files)),
+    ]
+    return concurrently(change.spark, steps)[0]
 
 
 def _count_per_message(announcements: Sized, tallies: Sized) -> DataFrame:

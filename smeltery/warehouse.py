@@ -9,7 +9,8 @@ each table. Until that file exists, readers see the earlier tables, whatever hap
 
 A table with a key also takes upserts. They are written as a folder of changed rows that overrides the
 older folders on reading, so a small batch costs a small write, however large the table is. If the table
-is bucketed, its first folder, which holds most rows, is joined by key without being shuffled.
+is bucketed, its first folder, which holds most rows, is joined by key without being shuffled. If it has an
+order, a lookup of a few keys or a filter on that order reads only the row groups concerned.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ import threading
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -42,6 +43,13 @@ REMOVED = "_removed"
 REWRITE_SHARE = 0.25
 MAX_PARTS = 12
 
+# Up to this many wanted keys are handed to the Parquet scan. More would match nearly every row group anyway.
+_MAX_PUSHED_KEYS = 2048
+
+# The files of an ordered table are cut into about this many row groups, within these limits on their rows.
+_ROW_GROUPS_PER_FILE = 32
+_LEAST_GROUP_ROWS, _MOST_GROUP_ROWS = 2**10, 2**18
+
 _PART_NO = "_part_no"
 _publishing = threading.RLock()
 
@@ -73,6 +81,7 @@ class Table:
     key: list[str]
     bucketed: bool
     parts: list[Part]
+    order: list[str] = field(default_factory=list)
 
 
 class Snapshot:
@@ -91,21 +100,36 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         return self._current_rows(self._table(name), lambda rows: rows)
 
-    def lookup(self, name: str, wanted: DataFrame, at_most: int) -> DataFrame:
+    def lookup(self, name: str, wanted: DataFrame, at_most: int, on: Sequence[str] | None = None) -> DataFrame:
         """The rows of a keyed table that `wanted`, a frame of `at_most` rows, names; others may come along.
 
-        They are picked out where they lie, by a broadcast or bucket by bucket, so a join shuffles only them.
+        `on` are leading columns of the key, by default all. The rows are picked out where they lie: by the scan
+        itself, by a broadcast or bucket by bucket. So a join shuffles only them.
         """
         table = self._table(name)
+        on = list(on or table.key)
+        if at_most <= _MAX_PUSHED_KEYS and can_thin_out(self.spark, at_most):
+            named = _among(on[0], {value for (value,) in wanted.select(on[0]).collect()})
+            return self._current_rows(table, lambda rows: rows.where(named))
         if can_thin_out(self.spark, at_most):
             # So few rows remain that they are not worth a task, and later a file, for every bucket.
             unbucketed = replace(table, parts=[replace(part, buckets=0) for part in table.parts])
-            return self._current_rows(unbucketed, lambda rows: possibly_matching(rows, wanted, table.key, at_most))
-        if table.parts[0].buckets:
+            return self._current_rows(unbucketed, lambda rows: possibly_matching(rows, wanted, on, at_most))
+        if table.parts[0].buckets and on == table.key:
             keys = wanted.select(*table.key).distinct()
             return self._current_rows(table, lambda rows: rows.join(keys, table.key, "left_semi").select(rows.columns))
         return self.read(name)
 
+    def upserts(self, name: str, folders_known: int) -> DataFrame:
+        """Per key, the last row or removal (see `REMOVED`) in a keyed table's folders beyond the known ones."""
+        table = self._table(name)
+        later = [self._scan(table, part) for part in table.parts[folders_known:]]
+        return _folded(later or [self._scan(table, table.parts[-1]).limit(0)], table.key)
+
+    def row_bound(self, name: str) -> int:
+        """The rows in all of a table's folders, which are no fewer than its own."""
+        return _rows(self._table(name).parts)
+
     def row_count(self, name: str) -> int:
         """Known without a scan, unless upserts may have overridden rows."""
         table = self._table(name)
@@ -148,6 +172,11 @@ def _rows(parts: Sequence[Part]) -> int:
     return sum(part.rows for part in parts)
 
 
+def _among(column: str, values: set) -> Column:
+    named = F.col(column).isin(list(values - {None}))
+    return named | F.isnull(column) if None in values else named
+
+
 def _folded(scans: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Several folders as one, in which each key has its row from the last folder that names it."""
     if not key or len(scans) == 1:
@@ -168,42 +197,68 @@ class Change(Snapshot):
         self.base = base
         self.written: list[files.OwnFolder] = []
 
-    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = (), bucketed: bool = False) -> int:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str] = (),
+        bucketed: bool = False,
+        order: Sequence[str] = (),
+        size: int | None = None,
+    ) -> int:
         """Create or replace a table and return its row count.
 
         A bucketed table gets one bucket per shuffle partition. Its rows should come from a shuffle by key, as
         those of a deduplication or merge do: then each task holds whole buckets, and writes one file for each.
+        A keyed table may have an `order` within its files; a rough `size` in rows lets its row groups fit them.
         """
-        table = Table(rows.schema.jsonValue(), list(key), bucketed, [])
+        table = Table(rows.schema.jsonValue(), list(key), bucketed, [], list(order))
         buckets = shuffle_partitions(rows.sparkSession) if bucketed else 0
         if buckets and self.has(name) and self.tables[name].parts[0].buckets not in (0, buckets):
             rows = rows.repartition(buckets, *key)
-        part = self._write(name, table, rows, buckets)
+        part = self._write(name, table, rows, size, buckets)
         self.tables[name] = replace(table, parts=[part])
         return part.rows
 
-    def adopt(self, name: str, path: str, schema: StructType, key: Sequence[str], bucketed: bool = False) -> None:
-        """Start a table from existing Parquet data, which is only ever read. Buckets come with the first rewrite."""
+    def adopt(
+        self,
+        name: str,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        bucketed: bool = False,
+        order: Sequence[str] = (),
+    ) -> None:
+        """Start a table from existing Parquet data, which is only ever read. A rewrite gives it its layout."""
         part = Part(files.qualify(self.spark, path), parquet.read(self.spark, path, schema).count(), adopted=True)
-        self.tables[name] = Table(schema.jsonValue(), list(key), bucketed, [part])
+        self.tables[name] = Table(schema.jsonValue(), list(key), bucketed, [part], list(order))
+
+    def keep_as(self, name: str, copy: str) -> None:
+        """Keep a table as it is now under a second name, without copying its files."""
+        self.tables[copy] = self._table(name)
 
     def create_if_missing(
-        self, name: str, schema: StructType | str, key: Sequence[str] = (), bucketed: bool = False
+        self,
+        name: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        bucketed: bool = False,
+        order: Sequence[str] = (),
     ) -> None:
         if not self.has(name):
-            self.replace(name, literal_table(self.spark, [], schema), key, bucketed)
+            self.replace(name, literal_table(self.spark, [], schema), key, bucketed, order, size=0)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key, creating it if need be. Returns the rows as written."""
         return self.upsert(name, rows, key=())
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], size: int | None = None) -> DataFrame:
         """Insert, replace or (see `REMOVED`) delete one row per key, creating the table if need be.
 
         Returns the rows as written, including any columns beyond those of an existing table.
         """
         if self.has(name):
-            return self._add(name, rows)
+            return self._add(name, rows, size)
         self.replace(name, _surviving(rows), key)
         return self.read(name)
 
@@ -218,14 +273,14 @@ class Change(Snapshot):
             rows = self.read(name)
             if table.bucketed and not table.parts[0].buckets:
                 rows = rows.repartition(*table.key)
-            self.replace(name, rows, table.key, table.bucketed)
+            self.replace(name, rows, table.key, table.bucketed, table.order, _rows(table.parts))
 
     def due_for_rewrite(self, name: str, more_rows: int = 0) -> bool:
         first, *later = self._table(name).parts
         return _rows(later) + more_rows > REWRITE_SHARE * first.rows
 
-    def _add(self, name: str, rows: DataFrame) -> DataFrame:
-        part = self._write(name, self.tables[name], rows)
+    def _add(self, name: str, rows: DataFrame, size: int | None) -> DataFrame:
+        part = self._write(name, self.tables[name], rows, size)
         if part.rows:
             self._make_room(name)
             table = self.tables[name]
@@ -240,13 +295,15 @@ class Change(Snapshot):
         elif crowded:
             first, *later = table.parts
             folded = _folded([self._scan(table, part) for part in later], table.key)
-            self.tables[name] = replace(table, parts=[first, self._write(name, table, folded)])
+            self.tables[name] = replace(table, parts=[first, self._write(name, table, folded, _rows(later))])
 
-    def _write(self, name: str, table: Table, rows: DataFrame, buckets: int = 0) -> Part:
+    def _write(self, name: str, table: Table, rows: DataFrame, size: int | None, buckets: int = 0) -> Part:
         folder = files.OwnFolder(self.spark, f"{self.root}/{name}", f"v{self.version}")
         self.written.append(folder)
-        size = parquet.write(rows, folder.path, size_metrics(rows, table.key), buckets, table.key)
-        return Part(folder.path.removeprefix(f"{self.root}/"), size["rows"], size["bytes"], buckets)
+        fitting = _MOST_GROUP_ROWS if size is None else size // shuffle_partitions(self.spark) // _ROW_GROUPS_PER_FILE
+        layout = parquet.Layout(table.key, buckets, table.order, min(max(fitting, _LEAST_GROUP_ROWS), _MOST_GROUP_ROWS))
+        written = parquet.write(rows, folder.path, size_metrics(rows, table.key), layout)
+        return Part(folder.path.removeprefix(f"{self.root}/"), written["rows"], written["bytes"], buckets)
 
 
 class Warehouse:
@@ -254,7 +311,7 @@ class Warehouse:
 
     Folders that this object wrote are removed once they have been out of use for `retention_seconds`,
     which leaves running readers time to finish. Folders of earlier runs are never removed;
-    `unused_folders` lists them.
+    `unused_folders` and `replaced_folders` list them for an operator.
     """
 
     def __init__(self, spark: SparkSession, root: str, retention_seconds: float = 6 * 3600) -> None:
@@ -264,7 +321,7 @@ class Warehouse:
         self._last_used: dict[files.OwnFolder, float] = {}
         self._known = Snapshot(spark, self.root, 0, {}, {})
         if newest := files.last_match(spark, f"{files.escape_glob(self.root)}/_versions/[0-9]*.json"):
-            self._load(newest)
+            self._known = self._read_version(newest)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -275,7 +332,7 @@ class Warehouse:
         """The latest published version. Tables read from one snapshot always belong together."""
         with _publishing:
             while files.exists(self.spark, following := self._version_file(self._known.version + 1)):
-                self._load(following)
+                self._known = self._read_version(following)
             return self._known
 
     def read(self, name: str) -> DataFrame:
@@ -319,16 +376,33 @@ class Warehouse:
         found = files.matches(self.spark, f"{files.escape_glob(self.root)}/[!_]*/v[0-9]*-*")
         return [path for path in found if path not in used]
 
+    def replaced_folders(self, retention_seconds: float = 0) -> dict[str, int]:
+        """The bytes of each folder that earlier versions wrote and that has been out of use for the given time.
+
+        Unlike `unused_folders`, these are safe to remove while jobs run, provided no reader takes longer than that.
+        Adopted data is never among them.
+        """
+        in_use: set[str] = set()
+        left_at: dict[str, float] = {}
+        for version in range(1, self.current().version + 1):
+            path = self._version_file(version)
+            tables = self._read_version(path).tables.values()
+            used = {f"{self.root}/{part.path}" for table in tables for part in table.parts if not part.adopted}
+            left_at |= dict.fromkeys(in_use - used, files.modified_at(self.spark, path))
+            in_use = used
+        due = (path for path, at in left_at.items() if path not in in_use and time.time() - at >= retention_seconds)
+        return {path: files.total_bytes(self.spark, path) for path in sorted(due) if files.exists(self.spark, path)}
+
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:012d}.json"
 
-    def _load(self, path: str) -> None:
+    def _read_version(self, path: str) -> Snapshot:
         content = json.loads(files.read_text(self.spark, path))
         tables = {
             name: Table(**{**table, "parts": [Part(**part) for part in table["parts"]]})
             for name, table in content["tables"].items()
         }
-        self._known = Snapshot(self.spark, self.root, content["version"], tables, content["notes"])
+        return Snapshot(self.spark, self.root, content["version"], tables, content["notes"])
 
     def _publish(self, change: Change, latest: Snapshot) -> None:
         tables = _carry_over(change.base.tables, change.tables, latest.tables)

@@ -67,7 +67,8 @@ def landed(spark: SparkSession, files: Mapping[str, Iterable[Txn] | None]) -> Ta
     listing = [(no, path, 1, utc("2024-07-01"), files[path] is not None) for no, path in enumerate(files)]
     rows = [row for no, path in enumerate(files) for row in in_file(no, files[path] or [])]
     schema = "file_id long, file_path string, size_bytes long, modified_at timestamp, readable boolean"
-    return TableLanding(frame(spark, listing, schema), frame(spark, rows))
+    listed = frame(spark, listing, schema).selectExpr("*", "if(readable, NULL, 'cut off') AS problem")
+    return TableLanding(listed, frame(spark, rows))
 
 
 def parquet_bytes(content: pa.Table | Iterable[Sequence], schema: pa.Schema = TRANSACTION_FILE) -> bytes:

@@ -2,18 +2,21 @@
 
 import logging
 from dataclasses import replace
+from pathlib import Path
+from random import Random
 
 import pytest
 
 from smeltery.layers import bronze, gold, ledger, reports, silver
 from smeltery.layers import sql as layers_sql
-from smeltery.plans import batch, incremental
+from smeltery.plans import batch, incremental, queries
 from smeltery.plans import sql as plans_sql
 from smeltery.schema import COLUMNS
 from smeltery.sources.tables import Tables
 from smeltery.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, read_input, rows_of, run_sql
-from tests.making import frame, in_file, landed, txn
+from tests.making import frame, in_file, land, landed, txn
+from tests.odd_tables import random_files
 from tests.one_by_one import PlainSilver
 
 
@@ -26,13 +29,28 @@ def test_a_full_run_discards_earlier_content_and_names_unreadable_files(spark, w
     files = {"b.parquet": [txn("t", amount=1.0)], "a.parquet": [txn("t", amount=2.0), txn("")], "bad.parquet": None}
     counts = batch.run_medallion(warehouse, landed(spark, files))
 
-    assert counts == {"rows_loaded": 3, "silver": 1, **{report.name: 1 for report in reports.GOLD}}
+    loaded = {"rows_read": 3, "rows_loaded": 2, "rows_upserted": 1, "silver": 1}
+    assert counts == loaded | {report.name: 1 for report in reports.GOLD}
     assert_same_rows(silver.read(warehouse), [txn("t", amount=2.0).values])
     assert_same_rows(warehouse.read(ledger.LOADED_FILES).select("file_path"), [("a.parquet",), ("b.parquet",)])
     assert_same_rows(warehouse.read(ledger.SKIPPED_FILES).select("file_path"), [("bad.parquet",)])
     assert "bad.parquet" in caplog.text
 
 
+def test_a_rebuild_counts_as_merging_file_by_file_does(spark, warehouse, either_size):
+    files = random_files(Random(15), range(6), 200, ids=["hot"] * 20 + [*map(str, range(40)), "", None])
+    plain = PlainSilver()
+    merges = [plain.merge(rows) for rows in reversed(files)]
+    landing = landed(spark, {f"{9 - no}.parquet": rows for no, rows in enumerate(files)})
+    assert batch.rebuild_silver(warehouse, landing) == {
+        "rows_read": 1200,
+        "rows_loaded": sum(merge.loaded for merge in merges),
+        "rows_upserted": sum(merge.upserted for merge in merges),
+        "silver": len(plain.rows()),
+    }
+    assert_same_rows(silver.read(warehouse), plain.rows())
+
+
 def test_without_source_files_silver_stays_but_the_standalone_run_fails(spark, warehouse, caplog):
     batch.rebuild_silver(warehouse, landed(spark, {"a.parquet": [txn("kept")]}))
     nothing = landed(spark, {"notes.txt": None})
@@ -106,3 +124,38 @@ def test_withdrawing_stray_files_gives_the_silver_of_the_others(spark, warehouse
     assert_same_rows(repairs.select("transaction_id", "action"), [("restored", "restore"), ("deleted", "delete")])
     assert_same_rows(silver.read(warehouse), PlainSilver(in_file(0, [older]), *dataset.values()).rows())
     assert incremental.withdraw_stray_files(warehouse, landing).isEmpty()
+
+
+@pytest.mark.parametrize("adopted", [True, False], ids=["adopted", "without origin"])
+def test_withdrawing_a_stray_file_brings_back_the_row_that_silver_started_with(spark, warehouse, tmp_path, adopted):
+    start = [txn("overwritten", amount=1.0), txn("corrected")]
+    if adopted:
+        silver.adopt(warehouse, str(land(tmp_path / "given.parquet", start)))
+    dataset = {"part_0001.parquet": [txn("overwritten", amount=2.0), txn("corrected", "2024-02-01")]}
+    stray = [txn(key, "2024-09-01") for key in ("overwritten", "corrected", "deleted")]
+    landing = landed(spark, {**dataset, "export.parquet": stray})
+    with warehouse.change() as change:
+        if not adopted:
+            silver.replace(change, frame(spark, start).select(*COLUMNS))
+        silver.merge(change, landing.rows)
+    incremental.withdraw_stray_files(Warehouse(spark, warehouse.root), landing)
+    assert_same_rows(silver.read(warehouse), PlainSilver(start, *dataset.values()).rows())
+
+
+def test_all_that_three_rebuilds_replace_is_listed_after_the_retention_time(spark, warehouse, tmp_path):
+    silver.adopt(warehouse, str(land(tmp_path / "given.parquet", [txn("adopted")])))
+    for run in range(3):
+        batch.run_medallion(Warehouse(spark, warehouse.root), landed(spark, {"a.parquet": [txn(f"t{run}")]}))
+    under_way = land(Path(warehouse.root.removeprefix("file:"), "silver/v9-unpublished/part.parquet"), b"").parent
+    assert warehouse.replaced_folders(retention_seconds=3600) == {}
+    replaced = warehouse.replaced_folders()
+    assert set(replaced) == set(warehouse.unused_folders()) - {f"file:{under_way}"}
+    assert sum("/silver/" in path for path in replaced) == 2
+    for path, size in replaced.items():
+        assert size == sum(file.stat().st_size for file in Path(path.removeprefix("file:")).glob("*.parquet"))
+
+
+def test_the_storage_report(spark, sample_dir):
+    report = {row.table_name: row for row in queries.replaced_data_report(spark, sample_dir).collect()}
+    assert 0 < report["silver"].replaced_bytes < report["silver"].current_bytes
+    assert {table.name for table in reports.GOLD} < set(report)

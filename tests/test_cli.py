@@ -58,7 +58,11 @@ def test_from_landed_files_to_checked_and_published_reports(spark, run, landing,
     run("publish", warehouse.root, status=1)
     with embedded_database(spark, str(tmp_path)) as database:
         configure({URL_SETTING: database.url})
-        assert counts(run("publish", warehouse.root, "--since", "2024-01-01"))["silver"] == 2
+        assert counts(run("publish", warehouse.root, "--full"))["silver"] == 2
+    assert counts(run("publish", warehouse.root, "--to", tmp_path / "served"))["silver"] == 2
+    run("gold", warehouse.root)
+    assert run("replaced", warehouse.root) == ""
+    assert "/gold_daily/" in run("replaced", warehouse.root, "--retention-hours", 0)
 
 
 def test_each_layer_runs_alone(run, landing, warehouse):
@@ -69,7 +73,8 @@ def test_each_layer_runs_alone(run, landing, warehouse):
         land(landing / f"{name}.parquet", [txn("a"), txn("a")])
     assert counts(run("stage", landing, warehouse.root)) == {"bronze": 2}
     assert counts(run("audit", landing, warehouse.root)) == {"loaded": 2}
-    assert counts(run("silver", landing, warehouse.root)) == {"rows_loaded": 4, "silver": 1}
+    rebuilt = {"rows_read": 4, "rows_loaded": 2, "rows_upserted": 1, "silver": 1}
+    assert counts(run("silver", landing, warehouse.root)) == rebuilt
     assert len(counts(run("gold", warehouse.root))) == 6
 
 
@@ -117,6 +122,54 @@ def test_the_watch_skips_the_backlog_but_not_what_lands_during_a_stop(run, landi
     )
 
 
+def test_a_watch_after_a_rebuild_loads_nothing_twice_and_displaces_no_tie(run, landing, warehouse):
+    land(landing / "b é.parquet", [txn("tied", amount=2.0)], at="2024-07-01 00:00:00.123456")
+    land(landing / "a.parquet", [txn("tied", amount=1.0)], at="2024-08-01")
+    run("run", landing, warehouse.root)
+    built = warehouse.current().tables
+    run("watch", landing, warehouse.root, "--once", "--backlog")
+    assert warehouse.current().tables == built
+
+    land(landing / "0 moved in.parquet", [txn("tied", amount=3.0), txn("new")], at="2020-01-01")
+    run("watch", landing, warehouse.root, "--once", "--backlog")
+    assert counts(run("load", landing, warehouse.root))["files_loaded"] == 0
+    assert_same_rows(silver.read(warehouse), [txn("tied", amount=1.0).values, txn("new").values])
+    assert warehouse.row_counts()["loaded_files"] == 3
+
+
+def test_files_moved_in_with_old_times_are_loaded_in_path_order_however_they_are_cut(run, landing, warehouse):
+    land(landing / "100% backlog é.parquet", [txn("backlog")], at="2030-01-01")
+    run("watch", landing, warehouse.root, "--once")
+    for name in "cadb":
+        land(landing / name / "moved.parquet", [txn("tied", channel=name)], at="2020-01-01")
+    run("watch", landing, warehouse.root, "--once", "--files-per-batch", 2)
+    assert_same_rows(silver.read(warehouse), [txn("tied", channel="a").values])
+    assert warehouse.row_counts()["ingest_batches"] == 2
+    run("watch", landing, warehouse.root, "--once", "--backlog")
+    assert keys(warehouse) == ["backlog", "tied"]
+
+
+def test_watcher_and_worker_as_one_job(run, landing, warehouse):
+    land(landing / "a.parquet", [txn("a")])
+    land(landing / "damaged.parquet", damaged_inside([txn("lost")]))
+    timed = "--time-limit", 2, "--poll-interval", 0.1
+    assert counts(run("stream", landing, warehouse.root, "--backlog", *timed)) == {"processed": 1, "errors": 1}
+    land(landing / "b.parquet", [txn("a", "2024-02-01"), txn("b")])
+    assert counts(run("stream", landing, warehouse.root, "--backlog", "--once")) == {"processed": 2, "errors": 1}
+    assert warehouse.row_counts()["gold_daily"] == 2
+    [failed] = warehouse.read("message_results").where("status = 'error'").collect()
+    assert failed.file_path.endswith("damaged.parquet") and failed.error_text
+
+
+def test_silver_as_it_stood_after_a_file(run, landing, warehouse):
+    land(landing / "first.parquet", [txn("a", channel="EARLIER")], at="2024-07-01")
+    land(landing / "second.parquet", [txn("a", "2024-02-01", channel="LATER")], at="2024-08-01")
+    assert counts(run("history", landing, warehouse.root)) == {"silver_history": 2}
+    for version in warehouse.read("silver_history").collect():
+        printed = run("as-of", warehouse.root, version.from_file_id)
+        assert [channel for channel in ("EARLIER", "LATER") if channel in printed] == [version.channel]
+
+
 def test_a_request_to_terminate_ends_a_stream_cleanly(spark, run, landing, tmp_path):
     earlier = signal.getsignal(signal.SIGTERM)
 
@@ -138,13 +191,16 @@ def test_loading_through_the_queue(run, landing, warehouse, tmp_path):
     land(landing / "a second.parquet", [txn("a", amount=2.0), txn("b")], at="2024-08-01")
     land(landing / "junk.parquet", b"not Parquet", at="2024-09-01")
     gone = land(landing / "gone.parquet", [txn("gone")], at="2024-10-01")
-    run("announce", landing, queue, "--backlog", "--once", "--files-per-batch", 3)
+    run("announce", landing, queue, "--backlog", "--once")
     gone.unlink()
 
-    assert counts(run("work", queue, warehouse.root, "--once")) == {"processed": 2, "errors": 2}
+    worked = run("work", queue, warehouse.root, "--once", "--gold", "--files-per-batch", 3)
+    assert counts(worked) == {"processed": 2, "errors": 2}
+    assert warehouse.read("gold_daily").first().txn_count == 2
     results = warehouse.read("message_results").orderBy("message_id")
     expected = [(None, 1, 1), (None, 2, 1), ("unreadable", None, None), ("missing_file", None, None)]
     assert_same_rows(results.select("error_kind", "rows_loaded", "rows_upserted"), expected, ordered=True)
+    assert "magic bytes" in results.where("error_kind = 'unreadable'").first().error_text
     assert_same_rows(silver.read(warehouse), [txn("a", amount=1.0).values, txn("b").values])
 
 

@@ -1,5 +1,7 @@
 """Every named query whose result SQL can state, against DuckDB: on sample, odd and empty tables."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from smeltery.analytics import sql as analytics
@@ -8,6 +10,7 @@ from smeltery.layers import sql as layers
 from smeltery.plans import sql as plans
 from smeltery.quality import sql as quality
 from smeltery.sources import sql as sources
+from smeltery.storage.database import UnfitValues
 from smeltery.streaming import sql as streaming
 from tests.comparing import assert_matches_sql
 
@@ -34,6 +37,9 @@ IN_ANY_ORDER = {
     "csv_bronze_load": layers.CSV_RECORDS,
     "silver_latest_dedup": layers.LATEST_VERSIONS,
     "silver_upsert": layers.MERGED_SILVER,
+    "silver_small_batch_upsert": layers.SILVER_AFTER_LAST_DAY,
+    "silver_as_of_file": layers.SILVER_AS_OF_FILES,
+    "serving_reset_after_rebuild": plans.SERVED_SILVER_CHANGES,
     "upsert_file_stats": layers.FILE_MERGE_COUNTS,
     "upsert_change_feed": layers.CHANGE_FEED,
     "transaction_version_history": layers.VERSION_HISTORY,
@@ -51,7 +57,6 @@ IN_ANY_ORDER = {
     "csv_single_batch_run": plans.GOLD_FROM_CSV,
     "incremental_load_resume": plans.SCHEDULED_LOADS,
     "stray_file_rollback": plans.STRAY_FILE_REPAIRS,
-    "serving_database_publish": plans.GOLD_AFTER_MERGE,
     "stream_ingest_silver": layers.MERGED_SILVER,
     "stream_ingest_new_files": streaming.SILVER_OF_NEW_FILES,
     "stream_gold_refresh": plans.GOLD_AFTER_MERGE,
@@ -105,3 +110,14 @@ def test_rows_stamped_with_the_time_of_the_run(spark, name, tables_dir):
     result = QUERIES[name](spark, tables_dir)
     assert result.where(result[clock].isNull()).isEmpty()
     assert_matches_sql(result.drop(clock), tables_dir, sql)
+
+
+def test_the_combined_run_gives_gold_and_a_cause_for_each_failed_file(spark, tables_dir):
+    result = QUERIES["orchestrated_stream_run"](spark, tables_dir)
+    assert result.where("(table_name = 'failed_files') != nvl(error_text != '', false)").isEmpty()
+    assert_matches_sql(result.drop("error_text"), tables_dir, streaming.GOLD_AND_FAILED_FILES)
+
+
+def test_the_served_gold_unless_the_database_cannot_hold_an_infinite_amount(spark, tables_dir, odd_dir):
+    with pytest.raises(UnfitValues, match="silver.amount") if tables_dir == odd_dir else nullcontext():
+        assert_matches_sql(QUERIES["serving_database_publish"](spark, tables_dir), tables_dir, plans.GOLD_AFTER_MERGE)

@@ -3,6 +3,7 @@
 import threading
 import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -138,6 +139,22 @@ def test_worker(tables, in_three_batches):
     assert_same_rows(silver.read(warehouse).where("transaction_id != ''"), plain.rows())
 
 
+def test_the_worker_commits_ranges_in_order_and_resumes_between_them(tables):
+    warehouse, landing, stream = silver.working_copy(tables), tables.landing(), tables.stream("queue_messages", True)
+    ids = sorted(message_id for message_id, _ in rows_of(tables.read("queue_messages")))
+    size, found = len(ids) // 3 + 1, Mock(side_effect=[landing, RuntimeError("out of luck"), landing, landing])
+    with pytest.raises(Exception, match="out of luck"):
+        worker.work(warehouse, stream, found, messages_per_batch=size)
+    assert_same_rows(warehouse.read(worker.MESSAGE_RESULTS).select("message_id"), zip(ids[:size]))
+
+    worker.work(Warehouse(tables.spark, warehouse.root), stream, found, messages_per_batch=size)
+    results = warehouse.read(worker.MESSAGE_RESULTS)
+    counts = results.select("message_id", "status", "error_kind", "rows_loaded", "rows_upserted")
+    assert_matches_sql(counts, tables.folder, streaming_sql.MESSAGE_RESULTS)
+    assert found.call_count == 4
+    assert warehouse.read("loaded_files").groupBy("file_id").count().where("count > 1").isEmpty()
+
+
 def test_a_failed_batch_is_applied_once_after_a_restart(spark, warehouse, tmp_path):
     feed, failures = Feed(spark, tmp_path / "feed", "id long"), [RuntimeError("out of luck")]
     feed.send([(1,)], [(2,)])
