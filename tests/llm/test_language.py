@@ -18,7 +18,8 @@ ALPHABETS = {"north": "abcdefgh", "south": "cdefghij", "east": "абвгдежз
 
 
 def labelled(random, count):
-    return [(no, prose(random, random.randint(5, 40), ALPHABETS[name]), name) for no in range(count) for name in ALPHABETS]
+    names = [*ALPHABETS] * count
+    return [(no, prose(random, random.randint(5, 40), ALPHABETS[name]), name) for no, name in enumerate(names)]
 
 
 def features(texts):
@@ -49,7 +50,8 @@ def test_the_sample_is_even_and_independent_of_partitions_and_ids(spark):
     random = Random(2)
     rows = [*labelled(random, 30), *((0, prose(random, 20, "abcdefgh"), "north") for _ in range(900))]
     docs = frame(spark, rows, DOCUMENT)
-    one, other = (language.fit(given, max_rows=60, landmarks=15) for given in (docs, docs.drop("doc_id").repartition(5)))
+    shuffled = docs.drop("doc_id").repartition(5)
+    one, other = (language.fit(given, max_rows=60, landmarks=15) for given in (docs, shuffled))
     assert np.allclose(one.weights, other.weights, atol=1e-5)
     assert one.predict(frame(spark, labelled(random, 50), DOCUMENT)).where("lang != lang_pred").isEmpty()
 

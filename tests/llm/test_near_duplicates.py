@@ -49,7 +49,8 @@ def test_signatures_agree_as_often_as_sets_overlap():
     random = Random(1)
     original = prose(random, 5000)
     texts = [original, *(edited(random, original, edits) for edits in (50, 150, 600))]
-    signatures = minhash.CirculantMinHash(2048, seed=0).signatures(Likeness().shingles(Ragged.of_bytes(pa.array(texts))))
+    sets = Likeness().shingles(Ragged.of_bytes(pa.array(texts)))
+    signatures = minhash.CirculantMinHash(2048, seed=0).signatures(sets)
     for text, signature in zip(texts, signatures):
         one, other = shingles_of(original), shingles_of(text)
         assert (signature == signatures[0]).mean() == pytest.approx(len(one & other) / len(one | other), abs=0.04)
@@ -84,7 +85,7 @@ def test_large_groups_are_split_without_losing_a_link(spark, as_if_large, uncoal
 def test_dropping_keeps_one_row_of_each_class_with_all_columns(spark):
     random = Random(4)
     text, other = prose(random, 80), prose(random, 80)
-    rows = [(5, text), (3, text), (3, text), (None, text), (4, edited(random, text, 1)), (5, other), (6, None), (6, None)]
+    rows = [(5, text), (3, text), (3, text), (None, text), (4, edited(random, text, 1)), (5, other), *[(6, None)] * 2]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENT))
     kept = minhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

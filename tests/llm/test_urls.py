@@ -41,7 +41,7 @@ def test_spellings_and_odd_rows(spark):
         "https://ok.example//ads/" + "x/" * 20_000,
         "http://[::1]:8080/",
     ]
-    kept = [None, "", "://", "http://notbad.example", "http://bad.example@ok.example/adsl", "ok.example/?u=@bad.example"]
+    kept = [None, "", "://", "notbad.example", "http://bad.example@ok.example/adsl", "ok.example/?u=@bad.example"]
     expected = [*((url, day(1), url in kept) for url in [*blocked, *kept] * 2), ("bad.example", None, True)]
     captures = with_clashing_columns(frame(spark, expected, CAPTURE))
     assert_same_rows(urls.evaluate(captures, entries).select("url", "fetched_at", "kept"), expected)
@@ -63,7 +63,7 @@ def test_every_capture_meets_the_entries_of_its_own_time(spark, either_size):
         verdicts = []
         for listed_host in filter(host.endswith, hosts):
             for pattern in (listed_host + prefix for prefix in paths if path.startswith(prefix)):
-                past = [(time, actions.index(action)) for name, action, time in entries if name == pattern and time <= at]
+                past = [(time, actions.index(what)) for name, what, time in entries if name == pattern and time <= at]
                 verdicts.append((pattern, actions[max(past, default=(at, 0))[1]]))
         pattern, action = next((verdict for verdict in verdicts if verdict[1] != "remove"), (None, None))
         expected.append((f"https://{host}{path}", at, pattern, action, action != "block"))
