@@ -29,6 +29,7 @@ _LAYOUT = {"key": [KEY], "bucketed": True, "order": [TIME]}
 
 _VALUES = [name for name in COLUMNS if name != KEY]
 _BEFORE_ALL_FILES = -(2**63)
+_ADOPTED_IN = "silver.adopted_in"
 
 
 @dataclass(frozen=True)
@@ -71,6 +72,12 @@ def adopt(warehouse: Warehouse, path: str) -> None:
     with warehouse.change() as change:
         change.adopt(SILVER, path, DELIVERED, **_LAYOUT)
         change.keep_as(SILVER, BASELINE)
+        change.notes[_ADOPTED_IN] = change.version
+
+
+def lineage(tables: Snapshot) -> list[str]:
+    """A name for each of silver's folders. States that share the first differ only by what later folders say."""
+    return [f"{tables.root} {tables.notes.get(_ADOPTED_IN)} {folder}" for folder in tables.folders(SILVER)]
 
 
 def working_copy(tables: Tables) -> Warehouse:

@@ -108,10 +108,9 @@ class Snapshot:
         """
         table = self._table(name)
         on = list(on or table.key)
-        if at_most <= _MAX_PUSHED_KEYS and can_thin_out(self.spark, at_most):
-            named = _among(on[0], {value for (value,) in wanted.select(on[0]).collect()})
-            return self._current_rows(table, lambda rows: rows.where(named))
         if can_thin_out(self.spark, at_most):
+            if at_most <= _MAX_PUSHED_KEYS and (named := _among(wanted, on[0])) is not None:
+                return self._current_rows(table, lambda rows: rows.where(named))
             # So few rows remain that they are not worth a task, and later a file, for every bucket.
             unbucketed = replace(table, parts=[replace(part, buckets=0) for part in table.parts])
             return self._current_rows(unbucketed, lambda rows: possibly_matching(rows, wanted, on, at_most))
@@ -172,7 +171,11 @@ def _rows(parts: Sequence[Part]) -> int:
     return sum(part.rows for part in parts)
 
 
-def _among(column: str, values: set) -> Column:
+def _among(wanted: DataFrame, column: str) -> Column | None:
+    """A filter for the few wanted values of a column. None if one is text of broken bytes, which no filter can name."""
+    values = {value for (value,) in wanted.select(column).collect()}
+    if any(isinstance(value, str) and "\N{REPLACEMENT CHARACTER}" in value for value in values):
+        return None
     named = F.col(column).isin(list(values - {None}))
     return named | F.isnull(column) if None in values else named
 

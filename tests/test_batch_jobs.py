@@ -51,6 +51,11 @@ def test_a_rebuild_counts_as_merging_file_by_file_does(spark, warehouse, either_
     assert_same_rows(silver.read(warehouse), plain.rows())
 
 
+def test_a_rebuild_from_nothing_but_unreadable_files_empties_silver(spark, warehouse):
+    counts = batch.rebuild_silver(warehouse, landed(spark, {"bad.parquet": None}))
+    assert counts == {"rows_read": 0, "rows_loaded": 0, "rows_upserted": 0, "silver": 0}
+
+
 def test_without_source_files_silver_stays_but_the_standalone_run_fails(spark, warehouse, caplog):
     batch.rebuild_silver(warehouse, landed(spark, {"a.parquet": [txn("kept")]}))
     nothing = landed(spark, {"notes.txt": None})

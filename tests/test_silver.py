@@ -109,6 +109,15 @@ def test_silver_can_be_merged_into_with_another_number_of_partitions(warehouse,
     assert_same_rows(silver.read(warehouse), PlainSilver(*files).rows())
 
 
+def test_a_key_of_broken_bytes_is_found_by_a_small_batch(spark, warehouse):
+    # The key is deliberately no valid UTF-8, like a raw identifier from a binary column.
+    key = F.expr("if(transaction_id = 'raw', string(X'FF01'), transaction_id)")
+    for rows in ([txn("raw", "2024-05-01"), *BACKGROUND], [txn("raw")]):
+        with warehouse.change() as change:
+            counts = silver.merge(change, frame(spark, rows).withColumn("transaction_id", key))
+    assert counts == MergeCounts(loaded=1, inserted=0, updated=0)
+
+
 def test_a_failed_merge_leaves_silver_readable(spark, warehouse):
     merge(warehouse, [txn("a")])
     failing = frame(spark, [txn("b")]).repartition(2).withColumn("channel", F.raise_error("out of luck").cast("string"))
