@@ -6,6 +6,8 @@ scratch space, so plans stay short and a lost executor costs no more than that i
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,27 +25,29 @@ _CONTRACTIONS_PER_RANKING = 4
 _ITERATIONS_PER_DOUBLING = 8
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, may_broadcast: bool = True) -> DataFrame:
     """`vertex` and `component`, some vertex of its component, for every bigint vertex linked to another.
 
     Each vertex is renamed to the best-ranked of itself and its neighbours under a random ranking, which
     shrinks the graph by a constant factor. The number of iterations is thus logarithmic in the size of
     a component, whatever its diameter (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    analysis", 2020). Unless it `may_broadcast` renamings of a measured size, it leaves their joins to
+    adaptive execution, which splits the hot ones.
     """
+    rename = partial(_rename, may_broadcast=may_broadcast)
     links = materialize(_distinct_links(edges))
     renamings: list[Materialized] = []
     while links.rows:
         renaming = materialize(_best_neighbours(links.frame, seed=len(renamings) // _CONTRACTIONS_PER_RANKING))
         renamings.append(renaming)
-        contracted = materialize(_distinct_links(_rename(_rename(links.frame, "source", renaming), "target", renaming)))
+        contracted = materialize(_distinct_links(rename(rename(links.frame, "source", renaming), "target", renaming)))
         links.discard()
         links = contracted
     if not renamings:
         return links.frame.toDF("vertex", "component")
     components: Sized = renamings.pop()
     for earlier in reversed(renamings):
-        components = earlier.bounding(_rename(earlier.frame, "component", components))
+        components = earlier.bounding(rename(earlier.frame, "component", components))
     return components.frame
 
 
@@ -61,10 +65,13 @@ def _best_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("vertex").agg(F.min_by("offered", rank("offered")).alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, renaming: Sized) -> DataFrame:
+def _rename(rows: DataFrame, column: str, renaming: Sized, may_broadcast: bool) -> DataFrame:
     new_names = renaming.bounding(renaming.frame.toDF(column, "_renamed"))
-    joined = attach(rows, new_names, [column], "left", null_keys=False)
-    return joined.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
+    if may_broadcast:
+        joined = attach(rows, new_names, [column], "left", null_keys=False)
+    else:
+        joined = rows.join(new_names.frame, column, "left")
+    return joined.withColumn(column, F.coalesce("_renamed", column)).select(rows.columns)
 
 
 def page_rank(vertices: Sized, edges: Sized, iterations: int, damping: float) -> DataFrame:
