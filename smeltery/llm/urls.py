@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.values import or_zero
 from smeltery.llm.execution import other_columns, settle
-from smeltery.operators.joins import attach
 from smeltery.operators.running import OrderedGroups, following, through
 
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
@@ -60,8 +59,7 @@ def evaluate(captures: DataFrame, entries: DataFrame) -> DataFrame:
     covering = _covering_patterns(intervals.metrics["host"], intervals.metrics["path"])
     probes = fetches.withColumns({"labels": _labels("url"), "segments": _segments("url")})
     probes = probes.select("url", "at", F.explode(covering).alias("pattern"))
-    listed = intervals.bounding(intervals.frame.select("pattern").distinct())
-    probes = settle(attach(probes, listed, ["pattern"], "left_semi", null_keys=False))
+    probes = settle(probes.join(intervals.frame, "pattern", "left_semi"))
 
     in_force = _as_of(probes.frame, intervals.frame, probes.rows + intervals.rows)
     depth = F.size(_labels("matched_pattern")).alias("host"), F.length("matched_pattern").alias("path")
