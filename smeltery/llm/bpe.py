@@ -129,12 +129,16 @@ class ByteBpe:
         by_key = np.argsort(keys)
         self._keys = np.append(keys[by_key], np.iinfo(np.int64).max)
         self._ranks = np.append(by_key, _NO_MERGE).astype(np.int32)
+        spelled = Ragged.of_bytes(self._contents)
+        within = np.flatnonzero(~changes(spelled.owners()))
+        self._joinable = np.zeros((256, 256), bool)
+        self._joinable[spelled.values[within - 1], spelled.values[within]] = True
         self._special = re.compile(b"|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or b"(?!)")
 
     def encode(self, texts: Ragged) -> Ragged:
         starts = self._word_starts(texts)
         words = Ragged(texts.values, np.append(starts, len(texts.values))).to_binary().dictionary_encode()
-        ids = self._merge(self._symbols(words.dictionary)).take(words.indices.to_numpy())
+        ids = self._merge(*self._symbols(words.dictionary)).take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(starts, texts.offsets)])
 
     def decode(self, ids: Ragged) -> pa.Array:
@@ -172,14 +176,20 @@ class ByteBpe:
         found = [match.span() for start, end in texts for match in self._special.finditer(data, start, end)]
         return np.array(found, np.int64).reshape(-1, 2)
 
-    def _symbols(self, words: pa.Array) -> Ragged:
-        """One symbol per byte, but a single one for a special token."""
+    def _symbols(self, words: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """One symbol per byte, but a single one for a special token; and which symbols close a word.
+
+        So does a byte that no token has before the next one, which breaks endless words into short ones.
+        """
         spelled = Ragged.of_bytes(words)
+        closes = ~self._joinable[spelled.values, np.roll(spelled.values, -1)]
         symbols = self._byte_ids[spelled.values]
         for content, special_id in self._specials.items():
             if (no := words.index(content).as_py()) >= 0:
                 symbols[spelled.offsets[no] : spelled.offsets[no + 1]] = [special_id] + [-1] * (len(content) - 1)
-        return Ragged(symbols, spelled.offsets).where(symbols >= 0)
+        unmerged, closes = Ragged(symbols, spelled.offsets).where(symbols >= 0), closes[symbols >= 0]
+        closes[unmerged.offsets[1:] - 1] = True
+        return unmerged, closes
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair's merge. The binary search is done once per distinct pair."""
@@ -188,12 +198,10 @@ class ByteBpe:
         at = np.searchsorted(self._keys, keys)
         return np.where(self._keys[at] == keys, self._ranks[at], _NO_MERGE).take(pairs.indices.to_numpy())
 
-    def _merge(self, words: Ragged) -> Ragged:
+    def _merge(self, words: Ragged, closes: np.ndarray) -> Ragged:
         """In each round, every word merges all occurrences of its lowest-ranked pair, or leaves if it has none."""
         symbols, places = words.values.copy(), np.arange(len(words.values), dtype=np.int32)
         result = np.full(len(symbols), -1, "<i4")
-        closes = np.zeros(len(symbols), bool)
-        closes[words.offsets[1:] - 1] = True
         ranks, stale = np.empty(len(symbols), np.int32), places
         while len(symbols):
             found = self._rank(symbols[stale], symbols.take(stale + 1, mode="clip"))

@@ -5,6 +5,7 @@ import struct
 import sys
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -51,7 +52,8 @@ def test_characters_of_every_plane(library, vocabulary):
 
 def test_very_long_words_and_texts(library, vocabulary):
     random = Random(2)
-    assert_encodes_like(library, vocabulary, ["a" * 30_001, " " * 5000, prose(random, 2000).replace(" ", "")])
+    unbroken = ["".join(random.choices(letters, k=300_000)) for letters in (ascii_lowercase, "ACGT", "漢字文書")]
+    assert_encodes_like(library, vocabulary, ["a" * 30_001, " " * 5000, *unbroken])
 
 
 @pytest.mark.parametrize("packed", [False, True])
