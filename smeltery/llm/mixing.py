@@ -10,6 +10,7 @@ Blocks of a source are consecutive, so all its documents are taken whole except
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from smeltery.operators.joins import attach, join_null_safe
 from smeltery.operators.running import OrderedGroups, after, before, row_number, through
 from smeltery.storage.scratch import Materialized
 
+DEFAULT_BLOCKS = 2**17
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -61,8 +64,8 @@ def mix(
     weights: DataFrame,
     share: float = 1.0,
     max_epochs: int = 3,
-    block_words: int = 64,
-    shard_blocks: int = 2**14,
+    block_words: int | None = None,
+    shard_blocks: int = 2**10,
     seed: int = 0,
 ) -> Mixture:
     """Take `share` of all words, divided among the sources by the `weight` that a table gives each `source`.
@@ -70,13 +73,17 @@ def mix(
     A source gives at most `max_epochs` times its size, and what it cannot give is divided among the others. Null is
     a source like any other. One without a positive weight gives nothing, nor does a document without words. Equal
     quotients go to the source that sorts first. The same seed gives the same mix, however rows are partitioned.
+
+    A source's words miss its target by about half of `block_words`. By default blocks are as long as it takes to
+    cut the mix into `DEFAULT_BLOCKS` of them, so a corpus of any size is apportioned equally finely.
     """
-    if share < 0 or min(max_epochs, block_words, shard_blocks) < 1:
+    if share < 0 or min(max_epochs, shard_blocks, 1 if block_words is None else block_words) < 1:
         raise ValueError("share must not be negative, and epochs, blocks and shards must be positive")
     size = or_zero(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size")
     sized = docs.select("doc_id", *row_key("source"), "source", size, F.monotonically_increasing_id().alias("row"))
     sized = settle(sized.withColumn("draw", F.xxhash64(F.lit(seed), *ROW_KEY)), or_zero(F.sum("size")).alias("words"))
     targets = _targets(sized.frame, weights, share * sized.metrics["words"], max_epochs)
+    block_words = block_words or max(math.ceil(share * sized.metrics["words"] / DEFAULT_BLOCKS), 1)
     seats = round(targets.metrics["words"] / block_words)
 
     # No source can win more than this many blocks per word of its target, plus half a block.

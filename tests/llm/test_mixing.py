@@ -101,5 +101,5 @@ def test_the_query(spark, sample_dir):
     report = queries.source_mixture(spark, sample_dir)
     expected = [(doc_id, len(words_of(text)), sizes[source], targets[source]) for doc_id, text, _, source in rows]
     assert_same_rows(report.drop("taken", "source"), expected)
-    assert dict(rows_of(report.groupBy("source").sum("taken"))) == pytest.approx(targets, abs=64)
+    assert dict(rows_of(report.groupBy("source").sum("taken"))) == pytest.approx(targets, abs=2)
     assert report.where("taken > 3 * size").isEmpty()
