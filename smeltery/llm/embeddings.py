@@ -63,7 +63,8 @@ def near_duplicate_classes(
 
 def _classes(points: DataFrame, found: DataFrame) -> DataFrame:
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(found.selectExpr("node AS source", "root AS target")).toDF("node", "component")
+    edges = found.selectExpr("node AS source", "root AS target")
+    components = connected_components(edges, may_broadcast=False).toDF("node", "component")
     joined = points.join(degrees, "node", "left").join(components, "node", "left")
     n_links, component = or_zero("links") + F.col("copies") - 1, F.coalesce("component", "node")
     labelled = settle(joined.select("digest", "least_id", n_links.alias("n_links"), component.alias("component"))).frame

@@ -108,7 +108,7 @@ def alike_components(signed: DataFrame, texts: DataFrame, likeness: Likeness) ->
     if members.rows:
         contents = spans.fetch(texts, members.frame, members.rows).frame.select("node", "size", "data")
         links = links.unionByName(_verified_links(groups, contents, likeness))
-    components = connected_components(links.toDF("source", "target")).withColumnRenamed("vertex", "node")
+    components = connected_components(links.toDF("source", "target"), may_broadcast=False).toDF("node", "component")
     linked = settle(signed.select("node", *ROW_KEY, "start", "end").join(components, "node")).frame
     firsts = settle(linked.groupBy("component").agg(F.min(F.struct(*ROW_KEY, "start", "node")).alias("first"))).frame
     return linked.join(firsts, "component").drop("component")
