@@ -5,13 +5,15 @@ compares the texts that a pivot has gathered by one matrix product. It returns a
 
 A large group is compared in blocks, each with the pivot, which is linear work and connects most near copies. Only
 the strays, which did not reach the pivot, can still owe a link. Those with too many shingles of their own provably
-owe none, and the rest meet every block. So no link between texts that share a bucket is lost.
+owe none. The rest meet more and more of the group's blocks, until they reach the pivot or have met them all. So
+no link between texts that share a bucket is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +36,7 @@ from smeltery.llm.execution import (
 )
 from smeltery.llm.words import lower_ascii, shingle_sets, split_words
 from smeltery.operators.graph import connected_components
+from smeltery.storage.scratch import Materialized
 
 # A text to compare: where it lies, the size and digest of its set of shingles, and its bucket in each band.
 SIGNED = "start int, end int, size bigint, digest binary, buckets array<bigint>"
@@ -42,6 +45,9 @@ SIGNED = "start int, end int, size bigint, digest binary, buckets array<bigint>"
 _SHINGLES_PER_MEMBER = 2048
 _MATRIX_COLUMNS = 4096
 
+# Each pass lets the remaining strays meet this many times as many blocks as they have met so far.
+_WIDENING = 16
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -122,59 +128,73 @@ def _copies(signed: DataFrame) -> DataFrame:
 
 
 def _groups(signed: DataFrame, copies: DataFrame) -> DataFrame:
-    """`pivot` and `node` for all members of all buckets. The most central text is the one with the fullest buckets."""
+    """`pivot` and `node`, such that all members of a bucket are in the group of one pivot, along with the pivot.
+
+    The most central text is the one with the fullest buckets. A bucket goes to the most central text that its own
+    most central member shares any bucket with, so that near copies mostly form one group and not one per band.
+    """
     banded = signed.select("node", F.explode("buckets").alias("bucket"))
     members = settle(with_repeated_key(banded, "bucket").join(copies, "node", "left_anti")).frame
     crowds = settle(members.groupBy("bucket").count().where("count > 1")).frame
     company = F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets")
     central = settle(members.join(crowds, "bucket").groupBy("node").agg(*company)).frame
     members = central.select("node", "company", F.explode("buckets").alias("bucket"))
-    pivots = settle(members.groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("pivot"))).frame
-    return settle(members.join(pivots, "bucket").select("pivot", "node").distinct()).frame
+    heads = settle(members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("head"))).frame
+    known = F.max("head").node.alias("pivot"), F.collect_set("head.node").alias("heads")
+    followers = settle(members.join(heads, "bucket").groupBy("node").agg(*known)).frame
+    pivots = followers.selectExpr("node AS head", "pivot")
+    grouped = followers.select("node", F.explode("heads").alias("head")).join(pivots, "head")
+    return settle(grouped.select("pivot", F.explode(F.array("node", "pivot")).alias("node")).distinct()).frame
 
 
 def _verified_links(groups: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
-    sized = groups.join(contents.drop("data"), "node")
-    members = groups.join(_block_counts(sized, likeness, "blocks"), "pivot")
-    blocks = F.when(F.col("node") == F.col("pivot"), _every("blocks")).otherwise(F.array(_own("blocks")))
+    sized = groups.join(contents.drop("data"), "node").groupBy("pivot")
+    shapes = settle(sized.agg(_block_count(likeness).alias("blocks"), F.min("size").alias("least_size"))).frame
+    members = groups.join(shapes, "pivot").withColumn("anchored", F.col("node") == F.col("pivot"))
+    blocks = F.when(F.col("anchored"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_own("blocks")))
     cells = members.withColumn("block", F.explode(blocks)).withColumn("cell", F.xxhash64("pivot", "block"))
-    is_stray = F.expr("blocks > 1 AND root != pivot")
-    compared = settle(_compare(cells.join(contents, "node"), likeness), F.count_if(is_stray).alias("strays"))
-    outcome = compared.frame
+    compared = _compare(cells.join(contents, "node"), likeness, blocks_met=1)
+    outcomes = [compared.frame]
     if compared.metrics["strays"]:
-        crowded = members.where("blocks > 1").join(contents, "node")
-        strays = settle(_able_to_link(outcome.where(is_stray), crowded, likeness))
-        if strays.rows:
-            tiles = _tiles(strays.frame, members, likeness)
-            outcome = outcome.unionByName(_compare(tiles.join(contents, "node"), likeness))
-    return outcome.where("node != root").select("node", "root")
+        crowded = compared.frame.where("blocks > 1").withColumn("anchored", F.col("root") == F.col("pivot"))
+        private = _private_shingles(members.where("blocks > 1").join(contents, "node"), likeness)
+        # At best, a partner has all of a text's other shingles, and is as small as any member.
+        able = F.expr(f"100 * (size - private) >= {likeness.percent} * greatest(size, least_size + private)")
+        judged = crowded.join(private, ["pivot", "node"], "left").fillna(0).join(shapes.drop("blocks"), "pivot")
+        partners = settle(judged.where("node != pivot").where(F.col("anchored") | able)).frame
+        outcomes += _pursue_strays(partners, contents, likeness)
+    return reduce(DataFrame.unionByName, outcomes).where("node != root").select("node", "root")
 
 
-def _block_counts(members: DataFrame, likeness: Likeness, name: str) -> DataFrame:
-    weight = F.sum(F.col("size") + _SHINGLES_PER_MEMBER) / (_SHINGLES_PER_MEMBER * likeness.block_members)
-    return settle(members.groupBy("pivot").agg(F.ceil(weight).alias(name))).frame
+def _block_count(likeness: Likeness) -> Column:
+    return F.ceil(F.sum(F.col("size") + _SHINGLES_PER_MEMBER) / (_SHINGLES_PER_MEMBER * likeness.block_members))
 
 
 def _own(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _every(blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(blocks) - 1)
-
-
-def _tiles(strays: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Cells in which each block of a group's strays meets each block of its members."""
-    counts = _block_counts(strays, likeness, "stray_blocks")
-    across = strays.join(counts, "pivot").withColumn("block", F.explode(_every("blocks")))
-    along = members.join(counts, "pivot").withColumn("stray_block", F.explode(_every("stray_blocks")))
-    sides = (across, "block", _own("stray_blocks")), (along, _own("blocks"), "stray_block")
-    cells = (rows.select("pivot", "node", "blocks", F.xxhash64("pivot", *tile).alias("cell")) for rows, *tile in sides)
-    return DataFrame.unionByName(*cells)
-
-
-def _able_to_link(strays: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The strays that share enough shingles with their whole group to be like one of its members."""
+def _pursue_strays(partners: DataFrame, contents: DataFrame, likeness: Likeness) -> Iterator[DataFrame]:
+    """Compare each block of a group's strays with the blocks of its `partners`, in ever wider passes."""
+    strays, met = partners.where("NOT anchored"), 0
+    while (counts := settle(strays.groupBy("pivot").agg(_block_count(likeness).alias("parties")))).rows:
+        reach = max(met, 1) * _WIDENING
+        due = F.expr(f"explode(sequence({met}, least(blocks, {reach}) - 1))")
+        guests = strays.join(counts.frame, "pivot").withColumns({"block": due, "party": _own("parties")})
+        hosts = partners.withColumn("block", _own("blocks")).where(F.col("block").between(met, reach - 1))
+        hosts = hosts.join(counts.frame, "pivot").withColumn("party", F.expr("explode(sequence(0, parties - 1))"))
+        cells = guests.unionByName(hosts).withColumn("cell", F.xxhash64("pivot", "block", "party"))
+        compared = _compare(cells.join(contents, "node"), likeness, blocks_met=reach)
+        yield compared.frame.where("NOT anchored")
+        if not compared.metrics["strays"]:
+            return
+        arrived = compared.frame.where("root = pivot AND NOT anchored")
+        strays = settle(strays.where(F.col("blocks") > reach).join(arrived, ["pivot", "node"], "left_anti")).frame
+        met = reach
+
+
+def _private_shingles(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per `pivot` and `node`, the number of `private` shingles, if any: those that no other in the group has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "data"):
@@ -187,13 +207,15 @@ def _able_to_link(strays: DataFrame, members: DataFrame, likeness: Likeness) ->
     texts = members.select("pivot", "node", "data")
     held = map_batches(texts, run, "pivot bigint, shingle bigint, node bigint, holders bigint")
     tally = held.groupBy("pivot", "shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
-    private = tally.where("holders = 1").groupBy("pivot", "node").agg(F.count("*").alias("private"))
-    enough = f"100 * (size - coalesce(private, 0)) >= {likeness.percent} * size"
-    return strays.join(private, ["pivot", "node"], "left").where(enough)
+    return tally.where("holders = 1").groupBy("pivot", "node").agg(F.count("*").alias("private"))
 
 
-def _compare(cells: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each text of each cell, the `root` of all that it is connected with there: the pivot if that is one."""
+def _compare(cells: DataFrame, likeness: Likeness, blocks_met: int) -> Materialized:
+    """For each text of each cell, the `root` of all that it is connected with there.
+
+    That is the pivot if one of them is `anchored`, which means known to be connected with the pivot. The metric
+    `strays` counts the other texts whose groups have blocks beyond those met.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in whole_groups(batches, "cell", "data"):
@@ -202,12 +224,14 @@ def _compare(cells: DataFrame, likeness: Likeness) -> DataFrame:
             bounds = pairwise([*np.flatnonzero(changes(chunk["cell"].to_numpy())).tolist(), len(chunk)])
             pairs = [first + _alike_pairs(sets.between(first, end), likeness.percent) for first, end in bounds]
             labels = join_labels(np.arange(len(chunk)), *np.concatenate(pairs).T)
-            roots = nodes.copy()
-            roots[labels[nodes == pivots]] = pivots[nodes == pivots]
+            roots, anchored = nodes.copy(), chunk["anchored"].to_numpy(zero_copy_only=False)
+            roots[labels[anchored]] = pivots[anchored]
             yield {**columns_of(chunk), "size": sets.lengths, "root": roots[labels]}
 
-    gathered = cells.select("cell", "pivot", "node", "blocks", "data").repartition("cell").sortWithinPartitions("cell")
-    return map_batches(gathered, run, "pivot bigint, node bigint, blocks bigint, size bigint, root bigint")
+    gathered = cells.select("cell", "pivot", "node", "blocks", "anchored", "data").repartition("cell")
+    schema = "pivot bigint, node bigint, blocks bigint, anchored boolean, size bigint, root bigint"
+    strays = F.count_if((F.col("root") != F.col("pivot")) & (F.col("blocks") > blocks_met)).alias("strays")
+    return settle(map_batches(gathered.sortWithinPartitions("cell"), run, schema), strays)
 
 
 def _alike_pairs(sets: Ragged, percent: int) -> np.ndarray:
