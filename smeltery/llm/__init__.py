@@ -9,5 +9,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry their code with them, so executors need only NumPy and Arrow, not this package.
+# Tasks carry their code with them, so executors need this package's dependencies but not the package itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -26,12 +26,16 @@ CHUNK_BYTES = 2**19
 # Two non-null integers that tell a document's row from all but its repetitions, and order rows by id, nulls last.
 ROW_KEY = ["doc_key", "text_key"]
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For a step that ends in a written table: free its shuffle files at once, and hand Python small batches.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+}
 
 
 def settle(frame: DataFrame, *metrics: Column) -> Materialized:
     """Write a step's result to shared scratch space, and free the shuffle files that led to it."""
-    with default_settings(frame.sparkSession, _FREE_SHUFFLES):
+    with default_settings(frame.sparkSession, STEP_SETTINGS):
         return materialize(frame, *metrics)
 
 
