@@ -23,20 +23,27 @@ from tokenizers import Tokenizer
 
 from smeltery.functions.values import or_zero
 from smeltery.llm.arrays import Ragged, offsets_of
-from smeltery.llm.execution import Columns, PerWorker, chunks, map_batches, settle, valid_text
+from smeltery.llm.execution import STEP_SETTINGS, Columns, PerWorker, chunks, map_batches, settle, valid_text
 from smeltery.llm.vocabularies import read_tokenizer
 from smeltery.llm.words import is_space, word_bounds
 from smeltery.operators.joins import attach
 from smeltery.operators.running import OrderedGroups, before
+from smeltery.session import default_settings
 from smeltery.storage import parquet
 
 _TOKENS = "doc_id bigint, part int, offset bigint, n_tokens bigint, token_ids array<int>"
 _PARTS = "part int, first_token bigint"
 
 _CHUNK_BYTES = 2**22
-_REMEMBERED_WORDS = 2**20
+_REMEMBERED_WORDS = 650_000
 _TEXTS_PER_CALL = 256
 
+# The punctuation that is parted from a letter before it, so that "word," is no new word; as a table of all bytes.
+_IS_PUNCTUATION = bytes(byte in b'!"#$%&()*,./:;?' for byte in range(256))
+
+# New words are encoded many at a time, with this rare sign between them.
+_SEPARATOR = "`"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -68,7 +75,7 @@ def write_tokens(
 
     A null text gives just the end id. Null ids come last, and rows with equal ids in the order of their hashes.
     `by_word` encodes each distinct word once. That is many times faster, and gives the same ids for any tokenizer
-    that drops white space and forms no token across it.
+    that drops white space and ends a word at punctuation just as it does there.
     """
     spark = docs.sparkSession
     encoder = PerWorker(spark, _WordEncoder if by_word else _TextEncoder, read_tokenizer(spark, tokenizer_file))
@@ -91,7 +98,8 @@ def write_tokens(
     texts = docs.select(F.col("doc_id").cast("long"), valid_text()).withColumn("tie", F.xxhash64("text"))
     texts = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(by_id, "tie", "origin")
     tokens = map_batches(texts.sortWithinPartitions(by_id, "tie").select("doc_id", "text"), run, _TOKENS)
-    tokens.write.options(**layout.options()).parquet(f"{path}/tokens")
+    with default_settings(spark, STEP_SETTINGS):
+        tokens.write.options(**layout.options()).parquet(f"{path}/tokens")
 
     sizes = settle(parquet.read(spark, f"{path}/tokens", _TOKENS).groupBy("part").agg(F.sum("n_tokens").alias("size")))
     parts = OrderedGroups(sizes.frame, [], ["part"], sizes.rows).add(sizes.frame, earlier=before(F.sum, "size"))
@@ -117,10 +125,9 @@ class _TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, texts: Ragged) -> Ragged:
-        return self._encode(texts.to_binary())
+        return self._encode([data.tobytes().decode() for data in texts])
 
-    def _encode(self, texts: pa.Array) -> Ragged:
-        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+    def _encode(self, strings: list[str]) -> Ragged:
         values, lengths = [np.zeros(0, np.int32)], []
         for first in range(0, len(strings), _TEXTS_PER_CALL):
             some = strings[first : first + _TEXTS_PER_CALL]
@@ -136,10 +143,13 @@ class _WordEncoder(_TextEncoder):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self._known: dict[bytes, bytes] = {}
+        self._separator_ids = self._encode([_SEPARATOR]).values
 
     def encode(self, texts: Ragged) -> Ragged:
-        starts, ends = word_bounds(texts)
-        words = Ragged(texts.values[~is_space(texts.values)], offsets_of(ends - starts)).to_binary().dictionary_encode()
+        data = texts.values
+        signs = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_PUNCTUATION), bool)) + 1
+        starts, ends = word_bounds(texts, breaks=signs[(data[signs - 1] | 0x20) - ord("a") < 26])
+        words = Ragged(data[~is_space(data)], offsets_of(ends - starts)).to_binary().dictionary_encode()
         packed = Ragged.of_bytes(self._packed_ids(words.dictionary).take(words.indices))
         return Ragged(packed.values.view(np.int32), packed.offsets[np.searchsorted(starts, texts.offsets)] // 4)
 
@@ -147,6 +157,16 @@ class _WordEncoder(_TextEncoder):
         spellings = words.to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._known.get, spellings), object, len(words))
         new = np.flatnonzero(np.equal(packed, None))
-        packed[new] = self._encode(words.take(new)).to_binary().to_numpy(zero_copy_only=False)
+        for first in range(0, len(new), _TEXTS_PER_CALL):
+            some = new[first : first + _TEXTS_PER_CALL]
+            packed[some] = self._encode_words(spellings[some]).to_binary().to_numpy(zero_copy_only=False)
         self._known.update(islice(zip(spellings[new], packed[new]), _REMEMBERED_WORDS - len(self._known)))
         return pa.array(packed, pa.large_binary())
+
+    def _encode_words(self, words: np.ndarray) -> Ragged:
+        """One text is cheaper than many, if the separators can be told from the ids of the words."""
+        ids = self._encode([f" {_SEPARATOR} ".encode().join(words).decode()]).values
+        between = np.isin(ids, self._separator_ids, kind="sort")
+        if len(self._separator_ids) != 1 or between.sum() != len(words) - 1:
+            return self._encode([word.decode() for word in words])
+        return Ragged(ids, np.concatenate([[0], np.flatnonzero(between), [len(ids)]])).where(~between)

@@ -30,11 +30,12 @@ def lower_ascii(texts: Ragged) -> Ragged:
     return Ragged(texts.values | (capital.view(np.uint8) * 0x20), texts.offsets)
 
 
-def word_bounds(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(texts: Ragged, breaks: np.ndarray | slice = slice(0)) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end in the flat bytes. They are also parted before each of the `breaks`."""
     inside = ~is_space(texts.values)
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
-    joined[texts.offsets] = False
+    joined[texts.offsets] = joined[breaks] = False
     return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 

@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, sample_documents, with_clashing_columns
 from tests.making import frame
 
-FRAGMENTS = [*"a The ' 's . 12 ΑΣ İ e ́ <|endoftext|> <|ENDOFTEXT|>".split(), *" \n\x0b\x1c\x85\xa0 "]
+FRAGMENTS = [*"a The ' 's . , #$ ?) 12 ΑΣ İ e ́ <|endoftext|> <|ENDOFTEXT|>".split(), *" \n\x0b\x1c\x85\xa0 "]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,8 @@ def encoded(vocabulary, texts):
 @pytest.mark.parametrize("by_word", [False, True])
 def test_ids_come_back_in_the_order_of_documents(spark, tmp_path, vocabulary, uncoalesced, by_word):
     random = Random(1)
-    texts = [*ODD_TEXTS, prose(random, 20_000), *("".join(random.choices(FRAGMENTS, k=8)) for _ in range(1500))]
+    texts = [*ODD_TEXTS, "a`b `", prose(random, 20_000)]
+    texts += ("".join(random.choices(FRAGMENTS, k=8)) for _ in range(1500))
     rows = [*((no - 5, text) for no, text in enumerate(texts)), (2**62, "twice"), (2**62, "twice"), (None, "no id")]
     docs = with_clashing_columns(frame(spark, random.sample(rows, len(rows)), DOCUMENT))
     token_files.write_tokens(docs, str(tmp_path), vocabulary, end_id=2, by_word=by_word)
