@@ -18,7 +18,7 @@ from typing import BinaryIO
 
 import numpy as np
 
-from smeltery.llm.arrays import Ragged
+from smeltery.llm.arrays import Ragged, offsets_of
 
 BLOCK_ROWS = 2**19
 
@@ -104,7 +104,10 @@ def build_index(strings: Ragged, min_length: int = 1, block_rows: int = BLOCK_RO
 
 def _occurrences(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Symbol and row in one integer. They sort as the suffixes do that arise when the symbol is put in front."""
-    return symbols.astype(np.int64) << 32 | rows
+    occurrences = symbols.astype(np.int64)
+    occurrences <<= 32
+    occurrences |= rows
+    return occurrences
 
 
 def _extend(tape: _Tape, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,15 +148,15 @@ class _RangeMinima:
 
     def __init__(self, values: np.ndarray) -> None:
         self._values = np.append(values, _UNLIMITED)
-        self._zeros_before = np.zeros(len(values) + 1, np.int32)
-        np.cumsum(values == 0, out=self._zeros_before[1:])
+        self._octets_with_zeros = offsets_of(np.packbits(values == 0) != 0)
 
     def of(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
         """Ranges may be empty or reach beyond the block."""
         size = len(self._values) - 1
         firsts, ends = firsts.clip(0, size), (lasts + 1).clip(0, size)
         minima = (firsts >= ends) * _UNLIMITED
-        scanned = np.flatnonzero((firsts < ends) & (self._zeros_before[firsts] == self._zeros_before[ends]))
+        holds_zero = self._octets_with_zeros[(firsts + 7) >> 3] < self._octets_with_zeros[ends >> 3]
+        scanned = np.flatnonzero((firsts < ends) & ~holds_zero)
         # In descending order, the gaps that `reduceat` also reduces are empty.
         scanned = scanned[np.argsort(-firsts[scanned])]
         edges = np.column_stack([firsts[scanned], ends[scanned]]).ravel()

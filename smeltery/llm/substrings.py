@@ -2,15 +2,16 @@
 
 No task could sort all suffixes of a corpus, so the corpus is dealt into independent collections. Every window of
 `min_bytes` picks an anchor, its part with the least hash; equal windows pick equal anchors. Consecutive windows
-with one anchor form a segment, and the segments of an anchor meet in one collection, whose suffix array then
-shows every repeat among them. Identical segments, known by a 128-bit digest, enter it once with their count.
+with one anchor form a segment, and the segments of an anchor meet in one collection, whose LCP array then shows
+every repeat among them.
+
+An anchor that occurs once has nothing to meet and is left out. Identical segments, known by a 128-bit digest, are
+moved only once and enter their collection twice, however many there are; what is found holds for them all.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,65 +35,69 @@ from smeltery.llm.execution import (
     with_repeated_key,
 )
 from smeltery.llm.words import eight_bytes
+from smeltery.session import tasks_for
+from smeltery.storage.sizes import Sized
 
 MAX_MIN_BYTES = bwt.MAX_STRING_LENGTH // 3
 
-# A piece is a whole document, or a segment that is cut further; `base` is where it starts in its document.
-_PIECE_KEY = [*ROW_KEY, "base"]
-_SEGMENT = "doc_key bigint, text_key bigint, base int, start int, end int, anchor bigint, digest binary"
+_DIGEST = ["digest_high", "digest_low"]
 _SPAN = "doc_key bigint, text_key bigint, start int, end int"
+_SEGMENT = f"{_SPAN}, anchor bigint, digest_high bigint, digest_low bigint"
+
+_MAX_SYMBOL_BYTES = 32
 
 # Both keep a task's arrays in the processor's cache.
 _SCAN_BYTES = 2**16
-_COLLECTION_BYTES = 2**17
+_COLLECTION_BYTES = 2**16
+
+# Indexing costs far more per byte than the work by which Spark sizes its tasks.
+_INDEXED_BYTES_PER_TASK = 8 * 2**20
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, raw: bool = False, collection_segments: int = 4096
+    docs: DataFrame, min_bytes: int = 400, raw: bool = False, collection_segments: int = 512
 ) -> DataFrame:
     """Remove every byte that lies in a string of `min_bytes` UTF-8 bytes which also starts anywhere else.
 
     All occurrences go, the first included, also within one document and where they overlap. Strings never cross
     documents and are judged on the input. Repeated rows are repeats of each other. Returns every row with its
     shortened `text` and the figures of `spans.cut_out`, which also explains `raw`.
-    """
-    return spans.cut_out(docs, repeated_spans(docs, min_bytes, collection_segments), raw)
-
-
-def repeated_spans(docs: DataFrame, min_bytes: int = 400, collection_segments: int = 4096) -> DataFrame:
-    """`ROW_KEY`, `start` and `end` of byte ranges that together cover exactly the repeated strings.
 
     An anchor with more than `collection_segments` distinct segments is split by cutting them again with longer
     anchors, in the end as long as the windows themselves. The limit bounds a task's work and changes no result.
     """
     if not 1 <= min_bytes <= MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must be between 1 and {MAX_MIN_BYTES}")
-    pieces = docs.select(*row_key(), F.lit(0).alias("base"), valid_text())
-    place = [*ROW_KEY, *((F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end"))]
-    found, choices = [], min_bytes - min_bytes * 8 // 25
-    while True:
-        segments = settle(_segments(pieces, min_bytes, choices))
-        shared = settle(with_repeated_key(segments.frame, "anchor")).frame
-        segments.discard()
-        example = F.min(F.struct(*_PIECE_KEY, "start", "end")).alias("example")
-        distinct = settle(shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example)).frame
-        found.append(shared.join(distinct.where("copies > 1"), ["anchor", "digest"], "left_semi").select(*place))
-
-        # An anchor is settled if it has just one segment, or only segments that are repeated whole.
-        tally = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"), F.min("copies").alias("rarest"))
-        crowded = F.col("rivals") > collection_segments if choices > 1 else F.lit(False)
-        figures = or_zero(F.sum("rivals")).alias("segments"), F.count_if(crowded).alias("crowded")
-        unsettled = settle(tally.where("rivals > 1 AND rarest = 1"), *figures)
-        wanted = distinct.join(unsettled.frame, "anchor").select("example.*", "anchor", "rivals")
-        strings = spans.fetch(pieces, wanted, unsettled.metrics["segments"], _PIECE_KEY).frame
-        found.append(_indexed_repeats(strings.where(~crowded).select(*place, "anchor", "data"), min_bytes))
-        if not unsettled.metrics["crowded"]:
-            return reduce(DataFrame.unionByName, found)
-        pieces = strings.where(crowded).selectExpr(*ROW_KEY, "base + start AS base", "data AS text")
-        choices = max(choices // 8, 1)
-
-
-def _segments(pieces: DataFrame, min_bytes: int, choices: int) -> DataFrame:
+    texts, choices = docs.select(*row_key(), valid_text()), min_bytes - min_bytes * 8 // 25
+    return spans.cut_out(docs, _repeated_spans(texts, min_bytes, choices, collection_segments), raw)
+
+
+def _repeated_spans(texts: DataFrame, min_bytes: int, choices: int, collection_segments: int) -> DataFrame:
+    """`ROW_KEY`, `start` and `end` of byte ranges that together cover exactly the repeated strings of the texts."""
+    segments = settle(_segments(texts, min_bytes, choices))
+    shared = settle(with_repeated_key(segments.frame, "anchor")).frame
+    segments.discard()
+    example = (F.first(name).alias(name) for name in (*ROW_KEY, "start", "end"))
+    distinct = settle(shared.groupBy("anchor", *_DIGEST).agg(F.count("*").alias("copies"), *example)).frame
+
+    tally = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"), F.sum("copies").alias("occurrences"))
+    crowded = F.col("rivals") > collection_segments if choices > 1 else F.lit(False)
+    figures = or_zero(F.sum("rivals")).alias("segments"), F.count_if(crowded).alias("crowded")
+    anchors = settle(tally.where("occurrences > 1").drop("occurrences"), *figures)
+    fetched = spans.fetch(texts, distinct.join(anchors.frame, "anchor"), anchors.metrics["segments"])
+
+    # From here on a segment is a text of its own, with its digest for a key.
+    as_key = (F.col(half).alias(name) for half, name in zip(_DIGEST, ROW_KEY))
+    strings = fetched.frame.select(*as_key, "anchor", "copies", "rivals", F.col("data").alias("text"))
+    found = _indexed_repeats(fetched.bounding(strings.where(~crowded)), min_bytes)
+    if anchors.metrics["crowded"]:
+        again = strings.where(crowded).unionByName(strings.where(crowded).where("copies > 1")).select(*ROW_KEY, "text")
+        found = found.unionByName(_repeated_spans(again, min_bytes, max(choices // 8, 1), collection_segments))
+    found = settle(found.toDF(*_DIGEST, "lead", "reach")).frame
+    return shared.join(found, _DIGEST).selectExpr(*ROW_KEY, "start + lead AS start", "start + reach AS end")
+
+
+def _segments(texts: DataFrame, min_bytes: int, choices: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             cut, passed = [], 0
@@ -101,10 +106,10 @@ def _segments(pieces: DataFrame, min_bytes: int, choices: int) -> DataFrame:
                 cut.append((owners + passed, *details))
                 passed += len(chunk)
             owners, *details = map(np.concatenate, zip(*cut))
-            keys = columns_of(batch.select(_PIECE_KEY).take(owners))
-            yield {**keys, **dict(zip(("start", "end", "anchor", "digest"), details))}
+            keys = columns_of(batch.select(ROW_KEY).take(owners))
+            yield {**keys, **dict(zip(("start", "end", "anchor", *_DIGEST), details))}
 
-    return map_batches(pieces, run, _SEGMENT)
+    return map_batches(texts, run, _SEGMENT)
 
 
 def _cut(texts: Ragged, min_bytes: int, choices: int) -> tuple[np.ndarray, ...]:
@@ -128,37 +133,42 @@ def _cut(texts: Ragged, min_bytes: int, choices: int) -> tuple[np.ndarray, ...]:
     starts, owners, anchors = starts[opens], owners[opens], anchors[opens]
     ends = np.minimum(np.append(starts, len(data))[1:] + min_bytes - 1, texts.offsets[owners + 1])
     view = memoryview(data)
-    digests = [xxhash.xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-    firsts = texts.offsets[owners]
-    return owners, starts - firsts, ends - firsts, mix(anchors).view(np.int64), np.array(digests, object)
+    digests = b"".join(xxhash.xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
+    firsts, halves = texts.offsets[owners], np.frombuffer(digests, np.int64)
+    return owners, starts - firsts, ends - firsts, mix(anchors).view(np.int64), halves[::2], halves[1::2]
 
 
-def _indexed_repeats(strings: DataFrame, min_bytes: int) -> DataFrame:
+def _indexed_repeats(strings: Sized, min_bytes: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for collection in whole_groups(batches, "anchor", "data", _COLLECTION_BYTES):
-            texts = Ragged.of_bytes(collection["data"])
-            repeated = _repeated_windows(texts, min_bytes)
-            owners = np.searchsorted(texts.offsets, repeated, side="right") - 1
-            opens = changes(repeated - np.arange(len(repeated))) | changes(owners)
-            firsts, lasts, owners = repeated[opens], repeated[np.roll(opens, -1)], owners[opens]
-            shift = collection["start"].to_numpy()[owners] - texts.offsets[owners]
-            keys = columns_of(collection.select(ROW_KEY).take(owners))
-            yield {**keys, "start": firsts + shift, "end": lasts + shift + min_bytes}
+        for collection in whole_groups(batches, "anchor", "text", _COLLECTION_BYTES):
+            texts = Ragged.of_bytes(collection["text"])
+            repeated = _repeated_windows(texts, collection["copies"].to_numpy() > 1, min_bytes)
+            opens = changes(repeated - np.arange(len(repeated))) | np.isin(repeated, texts.offsets)
+            firsts, lasts = repeated[opens], repeated[np.roll(opens, -1)]
+            owners = np.searchsorted(texts.offsets, firsts, side="right") - 1
+            keys, bases = columns_of(collection.select(ROW_KEY).take(owners)), texts.offsets[owners]
+            yield {**keys, "start": firsts - bases, "end": lasts - bases + min_bytes}
 
-    return settle(map_batches(strings.repartition("anchor").sortWithinPartitions("anchor"), run, _SPAN)).frame
+    tasks = tasks_for(strings.frame.sparkSession, strings.bytes / _INDEXED_BYTES_PER_TASK)
+    return map_batches(strings.frame.repartition(tasks, "anchor").sortWithinPartitions("anchor"), run, _SPAN)
 
 
-def _repeated_windows(texts: Ragged, min_bytes: int) -> np.ndarray:
+def _repeated_windows(texts: Ragged, twice: np.ndarray, min_bytes: int) -> np.ndarray:
     """Where in the flat bytes of a collection those windows start that also start elsewhere in it, ascending.
 
-    A symbol is up to eight bytes, and each text enters once for every byte at which its first symbol can begin.
-    That gives the same suffixes as single bytes would, in an eighth of the rounds.
+    A symbol is several bytes, and each text enters once for every byte at which its first symbol can begin. That
+    gives as many suffixes as single bytes would, and the same matches, in a fraction of the rounds.
     """
-    step = math.gcd(min_bytes, 8)
-    symbols = pa.array(eight_bytes(texts.values) << (64 - 8 * step)).dictionary_encode().indices.to_numpy()
+    step = next(size for size in range(_MAX_SYMBOL_BYTES, 0, -1) if min_bytes % size == 0)
     firsts = (texts.offsets[:-1, None] + np.arange(step)).ravel()
     lengths = (np.repeat(texts.offsets[1:], step) - firsts) // step
     places = np.repeat(firsts, lengths) + step * ranges(np.zeros_like(firsts), lengths)
-    index = bwt.build_index(Ragged(symbols[places], offsets_of(lengths)), min_bytes // step)
+    spelled = np.ndarray(len(texts.values) - step + 1, f"V{step}", texts.values, strides=(1,))[places]
+    symbols = pa.Array.from_buffers(pa.binary(step), len(places), [None, pa.py_buffer(spelled)]).dictionary_encode()
+    strings = Ragged(symbols.indices.to_numpy(), offsets_of(lengths))
+    entered = np.concatenate([np.arange(len(strings)), np.flatnonzero(np.repeat(twice, step))])
+
+    index = bwt.build_index(strings.take(entered), min_bytes // step)
     matches_above = np.append(index.lcps >= min_bytes // step, False)
-    return np.sort(places[index.starts[matches_above[index.rows] | matches_above[index.rows + 1]]])
+    matched = index.starts[matches_above[index.rows] | matches_above[index.rows + 1]]
+    return np.sort(places[matched[matched < len(places)]])
