@@ -4,9 +4,10 @@ No pair of candidates ever becomes a row. Every bucket is handed to its most cen
 compares the texts that a pivot has gathered by one matrix product. It returns a single link per text.
 
 A large group is compared in blocks, each with the pivot, which is linear work and connects most near copies. Only
-the strays, which did not reach the pivot, can still owe a link. Those with too many shingles of their own provably
-owe none. The rest meet more and more of the group's blocks, until they reach the pivot or have met them all. So
-no link between texts that share a bucket is lost.
+the strays, which did not reach the pivot, can still owe a link. Texts that share a shingle which is rare in the
+group are then compared as small groups of their own. That settles every stray whose common shingles alone could
+not make a link. The rest meet more and more of the group's blocks, until they reach the pivot or have met them all.
+So no link between texts that share a bucket is lost.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def alike_components(signed: DataFrame, texts: DataFrame, likeness: Likeness) ->
     members = settle(signed.join(groups, "node", "left_semi").drop("digest", "buckets"))
     if members.rows:
         contents = spans.fetch(texts, members.frame, members.rows).frame.select("node", "size", "data")
-        links = links.unionByName(_verified_links(groups, contents, likeness))
+        links = links.unionByName(_verified_links(groups, contents, likeness, rare=likeness.block_members))
     components = connected_components(links.toDF("source", "target"), may_broadcast=False).toDF("node", "component")
     linked = settle(signed.select("node", *ROW_KEY, "start", "end").join(components, "node")).frame
     firsts = settle(linked.groupBy("component").agg(F.min(F.struct(*ROW_KEY, "start", "node")).alias("first"))).frame
@@ -147,23 +148,33 @@ def _groups(signed: DataFrame, copies: DataFrame) -> DataFrame:
     return settle(grouped.select("pivot", F.explode(F.array("node", "pivot")).alias("node")).distinct()).frame
 
 
-def _verified_links(groups: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
+def _verified_links(groups: DataFrame, contents: DataFrame, likeness: Likeness, rare: int) -> DataFrame:
+    """Links from `node` to `root` that connect all alike texts of each group. Up to `rare` hold a rare shingle."""
     sized = groups.join(contents.drop("data"), "node").groupBy("pivot")
     shapes = settle(sized.agg(_block_count(likeness).alias("blocks"), F.min("size").alias("least_size"))).frame
     members = groups.join(shapes, "pivot").withColumn("anchored", F.col("node") == F.col("pivot"))
     blocks = F.when(F.col("anchored"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_own("blocks")))
     cells = members.withColumn("block", F.explode(blocks)).withColumn("cell", F.xxhash64("pivot", "block"))
     compared = _compare(cells.join(contents, "node"), likeness, blocks_met=1)
-    outcomes = [compared.frame]
+    found = [compared.frame]
     if compared.metrics["strays"]:
-        crowded = compared.frame.where("blocks > 1").withColumn("anchored", F.col("root") == F.col("pivot"))
-        private = _private_shingles(members.where("blocks > 1").join(contents, "node"), likeness)
-        # At best, a partner has all of a text's other shingles, and is as small as any member.
-        able = F.expr(f"100 * (size - private) >= {likeness.percent} * greatest(size, least_size + private)")
-        judged = crowded.join(private, ["pivot", "node"], "left").fillna(0).join(shapes.drop("blocks"), "pivot")
-        partners = settle(judged.where("node != pivot").where(F.col("anchored") | able)).frame
-        outcomes += _pursue_strays(partners, contents, likeness)
-    return reduce(DataFrame.unionByName, outcomes).where("node != root").select("node", "root")
+        crowded = compared.frame.where("blocks > 1 AND node != pivot").withColumn("anchored", F.expr("root = pivot"))
+        described = crowded.join(shapes.drop("blocks"), "pivot").join(contents.drop("size"), "node")
+        found += _links_of_strays(settle(described).frame, likeness, rare)
+    return reduce(DataFrame.unionByName, (links.select("node", "root") for links in found)).where("node != root")
+
+
+def _links_of_strays(members: DataFrame, likeness: Likeness, rare: int) -> Iterator[DataFrame]:
+    contents = members.select("node", "size", "data").dropDuplicates(["node"])
+    holdings = _rare_holdings(members, likeness, rare)
+    if holdings.metrics["shared"]:
+        circles = holdings.frame.selectExpr("first_holder AS pivot", "node").dropna().distinct()
+        yield _verified_links(settle(circles).frame, contents, likeness, rare=1)
+    apart = holdings.frame.groupBy("pivot", "node").agg(F.sum("count").alias("apart"))
+    judged = members.drop("data").join(apart, ["pivot", "node"], "left").fillna(0)
+    # At best, any other partner has all of a text's common shingles, and is as small as any member.
+    able = F.expr(f"100 * (size - apart) >= {likeness.percent} * greatest(size, least_size + apart)")
+    yield from _pursue_strays(settle(judged.where(F.col("anchored") | able)).frame, contents, likeness)
 
 
 def _block_count(likeness: Likeness) -> Column:
@@ -193,21 +204,32 @@ def _pursue_strays(partners: DataFrame, contents: DataFrame, likeness: Likeness)
         met = reach
 
 
-def _private_shingles(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per `pivot` and `node`, the number of `private` shingles, if any: those that no other in the group has."""
+def _rare_holdings(members: DataFrame, likeness: Likeness, rare: int) -> Materialized:
+    """The rare shingles that strays have: their `count` per `pivot`, `node` and `first_holder`, null if unshared."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "data"):
             sets = likeness.shingles(Ragged.of_bytes(chunk["data"]))
-            pivots, nodes = (chunk[name].to_numpy()[sets.owners()] for name in ("pivot", "node"))
-            keys = sets.values ^ mix(pivots.view(np.uint64))
-            keys, at, holders = np.unique(keys.view(np.int64), return_index=True, return_counts=True)
-            yield {"pivot": pivots[at], "shingle": keys, "node": nodes[at], "holders": holders}
-
-    texts = members.select("pivot", "node", "data")
-    held = map_batches(texts, run, "pivot bigint, shingle bigint, node bigint, holders bigint")
-    tally = held.groupBy("pivot", "shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
-    return tally.where("holders = 1").groupBy("pivot", "node").agg(F.count("*").alias("private"))
+            pivots, nodes, anchored = map(np.asarray, chunk.drop_columns("data").take(sets.owners()).columns)
+            keys = (sets.values ^ mix(pivots.view(np.uint64))).view(np.int64)
+            order = np.argsort(keys)
+            firsts = np.flatnonzero(changes(keys[order]))
+            yield {
+                "pivot": pivots[order[firsts]],
+                "shingle": keys[order[firsts]],
+                "nodes": Ragged(nodes[order], np.append(firsts, len(order))).to_lists(),
+                "anchored": np.logical_and.reduceat(anchored[order], firsts),
+            }
+
+    texts = members.select("pivot", "node", "anchored", "data")
+    held = map_batches(texts, run, "pivot bigint, shingle bigint, nodes array<bigint>, anchored boolean")
+    holders = F.min(F.array_min("nodes")).alias("first_holder"), F.sum(F.size("nodes")).alias("holders")
+    tally = held.groupBy("pivot", "shingle").agg(*holders, F.every("anchored").alias("anchored"))
+    tally = settle(tally.where(f"holders <= {rare} AND NOT anchored")).frame
+    own = tally.where("holders = 1").selectExpr("pivot", "first_holder AS node", "NULL AS first_holder")
+    shared = held.join(tally.where("holders > 1"), ["pivot", "shingle"]).withColumn("node", F.explode("nodes"))
+    holdings = own.unionByName(shared.select(own.columns)).groupBy(own.columns).count()
+    return settle(holdings, F.count("first_holder").alias("shared"))
 
 
 def _compare(cells: DataFrame, likeness: Likeness, blocks_met: int) -> Materialized:

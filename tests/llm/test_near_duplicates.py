@@ -1,5 +1,6 @@
 """Near-duplicate documents and paragraphs against comparing all pairs."""
 
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -79,9 +80,21 @@ def test_large_groups_are_split_without_losing_a_link(spark, as_if_large, uncoal
     for _ in range(150):
         family.append(edited(random, random.choice(family[:12]), random.randint(0, 3)))
     strangers = [f"{passage} {prose(random, random.randint(9, 30))}" for _ in range(80)]
+    couples = [f"{passage} {prose(random, 40)}" for _ in range(30)]
+    strangers += [*couples, *(edited(random, text, 2) for text in couples)]
     assert_equals_all_pairs(spark, [*strangers, *family, *[family[5]] * 100], likeness=Likeness(block_members=6))
 
 
+def test_one_bucket_that_holds_everything_still_gives_every_link(spark, monkeypatch):
+    random = Random(8)
+    stock = prose(random, 60).split()
+    texts = [" ".join(stock[random.randint(0, 12) : random.randint(35, 60)]) for _ in range(50)]
+    texts = [edited(random, text, random.randint(0, 3)) for text in texts]
+    texts += [edited(random, text, 1) for text in texts]
+    monkeypatch.setattr(minhash, "CirculantMinHash", partial(minhash.CirculantMinHash, ring=1))
+    assert_equals_all_pairs(spark, texts, likeness=Likeness(block_members=3), banding=Banding(1, 1))
+
+
 def test_dropping_keeps_one_row_of_each_class_with_all_columns(spark):
     random = Random(4)
     text, other = prose(random, 80), prose(random, 80)
