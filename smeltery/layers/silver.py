@@ -163,7 +163,7 @@ def merge(
         held = held_versions(change, incoming, size) if held is None else held
         pairs = _counted(compare_versions(held, incoming, "left", arrival, any_order), observation)
         change.upsert(SILVER, pairs.where("accepted").select(KEY, "new.*"), [KEY], size)
-        if rewrite:
+        if change.due_for_rewrite(SILVER) and rewrite:
             change.compact(SILVER)
     return _logged(MergeCounts(**observation.get))
 

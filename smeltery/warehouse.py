@@ -279,8 +279,9 @@ class Change(Snapshot):
             self.replace(name, rows, table.key, table.bucketed, table.order, _rows(table.parts))
 
     def due_for_rewrite(self, name: str, more_rows: int = 0) -> bool:
+        """Adopted data is due as soon as upserts keep coming, because each has to scan all of it until then."""
         first, *later = self._table(name).parts
-        return _rows(later) + more_rows > REWRITE_SHARE * first.rows
+        return _rows(later) + more_rows > REWRITE_SHARE * first.rows or (first.adopted and bool(later))
 
     def _add(self, name: str, rows: DataFrame, size: int | None) -> DataFrame:
         part = self._write(name, self.tables[name], rows, size)

@@ -1,5 +1,7 @@
 """A small batch must read a small part of the tables that it changes."""
 
+from functools import partial
+
 import pytest
 
 from smeltery.layers import gold, reports, silver
@@ -68,6 +70,14 @@ def test_the_merge(spark, warehouse, many, rows_read):
     assert warehouse.row_counts()["silver"] == ROWS + 5
 
 
+def test_adopted_silver_gets_its_layout_once_small_batches_keep_coming(spark, warehouse, many, rows_read, tmp_path):
+    silver.adopt(warehouse, str(land(tmp_path / "given.parquet", many.toArrow())))
+    batches = [ten_rows(spark, many, day, f"2024-06-0{day}") for day in (1, 2, 3)]
+    read = [rows_read(partial(apply, silver.merge, warehouse, batch)) for batch in batches]
+    assert read[1] < 3 * ROWS and read[2] < ROWS / 25
+    assert warehouse.row_counts()["silver"] == ROWS + 15
+
+
 def test_the_refresh_of_gold(spark, warehouse, many, rows_read):
     for rows in (many, ten_rows(spark, many, 1, "2024-06-01")):
         apply(gold.merge_and_refresh, warehouse, rows)
