@@ -361,7 +361,10 @@ class Warehouse:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Publish everything written in the block at its end, or nothing if it raises."""
+        """Publish everything written in the block at its end, or nothing if it raises.
+
+        The block's folders are then removed. A task that is still being cancelled may leave an unused one behind.
+        """
         change = Change(self.current())
         try:
             yield change

@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from smeltery.layers import gold, reports, silver
 from smeltery.streaming import bursts
@@ -42,10 +43,18 @@ def rows_read(spark):
         tracker = spark.sparkContext.statusTracker()
         return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup("marker"))).stageIds)
 
+    def records(stage):
+        try:
+            return context.statusStore().lastStageAttempt(stage).inputRecords()
+        except Py4JJavaError as error:
+            # Once the record is full, stages that were skipped leave it at once; those that ran go oldest first.
+            assert "NoSuchElementException" in str(error)
+            return 0
+
     def count(action):
         first = last_stage()
         action()
-        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in range(first, last_stage()))
+        return sum(map(records, range(first, last_stage())))
 
     return count
 
@@ -74,7 +83,7 @@ def test_adopted_silver_gets_its_layout_once_small_batches_keep_coming(spark, wa
     silver.adopt(warehouse, str(land(tmp_path / "given.parquet", many.toArrow())))
     batches = [ten_rows(spark, many, day, f"2024-06-0{day}") for day in (1, 2, 3)]
     read = [rows_read(partial(apply, silver.merge, warehouse, batch)) for batch in batches]
-    assert read[1] < 3 * ROWS and read[2] < ROWS / 25
+    assert ROWS <= read[1] < 3 * ROWS and 0 < read[2] < ROWS / 25
     assert warehouse.row_counts()["silver"] == ROWS + 15
 
 

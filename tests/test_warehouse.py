@@ -32,7 +32,7 @@ def test_a_failed_change_leaves_no_trace(spark, warehouse):
     warehouse.save("one", spark.range(1))
     with pytest.raises(Exception, match="out of luck"), warehouse.change() as change:
         change.replace("one", spark.range(5))
-        change.replace("two", spark.range(1).selectExpr("int(raise_error('out of luck')) AS id"))
+        change.replace("two", spark.range(1, numPartitions=1).selectExpr("int(raise_error('out of luck')) AS id"))
     assert Warehouse(spark, warehouse.root).row_counts() == {"one": 1}
     assert warehouse.unused_folders() == []
 
