@@ -44,7 +44,7 @@ _DIGEST = ["digest_high", "digest_low"]
 _SPAN = "doc_key bigint, text_key bigint, start int, end int"
 _SEGMENT = f"{_SPAN}, anchor bigint, digest_high bigint, digest_low bigint"
 
-_MAX_SYMBOL_BYTES = 32
+_MAX_SYMBOL_BYTES = 40
 
 # Both keep a task's arrays in the processor's cache.
 _SCAN_BYTES = 2**16
