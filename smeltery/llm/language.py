@@ -3,19 +3,23 @@
 The kernel of two texts counts the character n-grams, of all lengths up to four, that are present in both, and is
 scaled so that a text's kernel with itself is one. Nyström's method stands in for the full kernel matrix with the
 columns of a few landmark texts. One regression per language tells it from all others.
+
+A book has nearly every short n-gram somewhere, whatever its language. So a long text is cut into windows, and its
+kernel is the mean of theirs, each weighed by its number of letters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import Ragged, rows_as_lists
+from smeltery.llm.arrays import Ragged, offsets_of, ranges, rows_as_lists
 from smeltery.llm.execution import Columns, chunks, columns_of, map_batches, map_texts, settle, spread
 
 UNDETERMINED = "und"
@@ -23,7 +27,11 @@ UNDETERMINED = "und"
 _LONGEST_GRAM = 4
 _GRAM_BITS = 16
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
-_TEXTS_PER_PRODUCT = 64
+_WINDOW_BYTES = 2**13
+_WINDOWS_PER_PRODUCT = 64
+
+# The outputs for a text in a learned language add up to about one. Far less means that it resembles none of them.
+_LEAST_SUPPORT = 0.4
 
 
 @dataclass(frozen=True)
@@ -36,8 +44,9 @@ class LanguageModel:
     def predict(self, docs: DataFrame) -> DataFrame:
         """Replace each `text` by `lang_pred` and `score`, the winner's share of all positive regression outputs.
 
-        A text that is null or has no letter is 'und' with score 0, as is any text if no language was learned.
-        Of languages that tie, the first in sorted order wins.
+        The score also falls if all outputs are faint, as for a script that was never learned. A text that is null
+        or has no letter is 'und' with score 0, as is any text if no language was learned. Of languages that tie,
+        the first in sorted order wins.
         """
         return map_texts(docs, self.classify, "lang_pred string, score double")
 
@@ -57,7 +66,7 @@ class LanguageModel:
             return {"lang_pred": names.repeat(len(texts)), "score": np.zeros(len(texts))}
         outputs, lettered = _project(texts, self.weights)
         support = outputs.astype(np.float64).clip(min=0)
-        scores = support.max(axis=1) / support.sum(axis=1).clip(min=np.finfo(float).tiny)
+        scores = support.max(axis=1) / support.sum(axis=1).clip(min=_LEAST_SUPPORT)
         return {"lang_pred": names[np.where(lettered, outputs.argmax(axis=1), -1)], "score": scores * lettered}
 
 
@@ -66,14 +75,13 @@ def fit(labelled: DataFrame, max_rows: int = 8000, landmarks: int = 256, ridge:
 
     A sample of at most `max_rows` distinct texts is fitted on, shared evenly among the languages. It is drawn by
     the texts' hashes, so it is the same however the rows are partitioned. At most `landmarks` of them, again shared
-    evenly, span the solution; there should be several for each language.
+    evenly, span the solution; there should be several for each language. Texts stay on the executors, which return
+    8 KiB per landmark and a number per sampled text and landmark.
     """
     sample = _sample(labelled, max_rows)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = sample.withColumn("place", place).orderBy("place", "draw", "lang").limit(landmarks).collect()
-    if not chosen:
+    present = _landmarks(sample, landmarks)
+    if not len(present):
         return LanguageModel([], np.zeros((2**_GRAM_BITS, 0), np.float32))
-    present, _ = presence(Ragged.of_bytes(pa.array([row["text"] for row in chosen])))
     grams = np.flatnonzero(present.any(axis=0))
     packed, scales = np.packbits(present[:, grams].T, axis=1), _scales(present)
 
@@ -109,6 +117,24 @@ def _sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     return candidates.join(F.broadcast(best), ["lang", "draw"], "left_semi")
 
 
+def _landmarks(sample: DataFrame, count: int) -> np.ndarray:
+    """The n-grams present in `count` of the sampled texts; a long one is stood for by its window with most letters."""
+
+    def describe(texts: Ragged) -> Columns:
+        packed = []
+        for no in range(len(texts)):
+            windows, _ = _windows(texts.between(no, no + 1))
+            best = ((letters.max(), present[letters.argmax()]) for present, letters in _presences(windows))
+            packed.append(np.packbits(max(best, key=itemgetter(0))[1]).tobytes())
+        return {"present": packed}
+
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = sample.select("lang", "draw", place.alias("place")).orderBy("place", "draw", "lang").limit(count)
+    described = map_texts(sample.join(F.broadcast(chosen), ["lang", "draw"], "left_semi"), describe, "present binary")
+    packed = np.frombuffer(b"".join(row["present"] for row in sorted(described.collect())), np.uint8)
+    return np.unpackbits(packed).reshape(-1, 2**_GRAM_BITS).view(bool)
+
+
 def _solve(kernels: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
     """The landmarks' coefficients. Whitening first drops the directions that repeated landmarks leave undefined."""
     strengths, directions = np.linalg.eigh(among_landmarks.astype(np.float64))
@@ -119,7 +145,7 @@ def _solve(kernels: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray
 
 
 def presence(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Which hashed n-grams each text has, and if it has a letter. Case, digits and ASCII signs make no difference."""
+    """Which hashed n-grams each text has, and how many letters. Case, digits and ASCII signs make no difference."""
     margin = " " * (_LONGEST_GRAM - 1)
     spaced = [margin + data.tobytes().decode(errors="replace").lower() for data in texts]
     points = np.frombuffer(("".join(spaced) + margin).encode("utf-32-le"), "<u4")
@@ -136,17 +162,35 @@ def presence(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         hashes += points[last : last + len(hashes)]
         hashes *= _GRAM_MULTIPLIER
         present.ravel()[row_starts + (hashes >> (32 - _GRAM_BITS))] = True
-    return present, np.logical_or.reduceat(letters, np.cumsum(lengths) - lengths)
+    return present, np.add.reduceat(letters, np.cumsum(lengths) - lengths, dtype=np.int64)
 
 
 def _scales(present: np.ndarray) -> np.ndarray:
     return np.array([np.count_nonzero(row) for row in present], np.float32) ** -0.5
 
 
+def _windows(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Each text cut between characters into one or more windows of even length, and the number of its first."""
+    counts = np.maximum(-(-texts.lengths // _WINDOW_BYTES), 1)
+    numbers = ranges(np.zeros_like(counts), counts)
+    starts = np.repeat(texts.offsets[:-1], counts) + numbers * np.repeat(texts.lengths, counts) // counts.repeat(counts)
+    cuts = np.flatnonzero(numbers)
+    for _ in range(3):
+        starts[cuts] += (texts.values[starts[cuts]] & 0xC0) == 0x80
+    return Ragged(texts.values, np.append(starts, len(texts.values))), offsets_of(counts)[:-1]
+
+
+def _presences(windows: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for first in range(0, len(windows), _WINDOWS_PER_PRODUCT):
+        yield presence(windows.between(first, first + _WINDOWS_PER_PRODUCT))
+
+
 def _project(texts: Ragged, basis: np.ndarray, grams: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, ...]:
     """The products of the texts' scaled presence vectors, at `grams`, with `basis`; and which texts have a letter."""
-    products = []
-    for first in range(0, len(texts), _TEXTS_PER_PRODUCT):
-        present, lettered = presence(texts.between(first, first + _TEXTS_PER_PRODUCT))
-        products.append((present[:, grams].astype(np.float32) @ basis * _scales(present)[:, None], lettered))
-    return tuple(map(np.concatenate, zip(*products)))
+    windows, firsts = _windows(texts)
+    weighed = [
+        (present[:, grams].astype(np.float32) @ basis * (_scales(present) * letters)[:, None], letters)
+        for present, letters in _presences(windows)
+    ]
+    products, letters = (np.add.reduceat(np.concatenate(parts), firsts) for parts in zip(*weighed))
+    return (products / np.maximum(letters, 1)[:, None]).astype(np.float32), letters > 0

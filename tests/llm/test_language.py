@@ -2,6 +2,7 @@
 
 import zlib
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,36 @@ def test_odd_rows(spark):
     assert_same_rows(untaught.predict(docs).select("lang_pred", "score").distinct(), [("und", 0.0)])
 
 
+def test_windows_cover_whole_texts_and_split_no_character():
+    texts = ["", "short", "ж😀é" * 9_001, None, "a" * 2**13, "a" * (2**13 + 1)]
+    windows, firsts = language._windows(Ragged.of_bytes(pa.array(texts)))
+    pieces = np.split(np.array([data.tobytes().decode() for data in windows], object), firsts[1:])
+    assert ["".join(own) for own in pieces] == [text or "" for text in texts]
+    assert [len(own) for own in pieces] == [1, 1, 9, 1, 1, 2]
+
+
+def test_books_are_identified_and_foreign_scripts_rejected(spark, larger_sample_dir):
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in sample_documents(larger_sample_dir)]
+    random = Random(4)
+    # Made-up words stand for the names and quotations by which a book comes to hold nearly every n-gram.
+    chapters = [(f"{text} {prose(random, 20, ascii_lowercase)}", name) for _, text, name in rows * 3]
+    names = sorted({name for _, name in chapters})
+    books = [(-1, " ".join(text for text, own in chapters if own == name), name) for name in names]
+    foreign = [(-2, "Это русский текст о погоде и о жизни в большом городе", None), (-3, "这是一个关于天气的句子", None)]
+    model = language.fit(frame(spark, rows, DOCUMENT))
+    docs = frame(spark, [*books, *foreign], DOCUMENT)
+    assert model.predict(docs).where("lang = lang_pred AND score > 0.7").count() == len(books)
+    assert_same_rows(model.keep_identified(docs).select("doc_id"), [(-1,)] * len(books))
+
+
+def test_books_alone_can_teach(spark):
+    random = Random(5)
+    books = [(1, "1 " * 9_000 + prose(random, 9_000, ALPHABETS[name]), name) for name in [*ALPHABETS] * 2]
+    model = language.fit(frame(spark, books, DOCUMENT))
+    unseen = [(2, prose(random, 200, letters), name) for name, letters in ALPHABETS.items()]
+    assert model.predict(frame(spark, unseen, DOCUMENT)).where("lang != lang_pred").isEmpty()
+
+
 def test_the_query_is_right_for_held_out_documents(spark, larger_sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in sample_documents(larger_sample_dir)}
     predicted = queries.language_predictions(spark, larger_sample_dir).collect()
