@@ -9,23 +9,20 @@ which packs them into as many bits as the vocabulary needs, and the ascending co
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from smeltery.functions.values import or_zero
 from smeltery.llm.arrays import Ragged, offsets_of
+from smeltery.llm.encoders import TextEncoder, WordEncoder
 from smeltery.llm.execution import STEP_SETTINGS, Columns, PerWorker, chunks, map_batches, settle, valid_text
 from smeltery.llm.vocabularies import read_tokenizer
-from smeltery.llm.words import is_space, word_bounds
 from smeltery.operators.joins import attach
 from smeltery.operators.running import OrderedGroups, before
 from smeltery.session import default_settings
@@ -35,14 +32,6 @@ _TOKENS = "doc_id bigint, part int, offset bigint, n_tokens bigint, token_ids ar
 _PARTS = "part int, first_token bigint"
 
 _CHUNK_BYTES = 2**22
-_REMEMBERED_WORDS = 650_000
-_TEXTS_PER_CALL = 256
-
-# The punctuation that is parted from a letter before it, so that "word," is no new word; as a table of all bytes.
-_IS_PUNCTUATION = bytes(byte in b'!"#$%&()*,./:;?' for byte in range(256))
-
-# New words are encoded many at a time, with this rare sign between them.
-_SEPARATOR = "`"
 
 
 @dataclass(frozen=True)
@@ -65,6 +54,9 @@ class Layout:
             "parquet.page.size.row.check.min": 1,
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#token_ids.list.element": self.dictionary,
+            # Nearly every page has low and high token ids, so their statistics would skip nothing.
+            "parquet.column.statistics.enabled#token_ids.list.element": False,
+            "parquet.size.statistics.enabled#token_ids.list.element": False,
         }
 
 
@@ -78,7 +70,7 @@ def write_tokens(
     that drops white space and ends a word at punctuation just as it does there.
     """
     spark = docs.sparkSession
-    encoder = PerWorker(spark, _WordEncoder if by_word else _TextEncoder, read_tokenizer(spark, tokenizer_file))
+    encoder = PerWorker(spark, WordEncoder if by_word else TextEncoder, read_tokenizer(spark, tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         passed = 0
@@ -114,59 +106,3 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     parts = parquet.read(spark, f"{path}/parts", _PARTS)
     tokens = attach(parquet.read(spark, f"{path}/tokens", _TOKENS), parts, ["part"], null_keys=False)
     return tokens.selectExpr("doc_id", "first_token + offset AS start", "n_tokens", "token_ids")
-
-
-class _TextEncoder:
-    def __init__(self, definition: str) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode(self, texts: Ragged) -> Ragged:
-        return self._encode([data.tobytes().decode() for data in texts])
-
-    def _encode(self, strings: list[str]) -> Ragged:
-        values, lengths = [np.zeros(0, np.int32)], []
-        for first in range(0, len(strings), _TEXTS_PER_CALL):
-            some = strings[first : first + _TEXTS_PER_CALL]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            values.append(np.fromiter(chain.from_iterable(ids), np.int32))
-            lengths += map(len, ids)
-        return Ragged(np.concatenate(values), offsets_of(np.array(lengths, np.int64)))
-
-
-class _WordEncoder(_TextEncoder):
-    """Remembers the ids of the first words that a worker meets, among which are all the frequent ones."""
-
-    def __init__(self, definition: str) -> None:
-        super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
-        self._separator_ids = self._encode([_SEPARATOR]).values
-
-    def encode(self, texts: Ragged) -> Ragged:
-        data = texts.values
-        signs = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_PUNCTUATION), bool)) + 1
-        starts, ends = word_bounds(texts, breaks=signs[(data[signs - 1] | 0x20) - ord("a") < 26])
-        words = Ragged(data[~is_space(data)], offsets_of(ends - starts)).to_binary().dictionary_encode()
-        packed = Ragged.of_bytes(self._packed_ids(words.dictionary).take(words.indices))
-        return Ragged(packed.values.view(np.int32), packed.offsets[np.searchsorted(starts, texts.offsets)] // 4)
-
-    def _packed_ids(self, words: pa.Array) -> pa.Array:
-        spellings = words.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, spellings), object, len(words))
-        new = np.flatnonzero(np.equal(packed, None))
-        for first in range(0, len(new), _TEXTS_PER_CALL):
-            some = new[first : first + _TEXTS_PER_CALL]
-            packed[some] = self._encode_words(spellings[some]).to_binary().to_numpy(zero_copy_only=False)
-        self._known.update(islice(zip(spellings[new], packed[new]), _REMEMBERED_WORDS - len(self._known)))
-        return pa.array(packed, pa.large_binary())
-
-    def _encode_words(self, words: np.ndarray) -> Ragged:
-        """One text is cheaper than many, if the separators can be told from the ids of the words."""
-        ids = self._encode([f" {_SEPARATOR} ".encode().join(words).decode()]).values
-        between = np.isin(ids, self._separator_ids, kind="sort")
-        if len(self._separator_ids) != 1 or between.sum() != len(words) - 1:
-            return self._encode([word.decode() for word in words])
-        return Ragged(ids, np.concatenate([[0], np.flatnonzero(between), [len(ids)]])).where(~between)
