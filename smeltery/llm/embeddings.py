@@ -137,12 +137,25 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for first in range(0, len(guests), _ROWS_PER_PRODUCT):
         party = guests[first : first + _ROWS_PER_PRODUCT]
-        left, right = np.divmod(np.flatnonzero(units[party] @ host_units >= min_cosine), len(hosts))
-        left, right = party[left], hosts[right]
+        near = units[party] @ host_units >= min_cosine
+        rows, columns = near.any(axis=1), near.any(axis=0)
+        left, right, linked = party[rows], hosts[columns], near[rows].compress(columns, axis=1)
         # Residents visit their own cell too, so each pair of them comes up twice.
-        counts = ((homes[left] != cells[0]) | (nodes[left] < nodes[right])) & (lengths[left] == lengths[right])
-        left, right = left[counts], right[counts]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        labels = join_labels(labels, left, right)
+        linked &= (homes[left, None] != cells[0]) | (nodes[left, None] < nodes[right])
+        linked &= lengths[left, None] == lengths[right]
+        links[left] += np.einsum("ij,j->i", linked, copies[right])
+        links[right] += np.einsum("ij,i->j", linked, copies[left])
+        labels = _connect(labels, left, right, linked)
     return pa.table({"node": nodes, "links": links, "root": nodes[labels]}).filter(links > 0)
+
+
+def _connect(labels: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Join the components that a matrix links, without listing the pairs of a crowd of near copies.
+
+    In each round every vector follows one link out of its component, which at least halves those still to be joined.
+    """
+    while (linked := linked & (labels[left, None] != labels[right])).any():
+        rows, columns = linked.any(axis=1), linked.any(axis=0)
+        labels = join_labels(labels, left[rows], right[linked.argmax(axis=1)[rows]])
+        labels = join_labels(labels, left[linked.argmax(axis=0)[columns]], right[columns])
+    return labels
