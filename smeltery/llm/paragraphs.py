@@ -2,7 +2,9 @@
 
 A paragraph is a line. Paragraphs that collide in a band are compared exactly, and of each component of alike ones
 only the first stays. A passage that was pasted into the middle of other text leaves its paragraphs too unlike for
-that, so excerpts at content-defined places are matched as well, word for word.
+that, so runs of words are matched as well, word for word. Each run holds a shorter seed that its content alone
+selects, and the runs around one seed form a segment. A run can only repeat if its seed does, and equal segments are
+matched whole. So runs are compared one by one only where different segments share a seed, as at a passage's ends.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import spans
-from smeltery.llm.arrays import Ragged, changes, mix, window_hashes, window_minimizers
+from smeltery.llm.arrays import Ragged, changes, mix, ranges, window_hashes, window_minimizers
 from smeltery.llm.execution import (
     ROW_KEY,
     Columns,
@@ -30,9 +32,13 @@ from smeltery.llm.execution import (
 )
 from smeltery.llm.similarity import SIGNED, Banding, Likeness, alike_components
 from smeltery.llm.words import Words, lower_ascii, shingle_sets, split_words
+from smeltery.storage.scratch import Materialized
 
 _MAX_COORDINATES = 64
 
+# Words that are matched exactly: where they lie, and their 96-bit hash.
+_HASHED = "start int, end int, hash bigint, checksum int"
+
 # For the words of many texts: the first and last word of each unit found, and its further columns.
 Cutter = Callable[[Ragged, Words], tuple[np.ndarray, np.ndarray, Columns]]
 
@@ -41,7 +47,7 @@ def remove_repeated_paragraphs(
     docs: DataFrame,
     likeness: Likeness = Likeness(),
     min_words: int = 32,
-    passage_words: int = 50,
+    passage_words: int = 32,
     recall: float = 0.995,
     seed: int = 0,
 ) -> DataFrame:
@@ -49,7 +55,7 @@ def remove_repeated_paragraphs(
 
     Nothing shorter than `min_words` counts as a repeat, which spares headings and stock phrases. The bands are tuned
     to find paragraphs at the very threshold with the chance `recall`, and closer ones more surely. Every repeated
-    passage of `passage_words` is found, and goes but for at most `passage_words - min_words` words at either end.
+    passage of `passage_words` or more goes from its first word to its last, wherever lines break.
     Returns every row with its shortened `text` and the figures of `spans.cut_out`. A row that is repeated with the
     same id and text is one document, and does not lose its text to itself.
     """
@@ -58,8 +64,7 @@ def remove_repeated_paragraphs(
     texts = docs.select(*row_key(), valid_text())
     banding = Banding.tuned(likeness.percent / 100, recall, _MAX_COORDINATES)
     paragraphs = _later_paragraphs(texts, partial(_paragraphs, likeness, banding, min_words, seed), likeness)
-    excerpts = _later_excerpts(texts, partial(_excerpts, min_words, passage_words))
-    return spans.cut_out(docs, paragraphs.unionByName(excerpts))
+    return spans.cut_out(docs, paragraphs.unionByName(_later_passages(texts, passage_words)))
 
 
 def _later_paragraphs(texts: DataFrame, cutter: Cutter, likeness: Likeness) -> DataFrame:
@@ -69,12 +74,27 @@ def _later_paragraphs(texts: DataFrame, cutter: Cutter, likeness: Likeness) -> D
     return later
 
 
-def _later_excerpts(texts: DataFrame, cutter: Cutter) -> DataFrame:
-    excerpts = settle(_units(texts, cutter, "start int, end int, hash bigint, checksum int"))
-    shared = settle(with_repeated_key(excerpts.frame, "hash")).frame
-    excerpts.discard()
-    firsts = settle(shared.groupBy("hash", "checksum").agg(F.min(F.struct(*ROW_KEY, "start")).alias("first"))).frame
-    return _after_the_first(shared.join(firsts, ["hash", "checksum"]))
+def _later_passages(texts: DataFrame, length: int) -> DataFrame:
+    """Spans that cover every run of `length` words which also occurs earlier, and so all of any longer passage."""
+    segments = settle(_units(texts, partial(_segments, length), f"{_HASHED}, seed bigint, runs int"))
+    shared = settle(with_repeated_key(segments.frame, "seed"))
+    segments.discard()
+    distinct = _first_occurrences(shared.frame, "seed", "runs")
+    copies = _after_the_first(shared.frame.join(distinct.frame, ["hash", "checksum"]))
+    shared.discard()
+
+    hits = with_repeated_key(distinct.frame.select("seed", "runs", "first.*"), "seed")
+    by_row = hits.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "runs")).alias("hits"))
+    runs = settle(_runs(texts.join(by_row.hint("shuffle_hash"), ROW_KEY), length))
+    firsts = _first_occurrences(runs.frame)
+    later = _after_the_first(runs.frame.join(firsts.frame, ["hash", "checksum"]))
+    for step in (distinct, runs, firsts):
+        step.discard()
+    return copies.unionByName(later)
+
+
+def _first_occurrences(units: DataFrame, *details: str) -> Materialized:
+    return settle(units.groupBy("hash", "checksum", *details).agg(F.min(F.struct(*ROW_KEY, "start")).alias("first")))
 
 
 def _after_the_first(units: DataFrame) -> DataFrame:
@@ -113,13 +133,44 @@ def _signatures(sets: Ragged, coordinates: int, seed: int) -> np.ndarray:
     return np.column_stack([np.minimum.reduceat(hashes * factor, sets.offsets[:-1]) for factor in multipliers])
 
 
-def _excerpts(length: int, passage_words: int, texts: Ragged, words: Words) -> tuple[np.ndarray, np.ndarray, Columns]:
-    """Of every run of `passage_words`, the excerpt of `length` words with the least hash."""
-    hashes = mix(window_hashes(words.hashes.values, length))
-    picked = window_minimizers(hashes, passage_words - length + 1)
-    owners = words.hashes.owners()
-    picked = picked[owners[: len(picked)] == owners[passage_words - 1 :]]
-    firsts = picked[changes(picked)].astype(np.int64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes.values)])
-    checksums = (sums[firsts + length] - sums[firsts]).astype(np.int32)
-    return firsts, firsts + length - 1, {"hash": hashes[firsts].view(np.int64), "checksum": checksums}
+def _segments(length: int, texts: Ragged, words: Words) -> tuple[np.ndarray, np.ndarray, Columns]:
+    """The stretches whose `runs` of `length` words all have the same `seed`: their excerpt with the least hash."""
+    # The width changes no result: shorter seeds are fewer, and longer ones repeat less often on their own.
+    width = length - length // 2
+    excerpts = window_hashes(words.hashes.values, width)
+    starts = ranges(words.hashes.offsets[:-1], np.maximum(words.hashes.lengths - length + 1, 0))
+    picked = window_minimizers(mix(excerpts), length - width + 1)[starts]
+    opens = np.flatnonzero(changes(picked))
+    firsts, runs, seeds = starts[opens], np.diff(opens, append=len(starts)), excerpts[picked[opens]]
+    lasts = firsts + runs + length - 2
+    hashes = _sums(mix(window_hashes(excerpts, length, width)), firsts, firsts + runs)
+    checksums = _sums(words.hashes.values, firsts, lasts + 1).astype(np.int32)
+    details = {"hash": hashes.view(np.int64), "checksum": checksums, "seed": seeds.view(np.int64), "runs": runs}
+    return firsts, lasts, details
+
+
+def _runs(texts: DataFrame, length: int) -> DataFrame:
+    """Each run of `length` words in the segments that the `hits` of a text name."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks(batches, "text"):
+            data = lower_ascii(Ragged.of_bytes(chunk["text"]))
+            words = split_words(data)
+            starts, counts = (field.to_numpy() for field in chunk["hits"].flatten().flatten())
+            owners = np.repeat(np.arange(len(chunk)), chunk["hits"].value_lengths().to_numpy())
+            firsts = ranges(np.searchsorted(words.starts, data.offsets[owners] + starts), counts)
+            owners = owners.repeat(counts)
+            yield {
+                **columns_of(chunk.select(ROW_KEY).take(owners)),
+                "start": words.starts[firsts] - data.offsets[owners],
+                "end": words.ends[firsts + length - 1] - data.offsets[owners],
+                "hash": window_hashes(words.hashes.values, length)[firsts].view(np.int64),
+                "checksum": _sums(words.hashes.values, firsts, firsts + length).astype(np.int32),
+            }
+
+    return map_batches(texts, run, f"doc_key bigint, text_key bigint, {_HASHED}")
+
+
+def _sums(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
+    return totals[ends] - totals[starts]

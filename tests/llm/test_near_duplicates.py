@@ -143,6 +143,18 @@ def test_passages_inside_other_paragraphs_are_found_and_nothing_else(spark):
         assert len(words_of(row.text)) <= len(words_of(texts[row.doc_id])) - 32
 
 
+def test_passages_go_from_their_first_word_to_their_last(spark):
+    random = Random(9)
+    passages = [prose(random, count) for count in (*range(32, 52), 200)]
+    # The earliest texts hold every seed, but none of the passages.
+    parts = [" ".join(words[no : no + 19]) for words in map(str.split, passages) for no in range(len(words) - 15)]
+    earlier = [" ".join(f"{part} ({no})" for no, part in enumerate(parts)), *passages]
+    around = [(prose(random, 99), passage.replace(" ", "\n", 9), prose(random, 99)) for passage in passages]
+    cleaned = paragraphs.remove_repeated_paragraphs(documents(spark, [*earlier, *map(" ".join, around)]))
+    expected = [*earlier, *(f"{before}  {after}" for before, _, after in around)]
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate(expected))
+
+
 def test_paragraphs_of_odd_rows(spark):
     random = Random(7)
     text, long = prose(random, 40), prose(random, 30_000)
