@@ -5,16 +5,19 @@ A source's block number j has the quotient target / (2j + 1). The mix is the blo
 consecutive runs of them are its shards. So every shard has a whole number of blocks of each source, and any number
 of leading shards is itself an apportionment of the targets.
 
+A common divisor settles all but a few seats per source, and only the blocks that contest those are ranked. So the
+work does not depend on the length of a block.
+
 Blocks of a source are consecutive, so all its documents are taken whole except for the one in which they end.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.values import finite, or_zero
@@ -24,32 +27,62 @@ from smeltery.operators.joins import attach, join_null_safe
 from smeltery.operators.running import OrderedGroups, after, before, row_number, through
 from smeltery.storage.scratch import Materialized
 
-DEFAULT_BLOCKS = 2**17
+
+@dataclass(frozen=True)
+class House:
+    """The seats that blocks of `block_words` compete for, when the targets of so many `sources` add up to `words`."""
+
+    words: float
+    sources: int
+    block_words: int
+    shard_blocks: int
+
+    @property
+    def seats(self) -> int:
+        return round(self.words / self.block_words)
+
+    @property
+    def slack(self) -> float:
+        """More than the sources' `rounded` blocks together can miss the number of seats by."""
+        return self.sources / 2 + 1
+
+    def rounded(self, seats: Column | float) -> Column:
+        """A source's blocks under the divisor that would give that many seats if nothing were rounded."""
+        return F.greatest(F.floor(F.col("target") * seats / (self.words or 1) + 0.5), F.lit(0))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """`sized` has a `row` per document. `pieces` has the `words` that each block takes of a `row` in an `epoch`."""
+    """`sized` has a `row` per document. `uses` has the `start` and `end` in its stream of what an `epoch` takes."""
 
     docs: DataFrame
     sized: DataFrame
     targets: Materialized
-    pieces: DataFrame
+    uses: DataFrame
+    house: House
+
+    @cached_property
+    def pieces(self) -> DataFrame:
+        """The `words`, from `first_word` on, that a `shard` takes of a `row` in an `epoch`, and the `blocks` begun."""
+        pieces = settle(_pieces(self.uses, self.house))
+        ranking = OrderedGroups(pieces.frame, [], ["priority", "source", "position"], pieces.rows)
+        seated = ranking.add(pieces.frame, seat=through(F.sum, "blocks")).drop("priority", "position")
+        return seated.withColumn("shard", F.expr(f"(seat - 1) div {self.house.shard_blocks}")).drop("seat")
 
     def report(self) -> DataFrame:
         """Per document its `size`, its source's `source_size` and `target`, and its words `taken`, repeats counted."""
-        taken = self.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+        taken = self.uses.groupBy("row").agg(F.sum("words").alias("taken"))
         rows = attach(self.sized, self.targets, ["source"]).join(taken, "row", "left")
         return rows.select("doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"), "source")
 
     def quotas(self) -> DataFrame:
         """The `blocks` and `words` that each `shard` has of each `source`."""
-        totals = F.count_distinct("block").alias("blocks"), F.sum("words").alias("words")
+        totals = F.sum("blocks").alias("blocks"), F.sum("words").alias("words")
         return self.pieces.groupBy("shard", "source").agg(*totals)
 
     def documents(self) -> DataFrame:
         """The mix itself: a document's row once per epoch that takes it, its text ending at the last word taken."""
-        uses = self.pieces.groupBy("row", "epoch").agg(F.sum("words").alias("words")).join(self.sized, "row")
+        uses = self.uses.select("row", "words").join(self.sized, "row")
         rows = self.docs.select(*row_key("source"), F.struct("*").alias("document"))
         if not self.sized.groupBy(*ROW_KEY).count().where("count > 1").isEmpty():
             rows = rows.dropDuplicates(ROW_KEY)
@@ -64,8 +97,8 @@ def mix(
     weights: DataFrame,
     share: float = 1.0,
     max_epochs: int = 3,
-    block_words: int | None = None,
-    shard_blocks: int = 2**10,
+    block_words: int = 1,
+    shard_blocks: int = 2**16,
     seed: int = 0,
 ) -> Mixture:
     """Take `share` of all words, divided among the sources by the `weight` that a table gives each `source`.
@@ -74,29 +107,25 @@ def mix(
     a source like any other. One without a positive weight gives nothing, nor does a document without words. Equal
     quotients go to the source that sorts first. The same seed gives the same mix, however rows are partitioned.
 
-    A source's words miss its target by about half of `block_words`. By default blocks are as long as it takes to
-    cut the mix into `DEFAULT_BLOCKS` of them, so a corpus of any size is apportioned equally finely.
+    A source's words miss its target by about half of `block_words`. By default a block is one word, so a small
+    source gets its share however large the corpus is.
     """
-    if share < 0 or min(max_epochs, shard_blocks, 1 if block_words is None else block_words) < 1:
+    if share < 0 or min(max_epochs, shard_blocks, block_words) < 1:
         raise ValueError("share must not be negative, and epochs, blocks and shards must be positive")
     size = or_zero(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size")
     sized = docs.select("doc_id", *row_key("source"), "source", size, F.monotonically_increasing_id().alias("row"))
     sized = settle(sized.withColumn("draw", F.xxhash64(F.lit(seed), *ROW_KEY)), or_zero(F.sum("size")).alias("words"))
     targets = _targets(sized.frame, weights, share * sized.metrics["words"], max_epochs)
-    block_words = block_words or max(math.ceil(share * sized.metrics["words"] / DEFAULT_BLOCKS), 1)
-    seats = round(targets.metrics["words"] / block_words)
+    house = House(targets.metrics["words"], targets.rows, block_words, shard_blocks)
+    won = _apportion(targets.frame, house, max_epochs)
 
-    # No source can win more than this many blocks per word of its target, plus half a block.
-    reach = (seats + targets.rows / 2) / (targets.metrics["words"] or 1)
     streams = OrderedGroups(sized.frame, ["source"], ["draw", "doc_key", "row"], sized.rows)
-    laid_out = streams.add(attach(sized.frame.where("size > 0"), targets, ["source"]), offset=before(F.sum, "size"))
-    candidates = settle(_pieces(laid_out.where("target > 0"), reach, max_epochs, block_words))
-
-    ranking = OrderedGroups(candidates.frame, [], ["priority", "source", "position"], candidates.rows)
-    opens_block = (F.col("position") % block_words == 0).cast("int")
-    seated = ranking.add(candidates.frame, seat=through(F.sum, opens_block)).where(F.col("seat") <= seats)
-    pieces = seated.withColumn("shard", F.expr(f"(seat - 1) div {shard_blocks}")).drop("priority", "position")
-    return Mixture(docs, sized.frame, targets, pieces)
+    laid_out = streams.add(attach(sized.frame.where("size > 0"), won, ["source"]), offset=before(F.sum, "size"))
+    uses = laid_out.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+    uses = uses.withColumn("start", F.col("epoch") * F.col("source_size") + or_zero("offset"))
+    uses = uses.withColumn("end", F.least(F.col("start") + F.col("size"), F.col("blocks") * block_words))
+    uses = uses.selectExpr("row", "source", "target", "epoch", "start", "end", "end - start AS words")
+    return Mixture(docs, sized.frame, targets, settle(uses.where("words > 0")).frame, house)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -125,21 +154,54 @@ def _targets(sized: DataFrame, weights: DataFrame, words: float, max_epochs: int
     return settle(sources.frame.select("source", "source_size", target), or_zero(F.sum("target")).alias("words"))
 
 
-def _pieces(laid_out: DataFrame, reach: float, max_epochs: int, block_words: int) -> DataFrame:
-    """The overlaps of documents with those blocks of their source that could win a seat."""
-    limit = F.ceil(F.col("target") * reach + 0.5) * block_words
-    uses = laid_out.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    uses = uses.withColumn("start", F.col("epoch") * F.col("source_size") + or_zero("offset"))
-    uses = uses.withColumn("end", F.least(F.col("start") + F.col("size"), limit)).where("start < end")
-    blocks = F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")
-    position = F.greatest("start", F.col("block") * block_words)
-    return uses.withColumn("block", F.explode(blocks)).select(
+def _priority() -> Column:
+    return (-F.col("target") / (2 * F.col("block") + 1)).alias("priority")
+
+
+def _apportion(targets: DataFrame, house: House, max_epochs: int) -> Materialized:
+    """The `blocks` of each source: those it has under too high a divisor, and what it wins of the seats left."""
+    sources = targets.where("target > 0")
+    supply = F.ceil(F.col("source_size") * max_epochs / house.block_words)
+    sure, reach = F.least(supply, house.rounded(house.seats - house.slack)), house.slack
+    # Sources that run dry leave seats to the others, which may take a still lower divisor to fill.
+    while True:
+        most = F.least(supply, house.rounded(house.seats + reach))
+        filled, offered = sources.agg(or_zero(F.sum(sure)), or_zero(F.sum(most))).first()
+        if offered >= house.seats:
+            break
+        reach *= 2
+    blocks = sources.where(sure < most).withColumn("block", F.explode(F.sequence(sure, most - 1)))
+    blocks = blocks.select("source", _priority())
+    ranked = OrderedGroups(blocks, [], ["priority", "source"], offered - filled).add(blocks, no=row_number())
+    gains = ranked.where(F.col("no") <= house.seats - filled).groupBy("source").count()
+    won = join_null_safe(sources, gains, ["source"], "left")
+    return settle(won.select(*sources.columns, (sure + or_zero("count")).alias("blocks")))
+
+
+def _pieces(uses: DataFrame, house: House) -> DataFrame:
+    """The uses cut so that no piece spans two shards: block by block near a shard's border, and nowhere else."""
+    size, shard = house.block_words, house.shard_blocks
+    first, beyond = F.expr(f"start div {size}"), F.expr(f"(end - 1) div {size} + 1")
+
+    def near(border: Column) -> Column:
+        bounds = (house.rounded(border * shard + slack) for slack in (-house.slack, house.slack))
+        return F.sequence(*(F.least(F.greatest(bound, first), beyond) for bound in bounds))
+
+    low = F.floor((first * house.words / F.col("target") - house.slack) / shard)
+    high = F.ceil((beyond * house.words / F.col("target") + house.slack) / shard)
+    at_borders = F.array_union(F.array(first, beyond), F.flatten(F.transform(F.sequence(low, high), near)))
+    everywhere = (beyond - first <= high - low) | F.lit(2 * house.slack >= shard)
+    cut = uses.withColumn("cuts", F.when(everywhere, F.sequence(first, beyond)).otherwise(F.sort_array(at_borders)))
+    pairs = "transform(slice(cuts, 2, size(cuts) - 1), (cut, no) -> struct(cuts[no] AS block, cut AS next_block))"
+    position, end = F.greatest("start", F.col("block") * size), F.least("end", F.col("next_block") * size)
+    return cut.select(*uses.columns, F.inline(F.expr(pairs))).select(
         "row",
         "source",
         "epoch",
         "block",
-        (-F.col("target") / (2 * F.col("block") + 1)).alias("priority"),
+        _priority(),
         position.alias("position"),
         (position - F.col("start")).alias("first_word"),
-        (F.least("end", (F.col("block") + 1) * block_words) - position).alias("words"),
+        (end - position).alias("words"),
+        (F.col("next_block") - F.col("block") - (position % size != 0).cast("int")).alias("blocks"),
     )

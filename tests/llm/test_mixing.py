@@ -54,6 +54,16 @@ def test_quotas_equal_awarding_blocks_by_highest_quotient(spark, either_size):
     assert_same_rows(mixture.report().groupBy("source").sum("taken"), taken)
 
 
+def test_a_tiny_source_gets_its_target_beside_a_huge_one(spark):
+    rows = [*((no, "a " * 20_000, "en", "huge") for no in range(100)), (100, "two words", "en", "tiny")]
+    docs = frame(spark, rows, DOCUMENT)
+    mixture = mixing.mix(docs, mixing.cyclic_weights(docs, [1]))
+    assert_same_rows(mixture.report().groupBy("source").sum("taken"), [("huge", 1_999_996), ("tiny", 6)])
+    assert_same_rows(mixture.documents().where("source = 'tiny'").select("text"), [("two words",)] * 3)
+    full, rest = divmod(2_000_002, 2**16)
+    assert_same_rows(mixture.quotas().groupBy("shard").sum("words"), enumerate([2**16] * full + [rest]))
+
+
 def test_the_seed_alone_decides_and_the_texts_are_what_the_report_says(spark):
     rows = corpus(Random(2))
     docs = frame(spark, rows, DOCUMENT)
