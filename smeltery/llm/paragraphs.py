@@ -46,16 +46,17 @@ Cutter = Callable[[Ragged, Words], tuple[np.ndarray, np.ndarray, Columns]]
 def remove_repeated_paragraphs(
     docs: DataFrame,
     likeness: Likeness = Likeness(),
-    min_words: int = 32,
+    min_words: int = 20,
     passage_words: int = 32,
     recall: float = 0.995,
     seed: int = 0,
 ) -> DataFrame:
     """Cut out all but the first, by id and position, of alike paragraphs and of equal passages, in or across texts.
 
-    Nothing shorter than `min_words` counts as a repeat, which spares headings and stock phrases. The bands are tuned
-    to find paragraphs at the very threshold with the chance `recall`, and closer ones more surely. Every repeated
-    passage of `passage_words` or more goes from its first word to its last, wherever lines break.
+    No paragraph shorter than `min_words` counts as a repeat, which spares headings and stock phrases, but a text with
+    just the words of an earlier one loses them, however few they are. The bands are tuned to find paragraphs at the
+    very threshold with the chance `recall`, and closer ones more surely. Every repeated passage of `passage_words` or
+    more goes from its first word to its last, wherever lines break.
     Returns every row with its shortened `text` and the figures of `spans.cut_out`. A row that is repeated with the
     same id and text is one document, and does not lose its text to itself.
     """
@@ -134,7 +135,10 @@ def _signatures(sets: Ragged, coordinates: int, seed: int) -> np.ndarray:
 
 
 def _segments(length: int, texts: Ragged, words: Words) -> tuple[np.ndarray, np.ndarray, Columns]:
-    """The stretches whose `runs` of `length` words all have the same `seed`: their excerpt with the least hash."""
+    """The stretches whose `runs` of `length` words all have the same `seed`: their excerpt with the least hash.
+
+    A text that is too short for a run is one segment, and its own seed.
+    """
     # The width changes no result: shorter seeds are fewer, and longer ones repeat less often on their own.
     width = length - length // 2
     excerpts = window_hashes(words.hashes.values, width)
@@ -144,6 +148,13 @@ def _segments(length: int, texts: Ragged, words: Words) -> tuple[np.ndarray, np.
     firsts, runs, seeds = starts[opens], np.diff(opens, append=len(starts)), excerpts[picked[opens]]
     lasts = firsts + runs + length - 2
     hashes = _sums(mix(window_hashes(excerpts, length, width)), firsts, firsts + runs)
+
+    short = np.flatnonzero((words.hashes.lengths > 0) & (words.hashes.lengths < length))
+    digests = shingle_sets(words.hashes.take(short), length).values
+    firsts = np.append(firsts, words.hashes.offsets[short])
+    lasts = np.append(lasts, words.hashes.offsets[short + 1] - 1)
+    hashes, seeds, runs = np.append(hashes, digests), np.append(seeds, digests), np.append(runs, np.zeros_like(short))
+
     checksums = _sums(words.hashes.values, firsts, lasts + 1).astype(np.int32)
     details = {"hash": hashes.view(np.int64), "checksum": checksums, "seed": seeds.view(np.int64), "runs": runs}
     return firsts, lasts, details

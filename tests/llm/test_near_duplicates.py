@@ -155,6 +155,15 @@ def test_passages_go_from_their_first_word_to_their_last(spark):
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate(expected))
 
 
+def test_short_copies_and_paragraphs_go_but_stock_lines_stay(spark):
+    random = Random(10)
+    line, stock, verse = prose(random, 20), prose(random, 19), prose(random, 29).replace(" ", "\n")
+    stay = ["Hello", "one two", "two one", verse, f"a\n{line}\n{stock}", stock, " ", " "]
+    later = {"Hello": "", verse: "", f"b\n{line}\nc\n{stock}": f"b\n\nc\n{stock}", f"{line} more\nd": "\nd"}
+    cleaned = paragraphs.remove_repeated_paragraphs(documents(spark, [*stay, *later]))
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate([*stay, *later.values()]))
+
+
 def test_paragraphs_of_odd_rows(spark):
     random = Random(7)
     text, long = prose(random, 40), prose(random, 30_000)
