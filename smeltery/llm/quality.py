@@ -36,29 +36,34 @@ _SYMBOLS = b"#*$%&|<>"
 _BIN_RATIO = 1.02
 _FLOOR = 1e-6
 
+_TAIL_PERCENT = 95
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure per word may exceed its group's upper quartile by some spreads, a spread being the quartiles' gap.
+    """A `signal` `per` word or line may exceed its group's upper quartile by some spreads, each the quartiles' gap.
 
     `least_spread` keeps a group that hardly varies from rejecting every trifle. A `two_sided` measure must not
-    fall as far below the lower quartile either.
+    fall as far below the lower quartile either. Where the quartiles coincide, a `by_tail` rule takes the way from
+    them to the 95th percentile as its spread. That does not suit a measure whose tail is the junk itself.
     """
 
     name: str
     signal: str
     least_spread: float
     two_sided: bool = False
+    per: str = "n_words"
+    by_tail: bool = False
 
     def measure(self) -> Column:
-        return F.try_divide(self.signal, "n_words")
+        return F.try_divide(self.signal, self.per)
 
 
 RULES = (
     Rule("word_length", "word_chars", 0.5, two_sided=True),
     Rule("symbols", "n_symbols", 0.03),
-    Rule("duplicate_lines", "n_dup_lines", 0.02),
-    Rule("repeated_words", "n_repeat_words", 0.12),
+    Rule("duplicate_lines", "n_dup_lines", 0.12, per="n_lines", by_tail=True),
+    Rule("repeated_words", "n_repeat_words", 0.12, by_tail=True),
 )
 
 
@@ -74,10 +79,11 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, spreads: float = 3.0,
 def signals(docs: DataFrame) -> DataFrame:
     """`doc_id`, `lang`, `source`, the counts `SIGNALS`, and `base_failed`: under 50 words, or most of them repeated.
 
-    A duplicate line has a word and equals an earlier line. A repeated word lies in a run of three that the text
-    has twice or more. A null text has no words.
+    `n_lines` counts the lines that have a word, and a duplicate line is one of them that equals an earlier one.
+    A repeated word lies in a run of three that the text has twice or more. A null text has no words.
     """
-    counted = map_texts(docs, _count, ", ".join(f"{name} bigint" for name in SIGNALS), keep=["doc_id", *GROUP])
+    schema = ", ".join(f"{name} bigint" for name in [*SIGNALS, "n_lines"])
+    counted = map_texts(docs, _count, schema, keep=["doc_id", *GROUP])
     return counted.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
 
 
@@ -98,16 +104,17 @@ def merge(sketches: Sequence[DataFrame], by: Sequence[str] = tuple(GROUP)) -> Da
 
 
 def quartiles(sketches: DataFrame, by: Sequence[str] = tuple(GROUP)) -> DataFrame:
-    """Per group and `rule`, the number of `documents` and the `lower` and `upper` quartile."""
+    """Per group and `rule`, the number of `documents`, the `lower` and `upper` quartile, and the `tail` quantile."""
     group = Window.partitionBy(*by, "rule")
     totals = {"reached": F.sum("count").over(group.orderBy("bin")), "documents": F.sum("count").over(group)}
     middle = F.when(F.col("bin") > 0, _FLOOR * 2 * F.pow(F.lit(_BIN_RATIO), "bin") / (1 + _BIN_RATIO)).otherwise(0.0)
 
-    def quartile(no: int) -> Column:
-        return F.min(F.when(4 * F.col("reached") >= no * F.col("documents"), middle))
+    def percentile(no: int) -> Column:
+        return F.min(F.when(100 * F.col("reached") >= no * F.col("documents"), middle))
 
     ranked = merge([sketches], by).withColumns(totals).groupBy(*by, "rule")
-    return ranked.agg(F.max("documents").alias("documents"), quartile(1).alias("lower"), quartile(3).alias("upper"))
+    marks = percentile(25).alias("lower"), percentile(75).alias("upper"), percentile(_TAIL_PERCENT).alias("tail")
+    return ranked.agg(F.max("documents").alias("documents"), *marks)
 
 
 def thresholds(
@@ -115,13 +122,16 @@ def thresholds(
 ) -> DataFrame:
     """Per group, `<rule>_min` and `<rule>_max`. Below `min_documents`, a group is judged by its whole language."""
     sketches = settle(sketches).frame
-    pair = F.struct("lower", "upper")
-    of_language = quartiles(sketches, ["lang"]).select("lang", "rule", pair.alias("of_language"))
-    basis = F.when(F.col("documents") >= min_documents, pair).otherwise(F.col("of_language"))
+    marks = F.struct("lower", "upper", "tail")
+    of_language = quartiles(sketches, ["lang"]).select("lang", "rule", marks.alias("of_language"))
+    basis = F.when(F.col("documents") >= min_documents, marks).otherwise(F.col("of_language"))
     limits = []
     for rule in rules:
         own = F.max(F.when(F.col("rule") == rule.name, basis))
-        leeway = spreads * F.greatest(own["upper"] - own["lower"], F.lit(rule.least_spread))
+        spread = own["upper"] - own["lower"]
+        if rule.by_tail:
+            spread = F.when(spread > 0, spread).otherwise(own["tail"] - own["upper"])
+        leeway = spreads * F.greatest(spread, F.lit(rule.least_spread))
         least = own["lower"] - leeway if rule.two_sided else F.lit(0.0)
         limits += [least.alias(f"{rule.name}_min"), (own["upper"] + leeway).alias(f"{rule.name}_max")]
     return join_null_safe(quartiles(sketches), of_language, ["lang", "rule"]).groupBy(*GROUP).agg(*limits)
@@ -142,22 +152,24 @@ def judge(measured: DataFrame, limits: DataFrame, rules: Sequence[Rule] = RULES)
 def _count(texts: Ragged) -> Columns:
     words = split_words(texts)
     word_bytes = np.diff(np.append(0, np.cumsum(words.ends - words.starts))[words.hashes.offsets])
+    lines, duplicates = _lines_and_duplicates(texts)
     return {
+        "n_lines": lines,
         "n_words": words.hashes.lengths,
         "word_chars": word_bytes - texts.count((texts.values & 0xC0) == 0x80),
         "n_symbols": texts.count(reduce(np.logical_or, (texts.values == symbol for symbol in _SYMBOLS))),
-        "n_dup_lines": _duplicate_lines(texts),
+        "n_dup_lines": duplicates,
         "n_repeat_words": _repeated_words(words.hashes),
     }
 
 
-def _duplicate_lines(texts: Ragged) -> np.ndarray:
+def _lines_and_duplicates(texts: Ragged) -> list[np.ndarray]:
     lines = pc.split_pattern(texts.to_binary(), "\n")
     coded = lines.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
     worded = pc.match_substring_regex(coded.dictionary, WORD_PATTERN).to_numpy(zero_copy_only=False)[codes]
     keys = np.sort((lines.value_parent_indices().to_numpy() << 32 | codes)[worded])
-    return np.bincount(keys[~changes(keys)] >> 32, minlength=len(texts))
+    return [np.bincount(counted >> 32, minlength=len(texts)) for counted in (keys, keys[~changes(keys)])]
 
 
 def _repeated_words(words: Ragged) -> np.ndarray:

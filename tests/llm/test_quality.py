@@ -47,6 +47,20 @@ def test_the_same_text_is_normal_in_one_group_and_junk_in_another(spark, either_
     assert_same_rows(rejected, [(1, source, "symbols") for source in ("books", None, "too small to tell")])
 
 
+def test_duplicate_lines_count_per_line_and_against_the_tail_of_their_group(spark):
+    random = Random(4)
+
+    def page(duplicates):
+        return "\n".join([*(prose(random, 40) for _ in range(19 - duplicates)), *["Menu"] * (duplicates + 1)])
+
+    rows = [(0, page(0), "en", "books") for _ in range(40)]
+    rows += [(0, page(4 * (no < 6)), "en", "forum") for no in range(40)]
+    rows += [(1, page(10), "en", "books"), (2, page(10), "en", "forum"), (3, page(14), "en", "forum")]
+    rejected = quality.assess(frame(spark, rows, DOCUMENT)).where("NOT kept")
+    expected = [(1, "duplicate_lines"), (3, "duplicate_lines")]
+    assert_same_rows(rejected.selectExpr("doc_id", "array_join(broken_rules, ',')"), expected)
+
+
 def test_sketches_merge_exactly_and_give_quartiles_within_a_percent(spark):
     random = Random(3)
     texts = [marked(random, random.random() ** 2) for _ in range(201)]
