@@ -11,16 +11,21 @@ from smeltery.functions.dates import utc_day, utc_month
 from smeltery.functions.values import nan_to_null, or_zero
 from smeltery.layers.reports import MEASURES, facts, sum_facts, with_average
 from smeltery.operators.sketches import distinct_sketch, for_sketching
+from smeltery.operators.skew import find_hot_keys
 from smeltery.schema import TIME
+from smeltery.session import tasks_for
 
 _LONGEST_MONTH = 31
 
+# Spark sizes a task by the bytes that it is sent, and cannot know that it will hold eight groups for each row.
+_CUBED_ROWS_PER_TASK = 2**17
+
 
 def cube(silver: DataFrame) -> DataFrame:
     """The figures for every combination of month, channel and type; `by_*` say which ones a row is grouped by.
 
     Counting distinct accounts in Spark's own cube would shuffle eight copies of every account's rows. Here
-    they are shuffled first, and then copied and summed per account where they are.
+    they are shuffled first, and then copied and summed per account where they are, in tasks of a bounded size.
     """
     flags = {"by_month": "month_start", "by_channel": "channel", "by_type": "txn_type"}
     cell = [*flags, *flags.values()]
@@ -28,10 +33,13 @@ def cube(silver: DataFrame) -> DataFrame:
         F.struct(*(F.lit(used).alias(flag) for flag, used in zip(flags, choice)))
         for choice in product([False, True], repeat=len(flags))
     ]
+    finest, size = [*flags.values(), "account_id"], silver.count()
+    rows = facts(silver).withColumn("month_start", utc_month(TIME)).select(*finest, *MEASURES)
     # Summing first leaves even the busiest account one row per month, channel and type.
-    finest = sum_facts(facts(silver).withColumn("month_start", utc_month(TIME)), *flags.values(), "account_id")
+    if hot := find_hot_keys(silver, ["account_id"], size):
+        rows = rows.where(~hot.matches()).unionByName(sum_facts(rows.where(hot.matches()), *finest))
     copies = (
-        finest.repartition("account_id")
+        rows.repartition(tasks_for(silver.sparkSession, size / _CUBED_ROWS_PER_TASK), "account_id")
         .select("*", F.inline(F.array(*groupings)))
         .withColumns({name: F.when(F.col(flag), F.col(name)) for flag, name in flags.items()})
     )

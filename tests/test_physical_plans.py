@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from smeltery.analytics import trends
 from smeltery.catalog import QUERIES
 from tests.comparing import physical_plan
 
@@ -53,3 +54,18 @@ def test_reporting_periods_reach_the_scan(plan_of, name):
 )
 def test_no_pairs_of_rows_and_no_python(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|MapInArrow", " ".join(steps(plan_of(name))))
+
+
+def test_the_cube_of_a_larger_table_takes_more_tasks_and_not_larger_ones(spark):
+    def tasks(rows):
+        silver = spark.range(rows).selectExpr(
+            "string(id) AS account_id",
+            "timestamp_seconds(id) AS transaction_timestamp",
+            "'POS' AS channel",
+            "'DEBIT' AS txn_type",
+            "1D AS amount",
+        )
+        return int(re.search(r"hashpartitioning\(account_id#\d+, (\d+)\)", physical_plan(trends.cube(silver)))[1])
+
+    rows = 2**18 * spark.sparkContext.defaultParallelism
+    assert tasks(3 * rows) == 3 * tasks(rows)
