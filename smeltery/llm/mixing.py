@@ -67,12 +67,35 @@ class Mixture:
         pieces = settle(_pieces(self.uses, self.house))
         ranking = OrderedGroups(pieces.frame, [], ["priority", "source", "position"], pieces.rows)
         seated = ranking.add(pieces.frame, seat=through(F.sum, "blocks")).drop("priority", "position")
-        return seated.withColumn("shard", F.expr(f"(seat - 1) div {self.house.shard_blocks}")).drop("seat")
+        shard = F.expr(f"(seat - 1) div {self.house.shard_blocks}")
+        return settle(seated.withColumn("shard", shard).drop("seat")).frame
+
+    def shards(self) -> DataFrame:
+        """The mix in shards: the `text`, from `first_word` on, that a `shard` takes of a document in an `epoch`."""
+        extent = F.min("first_word").alias("first_word"), F.sum("words").alias("words")
+        runs = self.pieces.groupBy("row", "epoch", "shard").agg(*extent)
+        runs = runs.groupBy("row").agg(F.collect_list(F.struct("shard", "epoch", "first_word", "words")).alias("runs"))
+        text = F.col("document.text")
+
+        def is_whole(run: Column) -> Column:
+            return run.words == F.col("size")
+
+        def cut(words: Column) -> Column:
+            def filled(run: Column) -> Column:
+                part = F.array_join(F.slice(words, (run.first_word + 1).cast("int"), run.words.cast("int")), "")
+                return run.withField("text", F.when(is_whole(run), text).otherwise(part)).dropFields("words")
+
+            return F.transform("runs", filled)
+
+        split = F.regexp_extract_all(text, F.lit(rf"\G{SPACE_PATTERN}*+{WORD_PATTERN}"), 0)
+        # As the argument of a function, a text is split once, however many shards it spans.
+        parts = F.transform(F.array(F.when(~F.forall("runs", is_whole), split)), cut)[0]
+        return self._with_documents(runs).select("row", "doc_id", "source", F.inline_outer(parts))
 
     def report(self) -> DataFrame:
-        """Per document its `size`, its source's `source_size` and `target`, and its words `taken`, repeats counted."""
-        taken = self.uses.groupBy("row").agg(F.sum("words").alias("taken"))
-        rows = attach(self.sized, self.targets, ["source"]).join(taken, "row", "left")
+        """Per document its `size`, its source's `source_size` and `target`, and its words `taken` by all shards."""
+        taken = settle(self.shards().groupBy("row").agg(F.sum(_word_count()).alias("taken"))).frame
+        rows = attach(self.sized, self.targets, ["source"]).join(taken.hint("shuffle_hash"), "row", "left")
         return rows.select("doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"), "source")
 
     def quotas(self) -> DataFrame:
@@ -82,14 +105,19 @@ class Mixture:
 
     def documents(self) -> DataFrame:
         """The mix itself: a document's row once per epoch that takes it, its text ending at the last word taken."""
-        uses = self.uses.select("row", "words").join(self.sized, "row")
-        rows = self.docs.select(*row_key("source"), F.struct("*").alias("document"))
-        if not self.sized.groupBy(*ROW_KEY).count().where("count > 1").isEmpty():
-            rows = rows.dropDuplicates(ROW_KEY)
+        rows = self._with_documents(self.uses.select("row", "words"))
         leading = F.concat(F.lit(rf"\A(?:{SPACE_PATTERN}*+{WORD_PATTERN}+){{"), "words", F.lit("}+"))
         whole, text = F.col("words") == F.col("size"), F.col("document.text")
         taken = F.col("document").withField("text", F.when(whole, text).otherwise(F.regexp_substr(text, leading)))
-        return rows.join(uses.hint("shuffle_hash"), ROW_KEY).select(taken.alias("document")).select("document.*")
+        return rows.select(taken.alias("document")).select("document.*")
+
+    def _with_documents(self, wanted: DataFrame) -> DataFrame:
+        """Give each wanted `row` its columns of `sized`, and all of the input's as the struct `document`."""
+        wanted = wanted.join(self.sized.hint("shuffle_hash"), "row")
+        rows = self.docs.select(*row_key("source"), F.struct("*").alias("document"))
+        if not self.sized.groupBy(*ROW_KEY).count().where("count > 1").isEmpty():
+            rows = rows.dropDuplicates(ROW_KEY)
+        return rows.join(wanted.hint("shuffle_hash"), ROW_KEY)
 
 
 def mix(
@@ -112,7 +140,7 @@ def mix(
     """
     if share < 0 or min(max_epochs, shard_blocks, block_words) < 1:
         raise ValueError("share must not be negative, and epochs, blocks and shards must be positive")
-    size = or_zero(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size")
+    size = _word_count().alias("size")
     sized = docs.select("doc_id", *row_key("source"), "source", size, F.monotonically_increasing_id().alias("row"))
     sized = settle(sized.withColumn("draw", F.xxhash64(F.lit(seed), *ROW_KEY)), or_zero(F.sum("size")).alias("words"))
     targets = _targets(sized.frame, weights, share * sized.metrics["words"], max_epochs)
@@ -136,6 +164,10 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", weight.alias("weight"))
 
 
+def _word_count() -> Column:
+    return or_zero(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")
+
+
 def _targets(sized: DataFrame, weights: DataFrame, words: float, max_epochs: int) -> Materialized:
     """Each source's `source_size` and `target`: its weight times a common level, or all it can give if that is less.
 

@@ -73,7 +73,7 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words taken of every document when the sources are mixed with the weights 5, 2, 1, 5, 2, 1 and so on."""
+    """Mix the sources into shards with the weights 5, 2, 1, 5, 2, 1 and so on; every document's words in them."""
     docs = _documents(spark, sf_dir, "source")
     return mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS)).report()
 

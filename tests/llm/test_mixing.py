@@ -113,3 +113,23 @@ def test_the_query(spark, sample_dir):
     assert_same_rows(report.drop("taken", "source"), expected)
     assert dict(rows_of(report.groupBy("source").sum("taken"))) == pytest.approx(targets, abs=2)
     assert report.where("taken > 3 * size").isEmpty()
+
+
+@pytest.mark.parametrize("block_words", [1, 7])
+def test_shards_hold_their_quotas_and_together_the_mixed_texts(spark, block_words):
+    docs = frame(spark, corpus(Random(4)), DOCUMENT)
+    mixture = mixing.mix(docs, mixing.cyclic_weights(docs, [1, 3]), block_words=block_words, shard_blocks=40)
+    held, texts = Counter(), {}
+    for part in mixture.shards().orderBy("shard").collect():
+        held[part.shard, part.source] += len(words_of(part.text))
+        texts[part.doc_id, part.epoch] = texts.get((part.doc_id, part.epoch), "") + part.text
+    assert_same_rows(mixture.quotas().drop("blocks"), [(*place, words) for place, words in held.items()])
+    assert_same_rows(mixture.documents().select("doc_id", "text"), [(no, text) for (no, _), text in texts.items()])
+
+
+def test_the_query_counts_the_words_in_the_shards(spark, tmp_path, monkeypatch):
+    rows = [(no, "a " * 20_000, "en", "ab"[no % 2]) for no in range(5)]
+    frame(spark, rows, DOCUMENT).write.parquet(str(tmp_path / "documents.parquet"))
+    shards = mixing.Mixture.shards
+    monkeypatch.setattr(mixing.Mixture, "shards", lambda mixture: shards(mixture).where("shard = 0"))
+    assert sum(row.taken for row in queries.source_mixture(spark, str(tmp_path)).collect()) == 2**16
