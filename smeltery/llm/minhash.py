@@ -71,7 +71,8 @@ def drop_near_duplicates(
     rows = docs.select(*row_key(), F.struct("*").alias("row"))
     kept = rows.join(surplus.frame.hint("shuffle_hash"), ROW_KEY, "left_anti")
     if surplus.metrics["repeated"]:
-        once = rows.join(surplus.frame.where("repeats_first"), ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
+        repeated = surplus.frame.where("repeats_first").hint("shuffle_hash")
+        once = rows.join(repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
         kept = kept.unionByName(once)
     return kept.select("row.*")
 

@@ -27,6 +27,7 @@ from smeltery.llm import spans
 from smeltery.llm.arrays import Ragged, changes, join_labels, mix, rows_as_lists
 from smeltery.llm.execution import (
     ROW_KEY,
+    TRUSTED_ESTIMATE_BYTES,
     Columns,
     chunks,
     columns_of,
@@ -37,6 +38,7 @@ from smeltery.llm.execution import (
 )
 from smeltery.llm.words import lower_ascii, shingle_sets, split_words
 from smeltery.operators.graph import connected_components
+from smeltery.session import broadcasts_up_to
 from smeltery.storage.scratch import Materialized
 
 # A text to compare: where it lies, the size and digest of its set of shingles, and its bucket in each band.
@@ -115,7 +117,9 @@ def alike_components(signed: DataFrame, texts: DataFrame, likeness: Likeness) ->
     if members.rows:
         contents = spans.fetch(texts, members.frame, members.rows).frame.select("node", "size", "data")
         links = links.unionByName(_verified_links(groups, contents, likeness, rare=likeness.block_members))
-    components = connected_components(links.toDF("source", "target"), may_broadcast=False).toDF("node", "component")
+    with broadcasts_up_to(signed.sparkSession, TRUSTED_ESTIMATE_BYTES):
+        components = connected_components(links.toDF("source", "target"), may_broadcast=False)
+    components = components.toDF("node", "component")
     linked = settle(signed.select("node", *ROW_KEY, "start", "end").join(components, "node")).frame
     firsts = settle(linked.groupBy("component").agg(F.min(F.struct(*ROW_KEY, "start", "node")).alias("first"))).frame
     return linked.join(firsts, "component").drop("component")
@@ -227,7 +231,9 @@ def _rare_holdings(members: DataFrame, likeness: Likeness, rare: int) -> Materia
     tally = held.groupBy("pivot", "shingle").agg(*holders, F.every("anchored").alias("anchored"))
     tally = settle(tally.where(f"holders <= {rare} AND NOT anchored")).frame
     own = tally.where("holders = 1").selectExpr("pivot", "first_holder AS node", "NULL AS first_holder")
-    shared = held.join(tally.where("holders > 1"), ["pivot", "shingle"]).withColumn("node", F.explode("nodes"))
+    # Spark takes the shingles for smaller than the compressed texts that they come from, and would broadcast them.
+    shared = held.join(tally.where("holders > 1").hint("merge"), ["pivot", "shingle"])
+    shared = shared.withColumn("node", F.explode("nodes"))
     holdings = own.unionByName(shared.select(own.columns)).groupBy(own.columns).count()
     return settle(holdings, F.count("first_holder").alias("shared"))
 
