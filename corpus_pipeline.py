@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm import bpe, language, minhash, mixing, substrings
 from smeltery.llm.execution import settle, spread
-from smeltery.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS
+from smeltery.llm.queries import BYTE_TOKENIZER, PASSAGE_WORDS, SOURCE_WEIGHTS
 from smeltery.llm.vocabularies import tokenizer_file
 from smeltery.sources.tables import Tables
 
@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all repeated strings of 400 bytes, and drop the documents that lose everything. Null texts pass."""
-    cleaned = substrings.remove_repeats(spread(docs.select(DOCUMENT)))
+    """Cut out all repeats of 400 bytes or of 50 words, and drop the documents that lose everything. Null texts pass."""
+    cleaned = substrings.remove_repeats(spread(docs.select(DOCUMENT)), min_words=PASSAGE_WORDS)
     return _recounted(cleaned.where("n_removed = 0 OR text != ''"))
 
 

@@ -23,6 +23,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (5, 2, 1)
+PASSAGE_WORDS = 50
 
 
 def _documents(spark: SparkSession, sf_dir: str, *more: str) -> DataFrame:

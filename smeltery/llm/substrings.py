@@ -3,7 +3,7 @@
 No task could sort all suffixes of a corpus, so the corpus is dealt into independent collections. Every window of
 `min_bytes` picks an anchor, its part with the least hash; equal windows pick equal anchors. Consecutive windows
 with one anchor form a segment, and the segments of an anchor meet in one collection, whose LCP array then shows
-every repeat among them.
+every repeat among them. Windows of `min_words` take the same steps at the same time, with words for symbols.
 
 An anchor that occurs once has nothing to meet and is left out. Identical segments, known by a 128-bit digest, are
 moved only once and enter their collection twice, however many there are; what is found holds for them all.
@@ -11,10 +11,13 @@ moved only once and enter their collection twice, however many there are; what i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +37,7 @@ from smeltery.llm.execution import (
     whole_groups,
     with_repeated_key,
 )
-from smeltery.llm.words import eight_bytes
+from smeltery.llm.words import eight_bytes, is_space, split_words, word_bounds
 from smeltery.session import tasks_for
 from smeltery.storage.sizes import Sized
 
@@ -42,20 +45,43 @@ MAX_MIN_BYTES = bwt.MAX_STRING_LENGTH // 3
 
 _DIGEST = ["digest_high", "digest_low"]
 _SPAN = "doc_key bigint, text_key bigint, start int, end int"
-_SEGMENT = f"{_SPAN}, anchor bigint, digest_high bigint, digest_low bigint"
+_SEGMENT = f"{_SPAN}, anchor bigint, digest_high bigint, digest_low bigint, by_word boolean"
 
 _MAX_SYMBOL_BYTES = 40
 
-# Both keep a task's arrays in the processor's cache.
+# These keep a task's arrays in the processor's cache.
 _SCAN_BYTES = 2**16
 _COLLECTION_BYTES = 2**16
+_WORD_COLLECTION_BYTES = 2**19
 
 # Indexing costs far more per byte than the work by which Spark sizes its tasks.
 _INDEXED_BYTES_PER_TASK = 8 * 2**20
 
 
+@dataclass(frozen=True)
+class _Window:
+    """The least `length` of a repeat, in words or in bytes, and the number of anchors that it has to pick from."""
+
+    by_word: bool
+    length: int
+    choices: int
+
+    @classmethod
+    def of(cls, length: int, by_word: bool) -> _Window:
+        if not 1 <= length <= MAX_MIN_BYTES:
+            raise ValueError(f"{'min_words' if by_word else 'min_bytes'} must be between 1 and {MAX_MIN_BYTES}")
+        return cls(by_word, length, length - length * 8 // 25)
+
+    def with_longer_anchors(self) -> _Window:
+        return replace(self, choices=max(self.choices // 8, 1))
+
+
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, raw: bool = False, collection_segments: int = 512
+    docs: DataFrame,
+    min_bytes: int = 400,
+    raw: bool = False,
+    collection_segments: int = 512,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of `min_bytes` UTF-8 bytes which also starts anywhere else.
 
@@ -63,112 +89,173 @@ def remove_repeats(
     documents and are judged on the input. Repeated rows are repeats of each other. Returns every row with its
     shortened `text` and the figures of `spans.cut_out`, which also explains `raw`.
 
+    With `min_words`, the same holds for every passage of that many words, from its first word to its last, however
+    few bytes it has and whatever white space parts its words.
+
     An anchor with more than `collection_segments` distinct segments is split by cutting them again with longer
     anchors, in the end as long as the windows themselves. The limit bounds a task's work and changes no result.
     """
-    if not 1 <= min_bytes <= MAX_MIN_BYTES:
-        raise ValueError(f"min_bytes must be between 1 and {MAX_MIN_BYTES}")
-    texts, choices = docs.select(*row_key(), valid_text()), min_bytes - min_bytes * 8 // 25
-    return spans.cut_out(docs, _repeated_spans(texts, min_bytes, choices, collection_segments), raw)
+    windows = [_Window.of(min_bytes, by_word=False)]
+    if min_words is not None:
+        windows.append(_Window.of(min_words, by_word=True))
+    texts = docs.select(*row_key(), valid_text(), F.lit(None).cast("boolean").alias("by_word"))
+    return spans.cut_out(docs, _repeated_spans(texts, windows, collection_segments), raw)
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, choices: int, collection_segments: int) -> DataFrame:
-    """`ROW_KEY`, `start` and `end` of byte ranges that together cover exactly the repeated strings of the texts."""
-    segments = settle(_segments(texts, min_bytes, choices))
+def _repeated_spans(texts: DataFrame, windows: Sequence[_Window], collection_segments: int) -> DataFrame:
+    """`ROW_KEY`, `start`, `end` and `by_word` of byte ranges that together cover exactly the repeated windows."""
+    segments = settle(_segments(texts, windows))
     shared = settle(with_repeated_key(segments.frame, "anchor")).frame
     segments.discard()
     example = (F.first(name).alias(name) for name in (*ROW_KEY, "start", "end"))
-    distinct = settle(shared.groupBy("anchor", *_DIGEST).agg(F.count("*").alias("copies"), *example)).frame
+    distinct = settle(shared.groupBy("anchor", *_DIGEST, "by_word").agg(F.count("*").alias("copies"), *example)).frame
 
-    tally = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"), F.sum("copies").alias("occurrences"))
-    crowded = F.col("rivals") > collection_segments if choices > 1 else F.lit(False)
+    tally = distinct.groupBy("anchor", "by_word").agg(F.count("*").alias("rivals"), F.sum("copies").alias("total"))
+    divisible = F.col("by_word").isin([window.by_word for window in windows if window.choices > 1])
+    crowded = divisible & (F.col("rivals") > collection_segments)
     figures = or_zero(F.sum("rivals")).alias("segments"), F.count_if(crowded).alias("crowded")
-    anchors = settle(tally.where("occurrences > 1").drop("occurrences"), *figures)
-    fetched = spans.fetch(texts, distinct.join(anchors.frame, "anchor"), anchors.metrics["segments"])
+    anchors = settle(tally.where("total > 1").drop("total"), *figures)
+    fetched = spans.fetch(texts, distinct.join(anchors.frame, ["anchor", "by_word"]), anchors.metrics["segments"])
 
     # From here on a segment is a text of its own, with its digest for a key.
     as_key = (F.col(half).alias(name) for half, name in zip(_DIGEST, ROW_KEY))
-    strings = fetched.frame.select(*as_key, "anchor", "copies", "rivals", F.col("data").alias("text"))
-    found = _indexed_repeats(fetched.bounding(strings.where(~crowded)), min_bytes)
+    strings = fetched.frame.select(*as_key, "anchor", "by_word", "copies", "rivals", F.col("data").alias("text"))
+    found = _indexed_repeats(fetched.bounding(strings.where(~crowded)), windows)
     if anchors.metrics["crowded"]:
-        again = strings.where(crowded).unionByName(strings.where(crowded).where("copies > 1")).select(*ROW_KEY, "text")
-        found = found.unionByName(_repeated_spans(again, min_bytes, max(choices // 8, 1), collection_segments))
+        again = strings.where(crowded).unionByName(strings.where(crowded).where("copies > 1")).select(texts.columns)
+        finer = [window.with_longer_anchors() for window in windows]
+        found = found.unionByName(_repeated_spans(again, finer, collection_segments).drop("by_word"))
     found = settle(found.toDF(*_DIGEST, "lead", "reach")).frame
-    return shared.join(found, _DIGEST).selectExpr(*ROW_KEY, "start + lead AS start", "start + reach AS end")
+    fetched.discard()
+    return shared.join(found, _DIGEST).selectExpr(*ROW_KEY, "start + lead AS start", "start + reach AS end", "by_word")
+
+
+def _by_window(
+    batches: Iterable[pa.RecordBatch], windows: Sequence[_Window]
+) -> Iterator[tuple[_Window, pa.RecordBatch]]:
+    """Each batch's rows for each kind of window. A row whose `by_word` is null is meant for all kinds."""
+    for batch in batches:
+        for window in windows:
+            if len(own := batch.filter(pc.equal(batch["by_word"], window.by_word).fill_null(True))):
+                yield window, own
 
 
-def _segments(texts: DataFrame, min_bytes: int, choices: int) -> DataFrame:
+def _segments(texts: DataFrame, windows: Sequence[_Window]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
+        for window, batch in _by_window(batches, windows):
             cut, passed = [], 0
             for chunk in chunks([batch], "text", _SCAN_BYTES):
-                owners, *details = _cut(Ragged.of_bytes(chunk["text"]), min_bytes, choices)
+                owners, *details = _cut(Ragged.of_bytes(chunk["text"]), window)
                 cut.append((owners + passed, *details))
                 passed += len(chunk)
             owners, *details = map(np.concatenate, zip(*cut))
-            keys = columns_of(batch.select(ROW_KEY).take(owners))
-            yield {**keys, **dict(zip(("start", "end", "anchor", *_DIGEST), details))}
+            keys, by_word = columns_of(batch.select(ROW_KEY).take(owners)), np.full(len(owners), window.by_word)
+            yield {**keys, **dict(zip(("start", "end", "anchor", *_DIGEST), details)), "by_word": by_word}
 
     return map_batches(texts, run, _SEGMENT)
 
 
-def _cut(texts: Ragged, min_bytes: int, choices: int) -> tuple[np.ndarray, ...]:
-    """Text number, start, end, anchor and digest of each segment, if a window has `choices` anchors to pick from."""
-    data, anchor_bytes = texts.values, min_bytes - choices + 1
-    units, covered = (eight_bytes(data)[:-7].copy(), 8) if anchor_bytes >= 8 else (data.astype(np.uint64), 1)
-    hashes = window_hashes(mix(units), anchor_bytes, covered)
-    picked = window_minimizers(hashes, choices)
+def _cut(texts: Ragged, window: _Window) -> tuple[np.ndarray, ...]:
+    """Text number, start, end, anchor and digest of each segment. The digest also tells words from bytes."""
+    data, anchor_length = texts.values, window.length - window.choices + 1
+    if window.by_word:
+        words = split_words(texts)
+        hashes = mix(window_hashes(words.hashes.values, anchor_length))
+        owners, starts, ends, anchors = _anchored(hashes, words.hashes.offsets, window)
+        starts, ends = words.starts[starts], words.ends[ends - 1]
+    else:
+        units, covered = (eight_bytes(data)[:-7].copy(), 8) if anchor_length >= 8 else (data.astype(np.uint64), 1)
+        hashes = window_hashes(mix(units), anchor_length, covered)
+        owners, starts, ends, anchors = _anchored(hashes, texts.offsets, window)
+    view, bounds, seed = memoryview(data), zip(starts.tolist(), ends.tolist()), int(window.by_word)
+    digests = b"".join(xxhash.xxh3_128_digest(view[start:end], seed) for start, end in bounds)
+    firsts, halves = texts.offsets[owners], np.frombuffer(digests, np.int64)
+    return owners, starts - firsts, ends - firsts, mix(anchors).view(np.int64), halves[::2], halves[1::2]
+
+
+def _anchored(hashes: np.ndarray, offsets: np.ndarray, window: _Window) -> tuple[np.ndarray, ...]:
+    """Text number, start, end and anchor of each segment, from the hashes of the anchors at all flat places."""
+    picked = window_minimizers(hashes, window.choices)
     opens = changes(picked)
-    opens[texts.offsets[texts.offsets < len(opens)]] = True
+    opens[offsets[offsets < len(opens)]] = True
     starts = np.flatnonzero(opens)
-    owners = np.searchsorted(texts.offsets, starts, side="right") - 1
-    whole = starts + min_bytes <= texts.offsets[owners + 1]
+    owners = np.searchsorted(offsets, starts, side="right") - 1
+    whole = starts + window.length <= offsets[owners + 1]
     starts, owners = starts[whole], owners[whole]
     anchors = hashes[picked[starts]]
 
-    # Periodic text meets the same anchor every few bytes. Such tiny segments are joined, except for the first:
+    # Periodic text meets the same anchor every few places. Such tiny segments are joined, except for the first:
     # an anchor that recurs must keep at least two segments, or it would pass for unique.
     fresh = changes(anchors) | changes(owners)
-    opens = fresh | np.roll(fresh, 1) | changes(since_last(fresh, starts) // (min_bytes // 4 + 1))
+    opens = fresh | np.roll(fresh, 1) | changes(since_last(fresh, starts) // (window.length // 4 + 1))
     starts, owners, anchors = starts[opens], owners[opens], anchors[opens]
-    ends = np.minimum(np.append(starts, len(data))[1:] + min_bytes - 1, texts.offsets[owners + 1])
-    view = memoryview(data)
-    digests = b"".join(xxhash.xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
-    firsts, halves = texts.offsets[owners], np.frombuffer(digests, np.int64)
-    return owners, starts - firsts, ends - firsts, mix(anchors).view(np.int64), halves[::2], halves[1::2]
+    ends = np.minimum(np.append(starts, offsets[-1])[1:] + window.length - 1, offsets[owners + 1])
+    return owners, starts, ends, anchors
 
 
-def _indexed_repeats(strings: Sized, min_bytes: int) -> DataFrame:
+def _indexed_repeats(strings: Sized, windows: Sequence[_Window]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for collection in whole_groups(batches, "anchor", "text", _COLLECTION_BYTES):
-            texts = Ragged.of_bytes(collection["text"])
-            repeated = _repeated_windows(texts, collection["copies"].to_numpy() > 1, min_bytes)
-            opens = changes(repeated - np.arange(len(repeated))) | np.isin(repeated, texts.offsets)
-            firsts, lasts = repeated[opens], repeated[np.roll(opens, -1)]
-            owners = np.searchsorted(texts.offsets, firsts, side="right") - 1
-            keys, bases = columns_of(collection.select(ROW_KEY).take(owners)), texts.offsets[owners]
-            yield {**keys, "start": firsts - bases, "end": lasts - bases + min_bytes}
+        for window, parts in groupby(_by_window(batches, windows), key=lambda part: part[0]):
+            budget = _WORD_COLLECTION_BYTES if window.by_word else _COLLECTION_BYTES
+            for collection in whole_groups((batch for _, batch in parts), "anchor", "text", budget):
+                texts, twice = Ragged.of_bytes(collection["text"]), collection["copies"].to_numpy() > 1
+                if window.by_word:
+                    starts, ends = _repeated_passages(texts, twice, window.length)
+                else:
+                    starts, ends = _repeated_strings(texts, twice, collection["rivals"].to_numpy() > 1, window.length)
+                owners = np.searchsorted(texts.offsets, starts, side="right") - 1
+                keys, bases = columns_of(collection.select(ROW_KEY).take(owners)), texts.offsets[owners]
+                yield {**keys, "start": starts - bases, "end": ends - bases}
 
     tasks = tasks_for(strings.frame.sparkSession, strings.bytes / _INDEXED_BYTES_PER_TASK)
-    return map_batches(strings.frame.repartition(tasks, "anchor").sortWithinPartitions("anchor"), run, _SPAN)
+    return map_batches(strings.frame.repartition(tasks, "anchor").sortWithinPartitions("by_word", "anchor"), run, _SPAN)
 
 
-def _repeated_windows(texts: Ragged, twice: np.ndarray, min_bytes: int) -> np.ndarray:
-    """Where in the flat bytes of a collection those windows start that also start elsewhere in it, ascending.
+def _repeated_strings(
+    texts: Ragged, twice: np.ndarray, rivalled: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the flat bytes of a collection the runs of windows start and end that also occur elsewhere in it.
 
     A symbol is several bytes, and each text enters once for every byte at which its first symbol can begin. That
-    gives as many suffixes as single bytes would, and the same matches, in a fraction of the rounds.
+    gives as many suffixes as single bytes would, and the same matches, in a fraction of the rounds. A text and its
+    copy match in every byte through just two of these phases, those flush with its ends. So only a text that is
+    `rivalled` by another of its anchor needs the rest.
     """
     step = next(size for size in range(_MAX_SYMBOL_BYTES, 0, -1) if min_bytes % size == 0)
-    firsts = (texts.offsets[:-1, None] + np.arange(step)).ravel()
-    lengths = (np.repeat(texts.offsets[1:], step) - firsts) // step
+    phases = np.arange(step)
+    flush = (phases == 0) | (phases == texts.lengths[:, None] % step)
+    needed = flush | rivalled[:, None]
+    firsts = (texts.offsets[:-1, None] + phases)[needed]
+    lengths = (texts.lengths[:, None] - phases)[needed] // step
     places = np.repeat(firsts, lengths) + step * ranges(np.zeros_like(firsts), lengths)
     spelled = np.ndarray(len(texts.values) - step + 1, f"V{step}", texts.values, strides=(1,))[places]
     symbols = pa.Array.from_buffers(pa.binary(step), len(places), [None, pa.py_buffer(spelled)]).dictionary_encode()
     strings = Ragged(symbols.indices.to_numpy(), offsets_of(lengths))
-    entered = np.concatenate([np.arange(len(strings)), np.flatnonzero(np.repeat(twice, step))])
+    repeated = _repeated_windows(strings, (flush & twice[:, None])[needed], min_bytes // step)
+    firsts, lasts = _runs(places[repeated], min_bytes)
+    return firsts, lasts + min_bytes
+
 
-    index = bwt.build_index(strings.take(entered), min_bytes // step)
-    matches_above = np.append(index.lcps >= min_bytes // step, False)
+def _repeated_passages(texts: Ragged, twice: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_repeated_strings`, with each word for a symbol."""
+    starts, ends = word_bounds(texts)
+    symbols = Ragged(texts.values[~is_space(texts.values)], offsets_of(ends - starts)).to_binary().dictionary_encode()
+    strings = Ragged(symbols.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
+    firsts, lasts = _runs(_repeated_windows(strings, twice, min_words), min_words)
+    return starts[firsts], ends[lasts + min_words - 1]
+
+
+def _repeated_windows(strings: Ragged, twice: np.ndarray, length: int) -> np.ndarray:
+    """Where in the flat symbols of a collection those windows of `length` start that also start elsewhere in it."""
+    entered = np.concatenate([np.arange(len(strings)), np.flatnonzero(twice)])
+    index = bwt.build_index(strings.take(entered), length)
+    matches_above = np.append(index.lcps >= length, False)
     matched = index.starts[matches_above[index.rows] | matches_above[index.rows + 1]]
-    return np.sort(places[matched[matched < len(places)]])
+    return matched[matched < len(strings.values)]
+
+
+def _runs(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last start of each run of overlapping windows."""
+    starts = np.sort(starts)
+    opens = np.diff(starts, prepend=-length) >= length
+    return starts[opens], starts[np.roll(opens, -1)]

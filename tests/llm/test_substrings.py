@@ -16,12 +16,28 @@ from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, edited, prose, samp
 from tests.making import frame
 
 
-def by_counting(texts, width):
+def in_passages(texts, length):
+    """Per text a flag for each byte: whether it lies in a run of `length` words that also occurs elsewhere."""
+    runs = []
+    for text in texts:
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", text))
+        words, bounds = [word[0] for word in found], enumerate(zip(found, found[length - 1 :]))
+        runs.append([(tuple(words[no : no + length]), first.start(), last.end()) for no, (first, last) in bounds])
+    seen = Counter(words for own in runs for words, _, _ in own)
+    for text, own in zip(texts, runs):
+        flags = bytearray(len(text))
+        for words, start, end in own:
+            if seen[words] > 1:
+                flags[start:end] = b"\1" * (end - start)
+        yield flags
+
+
+def by_counting(texts, width, min_words=None):
     """Per text its bytes, removed bytes, removed runs and remaining bytes."""
     texts = [(text or "").encode() for text in texts]
     seen = Counter(text[start : start + width] for text in texts for start in range(len(text) - width + 1))
-    for text in texts:
-        gone = bytearray(len(text))
+    flags = in_passages(texts, min_words) if min_words else (bytearray(len(text)) for text in texts)
+    for text, gone in zip(texts, flags):
         for start in range(len(text) - width + 1):
             if seen[text[start : start + width]] > 1:
                 gone[start : start + width] = b"\1" * width
@@ -31,7 +47,7 @@ def by_counting(texts, width):
 
 def assert_equals_counting(spark, texts, width, **options):
     cleaned = substrings.remove_repeats(documents(spark, texts), width, raw=True, **options)
-    expected = [(no, *figures) for no, figures in enumerate(by_counting(texts, width))]
+    expected = [(no, *figures) for no, figures in enumerate(by_counting(texts, width, options.get("min_words")))]
     assert_same_rows(cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "text"), expected)
 
 
@@ -83,6 +99,28 @@ def test_a_crowded_anchor_is_split_without_changing_the_result(spark):
     assert_equals_counting(spark, texts, 40, collection_segments=2)
 
 
+def test_passages_go_however_few_bytes_they_have(spark, as_if_large, uncoalesced):
+    random = Random(4)
+    words, original = ["".join(random.choices("xyé", k=2)) for _ in range(300)], prose(random, 400)
+    passages = words[:49], words[50:100], words[100:175]
+    texts = [
+        *ODD_TEXTS,
+        *[original] * 2,
+        *(edited(random, original, 7) for _ in range(4)),
+        *(f"{prose(random, 70)} {gap.join(own)} {prose(random, 9)}" for own in passages for gap in (" ", "\r\n")),
+        *(f"{word} " * count for word, count in zip("pqrs", (49, 50, 51, 900))),
+        *(" ".join(own) for own in (words[180:235] * 2, words[240:], words[240:270], words[270:])),
+        "w" * 401,
+    ]
+    assert_equals_counting(spark, texts, 400, min_words=50)
+
+
+def test_crowded_anchors_of_words_are_split_without_changing_the_result(spark):
+    random = Random(5)
+    texts = [" ".join(random.choices(["a", "b", "cdé"], [5, 3, 2], k=random.randint(0, 40))) for _ in range(120)]
+    assert_equals_counting(spark, [*texts, *texts[:5]], 24, min_words=10, collection_segments=2)
+
+
 def test_odd_rows(spark):
     twice = prose(Random(3), 30)
     rows = [(1, twice), (1, twice), (1, "same id"), (None, "no id, ééé 0123456789é"), (None, "0123456789è"), (2, None)]
