@@ -68,9 +68,18 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What every text loses when all repeated strings of 400 bytes are removed, and a digest of the rest."""
-    cleaned = substrings.remove_repeats(_documents(spark, sf_dir), raw=True)
-    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+    """What every text loses when all repeated strings of 400 bytes are removed, and a digest of the rest.
+
+    Repeated passages of 50 words are often too short to be removed, so they are reported: `n_passage_bytes` of the
+    input text lie in them, and `has_repeats` says whether it holds a repeat of either kind.
+    """
+    docs = _documents(spark, sf_dir)
+    cleaned = substrings.remove_repeats(docs, raw=True, min_words=PASSAGE_WORDS, cut_passages=False)
+    passages = (
+        "aggregate(marked_spans, 0L, (total, span) -> total + span.end - span.start) AS n_passage_bytes",
+        "n_spans + size(marked_spans) > 0 AS has_repeats",
+    )
+    return cleaned.selectExpr("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(text, 256) AS kept_sha256", *passages)
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,8 @@ from smeltery.llm.execution import (
 )
 from smeltery.storage.scratch import Materialized
 
-_FIGURES = "n_bytes bigint, n_removed bigint, n_spans bigint, removed_spans array<struct<start: bigint, end: bigint>>"
+_RUNS = "array<struct<start: bigint, end: bigint>>"
+_FIGURES = f"n_bytes bigint, n_removed bigint, n_spans bigint, removed_spans {_RUNS}"
 
 
 def fetch(texts: DataFrame, places: DataFrame, count: int, on: Sequence[str] = tuple(ROW_KEY)) -> Materialized:
@@ -42,25 +43,46 @@ def fetch(texts: DataFrame, places: DataFrame, count: int, on: Sequence[str] = t
     return fetched if fetched.rows == count else settle(fetched.frame.distinct())
 
 
-def cut_out(docs: DataFrame, spans: DataFrame, raw: bool = False) -> DataFrame:
+def merged(spans: DataFrame) -> DataFrame:
+    """`ROW_KEY`, `start` and `end` of the maximal runs that a row's overlapping or adjoining spans form."""
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = spans.withColumn("opens", F.col("start") > reach).withColumn("run", F.count_if("opens").over(in_order))
+    return numbered.groupBy(*ROW_KEY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+
+
+def cut_out(docs: DataFrame, spans: DataFrame, raw: bool = False, marks: DataFrame | None = None) -> DataFrame:
     """The documents without the bytes that `spans` name by `ROW_KEY`, `start` and `end`; spans may overlap.
 
     Adds the text's original `n_bytes`, its `n_removed` bytes, and their maximal runs as `removed_spans` and
     `n_spans`. With `raw`, `text` becomes exactly the remaining bytes; otherwise a character that lost some of its
     bytes goes whole, and a null text stays null.
+
+    `marks` are spans that cut nothing. Their maximal runs in the original text are added as `marked_spans`.
     """
     made = StructType.fromDDL(f"text {'binary' if raw else 'string'}, {_FIGURES}")
-    by_row = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    if marks is not None:
+        made = StructType([*made, *StructType.fromDDL(f"marked_spans {_RUNS}")])
     packed = docs.select(*row_key(), F.struct(*other_columns(docs, made.names)).alias("rest"), valid_text())
-    rows = packed.join(by_row.hint("shuffle_hash"), ROW_KEY, "left").drop(*ROW_KEY)
+    rows = _with_spans(packed, spans, "spans")
+    rows = (rows if marks is None else _with_spans(rows, marks, "marks")).drop(*ROW_KEY)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "text"):
-            yield {**columns_of(chunk), **_cut(chunk["text"], chunk["spans"], raw)}
+            columns = {**columns_of(chunk), **_cut(chunk["text"], chunk["spans"], raw)}
+            if "marks" in columns:
+                texts = Ragged.of_bytes(chunk["text"])
+                columns["marked_spans"] = _by_text(texts, *_maximal_runs(texts, chunk["marks"]))
+            yield columns
 
     return map_batches(rows, run, StructType([rows.schema["rest"], *made])).select("rest.*", *made.names)
 
 
+def _with_spans(rows: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    by_row = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias(name))
+    return rows.join(by_row.hint("shuffle_hash"), ROW_KEY, "left")
+
+
 def _cut(column: pa.Array, spans: pa.Array, raw: bool) -> Columns:
     texts = Ragged.of_bytes(column)
     owners, starts, ends = _maximal_runs(texts, spans)
@@ -72,17 +94,21 @@ def _cut(column: pa.Array, spans: pa.Array, raw: bool) -> Columns:
         left = kept.to_binary()
     else:
         left = pc.if_else(column.is_valid(), pa.array([data.tobytes().decode(errors="ignore") for data in kept]), None)
-    counts = np.bincount(owners, minlength=len(texts))
-    runs = pa.StructArray.from_arrays([starts - texts.offsets[owners], ends - texts.offsets[owners]], ["start", "end"])
     return {
         "text": left,
         "n_bytes": texts.lengths,
         "n_removed": removed,
-        "n_spans": counts,
-        "removed_spans": pa.LargeListArray.from_arrays(offsets_of(counts), runs),
+        "n_spans": np.bincount(owners, minlength=len(texts)),
+        "removed_spans": _by_text(texts, owners, starts, ends),
     }
 
 
+def _by_text(texts: Ragged, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ascending runs of the flat bytes as one list per text, counted from its own first byte."""
+    runs = pa.StructArray.from_arrays([starts - texts.offsets[owners], ends - texts.offsets[owners]], ["start", "end"])
+    return pa.LargeListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), runs)
+
+
 def _maximal_runs(texts: Ragged, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, start and end of each run that overlapping or adjoining spans form, in the flat bytes."""
     owners = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0).to_numpy())

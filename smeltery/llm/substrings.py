@@ -6,7 +6,7 @@ with one anchor form a segment, and the segments of an anchor meet in one collec
 every repeat among them. Windows of `min_words` take the same steps at the same time, with words for symbols.
 
 An anchor that occurs once has nothing to meet and is left out. Identical segments, known by a 128-bit digest, are
-moved only once and enter their collection twice, however many there are; what is found holds for them all.
+moved only once and enter their collection at most twice, however many there are; what is found holds for them all.
 """
 
 from __future__ import annotations
@@ -82,6 +82,7 @@ def remove_repeats(
     raw: bool = False,
     collection_segments: int = 512,
     min_words: int | None = None,
+    cut_passages: bool = True,
 ) -> DataFrame:
     """Remove every byte that lies in a string of `min_bytes` UTF-8 bytes which also starts anywhere else.
 
@@ -90,7 +91,8 @@ def remove_repeats(
     shortened `text` and the figures of `spans.cut_out`, which also explains `raw`.
 
     With `min_words`, the same holds for every passage of that many words, from its first word to its last, however
-    few bytes it has and whatever white space parts its words.
+    few bytes it has and whatever white space parts its words. Without `cut_passages`, these passages are only
+    located, as `marked_spans` of the input text, and the removal goes by `min_bytes` alone.
 
     An anchor with more than `collection_segments` distinct segments is split by cutting them again with longer
     anchors, in the end as long as the windows themselves. The limit bounds a task's work and changes no result.
@@ -99,7 +101,10 @@ def remove_repeats(
     if min_words is not None:
         windows.append(_Window.of(min_words, by_word=True))
     texts = docs.select(*row_key(), valid_text(), F.lit(None).cast("boolean").alias("by_word"))
-    return spans.cut_out(docs, _repeated_spans(texts, windows, collection_segments), raw)
+    repeats = _repeated_spans(texts, windows, collection_segments)
+    if cut_passages:
+        return spans.cut_out(docs, repeats, raw)
+    return spans.cut_out(docs, repeats.where("NOT by_word"), raw, marks=repeats.where("by_word"))
 
 
 def _repeated_spans(texts: DataFrame, windows: Sequence[_Window], collection_segments: int) -> DataFrame:
@@ -124,7 +129,8 @@ def _repeated_spans(texts: DataFrame, windows: Sequence[_Window], collection_seg
     if anchors.metrics["crowded"]:
         again = strings.where(crowded).unionByName(strings.where(crowded).where("copies > 1")).select(texts.columns)
         finer = [window.with_longer_anchors() for window in windows]
-        found = found.unionByName(_repeated_spans(again, finer, collection_segments).drop("by_word"))
+        # Finer segments overlap heavily, and every copy of a crowded segment would get all of their spans.
+        found = found.unionByName(spans.merged(_repeated_spans(again, finer, collection_segments)))
     found = settle(found.toDF(*_DIGEST, "lead", "reach")).frame
     fetched.discard()
     return shared.join(found, _DIGEST).selectExpr(*ROW_KEY, "start + lead AS start", "start + reach AS end", "by_word")
@@ -196,13 +202,12 @@ def _anchored(hashes: np.ndarray, offsets: np.ndarray, window: _Window) -> tuple
 def _indexed_repeats(strings: Sized, windows: Sequence[_Window]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for window, parts in groupby(_by_window(batches, windows), key=lambda part: part[0]):
+            search = _repeated_passages if window.by_word else _repeated_strings
             budget = _WORD_COLLECTION_BYTES if window.by_word else _COLLECTION_BYTES
             for collection in whole_groups((batch for _, batch in parts), "anchor", "text", budget):
-                texts, twice = Ragged.of_bytes(collection["text"]), collection["copies"].to_numpy() > 1
-                if window.by_word:
-                    starts, ends = _repeated_passages(texts, twice, window.length)
-                else:
-                    starts, ends = _repeated_strings(texts, twice, collection["rivals"].to_numpy() > 1, window.length)
+                texts = Ragged.of_bytes(collection["text"])
+                twice, rivalled = (collection[name].to_numpy() > 1 for name in ("copies", "rivals"))
+                starts, ends = search(texts, twice, rivalled, window.length)
                 owners = np.searchsorted(texts.offsets, starts, side="right") - 1
                 keys, bases = columns_of(collection.select(ROW_KEY).take(owners)), texts.offsets[owners]
                 yield {**keys, "start": starts - bases, "end": ends - bases}
@@ -236,13 +241,25 @@ def _repeated_strings(
     return firsts, lasts + min_bytes
 
 
-def _repeated_passages(texts: Ragged, twice: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like `_repeated_strings`, with each word for a symbol."""
-    starts, ends = word_bounds(texts)
-    symbols = Ragged(texts.values[~is_space(texts.values)], offsets_of(ends - starts)).to_binary().dictionary_encode()
-    strings = Ragged(symbols.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
-    firsts, lasts = _runs(_repeated_windows(strings, twice, min_words), min_words)
-    return starts[firsts], ends[lasts + min_words - 1]
+def _repeated_passages(
+    texts: Ragged, twice: np.ndarray, rivalled: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_repeated_strings`, with each word for a symbol.
+
+    A text that has a copy repeats from end to end, so it enters only once, and only for its rivals to meet.
+    """
+    starts, ends = [texts.offsets[:-1][twice]], [texts.offsets[1:][twice]]
+    if rivalled.any():
+        word_starts, word_ends = word_bounds(texts)
+        spelled = Ragged(texts.values[~is_space(texts.values)], offsets_of(word_ends - word_starts)).to_binary()
+        numbers = Ragged(np.arange(len(spelled)), np.searchsorted(word_starts, texts.offsets))
+        entered = numbers.take(np.flatnonzero(rivalled))
+        strings = Ragged(spelled.take(entered.values).dictionary_encode().indices.to_numpy(), entered.offsets)
+        repeated = entered.values[_repeated_windows(strings, np.zeros(len(strings), bool), min_words)]
+        firsts, lasts = _runs(repeated[~twice[numbers.owners()[repeated]]], min_words)
+        starts.append(word_starts[firsts])
+        ends.append(word_ends[lasts + min_words - 1])
+    return np.concatenate(starts), np.concatenate(ends)
 
 
 def _repeated_windows(strings: Ragged, twice: np.ndarray, length: int) -> np.ndarray:

@@ -134,4 +134,16 @@ def test_the_query(spark, sample_dir):
     rows = sample_documents(sample_dir)
     counted = zip(rows, by_counting([row["text"] for row in rows], 400))
     expected = [(row["doc_id"], *figures, hashlib.sha256(left).hexdigest()) for row, (*figures, left) in counted]
+    passage_bytes = map(sum, in_passages([(row["text"] or "").encode() for row in rows], 50))
+    expected = [(*row, count, row[2] + count > 0) for row, count in zip(expected, passage_bytes)]
     assert_same_rows(queries.repeated_substrings(spark, sample_dir), expected)
+
+
+def test_the_query_reports_passages_that_are_too_short_to_be_removed(spark, tmp_path):
+    random = Random(6)
+    passage = " ".join("".join(random.choices("xyz", k=4)) for _ in range(51))
+    texts = [*(f"{lead} {passage} {prose(random, 60)}" for lead in "ab"), prose(random, 200), None, "w" * 401]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_substrings(spark, str(tmp_path))
+    expected = [(0, 0, 254, True), (1, 0, 254, True), (2, 0, 0, False), (3, 0, 0, False), (4, 401, 0, True)]
+    assert_same_rows(found.select("doc_id", "n_removed", "n_passage_bytes", "has_repeats"), expected)
